@@ -19,19 +19,22 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def hot_keys_by_size(sizes: DataFrame) -> dict[object, int]:
+    """From (key, row count): the keys too large for one task, each with the number of tasks it needs."""
+    limit = rows_per_task(sizes)
+    most_tasks = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = sizes.toDF("key", "size").where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    return {key: min(math.ceil(size / limit), most_tasks) for key, size in largest}
+
+
 def find_hot_keys(rows: DataFrame, key: str, row_id: Sequence[str]) -> dict[object, int]:
-    """The keys too large for one task, each with the number of tasks to spread it over.
+    """``hot_keys_by_size`` with sizes estimated from a hash sample on ``row_id``.
 
-    Sizes are estimated from a hash sample on ``row_id``, which Spark pushes down below any decoding.
-    The estimate only shapes the plan; it never changes a result.
+    Spark pushes that sample below any decoding. The estimate shapes the plan and never changes a result.
     """
-    limit = rows_per_task(rows)
-    one_in = max(1, limit // _SAMPLED_ROWS_PER_TASK)
+    one_in = max(1, rows_per_task(rows) // _SAMPLED_ROWS_PER_TASK)
     sample = rows.where(f"{key} IS NOT NULL AND pmod(xxhash64({', '.join(row_id)}), {one_in}) = 0")
-    sizes = sample.groupBy(key).agg(F.expr(f"count(*) * {one_in} AS size")).where(f"size > {limit}")
-    most_tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-    return {value: min(math.ceil(size / limit), most_tasks) for value, size in largest}
+    return hot_keys_by_size(sample.groupBy(key).agg(F.expr(f"count(*) * {one_in}")))
 
 
 def salted_join(
