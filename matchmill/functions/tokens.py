@@ -85,8 +85,8 @@ def make_object(members: Mapping[str, str]) -> str:
 
 
 def object_keys(token: str) -> str:
-    """The different keys of an object token."""
-    return f"transform(array_distinct(json_object_keys({token})), marked -> substr(marked, 2))"
+    """The keys of an object token; null for any other token."""
+    return f"IF({is_object(token)}, transform(json_object_keys({token}), marked -> substr(marked, 2)), NULL)"
 
 
 def all_members(token: str) -> str:

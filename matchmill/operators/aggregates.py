@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmill.functions.clock import utc_date
+
 DAILY_GROUP = ("event_date", "country_name", "platform")
 WINDOW = ("window_start", "window_end")
 DEFAULT_WINDOW = "1 minute"
@@ -42,6 +44,11 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("window.start AS window_start", "window.end AS window_end", *others)
 
 
+def dated(windows: DataFrame) -> DataFrame:
+    """Add the ``event_date`` by which tables of windows are partitioned."""
+    return windows.withColumn("event_date", utc_date("window_start"))
+
+
 def activity_totals() -> list[Column]:
     """Totals over appearances. ``matches`` counts players, so a match within one country adds two."""
     return [
@@ -53,7 +60,7 @@ def activity_totals() -> list[Column]:
 
 def purchase_metrics(totals: DataFrame) -> DataFrame:
     """Purchases, revenue and buyers per window, from totals that count each buyer in one row per window."""
-    return totals.where("purchase_count > 0").groupBy(*WINDOW).agg(*sums("purchase_count", "revenue", "distinct_users"))
+    return totals.groupBy(*WINDOW).agg(*sums("purchase_count", "revenue", "distinct_users")).where("purchase_count > 0")
 
 
 def revenue_by_country(totals: DataFrame) -> DataFrame:

@@ -153,3 +153,8 @@ def appearances(events: DataFrame) -> DataFrame:
         f"IF(event_type = '{PURCHASE}', purchase_value, NULL) AS purchase_value",
         roles,
     )
+
+
+def topic_appearances(messages: DataFrame, *event_types: str) -> DataFrame:
+    """``appearances`` of purchases, matches or both, straight from the messages of a clean topic."""
+    return appearances(clean_events(messages, APPEARANCE_FIELDS, event_types))

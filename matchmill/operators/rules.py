@@ -1,10 +1,10 @@
 """Declarative cleaning rules: a transform bound to a dotted path of one event type."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions import tokens
@@ -19,6 +19,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # Every rule adds to the query plan, so a rule table beyond this size is refused as a mistake.
 MAX_RULES = 1000
 
+# The country names by id that the gate uses when it is given no lookup table.
+DEFAULT_COUNTRIES = {"1": "Portugal", "2": "Brazil", "3": "United Kingdom", "4": "Germany", "5": "United States"}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -87,6 +90,11 @@ def failing_transform(message: str) -> Transform:
 UPPERCASE = text_transform(F.upper)
 
 
+def lookup_table(spark: SparkSession, names: Mapping[str, str] = DEFAULT_COUNTRIES) -> DataFrame:
+    """A mapping from the configuration as a table for ``lookup_transform``."""
+    return spark.createDataFrame(list(names.items()), "id string, name string")
+
+
 def stock_rules(countries: DataFrame) -> list[Rule]:
     """What the quality gate does by default: upper-case every platform and name the country of inits."""
     return [

@@ -3,43 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.functions.clock import is_usable, utc_date
-from matchmill.operators.aggregates import (
-    DEFAULT_WINDOW,
-    MINUTE_REPORTS,
-    WINDOW,
-    activity_totals,
-    purchase_totals,
-    sums,
-    with_window,
-)
-from matchmill.operators.decode import APPEARANCE_FIELDS, appearances, clean_events
+from matchmill.functions.clock import is_usable
+from matchmill.operators.aggregates import purchase_totals
+from matchmill.operators.decode import topic_appearances
 from matchmill.operators.dimension import enrich, enrich_on_arrival, first_inits, topic_inits, with_country_name
 from matchmill.operators.logs import once, timed
 from matchmill.operators.ordered import Running, as_of
 from matchmill.operators.skew import find_hot_keys, salted_join
-from matchmill.sources.sinks import Releases, write_table
+from matchmill.sources.sinks import write_table
 from matchmill.sources.storage import materialize, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, INIT_LOG, POSITION, PURCHASE_LOG
 from matchmill.sources.topics import read_messages
 from matchmill.wire import MATCH, PURCHASE, UNKNOWN
 
 
-def _appearances(messages: DataFrame, *event_types: str) -> DataFrame:
-    return appearances(clean_events(messages, APPEARANCE_FIELDS, event_types))
-
-
 def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every purchase the country of its buyer's earliest init, whenever that arrived."""
     messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    purchases = enrich(_appearances(messages, PURCHASE), first_inits(topic_inits(messages)))
+    purchases = enrich(topic_appearances(messages, PURCHASE), first_inits(topic_inits(messages)))
     return purchases.selectExpr(*POSITION, "ts", "user_id", "purchase_value", "country_name")
 
 
 def enrich_match_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each match into two player rows, with the country and platform of each player's earliest init."""
     messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    players = enrich(_appearances(messages, MATCH), first_inits(topic_inits(messages)))
+    players = enrich(topic_appearances(messages, MATCH), first_inits(topic_inits(messages)))
     return players.selectExpr(*POSITION, "user_role", "user_id", "ts", "country_name", "platform")
 
 
@@ -66,7 +54,7 @@ def init_first_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the purchases and match appearances whose user had no init at or before them, by event time."""
     messages = read_messages(spark, data_dir, CLEAN_TOPIC)
     first_times = topic_inits(messages).groupBy("user_id").agg(F.min("ts").alias("first_init_ts"))
-    facts = _appearances(messages, PURCHASE, MATCH).where("ts IS NOT NULL AND user_id IS NOT NULL")
+    facts = topic_appearances(messages, PURCHASE, MATCH).where("ts IS NOT NULL AND user_id IS NOT NULL")
     problem = "IF(first_init_ts IS NULL, 'no_init', 'before_init') AS problem"
     return (
         salted_join(facts, first_times, "user_id", POSITION)
@@ -83,7 +71,7 @@ def unknown_country_repair(spark: SparkSession, data_dir: str, output: str | Non
     """
     messages = read_messages(spark, data_dir, CLEAN_TOPIC)
     inits = materialize(topic_inits(messages))
-    purchases = _appearances(messages, PURCHASE).where("ts IS NOT NULL")
+    purchases = topic_appearances(messages, PURCHASE).where("ts IS NOT NULL")
     booked = enrich_on_arrival(purchases, inits).where(f"country_name = '{UNKNOWN}'").drop("country_name")
     homes = first_inits(inits).selectExpr("user_id", f"coalesce(country_name, '{UNKNOWN}') AS home")
     hot_buyers = find_hot_keys(purchases, "user_id", POSITION)
@@ -100,36 +88,3 @@ def unknown_country_repair(spark: SparkSession, data_dir: str, output: str | Non
     )
     written = write_table(explained, f"{output_folder(spark, output)}/country_repairs", ["outcome"])
     return written.groupBy("event_date", "outcome", "country_name").agg(*purchase_totals())
-
-
-def minute_aggregates_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, window: str = DEFAULT_WINDOW
-) -> DataFrame:
-    """Recompute the three minute reports with the complete dimension, and publish them as one release.
-
-    Returns the totals per window and country, and one row with a null country for each whole window,
-    in which a match counts once.
-    """
-    messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    homes = first_inits(topic_inits(messages)).select("user_id", "country_name")
-    # Aggregating by user before the join leaves even the busiest user with one row per window.
-    totals = materialize(
-        with_window(_appearances(messages, PURCHASE, MATCH), window)
-        .groupBy(*WINDOW, "user_id")
-        .agg(*activity_totals())
-        .join(homes, "user_id", "left")
-        .fillna(UNKNOWN, "country_name")
-        .groupBy(*WINDOW, "country_name")
-        .agg(
-            *sums("purchase_count", "revenue"),
-            F.expr("count_if(purchase_count > 0 AND user_id IS NOT NULL) AS distinct_users"),
-            *sums("matches"),
-        )
-    )
-    reports = {name: build(totals).withColumn("event_date", utc_date("window_start")) for name, build in MINUTE_REPORTS.items()}
-    Releases(spark, f"{output_folder(spark, output)}/minute_reports").publish(reports, ["event_date"])
-
-    whole_windows = totals.groupBy("window_start").agg(
-        *sums("purchase_count", "revenue", "distinct_users"), F.expr("sum(matches) DIV 2 AS matches")
-    )
-    return totals.drop("window_end").unionByName(whole_windows, allowMissingColumns=True)

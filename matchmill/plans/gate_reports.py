@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmill.functions import tokens
 from matchmill.functions.sql_text import choose, literal
 from matchmill.operators.decode import PAYLOAD_TEXT, with_fields
+from matchmill.operators.gate import DEAD_LETTER, OK
 from matchmill.operators.ordered import Neighbour, Running, chunked_window
 from matchmill.operators.validate import STAGES, accepted, failure_counts, validate, violated_path, violated_rule
 from matchmill.sources.storage import materialize
@@ -24,6 +25,12 @@ def _first_and_last_seen() -> list[Column]:
     return [F.expr("min(broker_ts) AS first_seen"), F.expr("max(broker_ts) AS last_seen")]
 
 
+def dq_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the gate would do with the waiting raw rows, by event type and fault, without writing."""
+    status = F.expr(f"IF(fault IS NULL, '{OK}', '{DEAD_LETTER}') AS status")
+    return _verdicts(spark, data_dir).groupBy("event_type", status, "stage", "fault").agg(F.count("*").alias("messages"))
+
+
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everything that is wrong with each decodable but invalid message, not only the first error."""
     errors = choose("fault", {"not_object": "array('$:type')", "unknown_type": f"array('{TYPE_KEY}:unknown')"})

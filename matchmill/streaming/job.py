@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchmill.functions.clock import utc_date
+from matchmill.operators.aggregates import dated
 from matchmill.session import session_defaults
 from matchmill.sources.backlog import Backlog, stream_in_place
 from matchmill.sources.sinks import BatchStore, PartitionedTable, cached, concurrently
@@ -83,7 +83,7 @@ class WindowTableJob(MicroBatchJob):
     output_mode = "update"
 
     def __init__(self, windows: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = ("window_start",)):
-        super().__init__(windows.withColumn("event_date", utc_date("window_start")), checkpoint)
+        super().__init__(dated(windows), checkpoint)
         self.keys = keys
         self.table = PartitionedTable(self.spark, path, self.source.schema, ["event_date"])
 

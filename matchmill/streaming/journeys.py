@@ -111,14 +111,15 @@ class OpeningConversions(SettlingJob):
             # Waiting for both clocks lets an init and the purchases after it leave the state in time order.
             is_past = f"coalesce({is_complete} AND unix_millis(ts) < {_oldest_time_to_come(init_clock)}, false)"
             inits = as_of(events.where("is_init"), purchases, ["user_id"], "ts", first, looking_ahead=True)
-            answered = inits.withColumn("delay_ms", millis_between("ts", "found.ts")).selectExpr(
+            soon_enough = millis_between("ts", "found.ts") <= CONVERSION_MS
+            answered = inits.withColumn("found", F.when(soon_enough, F.col("found"))).selectExpr(
                 *self._EVENT,
                 f"{is_past} AS settled",
                 "event_id AS init_event_id",
                 "ts AS init_ts",
                 "found.event_id AS purchase_event_id",
                 "found.value AS purchase_value",
-                "delay_ms",
+                "unix_millis(found.ts) - unix_millis(ts) AS delay_ms",
             )
             still_needed = purchases.where(f"NOT {is_past}").selectExpr("*", "false AS settled")
             self.write(answered.unionByName(still_needed, allowMissingColumns=True), batch_id)

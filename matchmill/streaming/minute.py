@@ -14,6 +14,7 @@ from matchmill.operators.aggregates import (
     WINDOW,
     activity_totals,
     country_report,
+    dated,
     purchase_metrics,
     with_window,
 )
@@ -118,7 +119,7 @@ class MinuteAggregator(Enricher):
         self.totals = BatchStore(self.spark, f"{output}/window_totals", _TOTALS_SCHEMA, ["event_date"])
         no_totals = self.totals.read_batch(-1)
         self.tables = {
-            name: PartitionedTable(self.spark, f"{output}/{name}", _dated(build(no_totals)).schema, ["event_date"])
+            name: PartitionedTable(self.spark, f"{output}/{name}", dated(build(no_totals)).schema, ["event_date"])
             for name, build in reports.items()
         }
 
@@ -133,7 +134,7 @@ class MinuteAggregator(Enricher):
         added = windowed.groupBy(*WINDOW, "country_name", "settled").agg(*activity_totals(), F.expr("0L AS distinct_users"))
         if purchase_metrics in self.reports.values():
             added = added.unionByName(self._new_buyers(windowed, batch_id), allowMissingColumns=True)
-        self.totals.append(_dated(added), batch_id)
+        self.totals.append(dated(added), batch_id)
 
         dates = distinct_values(self.totals.read_batch(batch_id), "event_date")
         current = self.totals.read_with_batch_id().where(f"settled OR batch_id = {batch_id}")
@@ -154,15 +155,11 @@ class MinuteAggregator(Enricher):
         )
 
     def _publish(self, name: str, totals: DataFrame) -> None:
-        self.tables[name].replace_partitions(_dated(self.reports[name](totals)))
+        self.tables[name].replace_partitions(dated(self.reports[name](totals)))
         if self.reports[name] is purchase_metrics:
             self.report(name).orderBy(F.desc("window_start")).show(20, truncate=False)
 
 
-def _dated(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("event_date", utc_date("window_start"))
-
-
 def _run_reports(
     spark: SparkSession, data_dir: str, output: str | None, window: str, names: Sequence[str], *event_types: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The wire schemas: what each kind of event must look like to pass the quality gate."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 TYPE_KEY = "event-type"
@@ -94,3 +94,34 @@ def with_constraint(schemas: Schemas, event_type: str, path: str, **changes: obj
         return replace(field, fields=tuple(amend(inner, below[1:]) for inner in field.fields))
 
     return {**schemas, event_type: tuple(amend(field, keys) for field in schemas[event_type])}
+
+
+def from_json_schemas(documents: Iterable[Mapping]) -> Schemas:
+    """Schemas from draft-03 JSON Schema documents, each of which names its type in an ``event-type`` enum.
+
+    A constraint that the gate cannot enforce is refused rather than ignored.
+    """
+    return {
+        event_type: _field_from_json_schema(event_type, document).fields
+        for document in documents
+        for event_type in document["properties"][TYPE_KEY]["enum"]
+    }
+
+
+def _field_from_json_schema(name: str, schema: Mapping) -> Field:
+    understood = {"$schema", "id", "title", "description", "type", "required", "minimum", "minLength", "maxLength"}
+    understood |= {"enum"} if name == TYPE_KEY else {"properties", "additionalProperties"}
+    if unknown := schema.keys() - understood:
+        raise ValueError(f"{name}: unsupported keywords {sorted(unknown)}")
+    if "properties" in schema and schema.get("additionalProperties") is not False:
+        raise ValueError(f"{name}: objects must set additionalProperties to false")
+    types = schema.get("type", "object" if "properties" in schema else "string")
+    return Field(
+        name,
+        (types,) if isinstance(types, str) else tuple(types),
+        minimum=schema.get("minimum"),
+        min_length=schema.get("minLength"),
+        max_length=schema.get("maxLength"),
+        required=schema.get("required", False),
+        fields=tuple(_field_from_json_schema(key, inner) for key, inner in schema.get("properties", {}).items()),
+    )
