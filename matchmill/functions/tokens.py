@@ -33,7 +33,7 @@ def _hide_inner_quotes(text: str) -> str:
 
 
 def _mark(text: str) -> str:
-    return f"""replace({_hide_inner_quotes(text)}, '"', '" ')"""
+    return rf"""replace(IF(contains({text}, '\\'), {_hide_inner_quotes(text)}, {text}), '"', '" ')"""
 
 
 def _unmark(text: str) -> str:
@@ -52,7 +52,7 @@ def parse(text: str, value_type: str = "string") -> str:
     ``from_json`` ignores whatever follows a value. The text is therefore wrapped in a document that
     only parses if it is exactly one value: no marked text can forge the unmarked key at its end.
     """
-    wrapped = f"""concat('{{"items":[', {_mark(f"try_validate_utf8({text})")}, ',null],"end":true}}')"""
+    wrapped = f"""concat('{{"items":[', IF(is_valid_utf8({text}), {_mark(text)}, NULL), ',null],"end":true}}')"""
     return f"from_json({wrapped}, {literal(f'items array<{value_type}>, end boolean, corrupt string')}, {_STRICT_OPTIONS})"
 
 
