@@ -11,7 +11,7 @@ An object is thereby read as marked keys with **tokens**, whose first character
     null     SQL null     number   ``5.0``    array   ``[...]``
 
 Integers keep all their digits. Other numbers pass through a double and always contain a point,
-except that those beyond its range read ``"Infinity"``, quotes included.
+except that those beyond its range read ``Infinity``, with or without quotes.
 
 The helpers take and return SQL text, because a schema expands to hundreds of expression nodes, which
 Spark parses far faster than Python can send them one by one.
@@ -104,12 +104,12 @@ def is_string(token: str) -> str:
 
 
 def is_number(token: str) -> str:
-    """Digits, the minus sign and the quote are the only first characters between ``"`` and ``:``."""
-    return f"""({token} >= '"' AND {token} < ':')"""
+    """Strings sort before the quote, and all other types after ``Infinity``."""
+    return f"""({token} >= '"' AND {token} <= 'Infinity')"""
 
 
 def is_integer(token: str) -> str:
-    return f"({token} >= '-' AND {token} < ':' AND NOT contains({token}, '.'))"
+    return f"({token} >= '-' AND {token} < ':' AND NOT contains({token}, '.') AND {token} != '-Infinity')"
 
 
 def is_boolean(token: str) -> str:
@@ -170,8 +170,14 @@ def quoted(text: str) -> str:
 
 def to_json(token: str, types: Collection[str] = tuple(TYPE_TESTS)) -> str:
     """A token as ordinary JSON text. Naming the types that it can have keeps the expression small."""
-    other = token if set(types) <= {"string", "integer", "boolean"} else _unmark(token)
-    return f"IF({is_string(token)}, {quoted(f'substr({token}, 2)')}, {other})" if "string" in types else other
+    cases = []
+    if "string" in types:
+        cases.append(f"WHEN {is_string(token)} THEN {quoted(f'substr({token}, 2)')}")
+    if "object" in types or "array" in types:
+        cases.append(f"WHEN {is_object(token)} OR {is_array(token)} THEN {_unmark(token)}")
+    if "number" in types:
+        cases.append(f"WHEN contains({token}, 'Infinity') THEN IF(contains({token}, '-'), '-1e999', '1e999')")
+    return f"CASE {' '.join(cases)} ELSE {token} END" if cases else token
 
 
 def object_json(members: Mapping[str, str]) -> str:

@@ -55,7 +55,7 @@ def enrich(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def enrich_on_arrival(facts: DataFrame, inits: DataFrame) -> DataFrame:
     """Add the ``country_name`` of the home init among those that had arrived by the fact's ``broker_ts``."""
-    known = as_of(facts, inits, ["user_id"], "broker_ts", Running("min", BY_EVENT_TIME))
+    known = as_of(facts, inits, ["user_id"], "broker_ts", Running("min", BY_EVENT_TIME), POSITION)
     return known.selectExpr(*facts.columns, f"coalesce(found.country_name, '{UNKNOWN}') AS country_name")
 
 

@@ -1,19 +1,22 @@
-"""Window functions, as-of joins and quantiles for keys of any size.
+"""Window functions, as-of joins and exact quantiles for keys of any size.
 
-``Window.partitionBy(user)`` sorts all rows of a user in one task. Here a key's rows are first cut into
-*chunks* along their order and windowed chunk by chunk. Only the first and last row of each chunk then
-meet in one task, to pass values across the borders.
+``Window.partitionBy(user)`` sorts all rows of a user in one task. Here the rows of a hot key are cut
+along their order into *chunks* of equal size, at borders taken from a sample, and windowed chunk by
+chunk. One summary row per chunk passes values across the borders. Without a hot key it is a plain window.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchmill.functions.clock import MINUTE_MS
+from matchmill.operators.skew import HotKeys, find_hot_keys, hash_sample
 
-CHUNK_MS = 10 * MINUTE_MS
-_STUCK_CLOCK_CHUNKS = 1024
+_SAMPLED_ROWS_PER_CHUNK = 20
+
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -23,12 +26,18 @@ class Neighbour:
     function: str
     value: str
 
+    def over(self, window: str) -> str:
+        return f"{self.function}({self.value}) OVER ({window})"
 
-@dataclass(frozen=True)
-class Total:
-    """The sum of the SQL ``value`` over all rows of the key."""
+    def chunk_summary(self, order: str) -> str:
+        return f"{'max_by' if self.function == 'lag' else 'min_by'}({self.value}, struct({order}))"
 
-    value: str
+    def from_other_chunks(self, summary: str, window: str) -> str:
+        return Neighbour(self.function, summary).over(window)
+
+    def continuing(self, carried: str, window: str) -> str:
+        at_border = f"{self.function}(true) OVER ({window}) IS NULL"
+        return f"IF({at_border}, {carried}, {self.over(window)})"
 
 
 @dataclass(frozen=True)
@@ -38,57 +47,77 @@ class Running:
     function: str
     value: str
 
+    def over(self, window: str) -> str:
+        return f"{self.function}({self.value}) OVER ({window} {_SO_FAR})"
+
+    def chunk_summary(self, order: str) -> str:
+        return f"{self.function}({self.value})"
 
-WindowColumn = Neighbour | Total | Running
+    def from_other_chunks(self, summary: str, window: str) -> str:
+        return f"{self.function}({summary}) OVER ({window} {_BEFORE})"
 
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+    def continuing(self, carried: str, window: str) -> str:
+        own = self.over(window)
+        return {
+            "sum": f"coalesce({carried} + {own}, {carried}, {own})",
+            "min": f"least({carried}, {own})",
+            "max": f"greatest({carried}, {own})",
+        }[self.function]
 
 
-def chunked_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str, **columns: WindowColumn
+def ordered_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str], **columns: Neighbour | Running
 ) -> DataFrame:
-    """Add window ``columns`` over each key's rows in ascending ``order``.
+    """Add window ``columns`` over each key's rows, sorted by the integer columns ``order``, nulls first.
 
-    ``chunk`` is SQL for a non-null value that never falls along the order.
+    Samples are drawn by ``row_id``. The rows of hot keys are read twice, so cache an input that is costly.
     """
-    key_list = ", ".join(keys)
-    inside = f"PARTITION BY {key_list}, _chunk ORDER BY {', '.join(order)}"
-    across = f"PARTITION BY {key_list}, _inner_chunk ORDER BY _chunk, _closes"
-    from_opener = f"PARTITION BY {key_list}, _chunk ORDER BY _opens DESC"
-    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-    local = [f"lag(true) OVER ({inside}) IS NULL AS _opens", f"lead(true) OVER ({inside}) IS NULL AS _closes"]
-    beyond, final = [], []
-    for name, column in columns.items():
-        if isinstance(column, Neighbour):
-            border = "_opens" if column.function == "lag" else "_closes"
-            local.append(f"{column.function}({column.value}) OVER ({inside}) AS {name}")
-            beyond.append(f"{column.function}({column.value}) OVER ({across}) AS _beyond_{name}")
-            final.append(f"IF({border}, _beyond_{name}, {name}) AS {name}")
-        elif isinstance(column, Total):
-            local.append(f"sum({column.value}) OVER ({inside} {so_far}) AS {name}")
-            beyond.append(f"sum(IF(_closes, {name}, NULL)) OVER ({across} {everything}) AS _beyond_{name}")
-            final.append(f"first(_beyond_{name}) OVER ({from_opener} {so_far}) AS {name}")
-        else:
-            local.append(f"{column.function}({column.value}) OVER ({inside} {so_far}) AS {name}")
-            beyond.append(f"{column.function}(IF(_closes, {name}, NULL)) OVER ({across} {before}) AS _beyond_{name}")
-            carried = f"first(_beyond_{name}) OVER ({from_opener} {so_far})"
-            final.append(f"{_COMBINE[column.function].format(carried, name)} AS {name}")
-    return (
-        rows.selectExpr("*", f"{chunk} AS _chunk")
-        .selectExpr("*", *local)
-        .selectExpr("*", "IF(_opens OR _closes, NULL, _chunk) AS _inner_chunk")
-        .selectExpr("*", *beyond)
-        .selectExpr(*rows.columns, *final)
+    key_list, order_list = ", ".join(keys), ", ".join(order)
+    hashed = rows.selectExpr("*", f"xxhash64({key_list}) AS _key")
+    hot = find_hot_keys(hashed, "_key", row_id)
+    if not hot.pieces:
+        whole = f"PARTITION BY {key_list} ORDER BY {order_list}"
+        return rows.selectExpr("*", *(f"{column.over(whole)} AS {name}" for name, column in columns.items()))
+
+    cut = _with_chunk(hashed, hot, order_list, row_id)
+    piece = f"struct({key_list}, _chunk)"
+    across = f"PARTITION BY {key_list} ORDER BY _chunk"
+    inside = f"PARTITION BY {key_list}, _chunk ORDER BY {order_list}"
+    carried = (
+        cut.where(F.col("_key").isin(*hot.pieces))
+        .groupBy(*keys, "_chunk")
+        .agg(*(F.expr(column.chunk_summary(order_list)).alias(name) for name, column in columns.items()))
+        .selectExpr(
+            f"{piece} AS _piece",
+            *(f"{column.from_other_chunks(name, across)} AS _carried_{name}" for name, column in columns.items()),
+        )
+    )
+    # The broadcast has one row per chunk, and there are only a few chunks per shuffle partition.
+    return cut.join(F.broadcast(carried), F.expr(f"{piece} = _piece"), "left").selectExpr(
+        *rows.columns,
+        *(f"{column.continuing(f'_carried_{name}', inside)} AS {name}" for name, column in columns.items()),
     )
 
 
-def event_window(rows: DataFrame, keys: Sequence[str], **columns: WindowColumn) -> DataFrame:
-    """``chunked_window`` by ``time_ms``, then ``event_id``. Clocks that are stuck at zero are cut by id."""
-    chunk = f"IF(time_ms = 0, shiftright(event_id, 20) - shiftleft(1L, 44), time_ms DIV {CHUNK_MS})"
-    return chunked_window(rows, keys, ["time_ms", "event_id"], chunk, **columns)
+def _with_chunk(hashed: DataFrame, hot: HotKeys, order_list: str, row_id: Sequence[str]) -> DataFrame:
+    """Add ``_chunk``: for a hot key the number of borders up to the row, found by bisection; else null."""
+    is_hot = F.col("_key").isin(*hot.pieces)
+    place = f"array(_key, {order_list})"
+    one_in = max(1, hot.piece_rows // _SAMPLED_ROWS_PER_CHUNK)
+    per_chunk = hot.piece_rows // one_in
+    sample = hash_sample(hashed, row_id, one_in).where(is_hot).selectExpr(f"{place} AS place").orderBy("place")
+    places = sample.take(2 * per_chunk * sum(hot.pieces.values()))[per_chunk::per_chunk]
+
+    borders = ", ".join(f"array({', '.join('NULL' if n is None else f'{n}L' for n in row.place)})" for row in places)
+    steps = ", ".join(str(2**bit) for bit in range(len(places).bit_length(), -1, -1))
+    within = f"get(cast(array({borders}) AS array<array<bigint>>), passed + step - 1) <= {place}"
+    passed = F.expr(f"aggregate(array({steps}), 0, (passed, step) -> IF({within}, passed + step, passed))")
+    return hashed.withColumn("_chunk", F.when(is_hot, passed))
+
+
+def event_window(rows: DataFrame, keys: Sequence[str], **columns: Neighbour | Running) -> DataFrame:
+    """``ordered_window`` over logged events, by ``time_ms`` and then ``event_id``."""
+    return ordered_window(rows, keys, ["time_ms", "event_id"], ["event_id"], **columns)
 
 
 def as_of(
@@ -97,26 +126,22 @@ def as_of(
     keys: Sequence[str],
     at: str,
     pick: Running,
+    row_id: Sequence[str],
     looking_ahead: bool = False,
 ) -> DataFrame:
     """Give each probe, as ``found``, the ``pick`` among its key's history up to its timestamp ``at``.
 
     With ``looking_ahead`` it is the history from that timestamp on; ties count either way. The ``max``
     of a struct that starts with the time is thus the latest row. Null keys and times find nothing. Both
-    sides are sorted together, so no pairs of rows are ever formed.
+    sides have the columns ``row_id`` and are sorted together, so no pairs of rows are ever formed.
     """
     moment = f"{'-' if looking_ahead else ''}unix_micros({at}) AS _at"
-    known = history.dropna(subset=[*keys, at]).selectExpr(*keys, moment, f"{pick.value} AS _value")
-    # History goes before the probes of the same moment. Beyond that, the tie-break only serves to deal
-    # out the rows whose clock is missing or stuck at zero.
-    merged = probes.selectExpr("*", moment, f"pmod(hash(*), {_STUCK_CLOCK_CHUNKS}) + 1 AS _tie").unionByName(
-        known.selectExpr("*", f"-pmod(hash(_value), {_STUCK_CLOCK_CHUNKS}) AS _tie"), allowMissingColumns=True
-    )
-    chunk = f"""CASE WHEN _at IS NULL THEN _tie - shiftleft(1L, 62)
-                     WHEN _at = 0 THEN _tie
-                     ELSE _at DIV {CHUNK_MS * 1000} + bigint(sign(_at)) * {_STUCK_CLOCK_CHUNKS + 1} END"""
-    picked = chunked_window(merged, keys, ["_at", "_tie"], chunk, found=Running(pick.function, "_value"))
-    return picked.where("_tie > 0").selectExpr(*probes.columns, "found")
+    # History goes before the probes of the same moment. Beyond that, ``_row`` only lets a tie be cut.
+    row = f"xxhash64({', '.join(row_id)}) AS _row"
+    known = history.dropna(subset=[*keys, at]).selectExpr(*keys, moment, "0 AS _is_probe", row, f"{pick.value} AS _value")
+    merged = probes.selectExpr("*", moment, "1 AS _is_probe", row).unionByName(known, allowMissingColumns=True)
+    picked = ordered_window(merged, keys, ["_at", "_is_probe", "_row"], ["_row"], found=Running(pick.function, "_value"))
+    return picked.where("_is_probe = 1").selectExpr(*probes.columns, "found")
 
 
 def with_places(histogram: DataFrame, keys: Sequence[str], value: str, occurrences: str) -> DataFrame:
@@ -125,7 +150,7 @@ def with_places(histogram: DataFrame, keys: Sequence[str], value: str, occurrenc
     ``last_place`` is the place, from 1, of a value's last occurrence in the key's ascending list, and
     ``places`` is that list's length. The value at place p is the smallest with ``last_place >= p``.
     """
-    chunk = f"coalesce(shiftright({value}, 16), -shiftleft(1L, 48))"
-    return chunked_window(
-        histogram, keys, [value], chunk, last_place=Running("sum", occurrences), places=Total(occurrences)
-    )
+    group = f"struct({', '.join(keys)})"
+    counted = ordered_window(histogram, keys, [value], [*keys, value], last_place=Running("sum", occurrences))
+    lengths = histogram.groupBy(F.expr(f"{group} AS _group")).agg(F.expr(f"sum({occurrences}) AS places"))
+    return counted.join(lengths, F.expr(f"{group} = _group")).drop("_group")

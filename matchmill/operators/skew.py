@@ -1,61 +1,74 @@
-"""Joins that stay balanced when one key, such as a shared guest account, holds much of the data."""
+"""Finding keys that are too large for one task, such as a shared guest account, and joining on them.
+
+Sizes are estimated from samples. They shape the plan and never change a result.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is split once it has more rows than this setting allows in one task.
+# No key with fewer rows than this setting says is ever split.
 ROWS_PER_TASK_SETTING = "spark.matchmill.hotKeyRows"
 DEFAULT_ROWS_PER_TASK = 50_000
 
-# Only the largest keys can unbalance a stage; all others are joined without salt, just as exactly.
-MAX_HOT_KEYS = 256
+_PIECES_PER_SHUFFLE_PARTITION = 4
 _SAMPLED_ROWS_PER_TASK = 200
 
 
-def rows_per_task(rows: DataFrame) -> int:
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys to split, largest first, each with its number of pieces of about ``piece_rows`` rows."""
+
+    piece_rows: int
+    pieces: Mapping[object, int] = field(default_factory=dict)
+
+
+def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def hot_keys_by_size(sizes: DataFrame) -> dict[object, int]:
-    """From (key, row count): the keys too large for one task, each with the number of tasks it needs."""
-    limit = rows_per_task(sizes)
-    most_tasks = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = sizes.toDF("key", "size").where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-    return {key: min(math.ceil(size / limit), most_tasks) for key, size in largest}
+def hash_sample(rows: DataFrame, row_id: Sequence[str], one_in: int) -> DataFrame:
+    """A repeatable sample. It is a plain filter on ``row_id``, so Spark applies it before any decoding."""
+    return rows.where(f"pmod(xxhash64({', '.join(row_id)}), {one_in}) = 0")
 
 
-def find_hot_keys(rows: DataFrame, key: str, row_id: Sequence[str]) -> dict[object, int]:
-    """``hot_keys_by_size`` with sizes estimated from a hash sample on ``row_id``.
+def hot_keys_by_size(sizes: DataFrame) -> HotKeys:
+    """The hot keys among rows of (key, row count).
 
-    Spark pushes that sample below any decoding. The estimate shapes the plan and never changes a result.
+    Only a few keys per shuffle partition are fetched. Any key behind them is smaller than a fraction of
+    an average partition, so it cannot unbalance a stage.
     """
-    one_in = max(1, rows_per_task(rows) // _SAMPLED_ROWS_PER_TASK)
-    sample = rows.where(f"{key} IS NOT NULL AND pmod(xxhash64({', '.join(row_id)}), {one_in}) = 0")
-    return hot_keys_by_size(sample.groupBy(key).agg(F.expr(f"count(*) * {one_in}")))
+    least = _rows_per_task(sizes)
+    most_pieces = _PIECES_PER_SHUFFLE_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = sizes.toDF("key", "size").where(f"size > {least}").orderBy(F.desc("size")).take(most_pieces)
+    piece_rows = max(least, sum(size for _, size in largest) // most_pieces)
+    return HotKeys(piece_rows, {key: math.ceil(size / piece_rows) for key, size in largest if size > piece_rows})
+
+
+def find_hot_keys(rows: DataFrame, key: str, row_id: Sequence[str]) -> HotKeys:
+    """The hot non-null values of the column ``key``, estimated from a sample by ``row_id``."""
+    one_in = max(1, _rows_per_task(rows) // _SAMPLED_ROWS_PER_TASK)
+    sample = hash_sample(rows, row_id, one_in).where(f"{key} IS NOT NULL")
+    return hot_keys_by_size(sample.groupBy(key).agg(F.count("*") * one_in))
 
 
 def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    row_id: Sequence[str],
-    hot_keys: Mapping[object, int] | None = None,
+    facts: DataFrame, dimension: DataFrame, key: str, row_id: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
     """Left-join facts to a dimension that has one row per key.
 
     The facts of a hot key are dealt out by ``row_id`` over several tasks, each of which gets a copy of
     the key's dimension row. Null keys match nothing and are dealt out over all tasks.
     """
-    if hot_keys is None:
-        hot_keys = find_hot_keys(facts, key, row_id)
+    pieces = (hot or find_hot_keys(facts, key, row_id)).pieces
     shares = F.lit(1)
-    if hot_keys:
-        by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-        shares = F.when(F.col(key).isin(*hot_keys), by_key[F.col(key)]).otherwise(1)
+    if pieces:
+        by_key = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+        shares = F.when(F.col(key).isin(*pieces), by_key[F.col(key)]).otherwise(1)
     dealt = F.hash(*row_id)
     salted = facts.withColumn("_salt", F.when(F.col(key).isNull(), dealt).otherwise(F.pmod(dealt, shares)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)) if pieces else F.lit(0))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -163,7 +163,8 @@ def dlq_recovery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     letters = materialize(_with_business_key(_letters(spark, data_dir).withColumn("payload", original_json())))
     arrivals = _with_business_key(read_messages(spark, data_dir, CLEAN_TOPIC)).dropna(subset=_BUSINESS_KEY)
-    found = as_of(letters, arrivals, _BUSINESS_KEY, "broker_ts", Running("min", "broker_ts"), looking_ahead=True)
+    earliest = Running("min", "broker_ts")
+    found = as_of(letters, arrivals, _BUSINESS_KEY, "broker_ts", earliest, POSITION, looking_ahead=True)
     return found.select(
         *POSITION,
         F.expr("""CASE WHEN event_type IS NULL OR time_ms IS NULL OR user_id IS NULL THEN 'no_key'

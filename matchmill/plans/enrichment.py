@@ -38,7 +38,7 @@ def enrich_purchases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     inits = timed(once(INIT_LOG.read(spark, data_dir), "user_id", "time_ms", "country", "platform"))
     latest = Running("max", "struct(time_ms, event_id, country, platform)")
-    matched = as_of(purchases, inits, ["user_id"], "ts", latest).withColumn("country", F.col("found.country"))
+    matched = as_of(purchases, inits, ["user_id"], "ts", latest, ["event_id"]).selectExpr("*", "found.country")
     return with_country_name(matched, COUNTRY_LOOKUP.read(spark, data_dir)).selectExpr(
         "event_id",
         "user_id",

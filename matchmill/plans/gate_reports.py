@@ -7,7 +7,7 @@ from matchmill.functions import tokens
 from matchmill.functions.sql_text import choose, literal
 from matchmill.operators.decode import PAYLOAD_TEXT, with_fields
 from matchmill.operators.gate import DEAD_LETTER, OK
-from matchmill.operators.ordered import Neighbour, Running, chunked_window
+from matchmill.operators.ordered import Neighbour, Running, ordered_window
 from matchmill.operators.validate import STAGES, accepted, failure_counts, validate, violated_path, violated_rule
 from matchmill.sources.storage import materialize
 from matchmill.sources.tables import COUNTRY_LOOKUP, POSITION, RAW_TOPIC
@@ -139,16 +139,16 @@ def dq_progress_counters(spark: SparkSession, data_dir: str, every: int = PROGRE
 
     Copies of a message are folded into one row first, so a milestone can fall among them.
     """
-    positions = (
+    positions = materialize(
         _verdicts(spark, data_dir)
         .groupBy(*POSITION, F.expr("int(fault IS NULL) AS passes"))
         .agg(F.count("*").alias("copies"))
     )
-    counted = chunked_window(
+    counted = ordered_window(
         positions,
         ["topic_partition"],
         ["msg_offset"],
-        "shiftright(msg_offset, 16)",
+        POSITION,
         seen=Running("sum", "copies"),
         passed=Running("sum", "copies * passes"),
         has_next=Neighbour("lead", "true"),

@@ -9,7 +9,7 @@ from matchmill.functions.clock import week_start
 from matchmill.operators.aggregates import sums
 from matchmill.operators.graph import connected_components, page_rank
 from matchmill.operators.logs import decided_matches
-from matchmill.operators.skew import find_hot_keys, salted_join
+from matchmill.operators.skew import HotKeys, find_hot_keys, salted_join
 from matchmill.sources.sinks import distinct_values, having_values, write_table
 from matchmill.sources.storage import materialize, output_folder
 from matchmill.sources.tables import MATCH_LOG
@@ -62,7 +62,7 @@ def player_win_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.join(page_rank(beaten).toDF("user_id", "score"), "user_id")
 
 
-def _rate_week(pairs: DataFrame, ratings: DataFrame, hot_players: dict[object, int]) -> DataFrame:
+def _rate_week(pairs: DataFrame, ratings: DataFrame, hot_players: HotKeys) -> DataFrame:
     """Everyone's rating after a week of (winner, loser, games); ``matches`` is null for idle players."""
     for side in ("winner", "loser"):
         pairs = salted_join(pairs, ratings.toDF(side, f"{side}_rating"), side, ["winner", "loser"], hot_players)

@@ -90,7 +90,7 @@ def match_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Durations are whole seconds, so their histogram is as small as a sketch would be, and exact.
     """
     group = ["event_date", "game_tier"]
-    histogram = (
+    histogram = materialize(
         timed(once(MATCH_LOG.read(spark, data_dir).where("duration >= 0"), "time_ms", "game_tier", "duration"))
         .groupBy(utc_date("ts").alias("event_date"), "game_tier", "duration")
         .agg(F.count("*").alias("matches"))
@@ -118,7 +118,7 @@ def matchmaking_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     median = f"{_duration_at('(places + 1) DIV 2')} / 2 + {_duration_at('places DIV 2 + 1')} / 2"
     return (
-        with_places(histogram, group, "duration", "IF(duration IS NULL, 0, matches)")
+        with_places(materialize(histogram), group, "duration", "IF(duration IS NULL, 0, matches)")
         .groupBy(*group)
         .agg(*sums(*counts), F.expr(f"{median} AS median_duration"))
         .selectExpr(*group, *counts, "try_divide(higher_wins, uneven_matches) AS higher_win_rate", "median_duration")

@@ -109,7 +109,7 @@ def purchase_after_match(spark: SparkSession, data_dir: str) -> DataFrame:
                       WHEN found.won IS NULL THEN 'undecided'
                       WHEN found.won THEN 'win' ELSE 'loss' END AS last_result"""
     return (
-        as_of(sales, played, ["user_id"], "ts", Running("max", "struct(time_ms, event_id, won)"))
+        as_of(sales, played, ["user_id"], "ts", Running("max", "struct(time_ms, event_id, won)"), ["event_id"])
         .groupBy("product_id", F.expr(result))
         .agg(*purchase_totals(), F.count_distinct("user_id").alias("distinct_users"))
     )

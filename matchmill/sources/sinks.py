@@ -1,7 +1,7 @@
 """Parquet outputs that a rerun, or a repeated micro-batch, leaves as they were."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -38,7 +38,7 @@ def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str =
     return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by)
 
 
-def _rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Lay rows out so that a small partition gets one file, and a huge one many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
@@ -54,12 +54,18 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def having_values(rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
+def having_values(rows: DataFrame, column: str, values: Collection[object]) -> DataFrame:
     """The rows whose column holds one of the values, null being a value."""
     wanted = F.col(column).isin([value for value in values if value is not None])
     return rows.where(wanted | F.col(column).isNull() if None in values else wanted)
 
 
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, null being a value, do not occur in ``known``."""
+    known_keys = known.selectExpr(*(f"{key} AS known_{key}" for key in keys))
+    return rows.join(known_keys, F.expr(" AND ".join(f"{key} <=> known_{key}" for key in keys)), "left_anti")
+
+
 class ParquetFolder:
     """A folder with a declared schema. If it is missing it reads as empty; if unreadable, it fails."""
 
@@ -75,13 +81,19 @@ class ParquetFolder:
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows belong to."""
+        return self._in_partitions(self._partitions_of(rows)) if self.partition_by else self.read()
+
+    def _partitions_of(self, rows: DataFrame) -> list[tuple]:
+        return rows.select(*self.partition_by).distinct().collect()
+
+    def _in_partitions(self, partitions: Sequence[tuple]) -> DataFrame:
         stored = self.read()
-        for column in self.partition_by if self.folder.exists() else ():
-            stored = having_values(stored, column, distinct_values(rows, column))
+        for index, column in enumerate(self.partition_by):
+            stored = having_values(stored, column, {partition[index] for partition in partitions})
         return stored
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return _rebalanced(rows.selectExpr(*self.schema.names), self.partition_by)
+        return rebalanced(rows.selectExpr(*self.schema.names), self.partition_by)
 
     def _scan(self, schema: StructType, child: str = ".") -> DataFrame:
         if not self.folder.contains(child):
@@ -117,7 +129,7 @@ class BatchStore(ParquetFolder):
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to and including one."""
         rows = self.read_with_batch_id()
-        return (rows if through is None else rows.where(f"batch_id <= {through}")).drop("batch_id")
+        return (rows if through is None else rows.where(f"batch_id BETWEEN 0 AND {through}")).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._scan(self.schema, f"batch_id={batch_id}")
@@ -141,6 +153,21 @@ class Ledger(BatchStore):
         return self.read_batch(batch_id)
 
 
+class CarryOver(ParquetFolder):
+    """The rows that one batch leaves for the next.
+
+    Two folders are overwritten in turn. A repeated batch thus still finds what it started from, and
+    rows that are no longer carried take no space.
+    """
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        _writer(self._laid_out(rows), ()).parquet(f"{self.path}/slot={batch_id % 2}")
+
+    def left_by(self, batch_id: int) -> DataFrame:
+        rows = self._scan(self.schema, f"slot={batch_id % 2}")
+        return rows if batch_id >= 0 else rows.limit(0)
+
+
 class PartitionedTable(ParquetFolder):
     """A plain partitioned Parquet table, kept current by replacing only the partitions that change."""
 
@@ -154,16 +181,16 @@ class PartitionedTable(ParquetFolder):
         again, so nothing is combined twice, and a stop in mid-replacement loses nothing.
         """
         staged = f"_staged/batch_id={batch_id}"
-        if self.folder.contains("_staged/_SUCCESS") and self.folder.contains(staged):
-            # A stateful stream saves its state only when its micro-batch is read to the end.
-            changes.write.format("noop").mode("append").save()
-        else:
-            with cached(changes):
-                merged = combine(self.touched_by(changes), changes)
+        with cached(changes):
+            # This also reads a micro-batch to its end, without which a stateful stream saves no state.
+            touched = self._partitions_of(changes)
+            if not touched:
+                return
+            if not (self.folder.contains("_staged/_SUCCESS") and self.folder.contains(staged)):
+                merged = combine(self._in_partitions(touched), changes)
                 numbered = merged.selectExpr(*self.schema.names, f"{batch_id} AS batch_id")
                 _writer(numbered, ["batch_id"]).parquet(f"{self.path}/_staged")
-        if self.folder.contains(staged):
-            self.replace_partitions(self._scan(self.schema, staged))
+        self.replace_partitions(self._scan(self.schema, staged))
 
     def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Insert the changed rows, in place of the stored rows with the same keys."""
@@ -174,12 +201,6 @@ class PartitionedTable(ParquetFolder):
         self.merge(changes, batch_id, overlay)
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys, null being a value, do not occur in ``known``."""
-    known_keys = known.selectExpr(*(f"{key} AS known_{key}" for key in keys))
-    return rows.join(known_keys, F.expr(" AND ".join(f"{key} <=> known_{key}" for key in keys)), "left_anti")
-
-
 class Releases:
     """Sets of tables published together as ``release=N``; readers take the newest, which is whole."""
 
@@ -191,7 +212,7 @@ class Releases:
     def publish(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         pending = f"_pending-{uuid.uuid4().hex}"
         writes = (
-            partial(_writer(_rebalanced(rows, partition_by), partition_by).parquet, f"{self.path}/{pending}/{name}")
+            partial(_writer(rebalanced(rows, partition_by), partition_by).parquet, f"{self.path}/{pending}/{name}")
             for name, rows in tables.items()
         )
         concurrently(self.spark, *writes)

@@ -44,6 +44,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._root, name))
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchmill.operators.decode import ALL_FIELDS, decode_fields
-from matchmill.sources.backlog import stream_in_place
 from matchmill.sources.sinks import ParquetFolder, PartitionedTable
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, POSITION
-from matchmill.streaming.job import MicroBatchJob, StreamJob
+from matchmill.streaming.job import MicroBatchJob, StreamJob, run_in_any_order
 from matchmill.wire import EVENT_TYPES
 
 _LAYOUT = ("event_date", "event_type")
@@ -31,21 +30,26 @@ class Lander(StreamJob):
             f"IF({is_event}, event_date, NULL) AS event_date",
             f"IF({is_event}, event_type, 'other') AS event_type",
         )
-        self.landed = ParquetFolder(self.spark, f"{output}/landing", self._rows.schema)
+        self.landed = ParquetFolder(self.spark, f"{output}/landing", self._rows.schema, _LAYOUT)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"main": self._rows.writeStream.format("parquet").partitionBy(*_LAYOUT).option("path", self.landed.path)}
 
 
 class Compactor(MicroBatchJob):
-    """Folds the small files landed since its last run into the archive, as few large files per partition."""
+    """Rewrites each partition that got small files since the last run into the archive, as few large files.
+
+    The landed files stay as they are, so a compaction that is repeated or cut short loses nothing.
+    """
 
     def __init__(self, landed: ParquetFolder, output: str, checkpoint: str):
-        super().__init__(landed.spark.readStream.schema(landed.schema).parquet(landed.path), checkpoint)
+        news = landed.spark.readStream.schema(landed.schema).parquet(landed.path)
+        super().__init__(news.select(*_LAYOUT), checkpoint)
+        self.landed = landed
         self.archive = PartitionedTable(self.spark, f"{output}/archive", landed.schema, _LAYOUT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.merge(batch, batch_id, lambda archived, landed: archived.unionByName(landed))
+        self.archive.replace_partitions(self.landed.touched_by(batch))
 
     def manifest(self) -> DataFrame:
         return (
@@ -63,8 +67,7 @@ class Compactor(MicroBatchJob):
 def clean_archive_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the clean topic as a typed table by day and event type, compact it, and return its manifest."""
     output = output_folder(spark, output)
-    lander = Lander(stream_in_place(spark, data_dir, CLEAN_TOPIC), output, f"{output}/checkpoints/landing")
-    lander.run()
-    compactor = Compactor(lander.landed, output, f"{output}/checkpoints/compaction")
+    lander = run_in_any_order(Lander, spark, data_dir, output, CLEAN_TOPIC)
+    compactor = Compactor(lander.landed, output, f"{output}/checkpoints/Compactor")
     compactor.run()
     return compactor.manifest()

@@ -18,12 +18,10 @@ from matchmill.operators.dimension import (
     user_inits,
 )
 from matchmill.operators.skew import salted_join
-from matchmill.sources.backlog import stream_in_place
 from matchmill.sources.sinks import BatchStore, PartitionedTable, cached
-from matchmill.sources.storage import Folder, output_folder
+from matchmill.sources.storage import Folder
 from matchmill.sources.tables import CLEAN_TOPIC, POSITION, USER_DIM_STORE
-from matchmill.sources.topics import spread
-from matchmill.streaming.job import MicroBatchJob, SettlingJob, newest, replay_in_order
+from matchmill.streaming.job import MicroBatchJob, SettlingJob, newest, run_in_any_order, run_in_arrival_order
 from matchmill.wire import INIT, PURCHASE, UNKNOWN
 
 INIT_WAIT = "INTERVAL 10 MINUTES"
@@ -45,9 +43,9 @@ class FirstInitStore:
         beaten = F.expr(f"user_id = stored_user AND stored <= {self._order}")
         self._store.append(first_inits(inits, self._order).join(stored, beaten, "left_anti"), batch_id)
 
-    def candidates(self, users: DataFrame) -> DataFrame:
-        """The stored inits of the users that occur in ``users``; among them is each one's first."""
-        return self._store.read().join(users.select("user_id").distinct(), "user_id", "left_semi")
+    def candidates(self, users: DataFrame, through: int) -> DataFrame:
+        """The inits stored up to a batch for the users in ``users``; among them is each one's first."""
+        return self._store.read(through).join(users.select("user_id").distinct(), "user_id", "left_semi")
 
     def read(self) -> DataFrame:
         """One row per user."""
@@ -61,7 +59,7 @@ class DimensionUpserter(MicroBatchJob):
     ``candidate`` init so far, and is decided anew from those two, so the order of arrival does not matter.
     """
 
-    def __init__(self, clean: DataFrame, store: DataFrame, output: str, checkpoint: str):
+    def __init__(self, clean: DataFrame, output: str, checkpoint: str, store: DataFrame):
         super().__init__(topic_inits(clean).selectExpr("user_id AS uid", f"{BY_EVENT_TIME} AS candidate"), checkpoint)
         self._seed = compact_store(store).selectExpr("uid", "struct(country_name, platform) AS stored")
         schema = f"""uid string, country_name string, platform string, merge_action string, bucket int,
@@ -98,11 +96,8 @@ class DimensionUpserter(MicroBatchJob):
 
 def user_dim_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the clean topic's inits into the stored user dimension: insert, mend unknown countries, keep."""
-    output = output_folder(spark, output)
-    clean, store = stream_in_place(spark, data_dir, CLEAN_TOPIC), USER_DIM_STORE.read(spark, data_dir)
-    job = DimensionUpserter(clean, store, output, f"{output}/checkpoints/user_dim")
-    job.run()
-    return job.result()
+    store = USER_DIM_STORE.read(spark, data_dir)
+    return run_in_any_order(DimensionUpserter, spark, data_dir, output, CLEAN_TOPIC, store=store).result()
 
 
 class PatientEnricher(SettlingJob):
@@ -114,20 +109,21 @@ class PatientEnricher(SettlingJob):
     def __init__(self, clean: DataFrame, output: str, checkpoint: str):
         schema = """topic_partition int, msg_offset bigint, user_id string,
                     resolution string, country_name string, wait_ms bigint"""
-        super().__init__(clean, f"{output}/resolved_purchases", checkpoint, schema, f"{schema}, broker_ts timestamp")
+        events = clean_events(clean, INIT_FIELDS, [INIT, PURCHASE]).drop("payload", "msg_key")
+        super().__init__(events, f"{output}/resolved_purchases", checkpoint, schema, f"{schema}, broker_ts timestamp")
         self.known_users = FirstInitStore(self.spark, f"{output}/known_users", BY_ARRIVAL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = [*POSITION, "user_id", "broker_ts"]
         carried = self.carried_into(batch_id).select(*columns)
-        with cached(clean_events(spread(batch), INIT_FIELDS, [INIT, PURCHASE]).drop("payload", "msg_key")) as events:
+        with cached(batch) as events:
             (now,) = newest(events.select("broker_ts").union(carried.select("broker_ts")), "broker_ts")
             self.known_users.update(user_inits(events), batch_id)
             purchases = events.where(f"event_type = '{PURCHASE}'").select(*columns).union(carried)
-            self.write(self._resolve(purchases, now), batch_id)
+            self.write(self._resolve(purchases, now, batch_id), batch_id)
 
-    def _resolve(self, purchases: DataFrame, now: str) -> DataFrame:
-        inits = first_inits(self.known_users.candidates(purchases), BY_ARRIVAL)
+    def _resolve(self, purchases: DataFrame, now: str, batch_id: int) -> DataFrame:
+        inits = first_inits(self.known_users.candidates(purchases, batch_id), BY_ARRIVAL)
         deadline = f"broker_ts + {INIT_WAIT}"
         resolution = f"""CASE WHEN init_ts <= broker_ts THEN 'known'
                               WHEN init_ts <= {deadline} THEN 'waited' ELSE 'timed_out' END AS resolution"""
@@ -147,4 +143,4 @@ class PatientEnricher(SettlingJob):
 
 def enrich_wait_for_init_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enrich streamed purchases, waiting up to ten minutes for a buyer's first init before giving up."""
-    return replay_in_order(PatientEnricher, spark, data_dir, output, CLEAN_TOPIC)
+    return run_in_arrival_order(PatientEnricher, spark, data_dir, output, CLEAN_TOPIC).result()

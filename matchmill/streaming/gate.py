@@ -14,12 +14,12 @@ from matchmill.operators.dead_letters import open_letters, original_json, resent
 from matchmill.operators.decode import PAYLOAD_TEXT, decode_fields
 from matchmill.operators.rules import Rule, stock_rules
 from matchmill.operators.validate import failure_counts, validate
-from matchmill.sources.backlog import stream_in_place
+from matchmill.sources.backlog import stream_in_any_order
 from matchmill.sources.sinks import cached, concurrently
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC, TOPIC_COLUMNS
 from matchmill.sources.topics import FolderTopic, Topic
-from matchmill.streaming.job import MicroBatchJob, WindowTableJob, run_in_place
+from matchmill.streaming.job import MicroBatchJob, WindowTableJob, run_in_any_order
 from matchmill.wire import WIRE_SCHEMAS, Schemas
 
 ALERT_WINDOW = "10 minutes"
@@ -67,7 +67,7 @@ def dq_gate_stream(spark: SparkSession, data_dir: str, output: str | None = None
     output = output_folder(spark, output)
     clean, dead_letters = FolderTopic(CLEAN_TOPIC.path(output)), FolderTopic(DLQ_TOPIC.path(output))
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
-    QualityGate(stream_in_place(spark, data_dir, RAW_TOPIC), clean, dead_letters, f"{output}/checkpoints/gate", rules).run()
+    QualityGate(stream_in_any_order(spark, data_dir, RAW_TOPIC), clean, dead_letters, f"{output}/checkpoints/gate", rules).run()
 
     record = f"{PAYLOAD_TEXT} AS record_json"
     letters = open_letters(dead_letters.published(spark)).selectExpr(
@@ -104,7 +104,7 @@ def dlq_replay(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Replay all waiting dead letters to a raw topic, then stop; returns what was sent for each letter."""
     output = output_folder(spark, output)
     raw, skipped = FolderTopic(RAW_TOPIC.path(output)), FolderTopic(f"{output}/skipped_letters")
-    Replay(stream_in_place(spark, data_dir, DLQ_TOPIC), raw, f"{output}/checkpoints/replay", skipped).run()
+    Replay(stream_in_any_order(spark, data_dir, DLQ_TOPIC), raw, f"{output}/checkpoints/replay", skipped).run()
 
     sent = decode_fields(raw.published(spark), fields=()).selectExpr(
         *POSITION,
@@ -143,4 +143,4 @@ class RejectRateMonitor(WindowTableJob):
 
 def reject_rate_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the gate's reject rate in ten-minute windows, and alert when over a fifth of 20 or more fail."""
-    return run_in_place(RejectRateMonitor, spark, data_dir, output, RAW_TOPIC)
+    return run_in_any_order(RejectRateMonitor, spark, data_dir, output, RAW_TOPIC).result()

@@ -1,16 +1,15 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchmill.operators.aggregates import dated
 from matchmill.session import session_defaults
-from matchmill.sources.backlog import Backlog, stream_in_place
-from matchmill.sources.sinks import BatchStore, PartitionedTable, cached, concurrently
+from matchmill.sources.backlog import Backlog, stream_in_any_order
+from matchmill.sources.sinks import BatchStore, CarryOver, PartitionedTable, cached
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import Table
 
@@ -105,28 +104,25 @@ class SettlingJob(MicroBatchJob):
     def __init__(self, source: DataFrame, path: str, checkpoint: str, settled_schema: str, open_schema: str):
         super().__init__(source, checkpoint)
         self.settled = BatchStore(self.spark, path, settled_schema)
-        self.open = BatchStore(self.spark, f"{path}_open", open_schema)
+        self.open = CarryOver(self.spark, f"{path}_open", open_schema)
 
     def carried_into(self, batch_id: int) -> DataFrame:
-        return self.open.read_batch(batch_id - 1)
+        return self.open.left_by(batch_id - 1)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Divide a micro-batch's rows by their boolean column ``settled``."""
         with cached(rows):
-            concurrently(
-                self.spark,
-                partial(self.settled.append, rows.where("settled"), batch_id),
-                partial(self.open.append, rows.where("NOT settled"), batch_id),
-            )
+            self.open.put(rows.where("NOT settled"), batch_id)
+            self.settled.append(rows.where("settled"), batch_id)
 
     def provisional(self, open_rows: DataFrame) -> DataFrame:
         """The output rows that the open ones would become if the input ended now."""
         return open_rows.select(*self.settled.schema.names)
 
     def result(self) -> DataFrame:
-        """The settled rows and the provisional ones, as of the last micro-batch that wrote both."""
-        batch_id = min(self.settled.last_batch(), self.open.last_batch())
-        return self.settled.read(through=batch_id).union(self.provisional(self.open.read_batch(batch_id)))
+        """The settled rows and the provisional ones, as of the last finished micro-batch."""
+        batch_id = self.settled.last_batch()
+        return self.settled.read(through=batch_id).union(self.provisional(self.open.left_by(batch_id)))
 
 
 def newest(rows: DataFrame, *timestamps: str) -> list[str]:
@@ -135,22 +131,30 @@ def newest(rows: DataFrame, *timestamps: str) -> list[str]:
     return ["timestamp(NULL)" if micros is None else f"timestamp_micros({micros})" for micros in found]
 
 
-def replay_in_order(
-    job_type: Callable[..., StreamJob], spark: SparkSession, data_dir: str, output: str | None, *tables: Table
-) -> DataFrame:
-    """Run ``job_type(*streams, output, checkpoint)`` over stored tables in order of arrival; returns its result."""
+def run_in_arrival_order[Job: StreamJob](
+    job_type: type[Job],
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    *tables: Table,
+    min_slices: int = 1,
+    **options: object,
+) -> Job:
+    """Run ``job_type(*streams, output, checkpoint, **options)`` over stored tables, and return the job."""
     output = output_folder(spark, output)
-    backlog = Backlog(spark, data_dir, output)
-    job = job_type(*map(backlog.stream, tables), output, f"{output}/checkpoints/{job_type.__name__}")
+    checkpoint = f"{output}/checkpoints/{job_type.__name__}"
+    backlog = Backlog(spark, data_dir, tables, checkpoint, min_slices)
+    job = job_type(*backlog.streams, output, checkpoint, **options)
     backlog.replay(job.run)
-    return job.result()
+    return job
 
 
-def run_in_place(
-    job_type: Callable[..., StreamJob], spark: SparkSession, data_dir: str, output: str | None, table: Table
-) -> DataFrame:
-    """Like ``replay_in_order``, for a job that takes its input in any order and so needs no copy of it."""
+def run_in_any_order[Job: StreamJob](
+    job_type: type[Job], spark: SparkSession, data_dir: str, output: str | None, table: Table, **options: object
+) -> Job:
+    """Like ``run_in_arrival_order``, for a job that does not depend on the order and so never needs a copy."""
     output = output_folder(spark, output)
-    job = job_type(stream_in_place(spark, data_dir, table), output, f"{output}/checkpoints/{job_type.__name__}")
+    stream = stream_in_any_order(spark, data_dir, table)
+    job = job_type(stream, output, f"{output}/checkpoints/{job_type.__name__}", **options)
     job.run()
-    return job.result()
+    return job

@@ -14,8 +14,7 @@ from matchmill.operators.logs import timed
 from matchmill.operators.ordered import Running, as_of
 from matchmill.sources.sinks import cached
 from matchmill.sources.tables import CLEAN_TOPIC, INIT_LOG, PURCHASE_LOG
-from matchmill.sources.topics import spread
-from matchmill.streaming.job import SettlingJob, newest, replay_in_order
+from matchmill.streaming.job import SettlingJob, newest, run_in_arrival_order
 from matchmill.wire import INIT, MATCH, PURCHASE
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -38,10 +37,7 @@ class Sessionizer(SettlingJob):
     def __init__(self, clean: DataFrame, output: str, checkpoint: str):
         schema = """user_id string, session_start timestamp, session_end timestamp,
                     inits bigint, matches bigint, purchases bigint, revenue double"""
-        super().__init__(clean, f"{output}/sessions", checkpoint, schema, f"{schema}, broker_ts timestamp")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = clean_events(spread(batch), APPEARANCE_FIELDS).where(is_on_time("broker_ts"))
+        events = clean_events(clean, APPEARANCE_FIELDS).where(is_on_time("broker_ts"))
         moments = events.selectExpr(
             f"explode(IF(event_type = '{MATCH}', array(user_a, nullif(user_b, user_a)), array(user_id))) AS user_id",
             "ts AS session_start",
@@ -52,9 +48,11 @@ class Sessionizer(SettlingJob):
             f"IF(event_type = '{PURCHASE}', coalesce(purchase_value, 0D), 0D) AS revenue",
             "broker_ts",
             f"time_ms DIV {SESSION_GAP_MS} AS part",
-        )
-        stretches = self._join_up(moments.where("user_id IS NOT NULL")).unionByName(self.carried_into(batch_id))
+        ).where("user_id IS NOT NULL")
+        super().__init__(moments, f"{output}/sessions", checkpoint, schema, f"{schema}, broker_ts timestamp")
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        stretches = self._join_up(batch).unionByName(self.carried_into(batch_id))
         by_player = "PARTITION BY user_id ORDER BY session_start"
         reached = f"max(session_end) OVER ({by_player} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         numbered = stretches.selectExpr(
@@ -72,7 +70,7 @@ class Sessionizer(SettlingJob):
 
 def player_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each player's streamed events into sessions that end after thirty quiet minutes."""
-    return replay_in_order(Sessionizer, spark, data_dir, output, CLEAN_TOPIC)
+    return run_in_arrival_order(Sessionizer, spark, data_dir, output, CLEAN_TOPIC).result()
 
 
 class OpeningConversions(SettlingJob):
@@ -110,7 +108,7 @@ class OpeningConversions(SettlingJob):
             is_complete = f"unix_millis(ts) + {CONVERSION_MS} < {_oldest_time_to_come(purchase_clock)}"
             # Waiting for both clocks lets an init and the purchases after it leave the state in time order.
             is_past = f"coalesce({is_complete} AND unix_millis(ts) < {_oldest_time_to_come(init_clock)}, false)"
-            inits = as_of(events.where("is_init"), purchases, ["user_id"], "ts", first, looking_ahead=True)
+            inits = as_of(events.where("is_init"), purchases, ["user_id"], "ts", first, ["event_id"], looking_ahead=True)
             soon_enough = millis_between("ts", "found.ts") <= CONVERSION_MS
             answered = inits.withColumn("found", F.when(soon_enough, F.col("found"))).selectExpr(
                 *self._EVENT,
@@ -130,4 +128,4 @@ class OpeningConversions(SettlingJob):
 
 def init_to_purchase_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the init and purchase streams to see which game openings lead to a purchase within 30 minutes."""
-    return replay_in_order(OpeningConversions, spark, data_dir, output, INIT_LOG, PURCHASE_LOG)
+    return run_in_arrival_order(OpeningConversions, spark, data_dir, output, INIT_LOG, PURCHASE_LOG).result()

@@ -1,5 +1,6 @@
 """The minute job: keep the user dimension, enrich events as they arrive, and publish windowed reports."""
 
+import datetime
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -22,22 +23,30 @@ from matchmill.operators.decode import APPEARANCE_FIELDS, appearances, clean_eve
 from matchmill.operators.dimension import INIT_FIELDS, enrich_on_arrival, user_inits
 from matchmill.operators.rules import stock_rules
 from matchmill.sources.backlog import Backlog
-from matchmill.sources.sinks import BatchStore, PartitionedTable, cached, concurrently, distinct_values, having_values
+from matchmill.sources.sinks import (
+    BatchStore,
+    CarryOver,
+    PartitionedTable,
+    cached,
+    concurrently,
+    having_values,
+    without_keys,
+)
 from matchmill.sources.storage import Folder, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC
-from matchmill.sources.topics import FolderTopic, spread
-from matchmill.streaming.delivery import DeliveryLedger
+from matchmill.sources.topics import FolderTopic
 from matchmill.streaming.dimension import FirstInitStore
 from matchmill.streaming.gate import QualityGate
-from matchmill.streaming.job import MicroBatchJob, newest
+from matchmill.streaming.job import MicroBatchJob, newest, run_in_arrival_order
 from matchmill.wire import INIT, MATCH, PURCHASE
 
 Report = Callable[[DataFrame], DataFrame]
 
+DRILL_MICRO_BATCHES = 3
+
 _EVENT_FIELDS = tuple(dict.fromkeys([*INIT_FIELDS, *APPEARANCE_FIELDS]))
-_APPEARANCE_SCHEMA = """topic_partition int, msg_offset bigint, user_role string, user_id string, ts timestamp,
-                        purchase_value double, broker_ts timestamp, event_date date"""
-_ENRICHED_SCHEMA = f"{_APPEARANCE_SCHEMA}, country_name string"
+_ENRICHED_SCHEMA = """topic_partition int, msg_offset bigint, user_role string, user_id string, ts timestamp,
+                      purchase_value double, broker_ts timestamp, event_date date, country_name string"""
 _TOTALS_SCHEMA = """window_start timestamp, window_end timestamp, country_name string, settled boolean,
                     purchase_count bigint, revenue double, matches bigint, distinct_users bigint, event_date date"""
 
@@ -60,39 +69,50 @@ class Enricher(MicroBatchJob):
         event_types: Sequence[str] = (PURCHASE, MATCH),
         drop_redelivered: bool = False,
     ):
-        super().__init__(clean, checkpoint)
-        self.event_types = event_types
+        events = clean_events(clean, _EVENT_FIELDS, [INIT, *event_types])
+        super().__init__(events.drop("payload", "msg_key", "time_ms"), checkpoint)
+        self.drop_redelivered = drop_redelivered
         self.dimension = FirstInitStore(self.spark, f"{output}/user_dim")
         self.purchases = BatchStore(self.spark, f"{output}/enriched_purchases", _ENRICHED_SCHEMA, ["event_date"])
         self.players = BatchStore(self.spark, f"{output}/enriched_players", _ENRICHED_SCHEMA, ["event_date"])
-        self.held_back = BatchStore(self.spark, f"{output}/enriched_held_back", _ENRICHED_SCHEMA)
-        self.delivered = DeliveryLedger(self.spark, f"{output}/delivered", _APPEARANCE_SCHEMA) if drop_redelivered else None
+        self.held_back = CarryOver(self.spark, f"{output}/enriched_held_back", _ENRICHED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = clean_events(spread(batch), _EVENT_FIELDS, [INIT, *self.event_types]).drop("payload", "msg_key")
-        carried = self.held_back.read_batch(batch_id - 1).drop("country_name")
-        with cached(decoded) as events:
+        carried = self.held_back.left_by(batch_id - 1).drop("country_name")
+        with cached(batch) as events:
             (now,) = newest(events.select("broker_ts").union(carried.select("broker_ts")), "broker_ts")
             inits, facts = user_inits(events), appearances(events)
-            self.dimension.update(inits, batch_id)
-            if self.delivered:
-                facts = self.delivered.first_deliveries(facts, batch_id)
+            if self.drop_redelivered:
+                facts = self._first_deliveries(facts, batch_id)
             facts = facts.unionByName(carried)
-            enriched = enrich_on_arrival(facts, inits.unionByName(self.dimension.candidates(facts)))
+            enriched = enrich_on_arrival(facts, inits.unionByName(self.dimension.candidates(facts, batch_id - 1)))
             with cached(enriched.selectExpr("*", f"broker_ts < {now} AS settled")) as rows:
+                concurrently(
+                    self.spark,
+                    partial(self.dimension.update, inits, batch_id),
+                    partial(self.held_back.put, rows.where("NOT settled"), batch_id),
+                )
                 concurrently(self.spark, *self._writes(rows, batch_id))
 
+    def _first_deliveries(self, facts: DataFrame, batch_id: int) -> DataFrame:
+        """A copy has the arrival and date of its first delivery, so little of the stores has to be searched."""
+        oldest = dict(facts.groupBy("event_date").agg(F.min(F.unix_micros("broker_ts"))).collect())
+        stored = having_values(self._stored(batch_id - 1), "event_date", oldest.keys())
+        since = f"broker_ts >= timestamp_micros({min(oldest.values(), default=0)})"
+        return without_keys(facts.distinct(), stored.where(since), POSITION)
+
     def _writes(self, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         return [
             partial(self.purchases.append, enriched.where("settled AND user_role = 'buyer'"), batch_id),
             partial(self.players.append, enriched.where("settled AND user_role != 'buyer'"), batch_id),
-            partial(self.held_back.append, enriched.where("NOT settled"), batch_id),
         ]
 
+    def _stored(self, batch_id: int) -> DataFrame:
+        return self.purchases.read(batch_id).union(self.players.read(batch_id)).union(self.held_back.left_by(batch_id))
+
     def enriched(self) -> DataFrame:
-        """The rows of both stores and those held back, as of the last micro-batch that wrote all three."""
-        batch_id = min(store.last_batch() for store in (self.purchases, self.players, self.held_back))
-        rows = self.purchases.read(batch_id).union(self.players.read(batch_id)).union(self.held_back.read_batch(batch_id))
+        """The rows of both stores and those held back, as of the last micro-batch that wrote them all."""
+        rows = self._stored(min(self.purchases.last_batch(), self.players.last_batch()))
         return rows.selectExpr(*POSITION, "user_role", "user_id", "ts", "purchase_value", "country_name")
 
 
@@ -131,25 +151,30 @@ class MinuteAggregator(Enricher):
 
     def _update_reports(self, enriched: DataFrame, batch_id: int) -> None:
         windowed = with_window(enriched, self.window)
-        added = windowed.groupBy(*WINDOW, "country_name", "settled").agg(*activity_totals(), F.expr("0L AS distinct_users"))
+        last_date = utc_date("timestamp_micros(unix_micros(window_end) - 1)")
+        spans = windowed.select(utc_date("window_start"), F.datediff(last_date, utc_date("window_start")))
+        days_after = dict(spans.toDF("date", "days").groupBy("date").max("days").collect())
+
+        added = windowed.groupBy(*WINDOW, "country_name", "settled").agg(*activity_totals())
         if purchase_metrics in self.reports.values():
-            added = added.unionByName(self._new_buyers(windowed, batch_id), allowMissingColumns=True)
+            covered = {date + datetime.timedelta(day) for date, days in days_after.items() for day in range(days + 1)}
+            earlier = having_values(self.purchases.read(through=batch_id - 1), "event_date", covered)
+            added = added.unionByName(self._new_buyers(windowed, earlier), allowMissingColumns=True)
+        else:
+            added = added.selectExpr("*", "0L AS distinct_users")
         self.totals.append(dated(added), batch_id)
 
-        dates = distinct_values(self.totals.read_batch(batch_id), "event_date")
         current = self.totals.read_with_batch_id().where(f"settled OR batch_id = {batch_id}")
-        touched = having_values(current, "event_date", dates)
+        touched = having_values(current, "event_date", days_after.keys())
         concurrently(self.spark, *(partial(self._publish, name, touched) for name in self.reports))
 
-    def _new_buyers(self, windowed: DataFrame, batch_id: int) -> DataFrame:
-        purchases = windowed.where("user_role = 'buyer' AND user_id IS NOT NULL")
-        days = F.sequence(utc_date("window_start"), utc_date("timestamp_micros(unix_micros(window_end) - 1)"))
-        dates = distinct_values(purchases.select(F.explode(days).alias("date")), "date")
-        earlier = with_window(having_values(self.purchases.read(through=batch_id - 1), "event_date", dates), self.window)
+    def _new_buyers(self, windowed: DataFrame, earlier_purchases: DataFrame) -> DataFrame:
+        buyer = [*WINDOW, "user_id"]
         return (
-            purchases.groupBy(*WINDOW, "user_id")
+            windowed.where("user_role = 'buyer' AND user_id IS NOT NULL")
+            .groupBy(*buyer)
             .agg(F.bool_or("settled").alias("settled"))
-            .join(earlier.select(*WINDOW, "user_id").distinct(), [*WINDOW, "user_id"], "left_anti")
+            .join(with_window(earlier_purchases, self.window).select(*buyer).distinct(), buyer, "left_anti")
             .groupBy(*WINDOW, "settled")
             .agg(F.count("*").alias("distinct_users"))
         )
@@ -164,13 +189,10 @@ def _run_reports(
     spark: SparkSession, data_dir: str, output: str | None, window: str, names: Sequence[str], *event_types: str
 ) -> DataFrame:
     """Stream the clean topic into the named reports, and return the first."""
-    output = output_folder(spark, output)
-    backlog = Backlog(spark, data_dir, output)
     reports = {name: MINUTE_REPORTS[name] for name in names}
-    job = MinuteAggregator(
-        backlog.stream(CLEAN_TOPIC), output, f"{output}/checkpoints/minute", window, reports, event_types=event_types
+    job = run_in_arrival_order(
+        MinuteAggregator, spark, data_dir, output, CLEAN_TOPIC, window=window, reports=reports, event_types=event_types
     )
-    backlog.replay(job.run)
     return job.report(names[0])
 
 
@@ -221,11 +243,8 @@ def enriched_stores_restart_stream(spark: SparkSession, data_dir: str, output: s
 
     A drill for a new deployment: the repeated micro-batch must add nothing. Returns both stores' rows.
     """
-    output = output_folder(spark, output)
-    backlog = Backlog(spark, data_dir, output)
-    job = RestartDrill(backlog.stream(CLEAN_TOPIC), output, f"{output}/checkpoints/enricher")
-    backlog.replay(job.run)
-    return job.enriched()
+    drill = run_in_arrival_order(RestartDrill, spark, data_dir, output, CLEAN_TOPIC, min_slices=DRILL_MICRO_BATCHES)
+    return drill.enriched()
 
 
 def raw_to_minute_report_stream(
@@ -236,15 +255,16 @@ def raw_to_minute_report_stream(
     The two stages have a checkpoint each and meet only in the clean topic. Redelivered messages count once.
     """
     output = output_folder(spark, output)
-    backlog = Backlog(spark, data_dir, output)
+    gate_checkpoint = f"{output}/checkpoints/QualityGate"
+    backlog = Backlog(spark, data_dir, [RAW_TOPIC], gate_checkpoint)
     clean, dead_letters = FolderTopic(CLEAN_TOPIC.path(output)), FolderTopic(DLQ_TOPIC.path(output))
     Folder(spark, clean.path).create()
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
-    gate = QualityGate(backlog.stream(RAW_TOPIC), clean, dead_letters, f"{output}/checkpoints/gate", rules)
+    gate = QualityGate(*backlog.streams, clean, dead_letters, gate_checkpoint, rules)
     aggregator = MinuteAggregator(
         clean.stream(spark),
         output,
-        f"{output}/checkpoints/minute",
+        f"{output}/checkpoints/MinuteAggregator",
         window,
         {"minute_report": country_report},
         drop_redelivered=True,

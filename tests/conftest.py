@@ -1,9 +1,12 @@
+import logging
+from functools import partial
+
 import pytest
 
 from matchmill.operators.skew import ROWS_PER_TASK_SETTING
 from matchmill.session import build_session
 from tests import odd_rows
-from tests.rows import write_tables
+from tests.rows import deliver, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -36,6 +39,18 @@ def tables(tmp_path):
     return lambda **rows: write_tables(tmp_path / "data", **rows)
 
 
+@pytest.fixture
+def arrive(tmp_path):
+    """Adds the given rows to a data folder as new files, as if they had just arrived."""
+    return partial(deliver, tmp_path / "data")
+
+
+@pytest.fixture
+def counters(caplog):
+    caplog.set_level(logging.INFO, "matchmill")
+    return caplog
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

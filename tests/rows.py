@@ -63,6 +63,16 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """Add one more file to each named table of a data folder; the other tables start out empty."""
+    for name in _SCHEMAS:
+        table = folder / f"{name}.parquet"
+        if name in tables or not table.exists():
+            rows = tables.get(name, COUNTRIES.items() if name == "country_lookup" else ())
+            write_rows(table / f"part-{len(list(table.glob('*')))}.parquet", name, rows)
+    return str(folder)
+
+
 def as_bytes(payload: object) -> bytes | None:
     if payload is None or isinstance(payload, bytes):
         return payload

@@ -1,6 +1,7 @@
 """Comparing results with plain SQL and with each other."""
 
 import datetime
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from matchmill.sources.tables import TABLES
@@ -43,8 +45,9 @@ def stored(data_dir: str, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
-            if Path(table.path(data_dir)).exists():
-                connection.read_parquet(table.path(data_dir)).create_view(table.name)
+            path = Path(table.path(data_dir))
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -72,5 +75,27 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def by_position(rows: Iterable[dict]) -> dict[tuple, dict]:
+    return {(row["topic_partition"], row["msg_offset"]): row for row in rows}
+
+
+def reported(caplog: pytest.LogCaptureFixture, job: str) -> list[dict]:
+    """The counters that a job has logged."""
+    lines = (json.loads(record.message) for record in caplog.records if record.name == "matchmill")
+    return [line for line in lines if line.pop("job") == job]
+
+
+def forget_last_commits(output: str) -> None:
+    """Leave a test's checkpoints as if each stream had stopped after writing its last micro-batch."""
+    for commits in Path(output).glob("checkpoints/*/*/commits"):
+        last = max((path.name for path in commits.glob("[0-9]*")), key=int, default=None)
+        for path in (commits / last, commits / f".{last}.crc") if last else ():
+            path.unlink(missing_ok=True)
+
+
+def data_files(folder: str) -> set[str]:
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) -> None:
     assert_same_rows(records(result), records(run_sql(statement(job), data_dir)))
