@@ -86,7 +86,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and clean a raw topic into a clean topic and dead letters."""
-    countries = spark.read.schema(COUNTRY_LOOKUP.schema).parquet(args.countries) if args.countries else lookup_table(spark)
+    countries = lookup_table(spark)
+    if args.countries:
+        countries = spark.read.schema(COUNTRY_LOOKUP.schema).parquet(args.countries)
     rules = stock_rules(countries)
     if args.rules:
         rules = load_rules(spark.read.schema(DQ_RULES.schema).parquet(args.rules), countries)
@@ -102,8 +104,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _minute(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the user dimension, the enriched stores and the three minute reports of a clean topic."""
     clean = open_topic(args.source).stream(spark)
-    job = minute.MinuteAggregator(clean, args.output, args.checkpoint, args.window, drop_redelivered=args.drop_redelivered)
-    job.run(args.every)
+    options = {"window": args.window, "drop_redelivered": args.drop_redelivered}
+    minute.MinuteAggregator(clean, args.output, args.checkpoint, **options).run(args.every)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,8 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     gate_command.add_argument("--countries", help="Parquet table of country_id and country_name")
     gate_command.add_argument("--rules", help="Parquet rule table to use instead of the stock rules")
     for sub in (run, gate_command):
-        sub.add_argument("--schema", action="append", help="JSON Schema file of an event type, instead of the built-in ones")
-        sub.add_argument("--constraint", type=_assignment, action="append", default=[], help="match.game-tier.minimum=1")
+        sub.add_argument("--schema", action="append", help="JSON Schema file per event type, replacing the built-ins")
+        sub.add_argument(
+            "--constraint", type=_assignment, action="append", default=[], help="such as match.game-tier.minimum=1"
+        )
 
     command(_daily, "--source", "--output")
     minute_command = command(_minute, "--source", "--output", "--checkpoint")

@@ -14,6 +14,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def choose(subject: str, choices: Mapping[str, str]) -> str:
     """The expression listed for the subject's value; null for any other value."""
     cases = " ".join(f"WHEN {literal(value)} THEN {sql}" for value, sql in choices.items())

@@ -20,7 +20,7 @@ Spark parses far faster than Python can send them one by one.
 import json
 from collections.abc import Collection, Iterable, Mapping
 
-from matchmill.functions.sql_text import identifier, literal
+from matchmill.functions.sql_text import identifier, let, literal
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -46,27 +46,25 @@ def object_type(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"{identifier(' ' + key)}: string" for key in keys) + ">"
 
 
-def parse(text: str, value_type: str = "string") -> str:
-    """Parse JSON text for ``parsed_value``: to one token, or to an ``object_type``.
+def _parse_then(text: str, value_type: str, if_whole: str, otherwise: str) -> str:
+    """``if_whole`` if the text is well-formed UTF-8 and one strict JSON value of the type, else ``otherwise``.
 
-    ``from_json`` ignores whatever follows a value. The text is therefore wrapped in a document that
-    only parses if it is exactly one value: no marked text can forge the unmarked key at its end.
+    ``from_json`` ignores whatever follows a value. The text is therefore wrapped in a document, ``doc``,
+    that only parses if it is exactly one value: no marked text can forge the unmarked key at its end.
     """
     wrapped = f"""concat('{{"items":[', IF(is_valid_utf8({text}), {_mark(text)}, NULL), ',null],"end":true}}')"""
-    return f"from_json({wrapped}, {literal(f'items array<{value_type}>, end boolean, corrupt string')}, {_STRICT_OPTIONS})"
-
+    schema = literal(f"items array<{value_type}>, end boolean, corrupt string")
+    is_whole = "doc.corrupt IS NULL AND doc.end AND size(doc.items) = 2"
+    return let("doc", f"from_json({wrapped}, {schema}, {_STRICT_OPTIONS})", f"IF({is_whole}, {if_whole}, {otherwise})")
 
-def is_whole(parsed: str) -> str:
-    """Whether the text given to ``parse`` was well-formed UTF-8 and one strict JSON value of the type."""
-    return f"coalesce({parsed}.corrupt IS NULL AND {parsed}.end AND size({parsed}.items) = 2, false)"
 
-
-def parsed_value(parsed: str) -> str:
-    return f"IF({is_whole(parsed)}, {parsed}.items[0], NULL)"
+def parse(text: str, value_type: str = "string") -> str:
+    """JSON text as one token, or as an ``object_type``; null unless it is exactly one such value."""
+    return _parse_then(text, value_type, "doc.items[0]", "NULL")
 
 
 def is_json(text: str) -> str:
-    return f"exists(array({parse(text)}), parsed -> {is_whole('parsed')})"
+    return _parse_then(text, "string", "true", "false")
 
 
 def parse_object(token: str, keys: Iterable[str]) -> str:
@@ -96,7 +94,7 @@ def all_members(token: str) -> str:
                           map_entries(members),
                           filter(map_entries(members), (entry, at) -> {is_last}))"""
     pairs = f"transform({last_entries}, entry -> struct(substr(entry.key, 2) AS key, entry.value AS token))"
-    return f"transform(array(from_json({token}, 'map<string,string>', {_STRICT_OPTIONS})), members -> {pairs})[0]"
+    return let("members", f"from_json({token}, 'map<string,string>', {_STRICT_OPTIONS})", pairs)
 
 
 def is_string(token: str) -> str:

@@ -49,7 +49,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     opened = once(inits, "user_id", "time_ms", "country", "'init' AS kind")
     bought = once(purchases.where(HAS_PRICE), "user_id", "time_ms", "purchase_value", "'purchase' AS kind")
     events = played.unionByName(opened, True).unionByName(bought, True).where("user_id IS NOT NULL")
-    spaced = event_window(events, ["user_id", "kind"], before=Neighbour("lag", "time_ms"), after=Neighbour("lead", "time_ms"))
+    neighbours = {"before": Neighbour("lag", "time_ms"), "after": Neighbour("lead", "time_ms")}
+    spaced = event_window(events, ["user_id", "kind"], **neighbours)
     return spaced.selectExpr("*", "time_ms - before AS since", "after - time_ms AS until")
 
 
@@ -81,9 +82,11 @@ def bot_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ["user_id", "events", "devices", "countries"]
     values = (f"{sql} AS {name}" for name, (sql, _) in signals.items())
     accounts = materialize(_accounts(_events(spark, data_dir)).selectExpr(*shown, *values))
-    usual = accounts.selectExpr(
-        *(f"array(coalesce(avg({name}), 0), greatest(stddev_pop({name}), {least}))" for name, (_, least) in signals.items())
-    ).first()
+    means_and_spreads = (
+        f"array(coalesce(avg({name}), 0), greatest(stddev_pop({name}), {least_spread}))"
+        for name, (_, least_spread) in signals.items()
+    )
+    usual = accounts.selectExpr(*means_and_spreads).first()
     evidence = (
         f"greatest(({name} - {mean}D) / {spread}D - {_USUAL_DEVIATION}, 0) AS {name}"
         for name, (mean, spread) in zip(signals, usual)

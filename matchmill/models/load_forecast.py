@@ -20,8 +20,9 @@ HORIZON_HOURS = 168
 def _hourly_series(spark: SparkSession, data_dir: str, cutoff: datetime.date) -> DataFrame:
     """Events per type and ``hour`` from the cut-off, without holes, from the first event to the horizon."""
     hour = f"floor((unix_seconds(logged_at) - unix_seconds({midnight(cutoff)})) / 3600) AS hour"
+    before_horizon = f"logged_at < {midnight(cutoff, HORIZON_HOURS // 24)}"
     counts = (
-        once(log.where(f"logged_at < {midnight(cutoff, 7)}"), hour).selectExpr(f"'{name}' AS event_type", "hour", "1 AS events")
+        once(log.where(before_horizon), hour).selectExpr(f"'{name}' AS event_type", "hour", "1 AS events")
         for name, log in zip(EVENT_TYPES, read_logs(spark, data_dir))
     )
     anchors = spark.range(1).selectExpr(f"explode(array{EVENT_TYPES})", "0", "0")

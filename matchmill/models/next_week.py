@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.models.training import DEFAULT_CUTOFF, fit_probability, logged_before, logged_in_week_from, midnight, with_probability
+from matchmill.models.training import (
+    DEFAULT_CUTOFF,
+    fit_probability,
+    logged_before,
+    logged_in_week_from,
+    midnight,
+    with_probability,
+)
 from matchmill.operators.aggregates import sums
 from matchmill.operators.logs import HAS_PRICE, activity
 from matchmill.sources.storage import materialize, output_folder
@@ -73,7 +80,8 @@ class NextWeekModel:
         fit_probability(_recent_users(history, range(1, TRAINING_WEEKS + 1)), _FEATURES, self.outcome, self.path)
 
     def score(self, history: DataFrame) -> DataFrame:
-        return with_probability(_recent_users(history, range(1)), _FEATURES, self.path, "score").select("user_id", "score")
+        scored = with_probability(_recent_users(history, range(1)), _FEATURES, self.path, "score")
+        return scored.select("user_id", "score")
 
 
 def _backtest(model: NextWeekModel, history: DataFrame, next_week: DataFrame, retrain: bool) -> DataFrame:

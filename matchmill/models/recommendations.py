@@ -54,7 +54,8 @@ def recommend(purchases: DataFrame, picks: int = PICKS) -> DataFrame:
         .groupBy("user_id", "product_id")
         .agg(F.min("preference").alias("preference"))
         .join(owned, ["user_id", "product_id"], "left_anti")
-        .selectExpr("user_id", "row_number() OVER (PARTITION BY user_id ORDER BY preference) AS pick_rank", "product_id")
+        .selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY preference) AS pick_rank")
+        .select("user_id", "pick_rank", "product_id")
         .where(f"pick_rank <= {picks}")
     )
 

@@ -31,7 +31,9 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"cast(array({', '.join(features)}) AS array<double>)")))
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, path: str, intercept: bool = True) -> None:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, path: str, intercept: bool = True
+) -> None:
     """Fit a logistic regression of a boolean on SQL features, and save it.
 
     One neutral example of each outcome acts as a prior, so the fit is defined for any amount of history.

@@ -17,7 +17,8 @@ def envelope() -> str:
     A decodable original is embedded exactly as it was sent, any other as a string.
     """
     original = f"IF(stage = 'decode', coalesce({tokens.quoted(READABLE_PAYLOAD)}, 'null'), {PAYLOAD_TEXT})"
-    return tokens.object_json({"reason": tokens.quoted("reason"), "original": original, "failed_at": f"string({NOW_MS})"})
+    members = {"reason": tokens.quoted("reason"), "original": original, "failed_at": f"string({NOW_MS})"}
+    return tokens.object_json(members)
 
 
 def open_letters(messages: DataFrame) -> DataFrame:

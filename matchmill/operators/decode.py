@@ -77,8 +77,8 @@ def decode(messages: DataFrame, paths: Iterable[Path]) -> DataFrame:
     """Add the objects that hold these paths. ``event`` is null unless the payload is a decodable object."""
     keys = keys_by_object(paths)
     parsed = tokens.parse(PAYLOAD_TEXT, tokens.object_type(keys[()]))
-    rows = messages.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-    rows = rows.selectExpr(*messages.columns, f"{tokens.parsed_value('_parsed')} AS event")
+    # As in ``computed_once``, the generator keeps the optimizer from parsing a payload once per field.
+    rows = messages.selectExpr("*", f"explode(array({parsed})) AS event")
     for depth in range(1, 1 + max(map(len, keys))):
         level = (path for path in keys if len(path) == depth)
         rows = with_sql(rows, {object_name(path): tokens.parse_object(token_at(path), keys[path]) for path in level})
@@ -121,7 +121,7 @@ def with_fields(decoded: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataF
         path, read = _FIELDS[name]
         columns[name] = read(token_at(path))
     objects = [name for name in decoded.columns if name.split("/")[0] == object_name(())]
-    typed = with_sql(decoded, columns).drop(*objects)
+    typed = computed_once(with_sql(decoded, columns).drop(*objects), "time_ms")
     return typed.withColumn("ts", F.timestamp_millis("time_ms")).withColumn("event_date", utc_date("ts"))
 
 

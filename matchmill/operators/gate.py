@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchmill.operators.dead_letters import envelope
 from matchmill.operators.decode import with_sql
 from matchmill.operators.rules import Rule, apply_rules
-from matchmill.operators.validate import rejection_reason, validate
+from matchmill.operators.validate import validate
 from matchmill.wire import WIRE_SCHEMAS, Schemas
 
 OK = "ok"
@@ -21,7 +21,7 @@ def decide(cleaned: DataFrame) -> DataFrame:
         {
             "status": F.expr(f"IF(fault IS NULL AND failed_rule IS NULL, '{OK}', '{DEAD_LETTER}')"),
             "stage": F.expr("IF(failed_rule IS NULL, stage, 'transform')"),
-            "reason": F.coalesce("rule_error", rejection_reason()),
+            "reason": F.coalesce("rule_error", "reason"),
         }
     )
 

@@ -1,14 +1,15 @@
 """Graph algorithms as joins and aggregations. Hubs are salted, and every step is checkpointed."""
 
-import itertools
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.operators.skew import hot_keys_by_size, salted_join
+from matchmill.operators.skew import HotKeys, hot_keys_by_size, salted_join
 from matchmill.sources.storage import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_RUN = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,9 +50,10 @@ def _undirected(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank ``score`` of each ``node`` of unique (source, target, weight) links.
 
-    Every score is within the relative ``tolerance`` of the exact one. Nodes without outgoing links pass
-    their score to all nodes evenly; as that only rescales the solution of ``rank = 1 + damping * inflow``,
-    this system is iterated and scaled once at the end.
+    Nodes without outgoing links pass their score to all nodes evenly. As that only rescales the solution
+    of ``rank = 1 + damping * inflow``, this system is iterated, and scaled once at the end. The largest
+    change in one of its steps bounds the relative error of every rank, and scaling at most doubles that,
+    so every score is within the relative ``tolerance`` of the exact one.
     """
     links = links.toDF("source", "target", "weight")
     nodes = materialize(
@@ -60,29 +62,57 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         .agg(F.sum("weight").alias("outflow"), F.sum("degree").alias("degree"))
     )
     hubs = hot_keys_by_size(nodes.select("node", "degree"))
-    shares = salted_join(links, nodes.selectExpr("node AS source", "outflow"), "source", ["target"], hubs)
-    # A link of no weight from each node to itself keeps the nodes without inflow in the result.
-    flows = materialize(
-        shares.selectExpr("source", "target", f"{damping}D * weight / outflow AS share").union(
-            nodes.selectExpr("node", "node", "0D")
+    shares = _join_sources(links, nodes.select("node", "outflow"), hubs)
+    # A link of no weight from each node to itself keeps the nodes without inflow, and carries their earlier ranks.
+    loops = nodes.selectExpr("node", "node", "0D")
+    flows = materialize(shares.selectExpr("source", "target", f"{damping}D * weight / outflow AS share").union(loops))
+
+    ranks = nodes.selectExpr("node", "1D AS rank")
+    while True:
+        ranks, largest_change, total = _extrapolate(materialize(_iterate(flows, ranks, hubs)))
+        if largest_change < tolerance / 2.1:
+            return ranks.select("node", (F.col("rank") / total).alias("score"))
+
+
+def _join_sources(links: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Give each link its source's columns. Without hubs, nodes that are partitioned by id stay where they are."""
+    sources = nodes.withColumnRenamed("node", "source").hint("merge")
+    return salted_join(links, sources, "source", ["target"], hubs) if hubs.pieces else links.join(sources, "source")
+
+
+def _iterate(flows: DataFrame, ranks: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each node's rank before and after every step of a run, as ``rank_0``, ``rank_1`` and so on."""
+    trail = ranks.toDF("node", "rank_0")
+    for step in range(_STEPS_PER_RUN):
+        earlier = (F.expr(f"max(IF(source = target, {name}, NULL)) AS {name}") for name in trail.columns[1:])
+        trail = (
+            _join_sources(flows, trail, hubs)
+            .groupBy(F.col("target").alias("node"))
+            .agg(*earlier, F.expr(f"1 + sum(rank_{step} * share) AS rank_{step + 1}"))
         )
-    )
+    return trail
+
+
+def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float, float]:
+    """The best ranks that a run gives, with their largest change in one step and their sum.
+
+    Reduced rank extrapolation: the steps are mixed so that their changes cancel as far as possible, which
+    halves the number of steps. The last step is taken instead if it is closer, so every run makes progress.
+    """
+    changes = [f"(rank_{step + 1} - rank_{step})" for step in range(_STEPS_PER_RUN)]
+    products = trail.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a in changes for b in changes)).first()
+    last_step = np.eye(_STEPS_PER_RUN)[-1]
+    moves = np.eye(_STEPS_PER_RUN)[:-1] - last_step
+    gram = np.reshape(products, (_STEPS_PER_RUN, _STEPS_PER_RUN))
+    best_mix = last_step - np.linalg.lstsq(moves @ gram @ moves.T, moves @ gram @ last_step, rcond=None)[0] @ moves
+
+    def mixed(weights: np.ndarray, terms: Sequence[str]) -> str:
+        return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms))
+
+    def outcome(weights: np.ndarray) -> str:
+        change, rank = mixed(weights, changes), mixed(weights, trail.columns[2:])
+        return f"struct(sum(abs({change})), max(abs({change})), sum({rank}), '{rank}')"
 
-    def advance(ranks: DataFrame) -> DataFrame:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            sent = salted_join(flows, ranks.selectExpr("node AS source", "rank"), "source", ["target"], hubs)
-            ranks = sent.groupBy(F.col("target").alias("node")).agg(F.expr("1 + sum(rank * share) AS rank"))
-        return ranks
-
-    # ``near`` is the part of a rank that comes from nearby nodes. The error left after a run of steps is
-    # at most its relative change times the largest ratio of the far part to the near one.
-    ranks = materialize(advance(nodes.selectExpr("node", "0D AS rank")).selectExpr("*", "rank AS near"))
-    decay = damping**_STEPS_PER_CHECKPOINT
-    for run in itertools.count():
-        ranks = materialize(advance(ranks).join(ranks.selectExpr("node", "rank AS before", "near"), "node"))
-        error, total = ranks.selectExpr("max(abs(1 - before / rank)) * max(rank / near - 1)", "sum(rank)").first()
-        if (error or 0) < tolerance / 2.5:
-            return ranks.select("node", (F.col("rank") / F.lit(total)).alias("score"))
-        if run % 2 == 0:
-            # Power extrapolation: cancel the slowest errors, which shrink by the damping in each step.
-            ranks = ranks.withColumn("rank", F.expr(f"greatest(near, (rank - {decay}D * before) / {1 - decay}D)"))
+    best = trail.selectExpr(f"least({outcome(best_mix)}, {outcome(last_step)})").first()[0]
+    _, largest_change, total, rank = best
+    return trail.selectExpr("node", f"{rank} AS rank"), largest_change or 0.0, total or 1.0

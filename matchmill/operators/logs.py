@@ -46,7 +46,8 @@ def decided_matches(match_log: DataFrame, *columns: str) -> DataFrame:
 
 def results(decided: DataFrame, *columns: str) -> DataFrame:
     """Two rows per decided match: each ``user_id`` with their ``opponent`` and whether they ``won``."""
-    return decided.selectExpr(*columns, "stack(2, winner, loser, true, loser, winner, false) AS (user_id, opponent, won)")
+    both_players = "stack(2, winner, loser, true, loser, winner, false) AS (user_id, opponent, won)"
+    return decided.selectExpr(*columns, both_players)
 
 
 def first_logged_inits(init_log: DataFrame) -> DataFrame:

@@ -138,9 +138,11 @@ def as_of(
     moment = f"{'-' if looking_ahead else ''}unix_micros({at}) AS _at"
     # History goes before the probes of the same moment. Beyond that, ``_row`` only lets a tie be cut.
     row = f"xxhash64({', '.join(row_id)}) AS _row"
-    known = history.dropna(subset=[*keys, at]).selectExpr(*keys, moment, "0 AS _is_probe", row, f"{pick.value} AS _value")
+    findable = history.dropna(subset=[*keys, at])
+    known = findable.selectExpr(*keys, moment, "0 AS _is_probe", row, f"{pick.value} AS _value")
     merged = probes.selectExpr("*", moment, "1 AS _is_probe", row).unionByName(known, allowMissingColumns=True)
-    picked = ordered_window(merged, keys, ["_at", "_is_probe", "_row"], ["_row"], found=Running(pick.function, "_value"))
+    best_so_far = Running(pick.function, "_value")
+    picked = ordered_window(merged, keys, ["_at", "_is_probe", "_row"], ["_row"], found=best_so_far)
     return picked.where("_is_probe = 1").selectExpr(*probes.columns, "found")
 
 

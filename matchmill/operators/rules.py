@@ -39,7 +39,8 @@ def text_transform(function: Callable[[Column], Column]) -> Transform:
 
     def transform(rows: DataFrame) -> DataFrame:
         computed = rows.withColumn("_result", function(F.expr(tokens.as_string("_value"))))
-        error = f"IF({tokens.is_string('_value')}, NULL, concat('expected a string, got ', {tokens.json_type('_value')}))"
+        complaint = f"concat('expected a string, got ', {tokens.json_type('_value')})"
+        error = f"IF({tokens.is_string('_value')}, NULL, {complaint})"
         return with_sql(computed, {"_result": tokens.string_token("_result"), "_error": error})
 
     return transform
@@ -77,8 +78,7 @@ def python_transform(function: Callable[..., object], **params: object) -> Trans
 
     def transform(rows: DataFrame) -> DataFrame:
         called = rows.withColumn("_call", call(F.expr(tokens.to_json("_value"))))
-        parsed = with_sql(called, {"_parsed": tokens.parse("_call.result")})
-        return with_sql(parsed, {"_result": tokens.parsed_value("_parsed"), "_error": "_call.error"})
+        return with_sql(called, {"_result": tokens.parse("_call.result"), "_error": "_call.error"})
 
     return transform
 
@@ -160,7 +160,9 @@ class _Draft:
             return tokens.to_json(token_at(path), self._declared[path].types)
         members = tokens.object_json({key: self.json((*path, key)) for key in self.keys(path)})
         text = f"IF({object_column(path)} IS NULL, NULL, {members})"
-        return f"coalesce({tokens.to_json(_first_of(self._overrides[path]))}, {text})" if path in self._overrides else text
+        if path in self._overrides:
+            return f"coalesce({tokens.to_json(_first_of(self._overrides[path]))}, {text})"
+        return text
 
 
 def _first_of(columns: Iterable[str]) -> str:

@@ -35,7 +35,8 @@ def _restore_keys() -> str:
 
 def _repairs() -> dict[str, str]:
     """The repairs by name, in order. Each is SQL that leaves a ``text`` without its defect alone."""
-    string_in_string = f"IF(text RLIKE {literal(rf'\A\s*+{_STRING}\s*+\z')}, from_json(concat('[', text, ']'), 'array<string>')[0], text)"
+    one_string = literal(rf"\A\s*+{_STRING}\s*+\z")
+    string_in_string = f"IF(text RLIKE {one_string}, from_json(concat('[', text, ']'), 'array<string>')[0], text)"
     return {
         "utf16": "IF(contains(text, '{\\u0000'), replace(text, '\\u0000'), text)",
         "quoted_twice": f"coalesce({string_in_string}, text)",
@@ -59,7 +60,8 @@ def mend(letters: DataFrame) -> DataFrame:
         noted = f"IF(mended = text, repairs, array_append(repairs, '{name}')) AS repairs"
         rows = rows.selectExpr("*", f"{repair} AS mended").selectExpr(*kept, "mended AS text", noted)
     objects = f"array_distinct(regexp_extract_all(text, {literal(_OBJECT)}, 0))"
-    return computed_once(rows, "text", "repairs").selectExpr("*", f"posexplode_outer({objects}) AS (at, candidate)").selectExpr(
+    parts = computed_once(rows, "text", "repairs").selectExpr("*", f"posexplode_outer({objects}) AS (at, candidate)")
+    return parts.selectExpr(
         *kept,
         "at + 1 AS part_no",
         "candidate",

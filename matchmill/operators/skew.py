@@ -51,8 +51,8 @@ def hot_keys_by_size(sizes: DataFrame) -> HotKeys:
 def find_hot_keys(rows: DataFrame, key: str, row_id: Sequence[str]) -> HotKeys:
     """The hot non-null values of the column ``key``, estimated from a sample by ``row_id``."""
     one_in = max(1, _rows_per_task(rows) // _SAMPLED_ROWS_PER_TASK)
-    sample = hash_sample(rows, row_id, one_in).where(f"{key} IS NOT NULL")
-    return hot_keys_by_size(sample.groupBy(key).agg(F.count("*") * one_in))
+    sample = hash_sample(rows, row_id, one_in)
+    return hot_keys_by_size(sample.groupBy(key).agg(F.count(key) * one_in))
 
 
 def salted_join(

@@ -15,7 +15,8 @@ FROM (VALUES
     (['match'], [''], 'duration', ['integer'], 0, NULL, true),
     (['match'], [''], 'user-a-postmatch-info', ['object'], NULL, NULL, true),
     (['match'], [''], 'user-b-postmatch-info', ['object'], NULL, NULL, false),
-    (['match'], ['/user-a-postmatch-info', '/user-b-postmatch-info'], 'coin-balance-after-match', ['integer'], 0, NULL, true),
+    (['match'], ['/user-a-postmatch-info', '/user-b-postmatch-info'], 'coin-balance-after-match',
+        ['integer'], 0, NULL, true),
     (['match'], ['/user-a-postmatch-info', '/user-b-postmatch-info'], 'level-after-match', ['integer'], 0, NULL, true),
     (['match'], ['/user-a-postmatch-info', '/user-b-postmatch-info'], 'device', ['string'], NULL, 200, true),
     (['match'], ['/user-a-postmatch-info', '/user-b-postmatch-info'], 'platform', ['string'], NULL, 10, true)

@@ -85,12 +85,22 @@ def _violations(fields: tuple[Field, ...]) -> str:
     return f"concat(array({', '.join(checks)}), {_extra_keys(fields)})"
 
 
+def _reason() -> str:
+    opening = choose("fault", {name: f"'{stage}: {text}'" for name, (stage, text) in _FAULTS.items()})
+    details = {
+        "unknown_type": f"concat('<', coalesce({tokens.to_json(token_at((TYPE_KEY,)))}, 'null'), '>')",
+        "invalid_fields": "array_join(violations, '; ')",
+    }
+    return f"IF(fault IS NULL, NULL, concat({opening}, coalesce({choose('fault', details)}, '')))"
+
+
 def validate(messages: DataFrame, schemas: Schemas = WIRE_SCHEMAS) -> DataFrame:
     """Decode each ``payload`` and add the verdict on it. No payload can make this fail.
 
     ``event_type``  the event's type, if a schema exists for it
     ``violations``  everything that breaks that schema, as sorted 'path:rule' strings
     ``fault``       the first thing that is wrong, and ``stage`` where it was found; null if accepted
+    ``reason``      the stage, a colon and all complaints; null if accepted
     """
     known = ", ".join(map(literal, schemas))
     checked = choose("event_type", {name: _violations(fields) for name, fields in schemas.items()})
@@ -111,7 +121,8 @@ def validate(messages: DataFrame, schemas: Schemas = WIRE_SCHEMAS) -> DataFrame:
         .drop("_checks")
     )
     stage = choose("fault", {name: f"'{found_by}'" for name, (found_by, _) in _FAULTS.items()})
-    return computed_once(judged, "violations", "fault").selectExpr("*", f"{stage} AS stage")
+    verdicts = computed_once(judged, "violations", "fault")
+    return verdicts.selectExpr("*", f"{stage} AS stage", f"{_reason()} AS reason")
 
 
 def accepted(messages: DataFrame, schemas: Schemas = WIRE_SCHEMAS) -> DataFrame:
@@ -121,16 +132,6 @@ def accepted(messages: DataFrame, schemas: Schemas = WIRE_SCHEMAS) -> DataFrame:
     return validate(messages, schemas).where("fault IS NULL")
 
 
-def rejection_reason() -> Column:
-    """Why ``validate`` rejected a row: the stage, a colon and all complaints; null if it did not."""
-    opening = choose("fault", {name: f"'{stage}: {text}'" for name, (stage, text) in _FAULTS.items()})
-    details = {
-        "unknown_type": f"concat('<', coalesce({tokens.to_json(token_at((TYPE_KEY,)))}, 'null'), '>')",
-        "invalid_fields": "array_join(violations, '; ')",
-    }
-    return F.expr(f"concat({opening}, coalesce({choose('fault', details)}, ''))")
-
-
 def failure_counts() -> list[Column]:
     """Aggregates that count the rejected rows of each stage, as ``<stage>_failures``."""
     return [F.expr(f"count_if(stage = '{stage}') AS {stage}_failures") for stage in STAGES]

@@ -15,7 +15,7 @@ from matchmill.operators.decode import PAYLOAD_TEXT, decode_fields, with_fields
 from matchmill.operators.ordered import Running, as_of
 from matchmill.operators.rules import stock_rules
 from matchmill.operators.salvage import mend
-from matchmill.operators.validate import STAGES, rejection_reason, validate
+from matchmill.operators.validate import STAGES, validate
 from matchmill.sources.sinks import write_table
 from matchmill.sources.storage import materialize, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, TOPIC_COLUMNS
@@ -162,7 +162,7 @@ def dlq_recovery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     An event is recognized by its business key: its type, its time and its (first) user.
     """
     letters = materialize(_with_business_key(_letters(spark, data_dir).withColumn("payload", original_json())))
-    arrivals = _with_business_key(read_messages(spark, data_dir, CLEAN_TOPIC)).dropna(subset=_BUSINESS_KEY)
+    arrivals = materialize(_with_business_key(read_messages(spark, data_dir, CLEAN_TOPIC)))
     earliest = Running("min", "broker_ts")
     found = as_of(letters, arrivals, _BUSINESS_KEY, "broker_ts", earliest, POSITION, looking_ahead=True)
     return found.select(
@@ -184,7 +184,7 @@ def dlq_salvage_malformed(spark: SparkSession, data_dir: str, output: str | None
     skipped = _letters(spark, data_dir).where("NOT replayable").select(*POSITION, "msg_key", "original")
     checked = validate(resent(mend(skipped), F.col("candidate")).drop("original", "candidate"))
     status = "CASE WHEN stage IS NULL THEN 'salvaged' WHEN stage = 'decode' THEN 'unreadable' ELSE 'still_invalid' END"
-    judged = checked.withColumns({"status": F.expr(status), "reason": rejection_reason()})
+    judged = checked.withColumn("status", F.expr(status))
     path = f"{output_folder(spark, output)}/salvage"
     return write_by_status(judged, path, "part_no", "repairs", "event_type", "reason").selectExpr(
         *POSITION,

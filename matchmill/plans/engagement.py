@@ -74,8 +74,9 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_user = "OVER (PARTITION BY user_id ORDER BY day)"
     cohort_users = "first(retained_users) OVER (PARTITION BY cohort_date, platform ORDER BY day_number)"
+    cohort = (f"first(day) {by_user} AS cohort_date", f"first(upper(platform)) {by_user} AS platform")
     return (
-        visits.selectExpr("day", f"first(day) {by_user} AS cohort_date", f"first(upper(platform)) {by_user} AS platform")
+        visits.selectExpr("day", *cohort)
         .groupBy("cohort_date", "platform", F.datediff("day", "cohort_date").alias("day_number"))
         .agg(F.count("*").alias("retained_users"))
         .selectExpr("cohort_date", "platform", "day_number", f"{cohort_users} AS cohort_users", "retained_users")

@@ -28,7 +28,8 @@ def _first_and_last_seen() -> list[Column]:
 def dq_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the gate would do with the waiting raw rows, by event type and fault, without writing."""
     status = F.expr(f"IF(fault IS NULL, '{OK}', '{DEAD_LETTER}') AS status")
-    return _verdicts(spark, data_dir).groupBy("event_type", status, "stage", "fault").agg(F.count("*").alias("messages"))
+    by_verdict = _verdicts(spark, data_dir).groupBy("event_type", status, "stage", "fault")
+    return by_verdict.agg(F.count("*").alias("messages"))
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,6 @@ def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Covers every decodable object, valid or not, at any depth; arrays are not entered.
     """
-    payload = tokens.parsed_value("parsed")
     type_token = f"get(filter(members, member -> member.key = '{TYPE_KEY}'), 0).token"
     message = [*POSITION, "broker_ts"]
     declared = {
@@ -105,9 +105,9 @@ def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         RAW_TOPIC.read(spark, data_dir)
         .select(*message, "payload")
         .distinct()
-        .selectExpr("broker_ts", f"explode(array({tokens.parse(PAYLOAD_TEXT)})) AS parsed")
-        .where(tokens.is_object(payload))
-        .selectExpr("broker_ts", f"explode(array({tokens.all_members(payload)})) AS members")
+        .selectExpr("broker_ts", f"explode(array({tokens.parse(PAYLOAD_TEXT)})) AS sent")
+        .where(tokens.is_object("sent"))
+        .selectExpr("broker_ts", f"explode(array({tokens.all_members('sent')})) AS members")
         .selectExpr("*", f"{tokens.as_string(type_token)} AS event_type")
         .selectExpr("broker_ts", "event_type", f"inline({_fields_of('members', literal(''))})")
         .selectExpr("broker_ts", "event_type", f"inline({_with_nested_fields()}) AS (field_pointer, value)")

@@ -90,7 +90,8 @@ def player_rating_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("games"))
     )
     pairs = write_table(weekly_pairs, f"{output_folder(spark, None)}/weekly_pairs", ["week_start"])
-    hot_players = find_hot_keys(pairs.selectExpr("*", "explode(array(winner, loser)) AS player"), "player", ["winner", "loser"])
+    players = pairs.selectExpr("*", "explode(array(winner, loser)) AS player")
+    hot_players = find_hot_keys(players, "player", ["winner", "loser"])
     history = [pairs.selectExpr("winner AS user_id", "week_start", "games AS matches", "0D AS rating").limit(0)]
     ratings = history[0]
     for week in sorted(distinct_values(pairs, "week_start")):

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import utc_date, week_start
 from matchmill.operators.aggregates import sums
-from matchmill.operators.logs import IS_DECIDED, IS_SELF_MATCH, decided_matches, home_countries, once, results, sides, timed
+from matchmill.operators.logs import (
+    IS_DECIDED,
+    IS_SELF_MATCH,
+    decided_matches,
+    home_countries,
+    once,
+    results,
+    sides,
+    timed,
+)
 from matchmill.operators.ordered import Neighbour, Running, event_window, with_places
 from matchmill.operators.skew import find_hot_keys, salted_join
 from matchmill.sources.storage import materialize
@@ -20,7 +29,8 @@ LARGEST_BALANCE = 10**12
 def _readings(spark: SparkSession, data_dir: str, field: str, plausible: str, *columns: str) -> DataFrame:
     """Each player's plausible ``reading`` of a post-match field, with their reading ``before`` it."""
     matches = timed(MATCH_LOG.read(spark, data_dir)).where(f"NOT {IS_SELF_MATCH}")
-    readings = sides(matches, "event_id", "time_ms", *columns, side="'{me}'", reading=f"user_{{me}}_postmatch_info.{field}")
+    own_field = f"user_{{me}}_postmatch_info.{field}"
+    readings = sides(matches, "event_id", "time_ms", *columns, side="'{me}'", reading=own_field)
     return event_window(readings.where(plausible).distinct(), ["user_id"], before=Neighbour("lag", "reading"))
 
 
@@ -31,7 +41,8 @@ def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "self_match": IS_SELF_MATCH,
         "foreign_winner": "NOT coalesce(winner IN (user_a, user_b), false)",
     }
-    odd = MATCH_LOG.read(spark, data_dir).selectExpr("event_id", *(f"{sql} AS {flag}" for flag, sql in in_itself.items()))
+    flags = (f"{sql} AS {flag}" for flag, sql in in_itself.items())
+    odd = MATCH_LOG.read(spark, data_dir).selectExpr("event_id", *flags)
     drops = (
         _readings(spark, data_dir, "level_after_match", "reading IS NOT NULL")
         .where("reading < before")
@@ -150,4 +161,5 @@ def weekly_leaderboard(spark: SparkSession, data_dir: str, size: int = LEADERBOA
         .groupBy(*player)
         .agg(F.max("streak").alias("longest_streak"))
     )
-    return leaders.join(streaks, player).select("week_start", "player_rank", "user_id", "wins", "matches", "longest_streak")
+    board = leaders.join(streaks, player)
+    return board.select("week_start", "player_rank", "user_id", "wins", "matches", "longest_streak")

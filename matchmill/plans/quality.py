@@ -11,11 +11,19 @@ from matchmill.operators.dead_letters import NOW_MS, READABLE_PAYLOAD, envelope
 from matchmill.operators.decode import ALL_FIELDS, PAYLOAD_TEXT, with_fields
 from matchmill.operators.encode import encode
 from matchmill.operators.rules import stock_rules
-from matchmill.operators.validate import rejection_reason, validate, violated_path
+from matchmill.operators.validate import validate, violated_path
 from matchmill.plans.daily import publish_daily_users
 from matchmill.sources.sinks import PartitionedTable, cached, write_table
 from matchmill.sources.storage import output_folder
-from matchmill.sources.tables import COUNTRY_LOOKUP, INIT_LOG, MATCH_LOG, POSITION, PURCHASE_LOG, RAW_TOPIC
+from matchmill.sources.tables import (
+    COUNTRY_LOOKUP,
+    INIT_LOG,
+    MATCH_LOG,
+    POSITION,
+    PURCHASE_LOG,
+    RAW_TOPIC,
+    TOPIC_COLUMNS,
+)
 from matchmill.sources.topics import FolderTopic, Topic, read_messages, write_by_status
 from matchmill.wire import INIT, MATCH, PURCHASE
 
@@ -40,14 +48,14 @@ def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None
         schema = events.selectExpr(*columns).schema
         table = PartitionedTable(spark, f"{output}/clean_events", schema, ["event_date", "event_type"])
         table.replace_partitions(events)
-        FolderTopic(f"{output}/dead_letters").write(rejected)
+        write_table(rejected.select(*TOPIC_COLUMNS), f"{output}/dead_letters")
     return table.read()
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a searchable quarantine table: every rejected payload as it was sent, with what was wrong."""
     rejected = validate(read_messages(spark, data_dir, RAW_TOPIC)).where("fault IS NOT NULL")
-    records = rejected.withColumn("reason", rejection_reason()).selectExpr(
+    records = rejected.selectExpr(
         *POSITION,
         "stage",
         "fault",
@@ -96,7 +104,8 @@ def publish_events(
 
     if strict and (invalid := outbox.where("status = 'invalid'").first()):
         raise InvalidEventsError(f"{invalid.event_type} {invalid.msg_offset} has bad fields {invalid.bad_fields}")
-    (topic or FolderTopic(RAW_TOPIC.path(output))).write(outbox.where("status = 'valid'"))
+    topic = topic or FolderTopic(RAW_TOPIC.path(output))
+    topic.publish_new(outbox.where("status = 'valid'"), "server_logs")
     return outbox.selectExpr(
         "event_type",
         "msg_offset AS event_id",

@@ -9,7 +9,8 @@ WITH originals AS (
     SELECT *, coalesce(
         event_type IN ('init', 'in-app-purchase', 'match')
         AND regexp_full_match(clock, '\d+') AND try_cast(clock AS BIGINT) <= 253402300799999
-        AND (json_type(who) = 'VARCHAR' OR (event_type <> 'match' AND regexp_full_match(who, '-?\d+'))), false) AS has_key
+        AND (json_type(who) = 'VARCHAR' OR (event_type <> 'match' AND regexp_full_match(who, '-?\d+'))),
+        false) AS has_key
     FROM originals
 )
 SELECT letter.topic_partition, letter.msg_offset,

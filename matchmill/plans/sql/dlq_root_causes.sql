@@ -1,6 +1,7 @@
 WITH masked AS (
     SELECT msg_key, broker_ts, left(reason, strpos(reason, ': ') - 1) AS stage,
-        regexp_replace(regexp_replace(reason[strpos(reason, ': ') + 2:], '<[^>]*>', '<>', 'g'), '[0-9]+', '#', 'g') AS text
+        regexp_replace(regexp_replace(reason[strpos(reason, ': ') + 2:], '<[^>]*>', '<>', 'g'),
+                       '[0-9]+', '#', 'g') AS text
     FROM letters WHERE contains(reason, ': ')
 ), split AS (
     SELECT *, list_distinct([piece FOR piece IN string_split(text, '; ') IF piece <> '']) AS causes FROM masked

@@ -2,7 +2,8 @@ WITH entrants AS (
     SELECT *, time_ms + 168 * 3600000 AS deadline FROM timed_inits WHERE place = 1
 ), players AS (
     SELECT *, (SELECT min(game.time_ms) FROM match_sides AS game
-               WHERE game.user_id = entrants.user_id AND game.time_ms BETWEEN entrants.time_ms AND deadline) AS played_ms
+               WHERE game.user_id = entrants.user_id
+                 AND game.time_ms BETWEEN entrants.time_ms AND deadline) AS played_ms
     FROM entrants
 ), buyers AS (
     SELECT *, (SELECT min(sale.time_ms) FROM sales AS sale

@@ -1,6 +1,7 @@
 WITH offsets AS (
     SELECT topic, topic_partition, msg_offset, count(*) AS copies, coalesce(max(octet_length(payload)), 0) AS bytes,
-        coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY topic, topic_partition ORDER BY msg_offset) - 1, 0) AS gap
+        coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY topic, topic_partition ORDER BY msg_offset) - 1,
+                 0) AS gap
     FROM messages GROUP BY topic, topic_partition, msg_offset
 )
 SELECT topic, topic_partition,

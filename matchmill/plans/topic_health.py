@@ -104,7 +104,9 @@ def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = HOT_KEY_S
     """
     keyed = {name: rows.select("msg_key").dropna() for name, rows in _topics(spark, data_dir).items()}
     summaries = {name: rows.freqItems(["msg_key"], share / 2) for name, rows in keyed.items()}
-    candidates = _stacked(summaries).selectExpr("topic", "explode(msg_key_freqItems) AS msg_key", "true AS is_candidate")
+    candidates = _stacked(summaries).selectExpr(
+        "topic", "explode(msg_key_freqItems) AS msg_key", "true AS is_candidate"
+    )
     return (
         _stacked(keyed)
         .join(F.broadcast(candidates), ["topic", "msg_key"], "left")
@@ -123,7 +125,10 @@ def resent_event_inflation(spark: SparkSession, data_dir: str, output: str | Non
     unique = (
         CLEAN_TOPIC.read(spark, data_dir)
         .groupBy("payload")
-        .agg(F.expr("min(struct(broker_ts, topic_partition, msg_offset, msg_key)) AS first"), F.expr("count(*) AS copies"))
+        .agg(
+            F.expr("min(struct(broker_ts, topic_partition, msg_offset, msg_key)) AS first"),
+            F.count("*").alias("copies"),
+        )
         .select("first.*", "payload", "copies")
     )
     events = clean_events(unique, ["purchase_value"]).selectExpr(

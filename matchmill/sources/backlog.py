@@ -96,9 +96,11 @@ class Backlog:
         return len(ends)
 
     def _undelivered(self, table: Table, inbox: BatchStore) -> DataFrame:
+        """The rows after the newest delivered one, and those of that same moment which came later."""
         arrived = f"unix_micros({table.arrival})"
-        rows = table.read(self._spark, self._data_dir).selectExpr("*", f"{arrived} AS _arrived")
-        if inbox.last_batch() < 0:
-            return rows
-        newest = inbox.read_batch(inbox.last_batch()).selectExpr(f"max({arrived})").first()[0]
-        return rows.where(f"{table.arrival} > timestamp_micros({newest})")
+        rows = table.read(self._spark, self._data_dir)
+        if inbox.last_batch() >= 0:
+            micros = inbox.read_batch(inbox.last_batch()).selectExpr(f"max({arrived})").first()[0]
+            at_newest, after_newest = (f"{table.arrival} {sign} timestamp_micros({micros})" for sign in "=>")
+            rows = rows.where(after_newest).union(rows.where(at_newest).exceptAll(inbox.read().where(at_newest)))
+        return rows.selectExpr("*", f"{arrived} AS _arrived")

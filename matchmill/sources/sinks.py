@@ -106,7 +106,7 @@ class BatchStore(ParquetFolder):
     """An append-only folder with one ``batch_id=N`` child per batch.
 
     A batch is written under a hidden name and then renamed, so readers see all of it or nothing,
-    and a batch that is already there is never written again.
+    and a batch that is already there is never written again. Only the newest batch can be repeated.
     """
 
     def has_batch(self, batch_id: int) -> bool:
@@ -117,6 +117,8 @@ class BatchStore(ParquetFolder):
         return max(self.folder.numbered("batch_id"), default=-1)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        if self.has_batch(batch_id + 1):
+            raise RuntimeError(f"{self.path} is ahead of batch {batch_id}; it belongs to another checkpoint")
         if self.has_batch(batch_id):
             return
         pending = f"_pending-{uuid.uuid4().hex}"

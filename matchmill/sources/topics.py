@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmill.sources.sinks import BatchStore, write_table
-from matchmill.sources.tables import TOPIC_COLUMNS, TOPIC_SCHEMA, Table
+from matchmill.sources.sinks import BatchStore, without_keys, write_table
+from matchmill.sources.storage import Folder
+from matchmill.sources.tables import POSITION, TOPIC_COLUMNS, TOPIC_SCHEMA, Table
 
 KAFKA_PREFIX = "kafka://"
 
@@ -22,26 +23,27 @@ def spread(messages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. Publishing is exactly once per batch id."""
+    """A topic kept as Parquet. Each producer appends to a folder of its own, exactly once per batch id."""
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread(spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(self.path))
+        """The messages, ready to be decoded."""
+        return spread(self.scan(spark))
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_folder(spark, self.path, TOPIC_SCHEMA)
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        BatchStore(messages.sparkSession, self.path, TOPIC_SCHEMA).append(messages, batch_id)
-
-    def published(self, spark: SparkSession) -> DataFrame:
-        """The messages of all batches published so far, which may be none."""
-        return BatchStore(spark, self.path, TOPIC_SCHEMA).read()
+    def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
+        BatchStore(messages.sparkSession, f"{self.path}/{producer}", TOPIC_SCHEMA).append(messages, batch_id)
 
-    def write(self, messages: DataFrame) -> None:
-        """Write the whole output of a batch job, in place of that of an earlier run."""
-        write_table(messages.select(*TOPIC_COLUMNS), self.path)
+    def publish_new(self, messages: DataFrame, producer: str) -> None:
+        """Publish a batch job's messages, except for the positions that its earlier runs have published."""
+        own = BatchStore(messages.sparkSession, f"{self.path}/{producer}", TOPIC_SCHEMA)
+        own.append(without_keys(messages, own.read(), POSITION), own.last_batch() + 1)
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,10 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options).load())
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        self.write(messages)
+    def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
+        self.publish_new(messages, producer)
 
-    def write(self, messages: DataFrame) -> None:
+    def publish_new(self, messages: DataFrame, producer: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
@@ -82,6 +84,12 @@ def open_topic(location: str) -> Topic:
     return KafkaTopic(servers, name)
 
 
+def create_topic(spark: SparkSession, path: str) -> FolderTopic:
+    """A folder topic that can be read even before anything is published to it."""
+    Folder(spark, path).create()
+    return FolderTopic(path)
+
+
 def read_messages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A topic of the data folder, ready to be decoded."""
     return FolderTopic(table.path(data_dir)).read(spark)

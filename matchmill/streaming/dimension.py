@@ -128,9 +128,10 @@ class PatientEnricher(SettlingJob):
         resolution = f"""CASE WHEN init_ts <= broker_ts THEN 'known'
                               WHEN init_ts <= {deadline} THEN 'waited' ELSE 'timed_out' END AS resolution"""
         waited = F.greatest(millis_between("broker_ts", "init_ts"), F.lit(0))
+        arrivals = inits.selectExpr("user_id", "broker_ts AS init_ts", "country_name")
         # More inits can arrive at this very moment, so only what lies strictly before it is final.
         return (
-            salted_join(purchases, inits.selectExpr("user_id", "broker_ts AS init_ts", "country_name"), "user_id", POSITION)
+            salted_join(purchases, arrivals, "user_id", POSITION)
             .selectExpr("*", resolution, f"user_id IS NULL OR least(init_ts, {deadline}) < {now} AS settled")
             .withColumns(
                 {

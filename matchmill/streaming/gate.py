@@ -18,7 +18,7 @@ from matchmill.sources.backlog import stream_in_any_order
 from matchmill.sources.sinks import cached, concurrently
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC, TOPIC_COLUMNS
-from matchmill.sources.topics import FolderTopic, Topic
+from matchmill.sources.topics import Topic, create_topic
 from matchmill.streaming.job import MicroBatchJob, WindowTableJob, run_in_any_order
 from matchmill.wire import WIRE_SCHEMAS, Schemas
 
@@ -55,8 +55,8 @@ class QualityGate(MicroBatchJob):
             events, letters = gate.split_by_status(batch)
             concurrently(
                 self.spark,
-                partial(self.clean.publish, events, batch_id),
-                partial(self.dead_letters.publish, letters, batch_id),
+                partial(self.clean.publish, events, self.producer_name(), batch_id),
+                partial(self.dead_letters.publish, letters, self.producer_name(), batch_id),
             )
         self.counters.update(processed=passed + failed, clean=passed, dead_letter=failed)
         report("quality_gate", {"batch_id": batch_id, **self.counters})
@@ -65,15 +65,16 @@ class QualityGate(MicroBatchJob):
 def dq_gate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw topic through the quality gate; returns every record that it wrote, with its fate."""
     output = output_folder(spark, output)
-    clean, dead_letters = FolderTopic(CLEAN_TOPIC.path(output)), FolderTopic(DLQ_TOPIC.path(output))
+    raw = stream_in_any_order(spark, data_dir, RAW_TOPIC)
+    clean, dead_letters = create_topic(spark, CLEAN_TOPIC.path(output)), create_topic(spark, DLQ_TOPIC.path(output))
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
-    QualityGate(stream_in_any_order(spark, data_dir, RAW_TOPIC), clean, dead_letters, f"{output}/checkpoints/gate", rules).run()
+    QualityGate(raw, clean, dead_letters, f"{output}/checkpoints/gate", rules).run()
 
     record = f"{PAYLOAD_TEXT} AS record_json"
-    letters = open_letters(dead_letters.published(spark)).selectExpr(
+    letters = open_letters(dead_letters.scan(spark)).selectExpr(
         *POSITION, f"'{gate.DEAD_LETTER}' AS status", "substring_index(reason, ':', 1) AS stage", "reason", record
     )
-    events = clean.published(spark).selectExpr(*POSITION, f"'{gate.OK}' AS status", record)
+    events = clean.scan(spark).selectExpr(*POSITION, f"'{gate.OK}' AS status", record)
     return letters.unionByName(events, allowMissingColumns=True)
 
 
@@ -94,26 +95,27 @@ class Replay(MicroBatchJob):
         with cached(batch):
             counts = batch.selectExpr("count(original_json) AS replayed", "count_if(original_json IS NULL) AS skipped")
             self.counters.update(counts.first().asDict())
-            self.raw.publish(resent(batch.where("original_json IS NOT NULL"), F.col("original_json")), batch_id)
+            originals = resent(batch.where("original_json IS NOT NULL"), F.col("original_json"))
+            self.raw.publish(originals, self.producer_name(), batch_id)
             if self.skipped:
-                self.skipped.publish(batch.where("original_json IS NULL"), batch_id)
+                self.skipped.publish(batch.where("original_json IS NULL"), self.producer_name(), batch_id)
         report("replay", {"batch_id": batch_id, **self.counters})
 
 
 def dlq_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay all waiting dead letters to a raw topic, then stop; returns what was sent for each letter."""
     output = output_folder(spark, output)
-    raw, skipped = FolderTopic(RAW_TOPIC.path(output)), FolderTopic(f"{output}/skipped_letters")
+    raw, skipped = create_topic(spark, RAW_TOPIC.path(output)), create_topic(spark, f"{output}/skipped_letters")
     Replay(stream_in_any_order(spark, data_dir, DLQ_TOPIC), raw, f"{output}/checkpoints/replay", skipped).run()
 
-    sent = decode_fields(raw.published(spark), fields=()).selectExpr(
+    sent = decode_fields(raw.scan(spark), fields=()).selectExpr(
         *POSITION,
         "true AS replayed",
         "event_type",
         f"size(array_distinct(json_object_keys({PAYLOAD_TEXT}))) AS field_count",
         f"{PAYLOAD_TEXT} AS original_json",
     )
-    left_out = skipped.published(spark).selectExpr(*POSITION, "false AS replayed")
+    left_out = skipped.scan(spark).selectExpr(*POSITION, "false AS replayed")
     return sent.unionByName(left_out, allowMissingColumns=True)
 
 

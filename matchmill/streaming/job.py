@@ -72,6 +72,10 @@ class MicroBatchJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
 
+    def producer_name(self) -> str:
+        """Within ``process``, a name that stays the same for as long as the checkpoint does."""
+        return f"{type(self).__name__}-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"main": self.source.writeStream.outputMode(self.output_mode).foreachBatch(self.process)}
 

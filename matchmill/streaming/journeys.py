@@ -64,8 +64,12 @@ class Sessionizer(SettlingJob):
             self.write(sessions.selectExpr("*", f"{is_over} AS settled"), batch_id)
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
-        extent = ["min(session_start) AS session_start", "max(session_end) AS session_end", "max(broker_ts) AS broker_ts"]
-        return stretches.groupBy("user_id", "part").agg(*map(F.expr, extent), *sums(*self._COUNTS)).drop("part")
+        extent = (
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.max("broker_ts").alias("broker_ts"),
+        )
+        return stretches.groupBy("user_id", "part").agg(*extent, *sums(*self._COUNTS)).drop("part")
 
 
 def player_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,7 +112,8 @@ class OpeningConversions(SettlingJob):
             is_complete = f"unix_millis(ts) + {CONVERSION_MS} < {_oldest_time_to_come(purchase_clock)}"
             # Waiting for both clocks lets an init and the purchases after it leave the state in time order.
             is_past = f"coalesce({is_complete} AND unix_millis(ts) < {_oldest_time_to_come(init_clock)}, false)"
-            inits = as_of(events.where("is_init"), purchases, ["user_id"], "ts", first, ["event_id"], looking_ahead=True)
+            openings = events.where("is_init")
+            inits = as_of(openings, purchases, ["user_id"], "ts", first, ["event_id"], looking_ahead=True)
             soon_enough = millis_between("ts", "found.ts") <= CONVERSION_MS
             answered = inits.withColumn("found", F.when(soon_enough, F.col("found"))).selectExpr(
                 *self._EVENT,

@@ -32,9 +32,9 @@ from matchmill.sources.sinks import (
     having_values,
     without_keys,
 )
-from matchmill.sources.storage import Folder, output_folder
+from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC
-from matchmill.sources.topics import FolderTopic
+from matchmill.sources.topics import create_topic
 from matchmill.streaming.dimension import FirstInitStore
 from matchmill.streaming.gate import QualityGate
 from matchmill.streaming.job import MicroBatchJob, newest, run_in_arrival_order
@@ -257,8 +257,7 @@ def raw_to_minute_report_stream(
     output = output_folder(spark, output)
     gate_checkpoint = f"{output}/checkpoints/QualityGate"
     backlog = Backlog(spark, data_dir, [RAW_TOPIC], gate_checkpoint)
-    clean, dead_letters = FolderTopic(CLEAN_TOPIC.path(output)), FolderTopic(DLQ_TOPIC.path(output))
-    Folder(spark, clean.path).create()
+    clean, dead_letters = create_topic(spark, CLEAN_TOPIC.path(output)), create_topic(spark, DLQ_TOPIC.path(output))
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
     gate = QualityGate(*backlog.streams, clean, dead_letters, gate_checkpoint, rules)
     aggregator = MinuteAggregator(

@@ -3,7 +3,8 @@ WITH moments AS (
         unnest(list_distinct(if(event_type = 'match', [user_a, user_b], [user_id]))) AS user_id
     FROM clean_events WHERE on_time
 ), spaced AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true) AS opens FROM moments
+    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true) AS opens
+    FROM moments
 )
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end,
     count(*) FILTER (event_type = 'init') AS inits,

@@ -1,11 +1,14 @@
 WITH accepted AS (
-    SELECT DISTINCT topic_partition, msg_offset, broker_ts, ts, event_type, user_id, user_a, user_b, purchase_value, country
+    SELECT DISTINCT topic_partition, msg_offset, broker_ts, ts, event_type,
+        user_id, user_a, user_b, purchase_value, country
     FROM verdicts WHERE stage IS NULL
 ), facts AS (
-    SELECT *, unnest(if(event_type = 'match', [user_a, user_b], [user_id])) AS who FROM accepted WHERE event_type <> 'init'
+    SELECT *, unnest(if(event_type = 'match', [user_a, user_b], [user_id])) AS who
+    FROM accepted WHERE event_type <> 'init'
 ), placed AS (
     SELECT *, (SELECT arg_min(init.country, (init.ts, init.topic_partition, init.msg_offset)) FROM accepted AS init
-               WHERE init.event_type = 'init' AND init.user_id = facts.who AND init.broker_ts <= facts.broker_ts) AS home
+               WHERE init.event_type = 'init' AND init.user_id = facts.who
+                 AND init.broker_ts <= facts.broker_ts) AS home
     FROM facts
 )
 SELECT date_trunc('minute', ts) AS window_start, coalesce(country_name, 'UNKNOWN') AS country_name,

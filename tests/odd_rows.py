@@ -9,7 +9,8 @@ import random
 
 from tests.rows import DAY, MINUTE, MONDAY, at, info, init, letter, match, message, purchase
 
-USERS = ["guest"] * 8 + ["ann", "ANN", "ann ", "bob", "7", "07", "", "é🎲", "￿", 'q"\\'] + [f"p{n}" for n in range(8)]
+USERS = ["guest"] * 8 + ["ann", "ANN", "ann ", "bob", "7", "07", "", "é🎲", "￿", 'q"\\']
+USERS += [f"p{n}" for n in range(8)]
 PLATFORMS = ["phone", "Phone", " phone", "große", "désk"]
 PRODUCTS = ["gems.s", "gems.s", "gems.m", " Gems.s ", "chest.l", "a.b.c", ".", "plain"]
 COUNTRY_IDS = ["1", "2", "3", "9", " 1", "01", "zz"]
@@ -48,7 +49,8 @@ _ODD_VALUES = [
 _ODD_KEYS = ["Time", "geo.zone", "", " time", "a:type", "end", "corrupt", "country_name", "platform", "user-a"]
 _NOT_EVENTS = [
     *(None, b"", b" \n", b"null", b"true", b"17", b'"text"', b"[]", b"[1,]", b"{}", b"ping", b"\xff\xfe{\x00}\x00"),
-    *(b"{} x", b"{}{}", b"{},{}", b"{}]", b'{},null],"end":true}', b'{}],"items":[{}', b"1,2", b'{"a":NaN}', b"{'a':1}"),
+    *(b"{} x", b"{}{}", b"{},{}", b"{}]", b'{},null],"end":true}', b'{}],"items":[{}', b"1,2"),
+    *(b'{"a":NaN}', b"{'a':1}"),
     *(b'{"a":01}', b'{"a":1.}', b'{"a":+1}', b'{"a":"\t"}', b'{"a":"\\x"}', b'{"a":1,}', b"/**/{}", b"\xef\xbb\xbf{}"),
     *(b'"\xed\xa0\x80"', b"\xf0\x9f\x8e", b"\xc0\xaf\xe0\x80\xf4\x90\x80", b"\x0c{}", b"{}\x00", b"-Infinity"),
 ]
@@ -76,7 +78,8 @@ class _Dice(random.Random):
         if self.random() < 0.3:
             del game["user-b-postmatch-info"]
         opening = init(user, time, country=self.choice(COUNTRY_IDS), platform=self.choice(PLATFORMS))
-        return self.choice([opening, purchase(user, self.choice([0, 2, 4.99, 0.0001]), time, self.choice(PRODUCTS)), game])
+        sale = purchase(user, self.choice([0, 2, 4.99, 0.0001]), time, self.choice(PRODUCTS))
+        return self.choice([opening, sale, game])
 
     def spelled(self, value: object, dirt: float) -> str:
         """JSON text in any spacing and key order, with members lost, mistyped, added or repeated."""
@@ -99,7 +102,8 @@ class _Dice(random.Random):
             return whole
         cut = self.randrange(len(whole))
         changed = whole[:cut] + bytes([self.choice(b'"\\{}[],: 0\xe9\x00')]) + whole[cut + self.randrange(2) :]
-        return self.choice([self.choice(_NOT_EVENTS), whole[:cut], changed, changed, b" " + whole + b"\r\n", b"[%s]" % whole])
+        padded, wrapped = b" " + whole + b"\r\n", b"[%s]" % whole
+        return self.choice([self.choice(_NOT_EVENTS), whole[:cut], changed, changed, padded, wrapped])
 
     def topic(self, size: int, make, dirt: float) -> list[dict]:
         rows, offset = [], 2**16 - size
@@ -115,7 +119,8 @@ class _Dice(random.Random):
         return self.event(arrived) | {"country_name": self.maybe(self.choice(["Aldermere", "Brevonia", "UNKNOWN"]))}
 
     def dead_letter(self, clean: list[dict]) -> dict:
-        reasons = ["decode: near byte 17", "schema: <a; 1> is no <b>; 22 < 3; ; 4 < 5", "schema:x", "odd: ", "none", 5, None]
+        reasons = ["decode: near byte 17", "schema: <a; 1> is no <b>; 22 < 3; ; 4 < 5", "schema:x", "odd: ", "none"]
+        reasons += [5, None]
         original = self.choice([self.choice(clean[:40])] * 5 + [json.dumps(init()), [init()], {}, 5.0, None])
         return letter(original, self.choice(reasons), self.choice([MONDAY, MONDAY + 1, -5, 2**63, 1.0, "7"]))
 
@@ -123,7 +128,8 @@ class _Dice(random.Random):
         rows = []
         for event_id in self.sample(range(-(2**22), 2**22), size):
             logged = self.arrival(self.choice([1, 1, 16, 40]))
-            rows.append({"event_id": event_id, "logged_at": at(logged), "time_ms": self.maybe(self.clock(logged))} | make())
+            header = {"event_id": event_id, "logged_at": at(logged), "time_ms": self.maybe(self.clock(logged))}
+            rows.append(header | make())
         return self.with_copies(rows)
 
     def with_copies(self, rows: list) -> list:
@@ -146,7 +152,8 @@ class _Dice(random.Random):
             )
             for side in "ab"
         }
-        rest = self.fields(winner=[a, a, a, b, b, "eve"], game_tier=[1, 5, 5, 7], duration=[-3, 0, 29, 30, 95, 70_000, 2**60 + 1])
+        durations = [-3, 0, 29, 30, 95, 70_000, 2**60 + 1]
+        rest = self.fields(winner=[a, a, a, b, b, "eve"], game_tier=[1, 5, 5, 7], duration=durations)
         return {"user_a": a, "user_b": b} | infos | rest
 
 
@@ -169,7 +176,9 @@ def tables(seed: int) -> dict[str, list]:
         "clean_topic": dice.topic(1200, clean_event, dirt=0.08),
         "dlq_topic": dice.topic(250, lambda _: dice.dead_letter(sent), dirt=0.06),
         "init_log": dice.log(350, lambda: dice.fields(user_id=[dice.user()], country=COUNTRY_IDS, platform=PLATFORMS)),
-        "purchase_log": dice.log(400, lambda: dice.fields(user_id=[dice.user()], purchase_value=values, product_id=PRODUCTS)),
+        "purchase_log": dice.log(
+            400, lambda: dice.fields(user_id=[dice.user()], purchase_value=values, product_id=PRODUCTS)
+        ),
         "match_log": dice.log(500, dice.logged_match),
         "user_dim_store": dice.with_copies(
             [

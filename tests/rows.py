@@ -99,7 +99,8 @@ def init(user: object = "ann", time: object = MONDAY, **fields: object) -> dict:
 
 
 def purchase(user: object = "ann", value: object = 1.0, time: object = MONDAY, product: object = "gems.s") -> dict:
-    return {"event-type": "in-app-purchase", "time": time, "user-id": user, "purchase_value": value, "product-id": product}
+    sale = {"purchase_value": value, "product-id": product}
+    return {"event-type": "in-app-purchase", "time": time, "user-id": user} | sale
 
 
 def info(platform: object = "phone", device: object = "Slab 7") -> dict:
@@ -126,4 +127,5 @@ def log(rows: Iterable[dict]) -> list[dict]:
 
 
 def won(winner: str | None, loser: str | None, time_ms: int = MONDAY, duration: int = 90) -> dict:
-    return {"time_ms": time_ms, "user_a": winner, "user_b": loser, "winner": winner, "game_tier": 5, "duration": duration}
+    players = {"user_a": winner, "user_b": loser, "winner": winner}
+    return players | {"time_ms": time_ms, "game_tier": 5, "duration": duration}

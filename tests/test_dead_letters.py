@@ -26,11 +26,13 @@ def test_replay_sends_each_object_as_it_was(spark, odd_dir, counters):
     for position, row in by_position(rows).items():
         original = expected[position]
         if original is None:
-            assert (row["replayed"], row["event_type"], row["field_count"], row["original_json"]) == (False, *[None] * 3)
+            assert row["replayed"] is False
+            assert (row["event_type"], row["field_count"], row["original_json"]) == (None, None, None)
         else:
             claimed = original.get("event-type")
             assert row["replayed"] and by_hand.same_json(row["original_json"], original)
-            assert (row["event_type"], row["field_count"]) == (claimed if isinstance(claimed, str) else None, len(original))
+            assert row["event_type"] == (claimed if isinstance(claimed, str) else None)
+            assert row["field_count"] == len(original)
     skipped = list(expected.values()).count(None)
     assert reported(counters, "replay") == [{"batch_id": 0, "replayed": len(rows) - skipped, "skipped": skipped}]
 
@@ -66,14 +68,16 @@ def test_reprocessing_writes_recovered_events_and_new_letters(spark, tables, out
         ("schema",),
         ("transform",),
     ]
-    written = {row["msg_offset"]: json.loads(row["payload"]) for row in records(spark.read.parquet(f"{output}/reprocessed"))}
+    rows = records(spark.read.parquet(f"{output}/reprocessed"))
+    written = {row["msg_offset"]: json.loads(row["payload"]) for row in rows}
     assert written[0]["user-b-postmatch-info"]["platform"] == "GROSSE"
     assert (written[1]["reason"], written[1]["original"]) == ("schema: game-tier:minimum", match(tier=0))
 
 
 def test_equal_json_values_are_replayed_once(spark, tables, counters):
     same = ['{"a":[1,{"x":5,"y":null}],"b":"é"}', '{ "b": "\\u00e9", "a": [1.0, {"y": null, "x": 50e-1}], "b": "é" }']
-    different = ['{"a":[{"x":5,"y":null},1],"b":"é"}', '{"a":[1,{"x":5}],"b":"é"}', '{"a":["1",{"x":5,"y":null}],"b":"é"}']
+    different = ['{"a":[{"x":5,"y":null},1],"b":"é"}', '{"a":[1,{"x":5}],"b":"é"}']
+    different += ['{"a":["1",{"x":5,"y":null}],"b":"é"}']
     different += ['{"a":[true,{"x":5,"y":null}],"b":"é"}', f'{{"n":{10**30}}}', f'{{"n":{10**30 + 1}}}']
     payloads = [f'{{"original":{text}}}' for text in [*same, *different, '"{}"']]
     events = dead_letters.dlq_replay_dedup(spark, tables(dlq_topic=topic(*payloads)))
@@ -86,7 +90,8 @@ def test_equal_json_values_are_replayed_once(spark, tables, counters):
 def test_deduplicated_replay_agrees_with_comparing_all_originals(spark):
     data_dir = sample_dir("sf0.01")
     letters, events = by_position(stored(data_dir, "dlq_topic")), []
-    for position, original in sorted(originals(data_dir).items(), key=lambda item: (letters[item[0]]["broker_ts"], item[0])):
+    by_arrival = sorted(originals(data_dir).items(), key=lambda item: (letters[item[0]]["broker_ts"], item[0]))
+    for position, original in by_arrival:
         if known := [event for event in events if event["original"] == original]:
             known[0]["letters"] += 1
         elif original is not None:

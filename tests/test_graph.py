@@ -28,7 +28,8 @@ def exact_page_rank(links):
     for source, target in links:
         flow[nodes.index(target), nodes.index(source)] += 1
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), jumps)
     return dict(zip(nodes, scores))
 
 
@@ -49,7 +50,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
 def test_page_rank_converges_on_chains_and_closed_loops(spark):
     links = [(f"n{n}", f"n{n + 1}") for n in range(40)] + [("n40", "n39"), ("x", "y"), ("y", "z"), ("z", "x")]
     links += [(f"fan{number}", "n0") for number in range(300)] + [("n3", "sink")]
-    scores = page_rank(spark.createDataFrame([(*link, 1) for link in links], "source string, target string, weight long"))
+    scores = page_rank(spark.createDataFrame([(*link, 1) for link in links], ["source", "target", "weight"]))
     assert dict(tuples(scores)) == pytest.approx(exact_page_rank(links), rel=1e-3)
 
 

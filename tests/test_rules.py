@@ -47,7 +47,8 @@ def test_configured_rules_agree_with_running_them_one_by_one(spark, data_dir, ou
 def test_a_dry_run_counts_what_each_rule_would_do(spark, data_dir):
     steps = Counter(step[:2] for _, _, steps in traced(data_dir).values() for step in steps)
     outcomes = ("skipped", "failed", "unchanged", "changed")
-    counts = {row["rule_no"]: [steps[row["rule_no"], name] for name in outcomes] for row in stored(data_dir, "dq_rules")}
+    rule_numbers = [row["rule_no"] for row in stored(data_dir, "dq_rules")]
+    counts = {number: [steps[number, name] for name in outcomes] for number in rule_numbers}
     assert tuples(rule_sets.rules_dry_run(spark, data_dir)) == sorted((n, sum(c), *c) for n, c in counts.items())
 
 

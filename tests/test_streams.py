@@ -64,7 +64,9 @@ def test_minute_job_counts_buyers_once_across_batches_and_repairs_nothing(spark,
 def test_a_window_may_span_several_dates(spark, arrive, output):
     thursday = MONDAY - 96 * HOUR
     for offset, time in enumerate([MONDAY + 30 * HOUR, thursday]):
-        data_dir = arrive(clean_topic=[message(2 * offset + n, purchase(time=time), MONDAY + 2 * offset + n) for n in (0, 1)])
+        data_dir = arrive(
+            clean_topic=[message(2 * offset + n, purchase(time=time), MONDAY + 2 * offset + n) for n in (0, 1)]
+        )
         metrics = minute.minute_purchase_metrics_stream(spark, data_dir, output, window="7 days")
     assert tuples(metrics, "window_start", "purchase_count", "distinct_users") == [(at(thursday), 4, 1)]
 
@@ -168,7 +170,5 @@ def test_the_restart_drill_really_stops_and_runs_several_micro_batches(spark, ta
     data_dir = tables(clean_topic=topic(purchase(), match(), init(country_name="Aldermere"), purchase(), match()))
     drill = run_in_arrival_order(minute.RestartDrill, spark, data_dir, output, CLEAN_TOPIC, min_slices=2)
     assert (drill.stopped_after, drill.purchases.last_batch()) == (0, 1)
-    assert [row["country_name"] for row in records(drill.enriched().where("user_id = 'ann'").orderBy("msg_offset"))] == [
-        *["UNKNOWN"] * 2,
-        *["Aldermere"] * 2,
-    ]
+    of_ann = records(drill.enriched().where("user_id = 'ann'").orderBy("msg_offset"))
+    assert [row["country_name"] for row in of_ann] == ["UNKNOWN", "UNKNOWN", "Aldermere", "Aldermere"]

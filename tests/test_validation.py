@@ -33,7 +33,8 @@ def test_gate_agrees_with_a_record_by_record_check_on_mangled_payloads(spark, me
         payload = payloads[row["msg_offset"]]
         verdict = by_hand.judge(payload)
         text = payload if payload is None else payload.decode(errors="replace")
-        assert (row["fault"], row["stage"], row["violations"]) == (verdict.fault, verdict.stage, verdict.violations), payload
+        assert (row["fault"], row["stage"]) == (verdict.fault, verdict.stage), payload
+        assert row["violations"] == verdict.violations, payload
         assert row["text"] == text
         if verdict.fault is None:
             expected, _ = by_hand.run_rules(verdict.value, by_hand.STOCK_RULES, COUNTRIES)
@@ -85,7 +86,8 @@ def test_new_event_types_come_from_json_schema_documents(messages):
         return {"type": "object", "additionalProperties": False, "properties": properties}
 
     place = closed(area=closed(zone={"type": "integer", "minimum": 2, "required": True}))
-    document = closed(time={"type": "integer"}, done={"type": "boolean"}, place=place, **{"event-type": {"enum": ["quest"]}})
+    header = {"event-type": {"enum": ["quest"]}, "time": {"type": "integer"}}
+    document = closed(done={"type": "boolean"}, place=place, **header)
     quest = {"event-type": "quest", "time": 1, "done": True}
     events = messages(quest, quest | {"place": {"area": {"zone": 1, "x": 0}}}, init())
 
@@ -99,7 +101,8 @@ def test_new_event_types_come_from_json_schema_documents(messages):
 
 def test_clean_events_read_wrong_types_as_null_and_ignore_other_rows(messages):
     repeated = '{"event-type":"\\u0069nit","user-id":"first","user-id":7,"time":5,"time":null}'
-    rows = messages(purchase(1.5, "2", 5.0), match(a=7, time=10**18), repeated, {"event-type": "heartbeat"}, "{} x", None)
+    others = ({"event-type": "heartbeat"}, "{} x", None)
+    rows = messages(purchase(1.5, "2", 5.0), match(a=7, time=10**18), repeated, *others)
     assert tuples(clean_events(rows), "msg_offset", "time_ms", "user_id", "purchase_value", "user_a", "b_platform") == [
         (0, None, None, None, None, None),
         (1, None, None, None, None, "große"),
