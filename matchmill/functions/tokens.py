@@ -27,20 +27,35 @@ _STRICT_OPTIONS = (
     " 'maxNumLen', '1000000', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
+# JSON can escape half of a surrogate pair, as clients do that cut off an emoji, but Spark would read it as '?'.
+# In a token it is therefore a private-use character of plane 16, whose UTF-8 starts with the byte F4.
+_HALF_PAIR = r"\\u(?i:d(?:(?=[89ab](?!..\\ud[c-f]))|(?<!\\ud[89ab]..\\ud)(?=[c-f]))(.))"
+_STAND_IN = "[" + "".join(rf"\uDBE{digit}\uDC00-\uDBE{digit}\uDCFF" for digit in "89ABCDEF") + "]"
+
 
 def _hide_inner_quotes(text: str) -> str:
     return rf"""replace(replace({text}, '\\\\', '\\u005c'), '\\"', '\\u0022')"""
 
 
 def _mark(text: str) -> str:
-    return rf"""replace(IF(contains({text}, '\\'), {_hide_inner_quotes(text)}, {text}), '"', '" ')"""
+    escaped = rf"regexp_replace({_hide_inner_quotes(text)}, r'{_HALF_PAIR}', r'\\uDBE$1\\uDC')"
+    return rf"""replace(IF(contains({text}, '\\'), {escaped}, {text}), '"', '" ')"""
 
 
 def _unmark(text: str) -> str:
-    finite = f"""replace(replace({_hide_inner_quotes(text)}, '"Infinity"', '1e999'), '"-Infinity"', '-1e999')"""
+    as_sent = rf"regexp_replace({_hide_inner_quotes(text)}, r'\\uDBE([89A-F])\\uDC', r'\\uD$1')"
+    finite = f"""replace(replace({as_sent}, '"Infinity"', '1e999'), '"-Infinity"', '-1e999')"""
     return rf"""replace(replace(replace({finite}, '" ', '"'), '\\u0022', '\\"'), '\\u005c', '\\\\')"""
 
 
+def restore_half_pairs(json_text: str) -> str:
+    """JSON text that was built from string tokens, with each stand-in written as the escape that it came from."""
+    escape = r"format_string(r'\uD%X%02X', shiftright(ascii(found), 10) % 16, ascii(found) % 256)"
+    stand_ins = f"regexp_extract_all({json_text}, r'{_STAND_IN}', 0)"
+    restored = f"aggregate({stand_ins}, {json_text}, (text, found) -> replace(text, found, {escape}))"
+    return f"IF(contains(binary({json_text}), X'F4'), {restored}, {json_text})"
+
+
 def object_type(keys: Iterable[str]) -> str:
     """The type that holds an object's tokens under the given keys. Of a repeated key, the last counts."""
     return "struct<" + ", ".join(f"{identifier(' ' + key)}: string" for key in keys) + ">"

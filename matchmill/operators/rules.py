@@ -55,7 +55,9 @@ def lookup_transform(lookup: DataFrame) -> Transform:
     error = f"IF({tokens.is_object('_value')} OR {tokens.is_array('_value')}, 'an id must be a single value', NULL)"
 
     def transform(rows: DataFrame) -> DataFrame:
-        joined = rows.join(lookup.toDF("_id", "_name"), F.expr(f"{tokens.as_string('_value')} = _id"), "left")
+        # The optimizer would trace the join key back through all earlier rules, doubling it with each.
+        keyed = computed_once(rows, "_value")
+        joined = keyed.join(lookup.toDF("_id", "_name"), F.expr(f"{tokens.as_string('_value')} = _id"), "left")
         return with_sql(joined, {"_result": result, "_error": error})
 
     return transform
@@ -224,4 +226,5 @@ def apply_rules(
             for key in owner.keys(path)
         }
         results[object_name(path)] = tokens.make_object(members)
-    return with_sql(computed_once(rows, *state, *planned), results).drop(*planned)
+    cleaned = with_sql(computed_once(rows, *state, *planned), results).drop(*planned)
+    return with_sql(cleaned, {"event_json": tokens.restore_half_pairs("event_json")})

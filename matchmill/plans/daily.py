@@ -11,7 +11,7 @@ from matchmill.operators.decode import clean_events
 from matchmill.operators.dimension import INIT_FIELDS
 from matchmill.operators.logs import timed
 from matchmill.sources.sinks import Ledger, PartitionedTable, distinct_values, write_table
-from matchmill.sources.storage import output_folder
+from matchmill.sources.storage import Folder, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, INIT_LOG
 from matchmill.sources.topics import read_messages
 from matchmill.wire import INIT, UNKNOWN
@@ -60,7 +60,7 @@ class DailyUsersLoader:
         last_day = self.members.last_batch()
         if last_day >= 0:
             # The previous run may have stopped between recording its members and recounting them.
-            self._recount(self.members.read_batch(last_day))
+            self._recount(last_day)
             messages = messages.where(f"broker_ts >= timestamp_millis({(last_day + 1) * DAY_MS})")
         for date in sorted(distinct_values(messages.select(utc_date("broker_ts").alias("date")), "date")):
             if before is None or date < before:
@@ -69,11 +69,15 @@ class DailyUsersLoader:
     def _load(self, messages: DataFrame, day: int) -> None:
         start, end = (f"timestamp_millis({border * DAY_MS})" for border in (day, day + 1))
         inits = _inits(messages.where(f"broker_ts >= {start} AND broker_ts < {end}"))
-        self._recount(self.members.admit(inits.where("user_id IS NOT NULL"), day, [*DAILY_GROUP, "user_id"]))
-
-    def _recount(self, added: DataFrame) -> None:
-        members = self.members.touched_by(added)
-        self.table.replace_partitions(members.groupBy(*DAILY_GROUP).agg(F.count("*").alias("distinct_users")))
+        self.members.admit(inits.where("user_id IS NOT NULL"), day, [*DAILY_GROUP, "user_id"])
+        self._recount(day)
+
+    def _recount(self, day: int) -> None:
+        finished = Folder(self.members.spark, f"{self.members.path}/_recounted/{day}")
+        if not finished.exists():
+            members = self.members.touched_by(self.members.read_batch(day))
+            self.table.replace_partitions(members.groupBy(*DAILY_GROUP).agg(F.count("*").alias("distinct_users")))
+            finished.create()
 
     def change_log(self) -> DataFrame:
         """What each load added to each group, and the group's count after it."""

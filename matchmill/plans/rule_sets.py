@@ -30,13 +30,14 @@ def rules_apply_configured(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns each event with the values that the rules wrote, or with the failing rule and its original.
     """
+    original = f"IF(failed_rule IS NULL, NULL, {PAYLOAD_TEXT}) AS original"
     written = _route(
-        _trace_configured_rules(spark, data_dir),
+        _trace_configured_rules(spark, data_dir).selectExpr("*", original),
         output,
         "event_type",
         "failed_rule",
         "IF(failed_rule IS NULL, array_compact(rule_steps.written), NULL) AS written_values",
-        f"IF(failed_rule IS NULL, NULL, {PAYLOAD_TEXT}) AS original",
+        "original",
     )
     event_json = f"coalesce(original, {PAYLOAD_TEXT}) AS event_json"
     return written.selectExpr(*POSITION, "event_type", "status", "failed_rule", "written_values", event_json)

@@ -37,6 +37,12 @@ def test_replay_sends_each_object_as_it_was(spark, odd_dir, counters):
     assert reported(counters, "replay") == [{"batch_id": 0, "replayed": len(rows) - skipped, "skipped": skipped}]
 
 
+def test_replay_keeps_an_emoji_that_was_cut_in_half(spark, tables):
+    original = init("\ud83c", platform="🎲\udfb2\\ud83c")
+    (row,) = records(dlq_replay(spark, tables(dlq_topic=topic(letter(original)))))
+    assert json.loads(row["original_json"]) == original
+
+
 def test_a_second_replay_sends_only_newer_letters(spark, arrive, output, counters):
     dlq_replay(spark, arrive(dlq_topic=topic(letter(init()), letter("{"))), output)
     dlq_replay(spark, arrive(dlq_topic=[message(2, letter(purchase()))]), output)

@@ -114,7 +114,8 @@ def test_players_without_any_history_get_even_chances(spark, tables):
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     forecast = records(hourly_load_forecast(spark, large_dir))
     for event_type, table in LOGS.items():
-        counts = Counter(row["logged_at"].replace(minute=0, second=0, microsecond=0) for row in events(large_dir, table))
+        logged = (row["logged_at"] for row in events(large_dir, table))
+        counts = Counter(moment.replace(minute=0, second=0, microsecond=0) for moment in logged)
         rows = {row["hour_start"]: row for row in forecast if row["event_type"] == event_type}
 
         assert sorted(rows) == [at(MONDAY + hour * HOUR) for hour in range(168)]

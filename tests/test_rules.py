@@ -81,6 +81,13 @@ def test_new_transforms_plug_in_without_changing_the_runner(spark, tables):
     assert by_hand.strict_loads(sent[3])["reason"] == "transform: division by zero"
 
 
+def test_a_long_chain_of_rules_can_end_in_a_lookup(spark, tables):
+    chain = [(number, "init", "country", "reverse", None) for number in range(30)]
+    data_dir = tables(raw_topic=topic(init()), dq_rules=[*chain, (30, "init", "country", "map_id_to_name", None)])
+    (row,) = records(rule_sets.rules_apply_configured(spark, data_dir))
+    assert by_hand.same_json(row["event_json"], init(country="Aldermere"))
+
+
 def test_an_oversized_rule_table_is_refused(spark, tables):
     data_dir = tables(dq_rules=[(number, "init", "platform", "trim", None) for number in range(MAX_RULES + 1)])
     with pytest.raises(ValueError, match="at most"):
