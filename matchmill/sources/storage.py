@@ -30,6 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a written table, for what one step of a loop hands to the next.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies until planning no longer ends.
+    A table starts again from its real size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Folder:
     """A folder on any file system that Spark can reach."""
 

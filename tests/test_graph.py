@@ -47,6 +47,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     }
 
 
+def test_planning_stays_cheap_over_the_many_steps_of_a_very_long_chain(spark):
+    found = connected_components(spark.range(100_000).selectExpr("id", "id + 1"))
+    assert tuples(found.groupBy("component", "size").count()) == [(0, 100_001, 100_001)]
+
+
 def test_page_rank_converges_on_chains_and_closed_loops(spark):
     links = [(f"n{n}", f"n{n + 1}") for n in range(40)] + [("n40", "n39"), ("x", "y"), ("y", "z"), ("z", "x")]
     links += [(f"fan{number}", "n0") for number in range(300)] + [("n3", "sink")]

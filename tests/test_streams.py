@@ -61,6 +61,11 @@ def test_minute_job_counts_buyers_once_across_batches_and_repairs_nothing(spark,
     assert "distinct_users" in capsys.readouterr().out
 
 
+def test_a_minute_with_only_anonymous_purchases_has_no_buyers(spark, tables):
+    metrics = minute.minute_purchase_metrics_stream(spark, tables(clean_topic=topic(purchase(None, None))))
+    assert tuples(metrics, "purchase_count", "revenue", "distinct_users") == [(1, None, 0)]
+
+
 def test_a_window_may_span_several_dates(spark, arrive, output):
     thursday = MONDAY - 96 * HOUR
     for offset, time in enumerate([MONDAY + 30 * HOUR, thursday]):
