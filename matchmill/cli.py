@@ -73,11 +73,14 @@ def _schemas(args: argparse.Namespace) -> Schemas:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job over a data folder, and write or show its result."""
     job = catalog.jobs()[args.job]
+    _, _, *parameters = inspect.signature(job).parameters
     options = dict(args.set)
-    if args.output and "output" in inspect.signature(job).parameters:
+    if args.output and "output" in parameters:
         options["output"] = args.output
     if args.schema or args.constraint:
         options["schemas"] = _schemas(args)
+    if unknown := sorted(options.keys() - parameters):
+        raise SystemExit(f"{args.job} does not take {unknown}; its parameters are {parameters}")
     result = job(spark, args.data, **options)
     if args.output:
         result = write_table(result, f"{args.output}/results/{args.job}")

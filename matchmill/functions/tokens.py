@@ -51,9 +51,9 @@ def _unmark(text: str) -> str:
 def restore_half_pairs(json_text: str) -> str:
     """JSON text that was built from string tokens, with each stand-in written as the escape that it came from."""
     escape = r"format_string(r'\uD%X%02X', shiftright(ascii(found), 10) % 16, ascii(found) % 256)"
-    stand_ins = f"regexp_extract_all({json_text}, r'{_STAND_IN}', 0)"
-    restored = f"aggregate({stand_ins}, {json_text}, (text, found) -> replace(text, found, {escape}))"
-    return f"IF(contains(binary({json_text}), X'F4'), {restored}, {json_text})"
+    stand_ins = f"regexp_extract_all(built, r'{_STAND_IN}', 0)"
+    restored = f"aggregate({stand_ins}, built, (text, found) -> replace(text, found, {escape}))"
+    return let("built", json_text, f"IF(contains(built, string(X'F4')), {restored}, built)")
 
 
 def object_type(keys: Iterable[str]) -> str:

@@ -1,6 +1,8 @@
 """Graph algorithms as joins and aggregations. Hubs are salted, and steps are saved to shared storage."""
 
 from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from matchmill.operators.skew import HotKeys, hot_keys_by_size, salted_join
 from matchmill.sources.storage import materialize, save_step
 
 _STEPS_PER_RUN = 8
+_LAST_STEP = np.eye(_STEPS_PER_RUN)[-1]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -69,14 +72,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     ranks = nodes.selectExpr("node", "1D AS rank")
     while True:
-        ranks, largest_change, total = _extrapolate(materialize(_iterate(flows, ranks, hubs)))
-        if largest_change < tolerance / 2.1:
-            return ranks.select("node", (F.col("rank") / total).alias("score"))
+        trail = materialize(_iterate(flows, ranks, hubs))
+        best = _best_estimate(trail)
+        ranks = trail.selectExpr("node", f"{best.rank} AS rank")
+        if (best.largest_change or 0) < tolerance / (2 + tolerance):
+            return ranks.select("node", (F.col("rank") / F.lit(best.total)).alias("score"))
 
 
 def _join_sources(links: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
     """Give each link its source's columns. Without hubs, nodes that are partitioned by id stay where they are."""
-    sources = nodes.withColumnRenamed("node", "source").hint("merge")
+    # Hashing a partition's few nodes spares its many links a sort in every step.
+    sources = nodes.withColumnRenamed("node", "source").hint("shuffle_hash")
     return salted_join(links, sources, "source", ["target"], hubs) if hubs.pieces else links.join(sources, "source")
 
 
@@ -93,26 +99,40 @@ def _iterate(flows: DataFrame, ranks: DataFrame, hubs: HotKeys) -> DataFrame:
     return trail
 
 
-def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float, float]:
-    """The best ranks that a run gives, with their largest change in one step and their sum.
+class _Estimate(NamedTuple):
+    """The SQL ``rank`` over a trail, its sum over all nodes, and how much the ranks changed in their last step."""
 
-    Reduced rank extrapolation: the steps are mixed so that their changes cancel as far as possible, which
-    halves the number of steps. The last step is taken instead if it is closer, so every run makes progress.
+    total_change: float
+    largest_change: float
+    total: float
+    rank: str
+
+
+def _best_estimate(trail: DataFrame) -> _Estimate:
+    """Reduced rank extrapolation: mix the steps of a run so that their changes cancel as far as possible.
+
+    That about halves the number of steps. The last step is taken instead if it is closer, so every run
+    makes progress.
     """
-    changes = [f"(rank_{step + 1} - rank_{step})" for step in range(_STEPS_PER_RUN)]
+    ranks = trail.columns[1:]
+    changes = [f"({after} - {before})" for before, after in pairwise(ranks)]
     products = trail.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a in changes for b in changes)).first()
-    last_step = np.eye(_STEPS_PER_RUN)[-1]
-    moves = np.eye(_STEPS_PER_RUN)[:-1] - last_step
-    gram = np.reshape(products, (_STEPS_PER_RUN, _STEPS_PER_RUN))
-    best_mix = last_step - np.linalg.lstsq(moves @ gram @ moves.T, moves @ gram @ last_step, rcond=None)[0] @ moves
+    mixes = [_cancelling_mix(np.reshape(products, (len(changes), -1))), _LAST_STEP]
+
+    def measures(mix: np.ndarray) -> str:
+        change = f"abs({_mixed(mix, changes)})"
+        return f"array(sum({change}), max({change}), sum({_mixed(mix, ranks[1:])}))"
+
+    measured = trail.selectExpr(*map(measures, mixes)).first()
+    return min(_Estimate(*values, _mixed(mix, ranks[1:])) for mix, values in zip(mixes, measured))
+
 
-    def mixed(weights: np.ndarray, terms: Sequence[str]) -> str:
-        return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms))
+def _cancelling_mix(products: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, that give the shortest mix of vectors with these inner products."""
+    moves = np.eye(_STEPS_PER_RUN)[:-1] - _LAST_STEP
+    amounts, *_ = np.linalg.lstsq(moves @ products @ moves.T, -moves @ products @ _LAST_STEP, rcond=None)
+    return _LAST_STEP + amounts @ moves
 
-    def outcome(weights: np.ndarray) -> str:
-        change, rank = mixed(weights, changes), mixed(weights, trail.columns[2:])
-        return f"struct(sum(abs({change})), max(abs({change})), sum({rank}), '{rank}')"
 
-    best = trail.selectExpr(f"least({outcome(best_mix)}, {outcome(last_step)})").first()[0]
-    _, largest_change, total, rank = best
-    return trail.selectExpr("node", f"{rank} AS rank"), largest_change or 0.0, total or 1.0
+def _mixed(weights: np.ndarray, terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms))

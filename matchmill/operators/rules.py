@@ -12,10 +12,6 @@ from matchmill.functions.sql_text import choose, identifier, literal
 from matchmill.operators.decode import computed_once, object_column, object_name, token_at, with_sql
 from matchmill.wire import INIT, MATCH, UNKNOWN, WIRE_SCHEMAS, Field, Path, Schemas, walk
 
-# A transform reads the token in the column ``_value`` and adds ``_result``, a token, and ``_error``,
-# a message that is null on success. Rows whose ``_value`` is null are not its concern.
-Transform = Callable[[DataFrame], DataFrame]
-
 # Every rule adds to the query plan, so a rule table beyond this size is refused as a mistake.
 MAX_RULES = 1000
 
@@ -23,6 +19,18 @@ MAX_RULES = 1000
 DEFAULT_COUNTRIES = {"1": "Portugal", "2": "Brazil", "3": "United Kingdom", "4": "Germany", "5": "United States"}
 
 
+@dataclass(frozen=True)
+class Transform:
+    """``apply`` reads the token in the column ``_value`` and adds ``_result`` and ``_error``.
+
+    The result is a token of one of the JSON ``result_types``, and the error a message that is null on
+    success. Rows whose ``_value`` is null are not its concern.
+    """
+
+    apply: Callable[[DataFrame], DataFrame]
+    result_types: tuple[str, ...] = ("string",)
+
+
 @dataclass(frozen=True)
 class Rule:
     """Write ``transform`` of the field at ``path`` to the key ``target`` beside it, or in place."""
@@ -37,13 +45,13 @@ class Rule:
 def text_transform(function: Callable[[Column], Column]) -> Transform:
     """A transform from any Spark string function. It fails on values that are no strings."""
 
-    def transform(rows: DataFrame) -> DataFrame:
+    def apply(rows: DataFrame) -> DataFrame:
         computed = rows.withColumn("_result", function(F.expr(tokens.as_string("_value"))))
         complaint = f"concat('expected a string, got ', {tokens.json_type('_value')})"
         error = f"IF({tokens.is_string('_value')}, NULL, {complaint})"
         return with_sql(computed, {"_result": tokens.string_token("_result"), "_error": error})
 
-    return transform
+    return Transform(apply)
 
 
 def lookup_transform(lookup: DataFrame) -> Transform:
@@ -54,13 +62,13 @@ def lookup_transform(lookup: DataFrame) -> Transform:
     result = tokens.string_token(f"coalesce(_name, '{UNKNOWN}')")
     error = f"IF({tokens.is_object('_value')} OR {tokens.is_array('_value')}, 'an id must be a single value', NULL)"
 
-    def transform(rows: DataFrame) -> DataFrame:
+    def apply(rows: DataFrame) -> DataFrame:
         # The optimizer would trace the join key back through all earlier rules, doubling it with each.
         keyed = computed_once(rows, "_value")
         joined = keyed.join(lookup.toDF("_id", "_name"), F.expr(f"{tokens.as_string('_value')} = _id"), "left")
         return with_sql(joined, {"_result": result, "_error": error})
 
-    return transform
+    return Transform(apply)
 
 
 def python_transform(function: Callable[..., object], **params: object) -> Transform:
@@ -78,15 +86,15 @@ def python_transform(function: Callable[..., object], **params: object) -> Trans
         except Exception as error:
             return None, (str(error) or type(error).__name__).encode(errors="replace").decode()
 
-    def transform(rows: DataFrame) -> DataFrame:
+    def apply(rows: DataFrame) -> DataFrame:
         called = rows.withColumn("_call", call(F.expr(tokens.to_json("_value"))))
         return with_sql(called, {"_result": tokens.parse("_call.result"), "_error": "_call.error"})
 
-    return transform
+    return Transform(apply, result_types=tuple(tokens.TYPE_TESTS))
 
 
 def failing_transform(message: str) -> Transform:
-    return lambda rows: with_sql(rows, {"_result": "string(NULL)", "_error": literal(message)})
+    return Transform(lambda rows: with_sql(rows, {"_result": "string(NULL)", "_error": literal(message)}))
 
 
 UPPERCASE = text_transform(F.upper)
@@ -138,28 +146,31 @@ class _Draft:
 
     def __init__(self, fields: tuple[Field, ...]):
         self._declared = dict(walk(fields))
+        self._types = {path: set(field.types) for path, field in self._declared.items()}
         self._overrides: dict[Path, list[str]] = {}
 
-    def token(self, path: Path) -> str:
-        layers = [*self._overrides.get(path, ()), *([token_at(path)] if path in self._declared else [])]
-        parents = (column for depth in range(1, len(path)) for column in self._overrides.get(path[:depth], ()))
-        return f"IF({_first_of(parents)} IS NULL, {_first_of(layers)}, NULL)"
+    def override(self, path: Path, column: str, types: Iterable[str]) -> None:
+        if self.is_object(path[:-1]):
+            self._overrides.setdefault(path, []).insert(0, column)
+            self._types.setdefault(path, set()).update(types)
 
     def is_object(self, path: Path) -> bool:
         return not path or (path in self._declared and bool(self._declared[path].fields))
 
-    def override(self, path: Path, column: str) -> None:
-        if self.is_object(path[:-1]):
-            self._overrides.setdefault(path, []).insert(0, column)
-
     def keys(self, path: Path) -> list[str]:
-        return [inner[-1] for inner in {**self._declared, **self._overrides} if inner[:-1] == path]
+        """The keys that an object can have: the declared ones, then those that rules add."""
+        return [inner[-1] for inner in self._types if inner[:-1] == path]
+
+    def token(self, path: Path) -> str:
+        """SQL for the newest value at a path; null if a rule has replaced an object above it."""
+        layers = [*self._overrides.get(path, ()), *([token_at(path)] if path in self._declared else [])]
+        parents = [column for depth in range(1, len(path)) for column in self._overrides.get(path[:depth], ())]
+        return f"IF({_first_of(parents)} IS NULL, {_first_of(layers)}, NULL)" if parents else _first_of(layers)
 
     def json(self, path: Path = ()) -> str:
+        """SQL for the JSON text of the value at a path; by default, of the whole event."""
         if not self.is_object(path):
-            if path in self._overrides:
-                return tokens.to_json(self.token(path))
-            return tokens.to_json(token_at(path), self._declared[path].types)
+            return tokens.to_json(self.token(path), self._types[path])
         members = tokens.object_json({key: self.json((*path, key)) for key in self.keys(path)})
         text = f"IF({object_column(path)} IS NULL, NULL, {members})"
         if path in self._overrides:
@@ -167,8 +178,21 @@ class _Draft:
         return text
 
 
-def _first_of(columns: Iterable[str]) -> str:
-    return f"coalesce({', '.join([*columns, 'string(NULL)'])})"
+def _first_of(columns: Sequence[str]) -> str:
+    return f"coalesce({', '.join(columns)})" if columns else "string(NULL)"
+
+
+def _updated_objects(drafts: Mapping[str, _Draft], schemas: Schemas) -> dict[str, str]:
+    """SQL for each object column of the decoded event, with the tokens that the rules have left."""
+    objects = {}
+    for path in dict.fromkeys(path[:-1] for fields in schemas.values() for path, _ in walk(fields)):
+        members: dict[str, dict[str, str]] = {}
+        for event_type, draft in drafts.items():
+            for key in draft.keys(path):
+                members.setdefault(key, {})[event_type] = draft.token((*path, key))
+        chosen = {key: choose("event_type", by_type) for key, by_type in members.items()}
+        objects[object_name(path)] = tokens.make_object(chosen)
+    return objects
 
 
 def _apply_rule(rows: DataFrame, rule: Rule, draft: _Draft, column: str) -> DataFrame:
@@ -176,7 +200,7 @@ def _apply_rule(rows: DataFrame, rule: Rule, draft: _Draft, column: str) -> Data
     source = tuple(rule.path.split("."))
     target = (*source[:-1], rule.target or source[-1])
     reached = f"fault IS NULL AND event_type = {literal(rule.event_type)} AND failed_rule IS NULL"
-    transformed = rule.transform(rows.selectExpr("*", f"IF({reached}, {draft.token(source)}, NULL) AS _value"))
+    transformed = rule.transform.apply(rows.selectExpr("*", f"IF({reached}, {draft.token(source)}, NULL) AS _value"))
 
     written = "IF(_value IS NOT NULL AND _error IS NULL, coalesce(_result, 'null'), NULL)"
     failed = "_value IS NOT NULL AND _error IS NOT NULL"
@@ -190,7 +214,7 @@ def _apply_rule(rows: DataFrame, rule: Rule, draft: _Draft, column: str) -> Data
         "rule_error": f"IF({failed}, concat('transform: ', _error), rule_error) AS rule_error",
         "rule_steps": f"IF({reached}, array_append(rule_steps, {step}), rule_steps) AS rule_steps",
     }
-    draft.override(target, column)
+    draft.override(target, column, rule.transform.result_types)
     kept = (updates.get(name, identifier(name)) for name in rows.columns)
     return transformed.selectExpr(*kept, f"{written} AS {column}")
 
@@ -214,17 +238,7 @@ def apply_rules(
     for column, rule in planned.items():
         rows = _apply_rule(rows, rule, drafts[rule.event_type], column)
 
-    def by_type(choices: dict[str, str]) -> str:
-        return choose("event_type", choices)
-
-    results = {"event_json": by_type({name: draft.json() for name, draft in drafts.items()})}
-    for path in {path[:-1]: None for fields in schemas.values() for path, _ in walk(fields)}:
-        owners = {name: draft for name, draft in drafts.items() if draft.is_object(path)}
-        members = {
-            key: by_type({name: draft.token((*path, key)) for name, draft in owners.items() if key in draft.keys(path)})
-            for owner in owners.values()
-            for key in owner.keys(path)
-        }
-        results[object_name(path)] = tokens.make_object(members)
-    cleaned = with_sql(computed_once(rows, *state, *planned), results).drop(*planned)
-    return with_sql(cleaned, {"event_json": tokens.restore_half_pairs("event_json")})
+    event_json = choose("event_type", {name: draft.json() for name, draft in drafts.items()})
+    results = _updated_objects(drafts, schemas)
+    results["event_json"] = tokens.restore_half_pairs(event_json)
+    return with_sql(computed_once(rows, *state, *planned), results).drop(*planned)

@@ -11,7 +11,7 @@ from matchmill.operators.ordered import Neighbour, Running, ordered_window
 from matchmill.operators.validate import STAGES, accepted, failure_counts, validate, violated_path, violated_rule
 from matchmill.sources.storage import materialize
 from matchmill.sources.tables import COUNTRY_LOOKUP, POSITION, RAW_TOPIC
-from matchmill.sources.topics import read_messages
+from matchmill.sources.topics import read_messages, read_unique_messages
 from matchmill.wire import INIT, TYPE_KEY, WIRE_SCHEMAS, only, walk
 
 PROGRESS_EVERY = 500
@@ -96,15 +96,12 @@ def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Covers every decodable object, valid or not, at any depth; arrays are not entered.
     """
     type_token = f"get(filter(members, member -> member.key = '{TYPE_KEY}'), 0).token"
-    message = [*POSITION, "broker_ts"]
     declared = {
         name: f"field_pointer IN ({', '.join(literal('/' + '/'.join(path)) for path, _ in walk(fields))})"
         for name, fields in WIRE_SCHEMAS.items()
     }
     return (
-        RAW_TOPIC.read(spark, data_dir)
-        .select(*message, "payload")
-        .distinct()
+        read_unique_messages(spark, data_dir, RAW_TOPIC)
         .selectExpr("broker_ts", f"explode(array({tokens.parse(PAYLOAD_TEXT)})) AS sent")
         .where(tokens.is_object("sent"))
         .selectExpr("broker_ts", f"explode(array({tokens.all_members('sent')})) AS members")

@@ -24,7 +24,7 @@ from matchmill.sources.tables import (
     RAW_TOPIC,
     TOPIC_COLUMNS,
 )
-from matchmill.sources.topics import FolderTopic, Topic, read_messages, write_by_status
+from matchmill.sources.topics import FolderTopic, Topic, read_messages, read_unique_messages, write_by_status
 from matchmill.wire import INIT, MATCH, PURCHASE
 
 
@@ -40,7 +40,7 @@ def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output_folder(spark, output)
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
-    decided = with_fields(gate.inspect(RAW_TOPIC.read(spark, data_dir).distinct(), rules))
+    decided = with_fields(gate.inspect(read_unique_messages(spark, data_dir, RAW_TOPIC), rules))
     columns = [*POSITION, "event_type", "event_date", "ts", *ALL_FIELDS]
     letter = f"binary(IF(status = '{gate.OK}', NULL, {envelope()})) AS payload"
     with cached(decided.selectExpr(*columns, "status", "broker_ts", "msg_key", letter)) as rows:

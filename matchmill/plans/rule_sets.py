@@ -10,13 +10,13 @@ from matchmill.operators.rules import Rule, apply_rules, load_rules, python_tran
 from matchmill.operators.validate import accepted
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import COUNTRY_LOOKUP, DQ_RULES, POSITION, RAW_TOPIC
-from matchmill.sources.topics import write_by_status
+from matchmill.sources.topics import read_unique_messages, write_by_status
 from matchmill.wire import PURCHASE, only
 
 
 def _trace_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = load_rules(DQ_RULES.read(spark, data_dir), COUNTRY_LOOKUP.read(spark, data_dir))
-    return apply_rules(accepted(RAW_TOPIC.read(spark, data_dir).distinct()), rules, trace=True)
+    return apply_rules(accepted(read_unique_messages(spark, data_dir, RAW_TOPIC)), rules, trace=True)
 
 
 def _route(cleaned: DataFrame, output: str | None, *details: str) -> DataFrame:
@@ -68,7 +68,7 @@ def rules_user_function(spark: SparkSession, data_dir: str, output: str | None =
         return value.partition(separator)[0]
 
     rule = Rule(1, PURCHASE, "product-id", python_transform(text_before, separator="."), target="product_family")
-    purchases = accepted(RAW_TOPIC.read(spark, data_dir).distinct(), only(PURCHASE))
+    purchases = accepted(read_unique_messages(spark, data_dir, RAW_TOPIC), only(PURCHASE))
     written = _route(
         apply_rules(purchases, [rule], only(PURCHASE)),
         output,

@@ -1,4 +1,4 @@
-"""The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder with files at any depth."""
 
 from dataclasses import dataclass
 
@@ -24,7 +24,7 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path(data_dir))
 
 
 RAW_TOPIC = Table("raw_topic", TOPIC_SCHEMA, "broker_ts")

@@ -14,7 +14,7 @@ KAFKA_PREFIX = "kafka://"
 def spread(messages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Deal an input with few splits out to all cores before decoding. Larger inputs are not shuffled.
 
-    A stream is judged by the ``stored`` table that it reads.
+    A stream or a derived input is judged by the ``stored`` table that it comes from.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
     splits = (messages if stored is None else stored).rdd.getNumPartitions()
@@ -92,7 +92,13 @@ def create_topic(spark: SparkSession, path: str) -> FolderTopic:
 
 def read_messages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A topic of the data folder, ready to be decoded."""
-    return FolderTopic(table.path(data_dir)).read(spark)
+    return spread(table.read(spark, data_dir))
+
+
+def read_unique_messages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like ``read_messages``, with each position once. Copies are equal, so they merge before the shuffle."""
+    stored = table.read(spark, data_dir)
+    return spread(stored.distinct(), stored)
 
 
 def write_by_status(messages: DataFrame, path: str, *details: str) -> DataFrame:

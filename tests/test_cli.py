@@ -30,6 +30,11 @@ def test_a_job_runs_by_name_with_parameters(spark, matchmill, tables, output):
     assert tuples(written, "window_end", "purchase_count") == [(at(MONDAY + HOUR), 2)]
 
 
+def test_a_parameter_that_a_job_lacks_is_refused(matchmill):
+    with pytest.raises(SystemExit, match="its parameters are \\['window'\\]"):
+        matchmill("run minute_purchase_metrics --data ~/data --set width=5")
+
+
 def test_from_the_server_logs_through_a_fix_and_a_replay_to_the_reports(spark, matchmill, tables, tmp_path, output):
     tables(init_log=log([{"time_ms": MONDAY, "user_id": "ann", "country": "2", "platform": "phone"}]))
     from_clients = [message(7, match(tier=1), partition=99), message(8, {"event-type": "ping"}, partition=99)]
