@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.operators.skew import HotKeys, hot_keys_by_size, salted_join
-from matchmill.sources.storage import materialize, save_step
+from matchmill.sources.storage import materialize, saved
 
 _STEPS_PER_RUN = 8
 _LAST_STEP = np.eye(_STEPS_PER_RUN)[-1]
@@ -22,11 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     order that is hashed anew each time. That removes a constant share of the nodes whatever the shape,
     so even long chains take only logarithmically many steps, each on a smaller graph.
     """
-    links = save_step(_undirected(links.toDF("a", "b")))
+    links = saved(_undirected(links.toDF("a", "b")))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
         first = ", ".join(f"struct(xxhash64({end}, {len(merges)}) AS place, {end} AS id)" for end in "ab")
-        merged = save_step(
+        merged = saved(
             links.selectExpr("explode(array(a, b)) AS node", f"least({first}) AS first")
             .groupBy("node")
             .agg(F.expr("min(first).id AS leader"), F.count("*").alias("degree"))
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = hot_keys_by_size(merged.select("node", "degree"))
         for end in "ab":
             links = salted_join(links, merges[-1].toDF(end, f"new_{end}"), end, ["a", "b"], hubs)
-        links = save_step(_undirected(links.selectExpr("new_a AS a", "new_b AS b").where("a != b")))
+        links = saved(_undirected(links.selectExpr("new_a AS a", "new_b AS b").where("a != b")))
 
     roots = merges.pop()
     for merged in reversed(merges):

@@ -190,11 +190,16 @@ def _updated_objects(drafts: Mapping[str, _Draft], schemas: Schemas) -> dict[str
         for event_type, draft in drafts.items():
             for key in draft.keys(path):
                 members.setdefault(key, {})[event_type] = draft.token((*path, key))
-        chosen = {key: choose("event_type", by_type) for key, by_type in members.items()}
-        objects[object_name(path)] = tokens.make_object(chosen)
+        objects[object_name(path)] = tokens.make_object({key: _by_type(sql) for key, sql in members.items()})
     return objects
 
 
+def _by_type(choices: Mapping[str, str]) -> str:
+    """The SQL listed for each row's event type, without asking for the type where all agree."""
+    different = set(choices.values())
+    return different.pop() if len(different) == 1 else choose("event_type", choices)
+
+
 def _apply_rule(rows: DataFrame, rule: Rule, draft: _Draft, column: str) -> DataFrame:
     """Add the token that a rule writes as ``column``, and record what became of the rule."""
     source = tuple(rule.path.split("."))

@@ -11,7 +11,7 @@ from matchmill.operators.graph import connected_components, page_rank
 from matchmill.operators.logs import decided_matches
 from matchmill.operators.skew import HotKeys, find_hot_keys, salted_join
 from matchmill.sources.sinks import distinct_values, having_values, write_table
-from matchmill.sources.storage import materialize, output_folder, save_step
+from matchmill.sources.storage import materialize, output_folder, saved
 from matchmill.sources.tables import MATCH_LOG
 
 QUICK_MATCH_SECONDS = 30
@@ -96,6 +96,6 @@ def player_rating_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = history[0]
     for week in sorted(distinct_values(pairs, "week_start")):
         rated = _rate_week(having_values(pairs, "week_start", [week]), ratings.select("user_id", "rating"), hot_players)
-        ratings = save_step(rated)
+        ratings = saved(rated)
         history.append(ratings.where("matches > 0").withColumn("week_start", F.lit(week)))
     return reduce(DataFrame.unionByName, history)

@@ -17,7 +17,7 @@ from matchmill.operators.logs import (
 )
 from matchmill.operators.ordered import Neighbour, Running, event_window, with_places
 from matchmill.operators.skew import find_hot_keys, salted_join
-from matchmill.sources.storage import materialize
+from matchmill.sources.storage import materialize, saved
 from matchmill.sources.tables import COUNTRY_LOOKUP, INIT_LOG, MATCH_LOG
 from matchmill.wire import UNKNOWN
 
@@ -145,15 +145,15 @@ def weekly_leaderboard(spark: SparkSession, data_dir: str, size: int = LEADERBOA
     played = results(matches.withColumn("week_start", week_start("ts")), "week_start", "time_ms", "event_id")
     player = ["week_start", "user_id"]
     rank = "row_number() OVER (PARTITION BY week_start ORDER BY wins DESC, matches, user_id) AS player_rank"
-    leaders = materialize(
+    leaders = saved(
         played.groupBy(*player)
         .agg(F.count_if("won").alias("wins"), F.count("*").alias("matches"))
         .where("wins > 0")
         .selectExpr("*", rank)
         .where(f"player_rank <= {size}")
     )
-    # The broadcast holds at most ``size`` rows per calendar week.
-    leading = played.drop("opponent").join(F.broadcast(leaders), player, "left_semi")
+    # Wrong clocks can make for very many weeks, so Spark decides by the saved size whether to broadcast.
+    leading = played.drop("opponent").join(leaders, player, "left_semi")
     streaks = (
         event_window(leading, player, losses=Running("sum", "int(NOT won)"))
         .groupBy(*player, "losses")

@@ -30,11 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, as a written table, for what one step of a loop hands to the next.
+def saved(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a written table, whose real size Spark knows when it plans a join.
 
-    A checkpoint keeps its plan's size estimate, which every join multiplies until planning no longer ends.
-    A table starts again from its real size.
+    Loops need this. A checkpoint keeps its plan's size estimate, which the joins of every step multiply
+    until planning no longer ends.
     """
     path = output_folder(rows.sparkSession, None)
     rows.write.parquet(path)
