@@ -1,6 +1,8 @@
 """Message topics, in Kafka or in Parquet folders, all seen with the same five columns."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,14 +50,19 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, read from its earliest offsets. Publishing is at least once."""
+    """A Kafka topic, read from its earliest offsets. Publishing is at least once.
+
+    ``options`` go to Spark's connector, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def read_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        return {**source, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spread(from_kafka_records(spark.read.format("kafka").options(**self.read_options).load()))
@@ -67,7 +74,7 @@ class KafkaTopic:
         self.publish_new(messages, producer)
 
     def publish_new(self, messages: DataFrame, producer: str) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
@@ -75,13 +82,14 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else in the folder of that path."""
     if not location.startswith(KAFKA_PREFIX):
         return FolderTopic(location)
-    servers, _, name = location.removeprefix(KAFKA_PREFIX).partition("/")
+    address, _, options = location.removeprefix(KAFKA_PREFIX).partition("?")
+    servers, _, name = address.partition("/")
     if not (servers and name):
-        raise ValueError(f"expected {KAFKA_PREFIX}host:port/topic, got {location!r}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected {KAFKA_PREFIX}host:port/topic, got {address!r}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def create_topic(spark: SparkSession, path: str) -> FolderTopic:

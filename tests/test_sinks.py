@@ -54,6 +54,11 @@ def test_producers_that_share_a_topic_keep_each_others_messages(spark, tables, o
 
 def test_kafka_topics_are_addressed_by_url_and_seen_with_the_topic_columns(spark):
     assert open_topic("kafka://one:9092,two:9092/raw") == KafkaTopic("one:9092,two:9092", "raw")
+    assert open_topic("kafka://one:9092/raw?startingOffsets=latest").read_options == {
+        "kafka.bootstrap.servers": "one:9092",
+        "subscribe": "raw",
+        "startingOffsets": "latest",
+    }
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic("kafka://one:9092")
 
