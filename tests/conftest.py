@@ -18,8 +18,6 @@ def spark():
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
-            # No test runs long enough for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
