@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="matchmill-")
     if context.getCheckpointDir() is None:
@@ -24,19 +26,32 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/matchmill/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed at the end of the block."""
+    path = output_folder(spark, None)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    try:
+        yield path
+    finally:
+        files.delete(made, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a written table, whose real size Spark knows when it plans a join.
 
     Loops need this. A checkpoint keeps its plan's size estimate, which the joins of every step multiply
     until planning no longer ends.
     """
-    path = output_folder(rows.sparkSession, None)
+    path = output_folder(rows.sparkSession, path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
