@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from matchmill import catalog
 from matchmill.monitoring import log
 from matchmill.operators.aggregates import DEFAULT_WINDOW
-from matchmill.operators.rules import load_rules, lookup_table, stock_rules
+from matchmill.operators.rules import DEFAULT_COUNTRIES, load_rules, stock_rules
 from matchmill.plans.daily import publish_daily_users
 from matchmill.plans.quality import publish_events
 from matchmill.session import build_session
@@ -89,7 +89,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and clean a raw topic into a clean topic and dead letters."""
-    countries = lookup_table(spark)
+    countries = DEFAULT_COUNTRIES
     if args.countries:
         countries = spark.read.schema(COUNTRY_LOOKUP.schema).parquet(args.countries)
     rules = stock_rules(countries)

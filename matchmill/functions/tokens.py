@@ -10,27 +10,42 @@ An object is thereby read as marked keys with **tokens**, whose first character
     string   `` abc``     integer  ``5``      object  ``{...}``    boolean  ``true``
     null     SQL null     number   ``5.0``    array   ``[...]``
 
-Integers keep all their digits. Other numbers pass through a double and always contain a point,
-except that those beyond its range read ``Infinity``, with or without quotes.
+Numbers keep their exact value. The parser passes those with a fraction or exponent through a double, so
+any that a double might round are put in quotes beforehand, without the mark, and come out as they were sent.
 
 The helpers take and return SQL text, because a schema expands to hundreds of expression nodes, which
 Spark parses far faster than Python can send them one by one.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from matchmill.functions.sql_text import identifier, let, literal
 
 _STRICT_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'maxNumLen', '1000000', 'columnNameOfCorruptRecord', 'corrupt')"
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt',"
+    f" 'maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"
+)
+MEMBERS = "map<string,string>"
+
+# A number with an exponent, or with eight digits on one side of its point.
+_MAY_ROUND = r"[.eE](?<=[0-9].)(?:(?<=[eE])[-+0-9]|(?<=[0-9]{8}\.)|[0-9]{8})"
+# A longer text may hold an integer that the parser would take quadratic time to convert.
+_SHORT_TEXT_BYTES = 2000
+_UP_TO_NEXT_HARD_NUMBER = (
+    r'\G((?:"[^"]*+"|[^"0-9-]++|-?[0-9]{1,18}+(?![.eE0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+(?:[,\]}]|\z))"
 )
 
 # JSON can escape half of a surrogate pair, as clients do that cut off an emoji, but Spark would read it as '?'.
-# In a token it is therefore a private-use character of plane 16, whose UTF-8 starts with the byte F4.
-_HALF_PAIR = r"\\u(?i:d(?:(?=[89ab](?!..\\ud[c-f]))|(?<!\\ud[89ab]..\\ud)(?=[c-f]))(.))"
-_STAND_IN = "[" + "".join(rf"\uDBE{digit}\uDC00-\uDBE{digit}\uDCFF" for digit in "89ABCDEF") + "]"
+# In a token it is therefore a stand-in: a private-use character that spells its four digits, between two fences.
+# The fence is a noncharacter, which Unicode reserves for such use. If one is sent, it gets a stand-in too.
+_FENCE = "\ufdd0"
+_FENCE_STAND_IN = f"{_FENCE}\U0010f4d0{_FENCE}"
+_NEEDS_STAND_IN = r"\\u(?i:(?=d[89ab](?!..\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f]|fdd0))(..)(..)"
+
+# The parser refuses keys beyond 50,000 characters, a limit that Spark has no option for.
+_LONG_OR_OTHER_STRING = r'(" )(?=[^"]{40000})(?:[^"\\\x00-\x1f]++|\\[/bfnrt]|\\u\p{XDigit}{4})*+(")|("[^"]*+")'
 
 
 def _hide_inner_quotes(text: str) -> str:
@@ -38,22 +53,30 @@ def _hide_inner_quotes(text: str) -> str:
 
 
 def _mark(text: str) -> str:
-    escaped = rf"regexp_replace({_hide_inner_quotes(text)}, r'{_HALF_PAIR}', r'\\uDBE$1\\uDC')"
-    return rf"""replace(IF(contains({text}, '\\'), {escaped}, {text}), '"', '" ')"""
+    fenced = f"replace({text}, '{_FENCE}', '{_FENCE_STAND_IN}')"
+    stand_in = rf"{_FENCE}\\uDB$1\\uDC$2{_FENCE}"
+    escaped = f"regexp_replace({_hide_inner_quotes(fenced)}, r'{_NEEDS_STAND_IN}', r'{stand_in}')"
+    marked = rf"""replace(IF(contains({text}, '\\'), {escaped}, {fenced}), '"', '" ')"""
+    exact = f"""regexp_replace({marked}, r'{_UP_TO_NEXT_HARD_NUMBER}', r'$1"$2"')"""
+    return f"IF(octet_length({text}) > {_SHORT_TEXT_BYTES} OR {text} RLIKE r'{_MAY_ROUND}', {exact}, {marked})"
 
 
 def _unmark(text: str) -> str:
-    as_sent = rf"regexp_replace({_hide_inner_quotes(text)}, r'\\uDBE([89A-F])\\uDC', r'\\uD$1')"
-    finite = f"""replace(replace({as_sent}, '"Infinity"', '1e999'), '"-Infinity"', '-1e999')"""
-    return rf"""replace(replace(replace({finite}, '" ', '"'), '\\u0022', '\\"'), '\\u005c', '\\\\')"""
+    as_sent = rf"regexp_replace({_hide_inner_quotes(text)}, r'{_FENCE}\\uDB(..)\\uDC(..){_FENCE}', r'\\u$1$2')"
+    numbers = f"""regexp_replace({as_sent}, r'"([-0-9][^"]*)"', r'$1')"""
+    return rf"""replace(replace(replace({numbers}, '" ', '"'), '\\u0022', '\\"'), '\\u005c', '\\\\')"""
 
 
 def restore_half_pairs(json_text: str) -> str:
     """JSON text that was built from string tokens, with each stand-in written as the escape that it came from."""
-    escape = r"format_string(r'\uD%X%02X', shiftright(ascii(found), 10) % 16, ascii(found) % 256)"
-    stand_ins = f"regexp_extract_all(built, r'{_STAND_IN}', 0)"
-    restored = f"aggregate({stand_ins}, built, (text, found) -> replace(text, found, {escape}))"
-    return let("built", json_text, f"IF(contains(built, string(X'F4')), {restored}, built)")
+    escape = r"format_string(r'\u%02X%02X', shiftright(ascii(piece) - 65536, 10) % 256, ascii(piece) % 256)"
+    pieces = f"transform(split(built, '{_FENCE}'), (piece, at) -> IF(at % 2 = 1, {escape}, piece))"
+    return let("built", json_text, f"IF(contains(built, '{_FENCE}'), array_join({pieces}, ''), built)")
+
+
+def string_length(token: str) -> str:
+    """The code points of a string token, a stand-in counting as one."""
+    return f"(char_length(replace({token}, '{_FENCE}')) - 1)"
 
 
 def object_type(keys: Iterable[str]) -> str:
@@ -61,25 +84,29 @@ def object_type(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"{identifier(' ' + key)}: string" for key in keys) + ">"
 
 
-def _parse_then(text: str, value_type: str, if_whole: str, otherwise: str) -> str:
-    """``if_whole`` if the text is well-formed UTF-8 and one strict JSON value of the type, else ``otherwise``.
+def parse(text: str, value_type: str = "string") -> str:
+    """JSON text as one token, as an ``object_type`` or as ``MEMBERS``; null unless it is exactly one such value.
 
-    ``from_json`` ignores whatever follows a value. The text is therefore wrapped in a document, ``doc``,
-    that only parses if it is exactly one value: no marked text can forge the unmarked key at its end.
+    ``from_json`` ignores whatever follows a value. The text is therefore wrapped in a document that only
+    parses if it is exactly one value: no marked text can forge the unmarked key at its end.
+
+    It is also null if a token would nest deeper than 1,000 levels or a key has over 50,000 characters.
     """
     wrapped = f"""concat('{{"items":[', IF(is_valid_utf8({text}), {_mark(text)}, NULL), ',null],"end":true}}')"""
     schema = literal(f"items array<{value_type}>, end boolean, corrupt string")
     is_whole = "doc.corrupt IS NULL AND doc.end AND size(doc.items) = 2"
-    return let("doc", f"from_json({wrapped}, {schema}, {_STRICT_OPTIONS})", f"IF({is_whole}, {if_whole}, {otherwise})")
-
-
-def parse(text: str, value_type: str = "string") -> str:
-    """JSON text as one token, or as an ``object_type``; null unless it is exactly one such value."""
-    return _parse_then(text, value_type, "doc.items[0]", "NULL")
+    return let("doc", f"from_json({wrapped}, {schema}, {_STRICT_OPTIONS})", f"IF({is_whole}, doc.items[0], NULL)")
 
 
 def is_json(text: str) -> str:
-    return _parse_then(text, "string", "true", "false")
+    """Whether well-formed text is exactly one strict JSON value, of any depth and with keys of any length.
+
+    The parser only skips over it, once in an array and once as a member. Only a single value fits both places.
+    """
+    shortened = f"regexp_replace({_mark(text)}, r'{_LONG_OR_OTHER_STRING}', r'$1$2$3')"
+    wrapped = let("part", shortened, """concat('{"skip":[[', part, '],{"as":', part, '}],"end":true}')""")
+    parsed = f"from_json({wrapped}, 'end boolean, corrupt string', {_STRICT_OPTIONS})"
+    return let("doc", parsed, "coalesce(doc.corrupt IS NULL AND doc.end, false)")
 
 
 def parse_object(token: str, keys: Iterable[str]) -> str:
@@ -97,9 +124,33 @@ def make_object(members: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{literal(' ' + key)}, {token}" for key, token in members.items()) + ")"
 
 
-def object_keys(token: str) -> str:
-    """The keys of an object token; null for any other token."""
-    return f"IF({is_object(token)}, transform(json_object_keys({token}), marked -> substr(marked, 2)), NULL)"
+def members_of(token: str) -> str:
+    """An object token as ``MEMBERS``; null for any other token."""
+    return f"IF({is_object(token)}, from_json({token}, '{MEMBERS}', {_STRICT_OPTIONS}), NULL)"
+
+
+def keys_of(members: str) -> str:
+    return f"transform(map_keys({members}), marked -> substr(marked, 2))"
+
+
+def descend(token: str, keys: Sequence[str]) -> str:
+    """The token that the keys lead to inside an object token; null if they lead nowhere."""
+    for key in keys:
+        token = let("above", token, member(f"({parse_object('above', [key])})", key))
+    return token
+
+
+def with_member(token: str, keys: Sequence[str], value: str) -> str:
+    """An object token in which the keys lead to the token ``value``. All keys but the last must exist."""
+    if not keys:
+        return value
+    whole = f"object_{len(keys)}"
+    changed = f"struct({literal(keys[0])} AS key, {with_member(descend(whole, keys[:1]), keys[1:], value)} AS token)"
+    pairs = f"array_append(filter({all_members(whole)}, pair -> pair.key != {literal(keys[0])}), {changed})"
+    is_scalar = f"{is_string('pair.token')} OR {is_number('pair.token')}"
+    text = f"IF({is_scalar}, {quoted('pair.token')}, coalesce(pair.token, 'null'))"
+    members = f"transform({pairs}, pair -> concat({quoted(string_token('pair.key'))}, ':', {text}))"
+    return let(whole, token, f"concat('{{', array_join({members}, ','), '}}')")
 
 
 def all_members(token: str) -> str:
@@ -109,7 +160,7 @@ def all_members(token: str) -> str:
                           map_entries(members),
                           filter(map_entries(members), (entry, at) -> {is_last}))"""
     pairs = f"transform({last_entries}, entry -> struct(substr(entry.key, 2) AS key, entry.value AS token))"
-    return let("members", f"from_json({token}, 'map<string,string>', {_STRICT_OPTIONS})", pairs)
+    return let("members", members_of(token), pairs)
 
 
 def is_string(token: str) -> str:
@@ -117,12 +168,12 @@ def is_string(token: str) -> str:
 
 
 def is_number(token: str) -> str:
-    """Strings sort before the quote, and all other types after ``Infinity``."""
-    return f"""({token} >= '"' AND {token} <= 'Infinity')"""
+    """Strings sort before the minus sign, and all other types after the digits."""
+    return f"({token} >= '-' AND {token} < ':')"
 
 
 def is_integer(token: str) -> str:
-    return f"({token} >= '-' AND {token} < ':' AND NOT contains({token}, '.') AND {token} != '-Infinity')"
+    return f"({is_number(token)} AND NOT (contains({token}, '.') OR contains({token}, 'e') OR contains({token}, 'E')))"
 
 
 def is_boolean(token: str) -> str:
@@ -163,7 +214,7 @@ def as_long(token: str) -> str:
 
 
 def as_double(token: str) -> str:
-    return f"""IF({is_number(token)}, try_cast(replace({token}, '"') AS double), NULL)"""
+    return f"IF({is_number(token)}, try_cast({token} AS double), NULL)"
 
 
 def as_id(token: str) -> str:
@@ -188,8 +239,6 @@ def to_json(token: str, types: Collection[str] = tuple(TYPE_TESTS)) -> str:
         cases.append(f"WHEN {is_string(token)} THEN {quoted(f'substr({token}, 2)')}")
     if "object" in types or "array" in types:
         cases.append(f"WHEN {is_object(token)} OR {is_array(token)} THEN {_unmark(token)}")
-    if "number" in types:
-        cases.append(f"WHEN contains({token}, 'Infinity') THEN IF(contains({token}, '-'), '-1e999', '1e999')")
     return f"CASE {' '.join(cases)} ELSE {token} END" if cases else token
 
 

@@ -4,11 +4,11 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.functions import tokens
-from matchmill.functions.sql_text import choose, identifier, literal
+from matchmill.functions.sql_text import choose, identifier, let, literal
 from matchmill.operators.decode import computed_once, object_column, object_name, token_at, with_sql
 from matchmill.wire import INIT, MATCH, UNKNOWN, WIRE_SCHEMAS, Field, Path, Schemas, walk
 
@@ -18,6 +18,8 @@ MAX_RULES = 1000
 # The country names by id that the gate uses when it is given no lookup table.
 DEFAULT_COUNTRIES = {"1": "Portugal", "2": "Brazil", "3": "United Kingdom", "4": "Germany", "5": "United States"}
 
+Lookup = Mapping[str, str] | DataFrame
+
 
 @dataclass(frozen=True)
 class Transform:
@@ -54,19 +56,23 @@ def text_transform(function: Callable[[Column], Column]) -> Transform:
     return Transform(apply)
 
 
-def lookup_transform(lookup: DataFrame) -> Transform:
-    """Map ids to names by a table of (unique id, name); other scalars become UNKNOWN.
+def lookup_transform(lookup: Lookup) -> Transform:
+    """Map ids to names; other scalars become UNKNOWN.
 
-    It is an ordinary join, which Spark broadcasts as long as the table's size allows.
+    A mapping becomes part of the plan. A table of (unique id, name) is an ordinary join, which Spark
+    broadcasts as long as the table's size allows.
     """
+    sent_id = F.expr(tokens.as_string("_value"))
     result = tokens.string_token(f"coalesce(_name, '{UNKNOWN}')")
     error = f"IF({tokens.is_object('_value')} OR {tokens.is_array('_value')}, 'an id must be a single value', NULL)"
 
     def apply(rows: DataFrame) -> DataFrame:
-        # The optimizer would trace the join key back through all earlier rules, doubling it with each.
-        keyed = computed_once(rows, "_value")
-        joined = keyed.join(lookup.toDF("_id", "_name"), F.expr(f"{tokens.as_string('_value')} = _id"), "left")
-        return with_sql(joined, {"_result": result, "_error": error})
+        if isinstance(lookup, DataFrame):
+            named = rows.join(lookup.toDF("_id", "_name"), sent_id == F.col("_id"), "left")
+        else:
+            entries = ", ".join(literal(text) for entry in lookup.items() for text in entry)
+            named = rows.withColumn("_name", F.expr(f"cast(map({entries}) AS map<string,string>)")[sent_id])
+        return with_sql(named, {"_result": result, "_error": error})
 
     return Transform(apply)
 
@@ -87,7 +93,7 @@ def python_transform(function: Callable[..., object], **params: object) -> Trans
             return None, (str(error) or type(error).__name__).encode(errors="replace").decode()
 
     def apply(rows: DataFrame) -> DataFrame:
-        called = rows.withColumn("_call", call(F.expr(tokens.to_json("_value"))))
+        called = rows.withColumn("_call", call(F.expr(tokens.restore_half_pairs(tokens.to_json("_value")))))
         return with_sql(called, {"_result": tokens.parse("_call.result"), "_error": "_call.error"})
 
     return Transform(apply, result_types=tuple(tokens.TYPE_TESTS))
@@ -100,12 +106,7 @@ def failing_transform(message: str) -> Transform:
 UPPERCASE = text_transform(F.upper)
 
 
-def lookup_table(spark: SparkSession, names: Mapping[str, str] = DEFAULT_COUNTRIES) -> DataFrame:
-    """A mapping from the configuration as a table for ``lookup_transform``."""
-    return spark.createDataFrame(list(names.items()), "id string, name string")
-
-
-def stock_rules(countries: DataFrame) -> list[Rule]:
+def stock_rules(countries: Lookup = DEFAULT_COUNTRIES) -> list[Rule]:
     """What the quality gate does by default: upper-case every platform and name the country of inits."""
     return [
         Rule(1, INIT, "platform", UPPERCASE),
@@ -115,7 +116,7 @@ def stock_rules(countries: DataFrame) -> list[Rule]:
     ]
 
 
-def load_rules(table: DataFrame, countries: DataFrame) -> list[Rule]:
+def load_rules(table: DataFrame, countries: Lookup) -> list[Rule]:
     """The rules of a rule table, in order. A transform name that is not known fails its events."""
     transforms = {
         "uppercase": UPPERCASE,
@@ -141,45 +142,65 @@ def load_rules(table: DataFrame, countries: DataFrame) -> list[Rule]:
 class _Draft:
     """Where to find each token of one event type, after the rules that have been planned so far.
 
-    Rules never rebuild the event. Each adds one column, which overrides a path wherever it is not null.
+    Rules never rebuild the event. Each path that they write has one column with its newest token,
+    which from then on also holds all that lies below the path.
     """
 
-    def __init__(self, fields: tuple[Field, ...]):
+    def __init__(self, fields: tuple[Field, ...], number: int):
+        self._number = number
         self._declared = dict(walk(fields))
         self._types = {path: set(field.types) for path, field in self._declared.items()}
-        self._overrides: dict[Path, list[str]] = {}
+        self.columns: dict[Path, str] = {}
 
-    def override(self, path: Path, column: str, types: Iterable[str]) -> None:
-        if self.is_object(path[:-1]):
-            self._overrides.setdefault(path, []).insert(0, column)
-            self._types.setdefault(path, set()).update(types)
+    def _holder(self, path: Path) -> Path:
+        """The path itself, or the outermost one above it whose whole value is kept as one token."""
+        above = (path[:depth] for depth in range(1, len(path)))
+        return next((outer for outer in above if outer in self.columns or not self._is_opened(outer)), path)
 
-    def is_object(self, path: Path) -> bool:
+    def _is_opened(self, path: Path) -> bool:
         return not path or (path in self._declared and bool(self._declared[path].fields))
 
+    def reaches(self, path: Path) -> bool:
+        """Whether the path can lead to a value in any event."""
+        holder = self._holder(path)
+        return holder in self._types and (holder == path or "object" in self._types[holder])
+
     def keys(self, path: Path) -> list[str]:
-        """The keys that an object can have: the declared ones, then those that rules add."""
+        """The keys that an opened object can have: the declared ones, then those that rules add."""
         return [inner[-1] for inner in self._types if inner[:-1] == path]
 
     def token(self, path: Path) -> str:
-        """SQL for the newest value at a path; null if a rule has replaced an object above it."""
-        layers = [*self._overrides.get(path, ()), *([token_at(path)] if path in self._declared else [])]
-        parents = [column for depth in range(1, len(path)) for column in self._overrides.get(path[:depth], ())]
-        return f"IF({_first_of(parents)} IS NULL, {_first_of(layers)}, NULL)" if parents else _first_of(layers)
+        """SQL for the newest value at a path."""
+        if not self.reaches(path):
+            return "string(NULL)"
+        if (holder := self._holder(path)) != path:
+            return tokens.descend(self.token(holder), path[len(holder) :])
+        if path in self.columns:
+            return self.columns[path]
+        whole = token_at(path)
+        for inner in ((*path, key) for key in self.keys(path)):
+            if any(written[: len(inner)] == inner for written in self.columns):
+                whole = let("unchanged", whole, _if_set(self.token(inner), "unchanged", inner[-1:]))
+        return whole
+
+    def write(self, path: Path, value: str, types: Iterable[str]) -> dict[str, str]:
+        """The column to set so that the path holds the token ``value`` in the rows where that is not null."""
+        holder = self._holder(path)
+        updated = _if_set(value, self.token(holder), path[len(holder) :])
+        self._types.setdefault(holder, set()).update(types if holder == path else ())
+        return {self.columns.setdefault(holder, f"_written_{self._number}_{len(self.columns)}"): updated}
 
     def json(self, path: Path = ()) -> str:
         """SQL for the JSON text of the value at a path; by default, of the whole event."""
-        if not self.is_object(path):
+        if path in self.columns or not self._is_opened(path):
             return tokens.to_json(self.token(path), self._types[path])
         members = tokens.object_json({key: self.json((*path, key)) for key in self.keys(path)})
-        text = f"IF({object_column(path)} IS NULL, NULL, {members})"
-        if path in self._overrides:
-            return f"coalesce({tokens.to_json(_first_of(self._overrides[path]))}, {text})"
-        return text
+        return f"IF({object_column(path)} IS NULL, NULL, {members})"
 
 
-def _first_of(columns: Sequence[str]) -> str:
-    return f"coalesce({', '.join(columns)})" if columns else "string(NULL)"
+def _if_set(value: str, whole: str, keys: Path) -> str:
+    """The token ``whole``, in which the keys lead to ``value`` unless that is null."""
+    return f"IF({value} IS NULL, {whole}, {tokens.with_member(whole, keys, value)})"
 
 
 def _updated_objects(drafts: Mapping[str, _Draft], schemas: Schemas) -> dict[str, str]:
@@ -200,28 +221,30 @@ def _by_type(choices: Mapping[str, str]) -> str:
     return different.pop() if len(different) == 1 else choose("event_type", choices)
 
 
-def _apply_rule(rows: DataFrame, rule: Rule, draft: _Draft, column: str) -> DataFrame:
-    """Add the token that a rule writes as ``column``, and record what became of the rule."""
+def _apply_rule(rows: DataFrame, rule: Rule, draft: _Draft) -> DataFrame:
+    """Write the token that a rule makes, and record what became of the rule."""
     source = tuple(rule.path.split("."))
     target = (*source[:-1], rule.target or source[-1])
     reached = f"fault IS NULL AND event_type = {literal(rule.event_type)} AND failed_rule IS NULL"
-    transformed = rule.transform.apply(rows.selectExpr("*", f"IF({reached}, {draft.token(source)}, NULL) AS _value"))
+    # The generator keeps the optimizer from tracing the value back through all earlier rules.
+    picked = rows.selectExpr("*", f"explode(array(IF({reached}, {draft.token(source)}, NULL))) AS _value")
+    written = "IF(_value IS NOT NULL AND _error IS NULL, coalesce(_result, 'null'), NULL) AS _new"
+    transformed = rule.transform.apply(picked).selectExpr("*", written)
 
-    written = "IF(_value IS NOT NULL AND _error IS NULL, coalesce(_result, 'null'), NULL)"
     failed = "_value IS NOT NULL AND _error IS NOT NULL"
     outcome = f"""CASE WHEN _value IS NULL THEN 'skipped'
                        WHEN _error IS NOT NULL THEN 'failed'
                        WHEN {draft.token(target)} = _result THEN 'unchanged'
                        ELSE 'changed' END"""
-    step = f"struct(bigint({rule.number}) AS rule_no, {outcome} AS outcome, {tokens.as_string(written)} AS written)"
-    updates = {
-        "failed_rule": f"IF({failed}, bigint({rule.number}), failed_rule) AS failed_rule",
-        "rule_error": f"IF({failed}, concat('transform: ', _error), rule_error) AS rule_error",
-        "rule_steps": f"IF({reached}, array_append(rule_steps, {step}), rule_steps) AS rule_steps",
-    }
-    draft.override(target, column, rule.transform.result_types)
-    kept = (updates.get(name, identifier(name)) for name in rows.columns)
-    return transformed.selectExpr(*kept, f"{written} AS {column}")
+    step = f"struct(bigint({rule.number}) AS rule_no, {outcome} AS outcome, {tokens.as_string('_new')} AS written)"
+    columns = {name: identifier(name) for name in rows.columns}
+    columns["failed_rule"] = f"IF({failed}, bigint({rule.number}), failed_rule)"
+    columns["rule_error"] = f"IF({failed}, concat('transform: ', _error), rule_error)"
+    if "rule_steps" in columns:
+        columns["rule_steps"] = f"IF({reached}, array_append(rule_steps, {step}), rule_steps)"
+    if draft.reaches(source):
+        columns |= draft.write(target, "_new", rule.transform.result_types)
+    return transformed.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in columns.items()))
 
 
 def apply_rules(
@@ -229,21 +252,22 @@ def apply_rules(
 ) -> DataFrame:
     """Run the accepted rows of ``validate`` through the rules of their type; each sees earlier results.
 
-    A rule whose path is missing, or leads through anything but an object of the schema, is skipped.
-    A failure ends the run of that event alone, and sets ``failed_rule`` and ``rule_error``. The other
-    events are updated in their object columns and written out as ``event_json``. With ``trace``,
-    ``rule_steps`` lists (rule_no, outcome, written) for every rule that an event reached.
+    A rule whose path leads nowhere is skipped. A failure ends the run of that event alone, and sets
+    ``failed_rule`` and ``rule_error``. The other events are updated in their object columns and written
+    out as ``event_json``. With ``trace``, ``rule_steps`` lists (rule_no, outcome, written) for every rule
+    that an event reached.
     """
     state = {"failed_rule": "bigint(NULL)", "rule_error": "string(NULL)"}
     if trace:
         state["rule_steps"] = "cast(array() AS array<struct<rule_no: bigint, outcome: string, written: string>>)"
-    drafts = {name: _Draft(fields) for name, fields in schemas.items()}
-    planned = {f"_written_{index}": rule for index, rule in enumerate(rules) if rule.event_type in drafts}
+    drafts = {name: _Draft(fields, number) for number, (name, fields) in enumerate(schemas.items())}
     rows = with_sql(events, state)
-    for column, rule in planned.items():
-        rows = _apply_rule(rows, rule, drafts[rule.event_type], column)
+    for rule in rules:
+        if rule.event_type in drafts:
+            rows = _apply_rule(rows, rule, drafts[rule.event_type])
 
+    written = [column for draft in drafts.values() for column in draft.columns.values()]
     event_json = choose("event_type", {name: draft.json() for name, draft in drafts.items()})
     results = _updated_objects(drafts, schemas)
     results["event_json"] = tokens.restore_half_pairs(event_json)
-    return with_sql(computed_once(rows, *state, *planned), results).drop(*planned)
+    return with_sql(computed_once(rows, *state, *written), results).drop(*written)

@@ -17,10 +17,13 @@ from matchmill.operators.decode import (
     token_at,
     usable_time,
 )
-from matchmill.wire import TYPE_KEY, WIRE_SCHEMAS, Field, Path, Schemas, walk
+from matchmill.wire import TYPE_KEY, WIRE_SCHEMAS, Field, Path, Scalar, Schemas, walk
 
 STAGES = ("decode", "schema", "transform")
 
+# The violation of an object that nests too deeply, or has too long a key, to be taken apart.
+_TOO_LARGE = "$:size"
+
 # Fault: the stage that finds it, and how a dead letter's reason begins.
 _FAULTS = {
     "null_payload": ("decode", "payload is null"),
@@ -35,7 +38,26 @@ _FAULTS = {
 
 def _keys_sent(path: Path) -> str:
     """The keys that an object really has. This parses it again, so only suspect rows evaluate it."""
-    return tokens.object_keys(token_at(path)) if path else f"json_object_keys({PAYLOAD_TEXT})"
+    return tokens.keys_of(tokens.members_of(token_at(path))) if path else "_keys"
+
+
+def _has_more_keys(fields: tuple[Field, ...]) -> str:
+    """Every key is followed by a colon, so a payload with no more colons than non-null members has no others."""
+    members = " + ".join(f"int({token_at(path)} IS NOT NULL)" for path, _ in walk(fields))
+    return f"octet_length(payload) - octet_length(replace({PAYLOAD_TEXT}, ':')) != {members}"
+
+
+def _is_beyond(token: str, side: str, limit: float) -> str:
+    """Integers compare exactly as far as 64 bits go, and other numbers as doubles."""
+    return f"coalesce({tokens.as_long(token)} {side} {limit}, {tokens.as_double(token)} {side} {float(limit)}D)"
+
+
+def _equals(token: str, value: Scalar) -> str:
+    if isinstance(value, bool):
+        return f"{token} = '{str(value).lower()}'"
+    if isinstance(value, str):
+        return f"{token} = {tokens.string_token(literal(value))}"
+    return f"{tokens.as_double(token)} <=> {float(value)}D"
 
 
 def _field_violations(path: Path, field: Field) -> Iterator[str]:
@@ -53,31 +75,34 @@ def _field_violations(path: Path, field: Field) -> Iterator[str]:
         f"WHEN {token} IS NULL THEN IF({is_null}, {broken('type')}, {absent})",
         f"WHEN NOT ({' OR '.join(tokens.TYPE_TESTS[name](token) for name in field.types)}) THEN {broken('type')}",
     ]
-    limits = (("<", field.min_length), (">", field.max_length))
-    outside = " OR ".join(f"char_length({token}) - 1 {beyond} {limit}" for beyond, limit in limits if limit is not None)
+    length, limits = tokens.string_length(token), (("<", field.min_length), (">", field.max_length))
+    outside = " OR ".join(f"{length} {beyond} {limit}" for beyond, limit in limits if limit is not None)
     if outside:
         cases.append(f"WHEN {tokens.is_string(token)} AND ({outside}) THEN {broken('length')}")
     yield f"CASE {' '.join(cases)} END"
     if field.minimum is not None:
         # Only a negative number can be below zero, which spares nearly all rows the conversion.
         suspect = f"contains({token}, '-')" if field.minimum <= 0 else "true"
-        yield f"IF({suspect} AND {tokens.as_double(token)} < {field.minimum}, {broken('minimum')}, NULL)"
+        yield f"IF({suspect} AND {_is_beyond(token, '<', field.minimum)}, {broken('minimum')}, NULL)"
+    if field.maximum is not None:
+        yield f"IF({_is_beyond(token, '>', field.maximum)}, {broken('maximum')}, NULL)"
+    if field.pattern is not None:
+        yield f"IF({tokens.as_string(token)} NOT RLIKE {literal(field.pattern)}, {broken('pattern')}, NULL)"
+    if field.enum is not None:
+        listed = " OR ".join([f"{token} IS NULL", *(_equals(token, value) for value in field.enum)])
+        yield f"IF({listed}, NULL, {broken('enum')})"
 
 
 def _extra_keys(fields: tuple[Field, ...]) -> str:
-    """A 'path:extra' for each undeclared key.
-
-    Every key is followed by a colon, so a payload with no more colons than declared members has none.
-    """
+    """A 'path:extra' for each undeclared key. A payload whose keys cannot be listed is rejected."""
     objects = {(): fields} | {path: field.fields for path, field in walk(fields) if field.fields}
     extras = []
     for path, declared in objects.items():
         undeclared = f"array_except({_keys_sent(path)}, array({', '.join(literal(f.name) for f in declared)}))"
         prefix = literal("".join(f"{key}." for key in path))
         extras.append(f"coalesce(transform({undeclared}, name -> concat({prefix}, name, ':extra')), array())")
-    members = " + ".join(f"int({token_at(path)} IS NOT NULL)" for path, _ in walk(fields))
-    colons = f"octet_length(payload) - octet_length(replace({PAYLOAD_TEXT}, ':'))"
-    return f"IF({colons} = {members}, array(), concat({', '.join(extras)}))"
+    return f"""CASE WHEN _keys IS NULL THEN array('{_TOO_LARGE}')
+                    WHEN size(_keys) = 0 THEN array() ELSE concat({", ".join(extras)}) END"""
 
 
 def _violations(fields: tuple[Field, ...]) -> str:
@@ -108,20 +133,25 @@ def validate(messages: DataFrame, schemas: Schemas = WIRE_SCHEMAS) -> DataFrame:
                        CASE WHEN payload IS NULL THEN 'null_payload'
                             WHEN NOT is_valid_utf8({PAYLOAD_TEXT}) THEN 'bad_utf8'
                             WHEN NOT {tokens.is_json(PAYLOAD_TEXT)} THEN 'bad_json'
+                            WHEN startswith(ltrim(' \\t\\r\\n', {PAYLOAD_TEXT}), '{{') THEN 'invalid_fields'
                             ELSE 'not_object' END
                      WHEN event_type IS NULL THEN 'unknown_type'
                      WHEN size(violations) > 0 THEN 'invalid_fields'
                      WHEN {usable_time()} IS NULL THEN 'time_range' END"""
+    suspect = choose("event_type", {name: _has_more_keys(fields) for name, fields in schemas.items()})
+    keys = f"IF({suspect}, {tokens.keys_of(tokens.parse(PAYLOAD_TEXT, tokens.MEMBERS))}, array())"
     judged = (
         decode(messages, (path for fields in schemas.values() for path, _ in walk(fields)))
         .selectExpr("*", f"IF({claimed_type()} IN ({known}), {claimed_type()}, NULL) AS event_type")
+        .selectExpr("*", f"explode(array({keys})) AS _keys")
         .selectExpr("*", f"{checked} AS _checks")
         .selectExpr("*", "IF(array_max(_checks) IS NULL, array(), sort_array(array_compact(_checks))) AS violations")
         .selectExpr("*", f"{fault} AS fault")
-        .drop("_checks")
+        .drop("_keys", "_checks")
     )
     stage = choose("fault", {name: f"'{found_by}'" for name, (found_by, _) in _FAULTS.items()})
-    verdicts = computed_once(judged, "violations", "fault")
+    violations = f"IF(event IS NULL AND fault = 'invalid_fields', array('{_TOO_LARGE}'), violations)"
+    verdicts = computed_once(judged, "violations", "fault").withColumn("violations", F.expr(violations))
     return verdicts.selectExpr("*", f"{stage} AS stage", f"{_reason()} AS reason")
 
 

@@ -1,6 +1,6 @@
 """The wire schemas: what each kind of event must look like to pass the quality gate."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 TYPE_KEY = "event-type"
@@ -12,13 +12,16 @@ EVENT_TYPES = (INIT, PURCHASE, MATCH)
 # The country of users and ids that cannot be resolved.
 UNKNOWN = "UNKNOWN"
 
+Scalar = str | float | bool
+
 
 @dataclass(frozen=True)
 class Field:
     """One key of a closed JSON object.
 
-    ``types`` are the JSON types allowed. ``minimum`` applies to numbers only, the lengths (in code
-    points) to strings only and ``fields`` to objects only.
+    ``types`` are the JSON types allowed. ``minimum`` and ``maximum`` apply to numbers only, the lengths
+    (in code points) and ``pattern`` (found anywhere) to strings only and ``fields`` to objects only.
+    ``enum`` lists all values allowed.
     """
 
     name: str
@@ -28,11 +31,18 @@ class Field:
     max_length: int | None = None
     required: bool = True
     fields: tuple["Field", ...] = ()
+    maximum: float | None = None
+    pattern: str | None = None
+    enum: Sequence[Scalar] | None = None
 
 
 Schemas = Mapping[str, tuple[Field, ...]]
 Path = tuple[str, ...]
 
+# JSON Schema keyword: the constraint of a field that it sets.
+_KEYWORDS = {name: name for name in ("minimum", "maximum", "pattern", "enum")}
+_KEYWORDS |= {"minLength": "min_length", "maxLength": "max_length"}
+
 
 def _text(name: str, max_length: int) -> Field:
     return Field(name, ("string",), min_length=1, max_length=max_length)
@@ -108,20 +118,37 @@ def from_json_schemas(documents: Iterable[Mapping]) -> Schemas:
     }
 
 
+def to_json_schemas(schemas: Schemas) -> dict[str, dict]:
+    """By event type, the draft-03 JSON Schema document that ``from_json_schemas`` reads back."""
+    documents = {name: _field_to_json_schema(Field(name, ("object",), fields=own)) for name, own in schemas.items()}
+    for name, document in documents.items():
+        document["properties"][TYPE_KEY]["enum"] = [name]
+    return documents
+
+
+def _field_to_json_schema(field: Field) -> dict:
+    constraints = {keyword: getattr(field, constraint) for keyword, constraint in _KEYWORDS.items()}
+    schema = {keyword: value for keyword, value in constraints.items() if value is not None}
+    if field.fields:
+        schema["properties"] = {inner.name: _field_to_json_schema(inner) for inner in field.fields}
+        schema["additionalProperties"] = False
+    return {"type": list(field.types), "required": field.required, **schema}
+
+
 def _field_from_json_schema(name: str, schema: Mapping) -> Field:
-    understood = {"$schema", "id", "title", "description", "type", "required", "minimum", "minLength", "maxLength"}
-    understood |= {"enum"} if name == TYPE_KEY else {"properties", "additionalProperties"}
-    if unknown := schema.keys() - understood:
+    understood = {"$schema", "id", "title", "description", "type", "required", "properties", "additionalProperties"}
+    if unknown := schema.keys() - understood - _KEYWORDS.keys():
         raise ValueError(f"{name}: unsupported keywords {sorted(unknown)}")
+    if not all(isinstance(value, Scalar | int) for value in schema.get("enum", ())):
+        raise ValueError(f"{name}: an enum can list only strings, numbers and booleans")
     if "properties" in schema and schema.get("additionalProperties") is not False:
         raise ValueError(f"{name}: objects must set additionalProperties to false")
-    types = schema.get("type", "object" if "properties" in schema else "string")
+    implied = ("string", "number", "boolean") if "enum" in schema else "object" if "properties" in schema else "string"
+    types = schema.get("type", implied)
     return Field(
         name,
         (types,) if isinstance(types, str) else tuple(types),
-        minimum=schema.get("minimum"),
-        min_length=schema.get("minLength"),
-        max_length=schema.get("maxLength"),
         required=schema.get("required", False),
         fields=tuple(_field_from_json_schema(key, inner) for key, inner in schema.get("properties", {}).items()),
+        **{constraint: schema.get(keyword) for keyword, constraint in _KEYWORDS.items()},
     )

@@ -3,6 +3,7 @@
 import copy
 import json
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 LAST_USABLE = 253_402_300_799_999
 
@@ -37,6 +38,10 @@ def strict_loads(text: str | bytes) -> object:
     return json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
 
 
+def exact_loads(text: str | bytes) -> object:
+    return json.loads(text, parse_float=Decimal)
+
+
 def same_json(text: str | bytes, value: object) -> bool:
     """Equal as JSON values, with 5.0 being different from 5."""
     return json.dumps(strict_loads(text), sort_keys=True) == json.dumps(value, sort_keys=True)

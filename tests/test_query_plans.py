@@ -21,9 +21,9 @@ def plan_of(capsys):
 
 
 def test_the_gate_needs_neither_a_shuffle_nor_python(spark, odd_dir, plan_of):
-    rules = stock_rules(COUNTRY_LOOKUP.read(spark, odd_dir))
-    plan = plan_of(gate.outgoing(gate.inspect(RAW_TOPIC.read(spark, odd_dir), rules)))
-    assert not re.search(r"\bExchange|Python", plan)
+    for rules in (stock_rules(), stock_rules(COUNTRY_LOOKUP.read(spark, odd_dir))):
+        plan = plan_of(gate.outgoing(gate.inspect(RAW_TOPIC.read(spark, odd_dir), rules)))
+        assert not re.search(r"\bExchange|Python", plan)
 
 
 def test_a_payload_is_parsed_once_however_many_fields_are_read_and_filtered(spark, odd_dir, plan_of):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmill.operators import gate
-from matchmill.operators.rules import MAX_RULES, Rule, load_rules, lookup_table, python_transform, text_transform
+from matchmill.operators.rules import MAX_RULES, UPPERCASE, Rule, load_rules, python_transform, text_transform
 from matchmill.plans import rule_sets
 from matchmill.sources.tables import DQ_RULES, RAW_TOPIC
 from matchmill.sources.topics import FolderTopic
@@ -81,6 +81,25 @@ def test_new_transforms_plug_in_without_changing_the_runner(spark, tables):
     assert by_hand.strict_loads(sent[3])["reason"] == "transform: division by zero"
 
 
+def test_rules_read_and_write_inside_objects_that_earlier_rules_wrote(spark, tables):
+    nest = python_transform(lambda text: {"deep": {"name": text, "n": 1.5, "no": None, "list": [1, "a"]}, "ok": True})
+    rules = [
+        Rule(1, "init", "platform", nest, "made"),
+        Rule(2, "init", "made.deep.name", UPPERCASE),
+        Rule(3, "init", "made.deep.name", text_transform(F.reverse), "eman"),
+        Rule(4, "init", "made.ok.nowhere", UPPERCASE),
+        Rule(5, "match", "user-a-postmatch-info.platform", UPPERCASE),
+        Rule(6, "match", "user-a-postmatch-info", python_transform(lambda info: info | {"saw": info["platform"]})),
+        Rule(7, "match", "user-a-postmatch-info.device", UPPERCASE),
+    ]
+    raw = RAW_TOPIC.read(spark, tables(raw_topic=topic(init(platform='a"\ud83c'), match())))
+    sent = [payload for _, payload in tuples(gate.outgoing(gate.inspect(raw, rules)).select("msg_offset", "payload"))]
+
+    deep = {"name": 'A"\ud83c', "eman": '\ud83c"A', "n": 1.5, "no": None, "list": [1, "a"]}
+    assert by_hand.same_json(sent[0], init(platform='a"\ud83c', made={"deep": deep, "ok": True}))
+    assert by_hand.same_json(sent[1], match() | {"user-a-postmatch-info": info("PHONE", "SLAB 7") | {"saw": "PHONE"}})
+
+
 def test_a_long_chain_of_rules_can_end_in_a_lookup(spark, tables):
     chain = [(number, "init", "country", "reverse", None) for number in range(30)]
     data_dir = tables(raw_topic=topic(init()), dq_rules=[*chain, (30, "init", "country", "map_id_to_name", None)])
@@ -91,4 +110,4 @@ def test_a_long_chain_of_rules_can_end_in_a_lookup(spark, tables):
 def test_an_oversized_rule_table_is_refused(spark, tables):
     data_dir = tables(dq_rules=[(number, "init", "platform", "trim", None) for number in range(MAX_RULES + 1)])
     with pytest.raises(ValueError, match="at most"):
-        load_rules(DQ_RULES.read(spark, data_dir), lookup_table(spark))
+        load_rules(DQ_RULES.read(spark, data_dir), {})

@@ -1,13 +1,16 @@
+import json
+
 import pytest
 
 from matchmill.operators import gate
 from matchmill.operators.dead_letters import READABLE_PAYLOAD
 from matchmill.operators.decode import clean_events
-from matchmill.operators.rules import lookup_table, stock_rules
+from matchmill.operators.rules import stock_rules
 from matchmill.operators.validate import validate
 from matchmill.sources.tables import RAW_TOPIC
-from matchmill.wire import MATCH, WIRE_SCHEMAS, from_json_schemas, with_constraint
+from matchmill.wire import MATCH, WIRE_SCHEMAS, from_json_schemas, to_json_schemas, with_constraint
 from tests import by_hand, odd_rows
+from tests.by_hand import exact_loads
 from tests.rows import COUNTRIES, MONDAY, info, init, match, purchase, topic, without
 from tests.support import records, tuples
 
@@ -23,7 +26,7 @@ def in_order(rows, column):
 
 def test_gate_agrees_with_a_record_by_record_check_on_mangled_payloads(spark, messages):
     payloads = odd_rows.raw_payloads(seed=1, size=12_000)
-    decided = gate.inspect(messages(*payloads), stock_rules(lookup_table(spark, COUNTRIES)))
+    decided = gate.inspect(messages(*payloads), stock_rules(COUNTRIES))
     sent = gate.outgoing(decided.selectExpr("*", f"{READABLE_PAYLOAD} AS text"))
     rows = records(sent.select("msg_offset", "fault", "stage", "violations", "reason", "text", "payload"))
 
@@ -94,11 +97,65 @@ def test_new_event_types_come_from_json_schema_documents(messages):
     checked = validate(events, from_json_schemas([document]))
     assert in_order(checked, "fault") == [None, "invalid_fields", "unknown_type"]
     assert in_order(checked, "violations")[1] == ["place.area.x:extra", "place.area.zone:minimum"]
-    document["properties"]["done"]["pattern"] = "^a"
-    with pytest.raises(ValueError, match="pattern"):
+    document["properties"]["done"]["divisibleBy"] = 2
+    with pytest.raises(ValueError, match="divisibleBy"):
         from_json_schemas([document])
 
 
+def test_enum_maximum_and_pattern_are_enforced(messages):
+    documents = to_json_schemas(WIRE_SCHEMAS)
+    fields = documents["init"]["properties"]
+    fields["user-id"]["enum"], fields["country"]["pattern"], fields["time"]["maximum"] = ["ann", 7], r"\d$", 2**53
+    cases = [
+        (init(time=2**53, country="no. 1"), []),
+        (init(user=7), []),
+        (init(user="7", time=2**53 + 1), ["time:maximum", "user-id:enum"]),
+        (init(user=8, time=10**30, country="1 "), ["country:pattern", "time:maximum", "user-id:enum"]),
+        (init(country=1), ["country:type"]),
+    ]
+    events, expected = zip(*cases)
+    assert in_order(validate(messages(*events), from_json_schemas(documents.values())), "violations") == list(expected)
+
+
+def with_members(event: dict, members: str) -> str:
+    return f"{json.dumps(event)[:-1]},{members}}}"
+
+
+def test_no_size_of_number_key_or_nesting_gets_past_the_gate(messages):
+    digits, deep, key = "7" * 1500, "[" * 1200 + "]" * 1200, "k" * 60_000
+    cases = [
+        (with_members(init(), f'"x":{digits}'), "schema: x:extra"),
+        (with_members(init(country=None), f'"x":{digits}'), "schema: country:type; x:extra"),
+        (with_members(match(), f'"duration":{digits * 1000}'), None),
+        (with_members(init(), f'"x":{deep}'), "schema: $:size"),
+        (with_members(init(), f'"country":{deep}'), "schema: $:size"),
+        (with_members(init(), f'"{key}":1'), "schema: $:size"),
+        (deep, "schema: value is not an object"),
+        (deep[1:], "decode: payload is not exactly one JSON value"),
+        (with_members(init(), f'"{key}\\x":1'), "decode: payload is not exactly one JSON value"),
+    ]
+    events, expected = zip(*cases)
+    assert in_order(validate(messages(*events)), "reason") == list(expected)
+
+
+def test_values_leave_the_gate_exactly_as_they_came(messages):
+    numbers = ["9007199254740993.0", "1e400", "1E-400", "0.1234567890123456789", "12.5"]
+    users = ["\U0010a041", "\ud841", "\ufdd0", "\ufdd0\U00106041\ufdd0", "\udc00\U00107000\ud841", "\ud841" * 50, "1e5"]
+    payloads = [with_members(purchase(), f'"purchase_value":{number}') for number in numbers]
+    payloads += [json.dumps(purchase(user)) for user in users]
+    payloads += [json.dumps(purchase(user), ensure_ascii=False) for user in users[0:4:2]]
+    sent = in_order(gate.outgoing(gate.inspect(messages(*payloads), stock_rules())), "payload")
+    assert list(map(exact_loads, sent)) == list(map(exact_loads, payloads))
+
+    ids = in_order(clean_events(messages(*payloads[len(numbers) :])), "user_id")
+    assert len(set(ids)) == len(users) and ids[0] == users[0]
+
+
+def test_quoting_exact_numbers_lets_no_malformed_payload_through(messages):
+    broken = ["{1e5:1}", "[01e5]", "[1e5 2]", "[--1e5]", "[1.e5]", "[1e5.0]", '{"a" 1e5}', "1e5,2", '["a"1e5]', "[1e+]"]
+    assert set(in_order(validate(messages(*broken)), "fault")) == {"bad_json"}
+
+
 def test_clean_events_read_wrong_types_as_null_and_ignore_other_rows(messages):
     repeated = '{"event-type":"\\u0069nit","user-id":"first","user-id":7,"time":5,"time":null}'
     others = ({"event-type": "heartbeat"}, "{} x", None)
