@@ -42,6 +42,7 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.da
     """Forecast each event type's hourly volume for the week from the cut-off, next to the actual counts.
 
     Weekday factors are medians over the weeks, so that a promotion or an outage is not learned as a habit.
+    The trend is shrunk smoothly where the history is short: to a half at one week, and to 94% at two.
     """
 
     def over(*keys: str) -> str:
@@ -61,7 +62,7 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.da
         ],
         [
             f"try_divide(sum(past * elapsed) {over()}, sum(weight * elapsed * elapsed) {over()}) AS slope",
-            f"count(past) {over()} >= {2 * HORIZON_HOURS} AS has_trend",
+            f"1 - 1 / (1 + pow(count(past) {over()} / {HORIZON_HOURS}, 4)) AS trust",
         ],
     ]
     fitted = reduce(lambda rows, step: rows.selectExpr("*", *step), steps, _hourly_series(spark, data_dir, cutoff))
@@ -69,5 +70,5 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.da
         "event_type",
         f"timestamp_seconds(unix_seconds({midnight(cutoff)}) + hour * 3600) AS hour_start",
         "events AS actual_events",
-        "greatest(season * (level + IF(has_trend, slope * elapsed, 0)), 0D) AS forecast_events",
+        "greatest(season * (level + zeroifnull(trust * slope * elapsed)), 0D) AS forecast_events",
     )

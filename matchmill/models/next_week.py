@@ -70,14 +70,17 @@ def _recent_users(history: DataFrame, weeks_back: range) -> DataFrame:
 class NextWeekModel:
     """The chance of ``outcome``, SQL over ``next_inits``, ``next_purchases`` and ``next_matches``.
 
-    The model is kept at ``path``, so scoring can run apart from training, on a later history.
+    The model is kept at ``path``, so scoring can run apart from training, on a later history. It learns
+    from the outcomes of the last ``training_weeks`` weeks, with features from all of the history.
     """
 
     outcome: str
     path: str
+    training_weeks: int = TRAINING_WEEKS
 
     def train(self, history: DataFrame) -> None:
-        fit_probability(_recent_users(history, range(1, TRAINING_WEEKS + 1)), _FEATURES, self.outcome, self.path)
+        examples = _recent_users(history, range(1, self.training_weeks + 1))
+        fit_probability(examples, _FEATURES, self.outcome, self.path)
 
     def score(self, history: DataFrame) -> DataFrame:
         scored = with_probability(_recent_users(history, range(1)), _FEATURES, self.path, "score")
@@ -99,13 +102,14 @@ def churn_prediction(
     output: str | None = None,
     cutoff: datetime.date = DEFAULT_CUTOFF,
     retrain: bool = True,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Predict which recently active players will not open the game in the week from the cut-off.
 
     Returns the score next to what really happened. Without ``retrain``, the model in ``output`` is used.
     """
     inits, _, _ = logs = read_logs(spark, data_dir)
-    model = NextWeekModel("next_inits = 0", f"{output_folder(spark, output)}/churn_model")
+    model = NextWeekModel("next_inits = 0", f"{output_folder(spark, output)}/churn_model", training_weeks)
     scored = _backtest(model, daily_history(logs, cutoff), logged_in_week_from(inits, cutoff), retrain)
     return scored.selectExpr("user_id", "NOT seen AS churned", "score AS churn_score")
 
@@ -116,13 +120,14 @@ def payer_propensity(
     output: str | None = None,
     cutoff: datetime.date = DEFAULT_CUTOFF,
     retrain: bool = True,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Predict which recently active players will buy something in the week from the cut-off.
 
     Returns the score next to what really happened. Without ``retrain``, the model in ``output`` is used.
     """
     _, purchases, _ = logs = read_logs(spark, data_dir)
-    model = NextWeekModel("next_purchases > 0", f"{output_folder(spark, output)}/payer_model")
+    model = NextWeekModel("next_purchases > 0", f"{output_folder(spark, output)}/payer_model", training_weeks)
     next_week = logged_in_week_from(purchases.where(HAS_PRICE), cutoff)
     scored = _backtest(model, daily_history(logs, cutoff), next_week, retrain)
     return scored.selectExpr("user_id", "seen AS purchased", "score AS purchase_score")
