@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.clock import is_usable
 from matchmill.operators.aggregates import purchase_totals
-from matchmill.operators.decode import topic_appearances
-from matchmill.operators.dimension import enrich, enrich_on_arrival, first_inits, topic_inits, with_country_name
+from matchmill.operators.decode import APPEARANCE_FIELDS, appearances, clean_events
+from matchmill.operators.dimension import (
+    INIT_FIELDS,
+    enrich,
+    enrich_on_arrival,
+    first_inits,
+    user_inits,
+    with_country_name,
+)
 from matchmill.operators.logs import once, timed
 from matchmill.operators.ordered import Running, as_of
 from matchmill.operators.skew import find_hot_keys, salted_join
@@ -14,20 +21,28 @@ from matchmill.sources.sinks import write_table
 from matchmill.sources.storage import materialize, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, INIT_LOG, POSITION, PURCHASE_LOG
 from matchmill.sources.topics import read_messages
-from matchmill.wire import MATCH, PURCHASE, UNKNOWN
+from matchmill.wire import INIT, MATCH, PURCHASE, UNKNOWN
+
+
+def _inits_and_facts(spark: SparkSession, data_dir: str, *event_types: str) -> tuple[DataFrame, DataFrame]:
+    """The inits of the clean topic and its appearances of the given types, decoded in one scan."""
+    fields = list(dict.fromkeys([*INIT_FIELDS, *APPEARANCE_FIELDS]))
+    events = clean_events(read_messages(spark, data_dir, CLEAN_TOPIC), fields, [INIT, *event_types])
+    events = materialize(events.drop("payload", "msg_key", "time_ms"))
+    return user_inits(events), appearances(events)
 
 
 def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every purchase the country of its buyer's earliest init, whenever that arrived."""
-    messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    purchases = enrich(topic_appearances(messages, PURCHASE), first_inits(topic_inits(messages)))
+    inits, purchases = _inits_and_facts(spark, data_dir, PURCHASE)
+    purchases = enrich(purchases, first_inits(inits))
     return purchases.selectExpr(*POSITION, "ts", "user_id", "purchase_value", "country_name")
 
 
 def enrich_match_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each match into two player rows, with the country and platform of each player's earliest init."""
-    messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    players = enrich(topic_appearances(messages, MATCH), first_inits(topic_inits(messages)))
+    inits, players = _inits_and_facts(spark, data_dir, MATCH)
+    players = enrich(players, first_inits(inits))
     return players.selectExpr(*POSITION, "user_role", "user_id", "ts", "country_name", "platform")
 
 
@@ -52,9 +67,9 @@ def enrich_purchases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def init_first_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the purchases and match appearances whose user had no init at or before them, by event time."""
-    messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    first_times = topic_inits(messages).groupBy("user_id").agg(F.min("ts").alias("first_init_ts"))
-    facts = topic_appearances(messages, PURCHASE, MATCH).where("ts IS NOT NULL AND user_id IS NOT NULL")
+    inits, facts = _inits_and_facts(spark, data_dir, PURCHASE, MATCH)
+    first_times = inits.groupBy("user_id").agg(F.min("ts").alias("first_init_ts"))
+    facts = facts.where("ts IS NOT NULL AND user_id IS NOT NULL")
     problem = "IF(first_init_ts IS NULL, 'no_init', 'before_init') AS problem"
     return (
         salted_join(facts, first_times, "user_id", POSITION)
@@ -69,9 +84,8 @@ def unknown_country_repair(spark: SparkSession, data_dir: str, output: str | Non
     Each is written with its position and final country; the folder ``outcome=repaired`` holds the
     corrections. Returns their count and revenue by day, outcome and country.
     """
-    messages = read_messages(spark, data_dir, CLEAN_TOPIC)
-    inits = materialize(topic_inits(messages))
-    purchases = topic_appearances(messages, PURCHASE).where("ts IS NOT NULL")
+    inits, purchases = _inits_and_facts(spark, data_dir, PURCHASE)
+    purchases = purchases.where("ts IS NOT NULL")
     booked = enrich_on_arrival(purchases, inits).where(f"country_name = '{UNKNOWN}'").drop("country_name")
     homes = first_inits(inits).selectExpr("user_id", f"coalesce(country_name, '{UNKNOWN}') AS home")
     hot_buyers = find_hot_keys(purchases, "user_id", POSITION)

@@ -7,7 +7,7 @@ import pytest
 from matchmill.operators import gate
 from matchmill.operators.decode import clean_events
 from matchmill.operators.rules import stock_rules
-from matchmill.plans import engagement, topic_health
+from matchmill.plans import engagement, enrichment, topic_health
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, RAW_TOPIC
 
 
@@ -33,6 +33,10 @@ def test_a_payload_is_parsed_once_however_many_fields_are_read_and_filtered(spar
     assert "EqualTo(topic_partition,1)" in plan
 
 
+def test_enrichment_does_not_go_back_to_the_topic_after_decoding_it(spark, odd_dir, plan_of):
+    assert "from_json(" not in plan_of(enrichment.enrich_purchases(spark, odd_dir))
+
+
 @pytest.mark.parametrize(
     "job, columns",
     [
