@@ -42,7 +42,7 @@ _FOLLOWABLE = {
     "sliding-revenue": (windows.SlidingProductRevenue, CLEAN_TOPIC),
     "wait-for-init": (dimension.PatientEnricher, CLEAN_TOPIC),
     "sessions": (journeys.Sessionizer, CLEAN_TOPIC),
-    "land": (archive.Lander, CLEAN_TOPIC),
+    "archive": (archive.Archiver, CLEAN_TOPIC),
     "product-revenue": (delivery.ProductRevenue, PURCHASE_LOG),
     "player-state": (delivery.PlayerState, MATCH_LOG),
     "conversions": (journeys.OpeningConversions, INIT_LOG, PURCHASE_LOG),

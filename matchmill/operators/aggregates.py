@@ -8,6 +8,7 @@ from matchmill.functions.clock import utc_date
 DAILY_GROUP = ("event_date", "country_name", "platform")
 WINDOW = ("window_start", "window_end")
 DEFAULT_WINDOW = "1 minute"
+DAY_SLOTS = 256
 
 # 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -45,10 +46,18 @@ def flatten_window(rows: DataFrame) -> DataFrame:
 
 
 def dated(windows: DataFrame) -> DataFrame:
-    """Add the ``event_date`` by which tables of windows are partitioned."""
+    """Add the ``event_date`` of each window's start."""
     return windows.withColumn("event_date", utc_date("window_start"))
 
 
+def with_day_slot(rows: DataFrame) -> DataFrame:
+    """Add the ``day_slot`` by which live tables are partitioned: the place of ``event_date`` in a cycle of days.
+
+    Wrong clocks can name millions of dates, and each would be a folder. Recent dates still have a slot each.
+    """
+    return rows.withColumn("day_slot", F.expr(f"coalesce(pmod(unix_date(event_date), {DAY_SLOTS}), {DAY_SLOTS})"))
+
+
 def activity_totals() -> list[Column]:
     """Totals over appearances. ``matches`` counts players, so a match within one country adds two."""
     return [

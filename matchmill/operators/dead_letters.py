@@ -42,5 +42,5 @@ def original_json() -> Column:
 
 
 def resent(letters: DataFrame, text: Column) -> DataFrame:
-    """The letters as messages that arrive now with another payload. Position and key stay."""
+    """The letters as messages that arrive now with another payload. They still need positions of their own."""
     return letters.withColumns({"broker_ts": F.current_timestamp(), "payload": text.cast("binary")})

@@ -1,22 +1,24 @@
 """Distinct users per day: exact, incremental and estimated."""
 
 import datetime
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.functions.clock import DAY_MS, utc_date
-from matchmill.operators.aggregates import DAILY_GROUP, daily_users, user_sketch
+from matchmill.functions.clock import utc_date
+from matchmill.operators.aggregates import DAILY_GROUP, daily_users, user_sketch, with_day_slot
 from matchmill.operators.decode import clean_events
 from matchmill.operators.dimension import INIT_FIELDS
 from matchmill.operators.logs import timed
-from matchmill.sources.sinks import Ledger, PartitionedTable, distinct_values, write_table
+from matchmill.sources.sinks import MergingStore, PartitionedTable, cached, distinct_values, having_values, write_table
 from matchmill.sources.storage import Folder, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, INIT_LOG
-from matchmill.sources.topics import read_messages
+from matchmill.sources.topics import read_messages, spread
 from matchmill.wire import INIT, UNKNOWN
 
-_EPOCH = datetime.date(1970, 1, 1)
+_FILE_SCHEMA = "path string, modified bigint, size bigint"
 _GROUP_SCHEMA = "event_date date, country_name string, platform string"
 
 
@@ -43,48 +45,70 @@ def daily_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 class DailyUsersLoader:
-    """Keeps the daily user table current with one load per UTC day of arrival.
+    """Keeps the daily user table current, with one load for each UTC day of arrival.
 
-    Distinct counts cannot be added up, so each load records the users that are new to a group, under
-    the day's number as batch id, and then recounts the event dates that got any.
+    Distinct counts cannot be added up, so the *members* of each group are kept, each with the day whose
+    load brought them. A run takes the files that no earlier run has finished, does the loads of all their
+    days in one scan, and recounts the event dates that got members. A day may thus come in any number of runs.
     """
 
+    _MEMBER = (*DAILY_GROUP, "user_id")
+
     def __init__(self, spark: SparkSession, output: str):
-        self.members = Ledger(spark, f"{output}/daily_members", f"{_GROUP_SCHEMA}, user_id string", ["event_date"])
+        self._spark = spark
+        members = f"{_GROUP_SCHEMA}, user_id string, load_date date, day_slot int"
+        self._members = MergingStore(spark, f"{output}/daily_members", members, self._first_loads, ["day_slot"])
+        self._files = MergingStore(spark, f"{output}/loaded_files", _FILE_SCHEMA, DataFrame.distinct)
         self.table = PartitionedTable(
             spark, f"{output}/daily_distinct_users", f"{_GROUP_SCHEMA}, distinct_users bigint", ["event_date"]
         )
 
-    def catch_up(self, messages: DataFrame, before: datetime.date | None = None) -> None:
-        """Load, in order, the days not loaded yet. A day loads once, so name an unfinished one as ``before``."""
-        last_day = self.members.last_batch()
-        if last_day >= 0:
-            # The previous run may have stopped between recording its members and recounting them.
-            self._recount(last_day)
-            messages = messages.where(f"broker_ts >= timestamp_millis({(last_day + 1) * DAY_MS})")
-        for date in sorted(distinct_values(messages.select(utc_date("broker_ts").alias("date")), "date")):
-            if before is None or date < before:
-                self._load(messages, (date - _EPOCH).days)
-
-    def _load(self, messages: DataFrame, day: int) -> None:
-        start, end = (f"timestamp_millis({border * DAY_MS})" for border in (day, day + 1))
-        inits = _inits(messages.where(f"broker_ts >= {start} AND broker_ts < {end}"))
-        self.members.admit(inits.where("user_id IS NOT NULL"), day, [*DAILY_GROUP, "user_id"])
-        self._recount(day)
-
-    def _recount(self, day: int) -> None:
-        finished = Folder(self.members.spark, f"{self.members.path}/_recounted/{day}")
-        if not finished.exists():
-            members = self.members.touched_by(self.members.read_batch(day))
-            self.table.replace_partitions(members.groupBy(*DAILY_GROUP).agg(F.count("*").alias("distinct_users")))
-            finished.create()
+    def catch_up(self, topic: DataFrame, before: datetime.date | None = None) -> None:
+        """Load what is new in a stored topic. With ``before``, later days wait, and no file counts as finished."""
+        run = self._files.last_batch() + 1
+        if self._members.last_batch() == run:
+            # The previous run stopped between recording its members and finishing.
+            self._recount(self._members.unmerged(run), run)
+            self._files.add(self._file_table([]), run)
+            run += 1
+        listed = self._file_table(Folder(self._spark, path).describe(path) for path in map(unquote, topic.inputFiles()))
+        if not (files := listed.subtract(self._files.read()).collect()):
+            return
+        messages = spread(self._spark.read.schema(topic.schema).parquet(*(file.path for file in files)))
+        inits = _inits(messages).where("user_id IS NOT NULL").withColumn("load_date", utc_date("broker_ts"))
+        if before:
+            inits = inits.where(F.col("load_date") < before)
+        with cached(self._first_loads(with_day_slot(inits))) as seen, cached(self._news(seen, run)) as news:
+            self._members.add(news, run)
+            self._recount(news, run)
+        self._files.add(self._file_table([] if before else files), run)
+
+    def _file_table(self, files: Iterable[tuple]) -> DataFrame:
+        return self._spark.createDataFrame(list(map(tuple, files)), _FILE_SCHEMA)
+
+    def _first_loads(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._MEMBER, "day_slot").agg(F.min("load_date").alias("load_date"))
+
+    def _stored_near(self, rows: DataFrame, run: int) -> DataFrame:
+        return having_values(self._members.unmerged(run), "day_slot", distinct_values(rows, "day_slot"))
+
+    def _news(self, seen: DataFrame, run: int) -> DataFrame:
+        """The members that are not stored yet, or only with a later load."""
+        member = f"struct({', '.join(self._MEMBER)})"
+        stored = self._stored_near(seen, run - 1).selectExpr(f"{member} AS stored", "load_date AS stored_load")
+        return seen.join(stored, F.expr(f"{member} = stored AND stored_load <= load_date"), "left_anti")
+
+    def _recount(self, news: DataFrame, run: int) -> None:
+        dates = news.selectExpr("event_date AS changed").distinct()
+        members = self._stored_near(news, run).join(dates, F.expr("event_date <=> changed"), "left_semi")
+        self.table.replace_partitions(daily_users(members))
 
     def change_log(self) -> DataFrame:
         """What each load added to each group, and the group's count after it."""
         total = f"sum(added_users) OVER (PARTITION BY {', '.join(DAILY_GROUP)} ORDER BY load_date)"
         return (
-            self.members.read_with_batch_id()
-            .groupBy(F.expr("date_from_unix_date(int(batch_id)) AS load_date"), *DAILY_GROUP)
+            self._members.read()
+            .groupBy("load_date", *DAILY_GROUP)
             .agg(F.count("*").alias("added_users"))
             .selectExpr("*", f"{total} AS distinct_users")
             .selectExpr("*", "distinct_users > added_users AS is_restatement")
@@ -96,7 +120,7 @@ def daily_users_incremental(
 ) -> DataFrame:
     """Load the clean topic day by day into the daily user table, restating dates when late inits arrive.
 
-    Returns the change log. A rerun on the same ``output`` loads only days that are new.
+    Returns the change log. A rerun on the same ``output`` reads only files that are new or have changed.
     """
     loader = DailyUsersLoader(spark, output_folder(spark, output))
     loader.catch_up(CLEAN_TOPIC.read(spark, data_dir), before)

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context
+from decimal import MAX_EMAX, MAX_PREC, Context, Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,13 @@ from matchmill.operators.validate import STAGES, validate
 from matchmill.sources.sinks import write_table
 from matchmill.sources.storage import materialize, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, TOPIC_COLUMNS
-from matchmill.sources.topics import read_messages, write_by_status
+from matchmill.sources.topics import (
+    SOURCE_POSITION,
+    at_source_positions,
+    read_messages,
+    with_own_positions,
+    write_by_status,
+)
 from matchmill.wire import EVENT_TYPES, MATCH, WIRE_SCHEMAS, Schemas, with_constraint
 
 # The wire schemas with the lower game tiers allowed.
@@ -99,23 +105,27 @@ def dlq_fix_and_reprocess(
         "country_name": "IF(stage IS NULL, country_name, NULL)",
     }
     path = f"{output_folder(spark, output)}/reprocessed"
-    written = write_by_status(routed, path, *(f"{sql} AS {name}" for name, sql in details.items()))
+    columns = (f"{sql} AS {name}" for name, sql in details.items())
+    written = write_by_status(with_own_positions(routed, "reprocess"), path, *SOURCE_POSITION, *columns)
     report("dlq_fix_and_reprocess", count_by(written, "outcome", ["clean", "schema", "transform", "skipped"]))
-    return written.select(*POSITION, *details)
+    return at_source_positions(written).select(*POSITION, *details)
 
 
 def _fingerprint(json_text: Column) -> Column:
     """A hash on which equal JSON values agree, whatever their key order, spacing, escapes or number forms."""
 
+    def by_value(number: str) -> list:
+        """Its sign, significant digits and exponent, in a list that starts with NaN, which no JSON can contain."""
+        mantissa, _, exponent = number.lower().partition("e")
+        whole, _, fraction = mantissa.partition(".")
+        digits = (whole + fraction).rstrip("0")
+        scale = Context(prec=MAX_PREC, Emax=MAX_EMAX).add(Decimal(exponent or 0), len(whole) - len(digits))
+        return [float("nan"), *([number[0] == "-", digits.lstrip("-0"), str(scale)] if digits.lstrip("-0") else [])]
+
     @F.udf("binary", useArrow=True)
     def fingerprint(text):
-        if text is None:
-            return None
-        exact = Context(prec=MAX_PREC, Emax=MAX_EMAX, Emin=MIN_EMIN)
-        value = json.loads(text, parse_int=exact.create_decimal, parse_float=exact.create_decimal)
-        # A number is written as a pair that starts with NaN, which no JSON input can contain.
-        canonical = json.dumps(value, sort_keys=True, default=lambda n: [float("nan"), str(exact.normalize(n) or 0)])
-        return hashlib.sha256(canonical.encode()).digest()
+        value = json.loads(text, parse_int=by_value, parse_float=by_value)
+        return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).digest()
 
     return fingerprint(json_text)
 
@@ -127,17 +137,24 @@ def dlq_replay_dedup(spark: SparkSession, data_dir: str, output: str | None = No
     """
     replayable = _letters(spark, data_dir).where("replayable").withColumn("original_json", original_json())
     events = (
-        replayable.groupBy(_fingerprint(F.col("original_json")))
+        # Equal texts are merged first, so that Python sees each only once.
+        replayable.groupBy("original_json")
         .agg(
-            F.expr("min(struct(broker_ts, topic_partition, msg_offset, msg_key, original_json)) AS first"),
+            F.expr("min(struct(broker_ts, topic_partition, msg_offset, msg_key)) AS letter"),
             F.count("*").alias("letters"),
-            F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
-        .select("first.*", "letters", "first_seen", "last_seen")
+        .groupBy(_fingerprint(F.col("original_json")))
+        .agg(
+            F.expr("min(struct(letter.*, original_json)) AS first"),
+            F.sum("letters").alias("letters"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .selectExpr("first.*", "letters", "first.broker_ts AS first_seen", "last_seen")
     )
     messages = resent(events, F.col("original_json")).select(*TOPIC_COLUMNS, "letters", "first_seen", "last_seen")
-    written = write_table(messages, f"{output_folder(spark, output)}/replayed")
+    path = f"{output_folder(spark, output)}/replayed"
+    written = at_source_positions(write_table(with_own_positions(messages, "deduplicated replay"), path))
 
     replayed, letters = written.selectExpr("count(*)", "coalesce(sum(letters), 0)").first()
     skipped = DLQ_TOPIC.read(spark, data_dir).count() - letters
@@ -184,9 +201,11 @@ def dlq_salvage_malformed(spark: SparkSession, data_dir: str, output: str | None
     skipped = _letters(spark, data_dir).where("NOT replayable").select(*POSITION, "msg_key", "original")
     checked = validate(resent(mend(skipped), F.col("candidate")).drop("original", "candidate"))
     status = "CASE WHEN stage IS NULL THEN 'salvaged' WHEN stage = 'decode' THEN 'unreadable' ELSE 'still_invalid' END"
-    judged = checked.withColumn("status", F.expr(status))
+    producer = F.expr("concat('salvage ', coalesce(part_no, 1))")
+    judged = with_own_positions(checked.withColumn("status", F.expr(status)), producer)
     path = f"{output_folder(spark, output)}/salvage"
-    return write_by_status(judged, path, "part_no", "repairs", "event_type", "reason").selectExpr(
+    written = write_by_status(judged, path, *SOURCE_POSITION, "part_no", "repairs", "event_type", "reason")
+    return at_source_positions(written).selectExpr(
         *POSITION,
         "coalesce(part_no, 1) AS part_no",
         "status AS outcome",

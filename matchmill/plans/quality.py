@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.functions.clock import utc_date
 from matchmill.monitoring import count_by, report
 from matchmill.operators import gate
 from matchmill.operators.dead_letters import NOW_MS, READABLE_PAYLOAD, envelope
@@ -35,8 +36,8 @@ class InvalidEventsError(ValueError):
 def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the raw backlog into a typed, cleaned event table, partitioned by day and event type.
 
-    Redelivered messages count once, and rejected ones go to ``dead_letters``. A run replaces only the
-    partitions that it has events for.
+    Redelivered messages count once, and rejected ones go to ``dead_letters``, by day of arrival. A run
+    replaces only the partitions that it has rows for.
     """
     output = output_folder(spark, output)
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
@@ -48,7 +49,8 @@ def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None
         schema = events.selectExpr(*columns).schema
         table = PartitionedTable(spark, f"{output}/clean_events", schema, ["event_date", "event_type"])
         table.replace_partitions(events)
-        write_table(rejected.select(*TOPIC_COLUMNS), f"{output}/dead_letters")
+        letters = rejected.select(*TOPIC_COLUMNS, utc_date("broker_ts").alias("arrival_date"))
+        PartitionedTable(spark, f"{output}/dead_letters", letters.schema, ["arrival_date"]).replace_partitions(letters)
     return table.read()
 
 

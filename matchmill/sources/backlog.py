@@ -1,23 +1,15 @@
 """Stored tables as streams, so that the streaming jobs can work through a backlog."""
 
-import math
-import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmill.sources.sinks import BatchStore, rebalanced, write_table
-from matchmill.sources.storage import Folder
 from matchmill.sources.tables import Table
 from matchmill.sources.topics import spread, stream_folder
 
 # How many bytes of a stored table go into one micro-batch. By default, one full split for each core.
 MICRO_BATCH_BYTES_SETTING = "spark.matchmill.microBatchBytes"
 _BYTES_PER_CORE = 128 * 2**20
-
-# A file stream would otherwise ignore the files that are a week older than the newest.
-_ANY_FILE_AGE = "36500d"
+# About what one event takes in a stored table.
+_BYTES_PER_ROW = 40
 
 
 def _micro_batch_bytes(spark: SparkSession) -> int:
@@ -25,82 +17,17 @@ def _micro_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(default)))
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table, path: str, **options: object) -> DataFrame:
-    stream = stream_folder(spark, path, table.schema, maxFileAge=_ANY_FILE_AGE, **options)
+def micro_batch_rows(spark: SparkSession) -> int:
+    """How many decoded events go into one micro-batch."""
+    return max(1, _micro_batch_bytes(spark) // _BYTES_PER_ROW)
+
+
+def stream_at_once(spark: SparkSession, data_dir: str, table: Table, **options: object) -> DataFrame:
+    """A table's files as a stream, in which a micro-batch takes all that no earlier one has taken."""
+    stream = stream_folder(spark, table.path(data_dir), table.schema, **options)
     return spread(stream, table.read(spark, data_dir)) if "payload" in stream.columns else stream
 
 
 def stream_in_any_order(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table's files as a stream, as many at a time as fit into a micro-batch."""
-    return _stream(spark, data_dir, table, table.path(data_dir), maxBytesPerTrigger=_micro_batch_bytes(spark))
-
-
-class Backlog:
-    """Delivers tables unchanged and in order of arrival, for jobs with watermarks or waiting rows.
-
-    Tables that fit into one micro-batch are in order anyway, and are streamed where they lie. Larger
-    ones are copied, in one pass, into slices of arrival time. These enter an inbox in the job's
-    ``checkpoint`` folder one after another, and the job catches up after each.
-    """
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, tables: Sequence[Table], checkpoint: str, min_slices: int = 1
-    ):
-        self._spark = spark
-        self._data_dir = data_dir
-        size = sum(Folder(spark, table.path(data_dir)).size() for table in tables)
-        self._slices = max(min_slices, math.ceil(size / _micro_batch_bytes(spark)))
-
-        # A checkpoint remembers files, so a job that resumes has to read from where it read before.
-        progress = Folder(spark, checkpoint)
-        uses_inbox = progress.contains("inbox") if progress.exists() else self._slices > 1
-        self._inboxes: dict[Table, BatchStore] = {}
-        self.streams: list[DataFrame] = []
-        for table in tables:
-            path = table.path(data_dir)
-            if uses_inbox:
-                path = f"{checkpoint}/inbox/{table.name}"
-                self._inboxes[table] = BatchStore(spark, path, table.schema)
-                self._inboxes[table].folder.create()
-            self.streams.append(_stream(spark, data_dir, table, path))
-
-    def replay(self, *stages: Callable[[], object]) -> None:
-        """Deliver the undelivered rows, and run the stages, which read ``streams``, after each slice."""
-
-        def catch_up() -> None:
-            for stage in stages:
-                stage()
-
-        if not self._inboxes or any(inbox.last_batch() >= 0 for inbox in self._inboxes.values()):
-            catch_up()
-        if not self._inboxes:
-            return
-        pending = f"_pending-{uuid.uuid4().hex}"
-        for number in range(self._write_slices(pending)):
-            for inbox in self._inboxes.values():
-                if inbox.folder.contains(f"{pending}/slice={number}"):
-                    inbox.folder.rename(f"{pending}/slice={number}", f"batch_id={inbox.last_batch() + 1}")
-            catch_up()
-
-    def _write_slices(self, pending: str) -> int:
-        """Cut the undelivered rows into slices of about equal size, hidden in the inboxes; returns how many."""
-        waiting = {inbox: self._undelivered(table, inbox) for table, inbox in self._inboxes.items()}
-        arrivals = reduce(DataFrame.union, (rows.select("_arrived") for rows in waiting.values()))
-        shares = ", ".join(f"{number / self._slices}D" for number in range(1, self._slices + 1))
-        ends = sorted(set(arrivals.selectExpr(f"percentile_approx(_arrived, array({shares}))").first()[0] or ()))
-        if ends:
-            cases = " ".join(f"WHEN _arrived <= {end}L THEN {number}" for number, end in enumerate(ends))
-            for inbox, rows in waiting.items():
-                sliced = rows.selectExpr(*inbox.schema.names, f"CASE {cases} ELSE {len(ends) - 1} END AS slice")
-                write_table(rebalanced(sliced, ["slice"]), f"{inbox.path}/{pending}", ["slice"])
-        return len(ends)
-
-    def _undelivered(self, table: Table, inbox: BatchStore) -> DataFrame:
-        """The rows after the newest delivered one, and those of that same moment which came later."""
-        arrived = f"unix_micros({table.arrival})"
-        rows = table.read(self._spark, self._data_dir)
-        if inbox.last_batch() >= 0:
-            micros = inbox.read_batch(inbox.last_batch()).selectExpr(f"max({arrived})").first()[0]
-            at_newest, after_newest = (f"{table.arrival} {sign} timestamp_micros({micros})" for sign in "=>")
-            rows = rows.where(after_newest).union(rows.where(at_newest).exceptAll(inbox.read().where(at_newest)))
-        return rows.selectExpr("*", f"{arrived} AS _arrived")
+    return stream_at_once(spark, data_dir, table, maxBytesPerTrigger=_micro_batch_bytes(spark))

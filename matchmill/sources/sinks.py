@@ -4,16 +4,19 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from matchmill.session import session_defaults
 from matchmill.sources.storage import Folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -80,29 +83,22 @@ class ParquetFolder:
         self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        return self._scan(self.schema)
-
-    def touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows belong to."""
-        return self._in_partitions(self._partitions_of(rows)) if self.partition_by else self.read()
-
-    def _partitions_of(self, rows: DataFrame) -> list[tuple]:
-        return rows.select(*self.partition_by).distinct().collect()
+        return self._scan(".")
 
-    def _in_partitions(self, partitions: Sequence[tuple]) -> DataFrame:
-        stored = self.read()
-        for index, column in enumerate(self.partition_by):
-            stored = having_values(stored, column, {partition[index] for partition in partitions})
-        return stored
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that appends the stream's rows to the folder, each exactly once."""
+        return stream.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rebalanced(rows.selectExpr(*self.schema.names), self.partition_by)
 
-    def _scan(self, schema: StructType, child: str = ".") -> DataFrame:
-        if not self.folder.contains(child):
-            columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    def _scan(self, *children: str, **options: str) -> DataFrame:
+        """The rows of those children that exist."""
+        paths = [f"{self.path}/{child}" for child in children if self.folder.contains(child)]
+        if not paths:
+            columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
             return self.spark.range(0).where("false").selectExpr(*columns)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{child}").selectExpr(*schema.names)
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).selectExpr(*self.schema.names)
 
 
 class BatchStore(ParquetFolder):
@@ -126,36 +122,69 @@ class BatchStore(ParquetFolder):
             return
         pending = f"_pending-{uuid.uuid4().hex}"
         _writer(self._laid_out(rows), self.partition_by).parquet(f"{self.path}/{pending}")
-        self.folder.rename(pending, f"batch_id={batch_id}")
+        self._finish(pending, batch_id)
 
-    def read_with_batch_id(self) -> DataFrame:
-        return self._scan(StructType(list(self.schema)).add("batch_id", "long"))
+    def _finish(self, pending: str, batch_id: int) -> None:
+        self.folder.rename(pending, f"batch_id={batch_id}")
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to and including one."""
-        rows = self.read_with_batch_id()
-        return (rows if through is None else rows.where(f"batch_id BETWEEN 0 AND {through}")).drop("batch_id")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._scan(self.schema, f"batch_id={batch_id}")
+        batches = (number for number in self.folder.numbered("batch_id") if through is None or number <= through)
+        return self._scan(*(f"batch_id={number}" for number in batches), basePath=self.path)
 
 
-class Ledger(BatchStore):
-    """A batch store that admits each key once, however much later its copies come.
+class MergingStore(ParquetFolder):
+    """A table to which each batch adds only its own changes, which ``combine`` merges with the earlier ones on reading.
 
-    The stored rows are the only memory, so no state store grows with them. Copies must be equal in all
-    columns; they are then looked for only in the partitions that a batch touches.
+    ``combine`` must give the same on its own results as on their inputs. Batches are compacted the way the digits of
+    a counter carry: every eighth is merged with the seven before it, every 64th with all since the last such, and so
+    on. So a row is rewritten, and the folders grow, only with the logarithm of the number of batches. A batch never
+    writes to a folder that holds the state before it, and can thus be repeated. Batch ids must have no gaps.
     """
 
-    def admit(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose keys are new, and return them; the same ones for a repeated batch."""
-        unique = rows.selectExpr(*self.schema.names).distinct()
-        if not self.folder.exists():
-            self.append(unique, batch_id)
-        elif not self.has_batch(batch_id):
-            with cached(unique):
-                self.append(without_keys(unique, self.touched_by(unique), keys), batch_id)
-        return self.read_batch(batch_id)
+    _BASE = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._combine = combine
+
+    def _layers(self, through: int) -> list[str]:
+        """The folders that hold the batches up to and including one, oldest first."""
+        layers, count, level = [], through + 1, 0
+        while count:
+            count, digit = divmod(count, self._BASE)
+            layers, level = [*(f"layer-{level}-{slot}" for slot in range(digit)), *layers], level + 1
+        return layers
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        *kept, target = self._layers(batch_id)
+        absorbed = self._read_layers(self._layers(batch_id - 1)[len(kept) :])
+        merged = self._combine(absorbed.union(changes.selectExpr(*self.schema.names)))
+        _writer(self._laid_out(merged), self.partition_by).parquet(f"{self.path}/{target}")
+        Folder(self.spark, f"{self.path}/{target}/_through-{batch_id}").create()
+
+    def last_batch(self) -> int:
+        """The id of the newest finished batch, or -1."""
+        return max((int(name.rpartition("-")[2]) for name in self.folder.matching("layer-*/_through-*")), default=-1)
+
+    def unmerged(self, through: int) -> DataFrame:
+        """The stored rows as of the newest batch or the one before it, for callers that filter before they combine."""
+        return self._read_layers(self._layers(through))
+
+    def read(self) -> DataFrame:
+        return self._combine(self.unmerged(self.last_batch()))
+
+    def _read_layers(self, layers: Sequence[str]) -> DataFrame:
+        if not self.partition_by:
+            return self._scan(*layers)
+        return reduce(DataFrame.union, map(self._scan, layers), self._scan())
 
 
 class CarryOver(ParquetFolder):
@@ -169,8 +198,7 @@ class CarryOver(ParquetFolder):
         _writer(self._laid_out(rows), ()).parquet(f"{self.path}/slot={batch_id % 2}")
 
     def left_by(self, batch_id: int) -> DataFrame:
-        rows = self._scan(self.schema, f"slot={batch_id % 2}")
-        return rows if batch_id >= 0 else rows.limit(0)
+        return self._scan(f"slot={batch_id % 2}") if batch_id >= 0 else self._scan()
 
 
 class PartitionedTable(ParquetFolder):
@@ -185,17 +213,24 @@ class PartitionedTable(ParquetFolder):
         The outcome is staged before the table is touched. A repeated batch finds it and publishes it
         again, so nothing is combined twice, and a stop in mid-replacement loses nothing.
         """
-        staged = f"_staged/batch_id={batch_id}"
+        staging = ParquetFolder(self.spark, f"{self.path}_staged", self.schema)
+        staged = f"batch_id={batch_id}"
         with cached(changes):
             # This also reads a micro-batch to its end, without which a stateful stream saves no state.
-            touched = self._partitions_of(changes)
+            touched = self._folders_of(changes)
             if not touched:
                 return
-            if not (self.folder.contains("_staged/_SUCCESS") and self.folder.contains(staged)):
-                merged = combine(self._in_partitions(touched), changes)
+            if not (staging.folder.contains("_SUCCESS") and staging.folder.contains(staged)):
+                merged = combine(self._scan(*touched, basePath=self.path), changes)
                 numbered = merged.selectExpr(*self.schema.names, f"{batch_id} AS batch_id")
-                _writer(numbered, ["batch_id"]).parquet(f"{self.path}/_staged")
-        self.replace_partitions(self._scan(self.schema, staged))
+                _writer(numbered, ["batch_id"]).parquet(staging.path)
+        self.replace_partitions(staging._scan(staged))
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong to, which Spark has to list for a write too. Values need no escapes."""
+        steps = (f"concat('{name}=', coalesce(string({name}), '{_NULL_PARTITION}'))" for name in self.partition_by)
+        folders = rows.select(*self.partition_by).distinct().selectExpr(f"concat_ws('/', {', '.join(steps)})")
+        return [folder for (folder,) in folders.collect()]
 
     def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Insert the changed rows, in place of the stored rows with the same keys."""

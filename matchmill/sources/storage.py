@@ -1,9 +1,11 @@
 """The cluster's shared storage: working folders, reliable checkpoints and folder operations."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,12 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class DataFile(NamedTuple):
+    path: str
+    modified: int
+    size: int
+
+
 class Folder:
     """A folder on any file system that Spark can reach."""
 
@@ -70,19 +78,32 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def size(self) -> int:
-        """The bytes of all files in it."""
-        return self._files.getContentSummary(self._root).getLength()
+    def describe(self, path: str) -> DataFile:
+        """A file of this file system, with its modification time in epoch milliseconds."""
+        status = self._files.getFileStatus(self._path_type(path))
+        return DataFile(path, status.getModificationTime(), status.getLen())
+
+    def data_files(self) -> list[DataFile]:
+        """The files that Spark has written directly into it, in the order of their tasks."""
+        names = sorted(self.matching("part-*"), key=lambda name: int(name.split("-")[1]))
+        return [self.describe(f"{self._root.toString()}/{name}") for name in names]
+
+    def stamp_in_order(self, after: int) -> None:
+        """Give the data files modification times a second apart, all later than now and than ``after``."""
+        start = max(after, time.time_ns() // 10**6)
+        for number, file in enumerate(self.data_files(), 1):
+            self._files.setTimes(self._path_type(file.path), start + 1000 * number, -1)
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._root, name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the files and folders that a glob pattern finds below it."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._path_type(self._root, pattern))]
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers of the children named ``<prefix>=<number>``, rising."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName().partition("=") for status in self._files.listStatus(self._root))
-        return sorted(int(number) for name, _, number in names if name == prefix)
+        return sorted(int(name.partition("=")[2]) for name in self.matching(f"{prefix}=*"))
 
     def rename(self, old: str, new: str) -> None:
         """Give a child its final name, which shows it to readers in one step."""

@@ -4,13 +4,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from matchmill.operators.ordered import Running, ordered_window
 from matchmill.sources.sinks import BatchStore, without_keys, write_table
-from matchmill.sources.storage import Folder
+from matchmill.sources.storage import Folder, saved
 from matchmill.sources.tables import POSITION, TOPIC_COLUMNS, TOPIC_SCHEMA, Table
 
 KAFKA_PREFIX = "kafka://"
+SOURCE_POSITION = ("source_partition", "source_offset")
+
+_RESENT_SCHEMA = f"{TOPIC_SCHEMA}, source_partition int, source_offset bigint"
+# Far beyond the partitions of any broker.
+_FIRST_OWN_PARTITION = 2**30
+_BROADCAST_POSITIONS = 2_000_000
+# A file stream would otherwise ignore the files that are a week older than the newest.
+_ANY_FILE_AGE = "36500d"
 
 
 def spread(messages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -23,6 +34,24 @@ def spread(messages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return messages.repartition(cores) if 2 * splits < cores else messages
 
 
+def with_own_positions(messages: DataFrame, producer: str | Column) -> DataFrame:
+    """Move messages to topic partitions of their producer, where they cannot be taken for copies of any others.
+
+    The offsets stay, and the earlier position is kept as ``source_partition`` and ``source_offset``.
+    """
+    shifted = F.pmod(F.hash(F.lit(producer)) + F.col("topic_partition").cast("long"), F.lit(_FIRST_OWN_PARTITION))
+    return _with_sources(messages).withColumn("topic_partition", (_FIRST_OWN_PARTITION + shifted).cast("int"))
+
+
+def _with_sources(messages: DataFrame) -> DataFrame:
+    return messages.withColumns({source: F.col(name) for source, name in zip(SOURCE_POSITION, POSITION)})
+
+
+def at_source_positions(messages: DataFrame) -> DataFrame:
+    """Name messages that were sent again by the position that they came from."""
+    return messages.drop(*POSITION).withColumnsRenamed(dict(zip(SOURCE_POSITION, POSITION)))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet. Each producer appends to a folder of its own, exactly once per batch id."""
@@ -34,18 +63,42 @@ class FolderTopic:
         return spread(self.scan(spark))
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+        return self.scan_with_sources(spark).drop(*SOURCE_POSITION)
+
+    def scan_with_sources(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_RESENT_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_folder(spark, self.path, TOPIC_SCHEMA)
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
+        """Pass on messages under the positions that they have in the topic before this one."""
         BatchStore(messages.sparkSession, f"{self.path}/{producer}", TOPIC_SCHEMA).append(messages, batch_id)
 
+    def send(self, messages: DataFrame, producer: str, batch_id: int) -> None:
+        """Add messages under new positions."""
+        self._own(messages, producer).append(with_own_positions(messages, producer), batch_id)
+
     def publish_new(self, messages: DataFrame, producer: str) -> None:
-        """Publish a batch job's messages, except for the positions that its earlier runs have published."""
-        own = BatchStore(messages.sparkSession, f"{self.path}/{producer}", TOPIC_SCHEMA)
-        own.append(without_keys(messages, own.read(), POSITION), own.last_batch() + 1)
+        """``send`` for a batch job, except for the messages that its earlier runs have sent."""
+        own = self._own(messages, producer)
+        own.append(without_keys(with_own_positions(messages, producer), own.read(), POSITION), own.last_batch() + 1)
+
+    def _own(self, messages: DataFrame, producer: str) -> BatchStore:
+        return BatchStore(messages.sparkSession, f"{self.path}/{producer}", _RESENT_SCHEMA)
+
+
+class ConsecutiveTopic(FolderTopic):
+    """A folder topic that numbers messages as a broker does. Only one producer at a time may write to it."""
+
+    def send(self, messages: DataFrame, producer: str, batch_id: int) -> None:
+        """Add messages to the end of their partitions, in the order of their earlier offsets."""
+        ends = self.scan(messages.sparkSession).groupBy("topic_partition").agg(F.max("msg_offset").alias("end"))
+        queued = ordered_window(messages, ["topic_partition"], ["msg_offset"], POSITION, place=Running("sum", "1"))
+        # There is one end for each topic partition.
+        placed = _with_sources(queued).join(F.broadcast(ends), "topic_partition", "left")
+        numbered = placed.withColumn("msg_offset", F.expr("coalesce(end, -1) + place"))
+        self._own(messages, producer).append(numbered, batch_id)
 
 
 @dataclass(frozen=True)
@@ -73,6 +126,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
         self.publish_new(messages, producer)
 
+    send = publish
+
     def publish_new(self, messages: DataFrame, producer: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
@@ -104,9 +159,17 @@ def read_messages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 
 def read_unique_messages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Like ``read_messages``, with each position once. Copies are equal, so they merge before the shuffle."""
+    """Like ``read_messages``, with each position once.
+
+    The repeated positions are found from the two key columns. If they are few enough to broadcast, only
+    their payloads are shuffled. Copies are equal, so they merge before the shuffle.
+    """
     stored = table.read(spark, data_dir)
-    return spread(stored.distinct(), stored)
+    repeated = saved(stored.groupBy(*POSITION).count().where("count > 1").select(*POSITION))
+    if repeated.count() > _BROADCAST_POSITIONS:
+        return spread(stored.distinct(), stored)
+    single, copies = (stored.join(F.broadcast(repeated), list(POSITION), how) for how in ("left_anti", "left_semi"))
+    return spread(single.union(copies.distinct()).select(*stored.columns), stored)
 
 
 def write_by_status(messages: DataFrame, path: str, *details: str) -> DataFrame:
@@ -114,9 +177,10 @@ def write_by_status(messages: DataFrame, path: str, *details: str) -> DataFrame:
     return write_table(messages.selectExpr(*TOPIC_COLUMNS, *details, "status"), path, ["status"])
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: str | StructType, **options: object) -> DataFrame:
     """The Parquet files that appear at any depth of a folder, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **options)
+    return reader.parquet(path)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

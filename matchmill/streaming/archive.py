@@ -2,25 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from matchmill.operators.aggregates import sums
 from matchmill.operators.decode import ALL_FIELDS, decode_fields
-from matchmill.sources.sinks import ParquetFolder, PartitionedTable
-from matchmill.sources.storage import output_folder
+from matchmill.sources.sinks import CarryOver, PartitionedTable, cached
 from matchmill.sources.tables import CLEAN_TOPIC, POSITION
-from matchmill.streaming.job import MicroBatchJob, StreamJob, run_in_any_order
+from matchmill.streaming.job import MicroBatchJob, run_in_any_order
 from matchmill.wire import EVENT_TYPES
 
+FULL_FILE_ROWS = 500_000
+
 _LAYOUT = ("event_date", "event_type")
 
 
-class Lander(StreamJob):
-    """Appends each message exactly once, typed. What is no clean event keeps its bytes, as type 'other'."""
+class Archiver(MicroBatchJob):
+    """Archives each message exactly once, typed. What is no clean event keeps its bytes, as type 'other'.
+
+    Each date and type is a series of *volumes*. New rows are compacted with the small file of the last volume, until
+    that has reached a multiple of ``full_file_rows``. Earlier volumes are never read or written again.
+    """
 
-    def __init__(self, clean: DataFrame, output: str, checkpoint: str):
-        super().__init__(clean.sparkSession, checkpoint)
+    def __init__(self, clean: DataFrame, output: str, checkpoint: str, full_file_rows: int = FULL_FILE_ROWS):
         is_event = f"event_type IN {EVENT_TYPES}"
-        self._rows = decode_fields(clean).selectExpr(
+        rows = decode_fields(clean).selectExpr(
             *POSITION,
             "broker_ts",
             "msg_key",
@@ -30,26 +35,20 @@ class Lander(StreamJob):
             f"IF({is_event}, event_date, NULL) AS event_date",
             f"IF({is_event}, event_type, 'other') AS event_type",
         )
-        self.landed = ParquetFolder(self.spark, f"{output}/landing", self._rows.schema, _LAYOUT)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"main": self._rows.writeStream.format("parquet").partitionBy(*_LAYOUT).option("path", self.landed.path)}
-
-
-class Compactor(MicroBatchJob):
-    """Rewrites each partition that got small files since the last run into the archive, as few large files.
-
-    The landed files stay as they are, so a compaction that is repeated or cut short loses nothing.
-    """
-
-    def __init__(self, landed: ParquetFolder, output: str, checkpoint: str):
-        news = landed.spark.readStream.schema(landed.schema).parquet(landed.path)
-        super().__init__(news.select(*_LAYOUT), checkpoint)
-        self.landed = landed
-        self.archive = PartitionedTable(self.spark, f"{output}/archive", landed.schema, _LAYOUT)
+        super().__init__(rows, checkpoint)
+        self._full_file_rows = full_file_rows
+        schema = StructType(list(rows.schema)).add("volume", "long")
+        self.archive = PartitionedTable(self.spark, f"{output}/archive", schema, [*_LAYOUT, "volume"])
+        counts = "shelf struct<event_date date, event_type string>, messages bigint"
+        self._counts = CarryOver(self.spark, f"{checkpoint}/counts", counts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.replace_partitions(self.landed.touched_by(batch))
+        before = self._counts.left_by(batch_id - 1)
+        shelved = batch.withColumn("shelf", F.struct(*_LAYOUT)).join(before, "shelf", "left")
+        with cached(shelved.selectExpr("*", f"zeroifnull(messages) DIV {self._full_file_rows} AS volume")) as rows:
+            self.archive.merge(rows, batch_id, lambda stored, new: stored.union(new.select(stored.columns)))
+            after = before.union(rows.selectExpr("shelf", "1L")).groupBy("shelf").agg(*sums("messages"))
+            self._counts.put(after, batch_id)
 
     def manifest(self) -> DataFrame:
         return (
@@ -64,10 +63,8 @@ class Compactor(MicroBatchJob):
         )
 
 
-def clean_archive_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the clean topic as a typed table by day and event type, compact it, and return its manifest."""
-    output = output_folder(spark, output)
-    lander = run_in_any_order(Lander, spark, data_dir, output, CLEAN_TOPIC)
-    compactor = Compactor(lander.landed, output, f"{output}/checkpoints/Compactor")
-    compactor.run()
-    return compactor.manifest()
+def clean_archive_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, full_file_rows: int = FULL_FILE_ROWS
+) -> DataFrame:
+    """Archive the clean topic as a typed, compacted table by day and event type, and return its manifest."""
+    return run_in_any_order(Archiver, spark, data_dir, output, CLEAN_TOPIC, full_file_rows=full_file_rows).manifest()

@@ -14,38 +14,39 @@ from matchmill.operators.dimension import (
     compact_store,
     first_inits,
     topic_inits,
-    user_bucket,
     user_inits,
 )
 from matchmill.operators.skew import salted_join
-from matchmill.sources.sinks import BatchStore, PartitionedTable, cached
-from matchmill.sources.storage import Folder
+from matchmill.sources.sinks import MergingStore, cached
 from matchmill.sources.tables import CLEAN_TOPIC, POSITION, USER_DIM_STORE
-from matchmill.streaming.job import MicroBatchJob, SettlingJob, newest, run_in_any_order, run_in_arrival_order
+from matchmill.streaming.job import MicroBatchJob, newest, run_in_any_order
+from matchmill.streaming.ordering import SettlingJob, run_in_arrival_order
 from matchmill.wire import INIT, PURCHASE, UNKNOWN
 
 INIT_WAIT = "INTERVAL 10 MINUTES"
 
 
 class FirstInitStore:
-    """Each user's first init by some order, as an append-only store.
+    """Each user's first init by some order.
 
-    A micro-batch appends only the inits that beat the stored ones, so a user rarely has a second row,
-    and a write is the size of the news rather than of the dimension.
+    A micro-batch adds only the inits that beat the stored ones, so a user rarely has a second row, and a
+    write is the size of the news rather than of the dimension. Beaten inits stay, for the events that
+    arrived while they were the first.
     """
 
     def __init__(self, spark: SparkSession, path: str, order: str = BY_EVENT_TIME):
-        self._store = BatchStore(spark, path, INIT_SCHEMA)
+        self._store = MergingStore(spark, path, INIT_SCHEMA, lambda inits: inits)
         self._order = order
 
-    def update(self, inits: DataFrame, batch_id: int) -> None:
-        stored = self._store.read(through=batch_id - 1).selectExpr("user_id AS stored_user", f"{self._order} AS stored")
-        beaten = F.expr(f"user_id = stored_user AND stored <= {self._order}")
-        self._store.append(first_inits(inits, self._order).join(stored, beaten, "left_anti"), batch_id)
+    def known_before(self, users: DataFrame, batch_id: int) -> DataFrame:
+        """The inits that earlier batches stored for the users in ``users``; among them is each one's first."""
+        return self._store.unmerged(batch_id - 1).join(users.select("user_id").distinct(), "user_id", "left_semi")
 
-    def candidates(self, users: DataFrame, through: int) -> DataFrame:
-        """The inits stored up to a batch for the users in ``users``; among them is each one's first."""
-        return self._store.read(through).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    def update(self, inits: DataFrame, known: DataFrame, batch_id: int) -> None:
+        """Add the inits that beat those ``known_before``."""
+        stored = known.selectExpr("user_id AS stored_user", f"{self._order} AS stored")
+        beaten = F.expr(f"user_id = stored_user AND stored <= {self._order}")
+        self._store.add(first_inits(inits, self._order).join(stored, beaten, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """One row per user."""
@@ -53,45 +54,39 @@ class FirstInitStore:
 
 
 class DimensionUpserter(MicroBatchJob):
-    """Merges streamed inits into a copy of a stored dimension, which keeps one row per user.
+    """Merges streamed inits into a copy of a stored dimension, which reads as one row per user.
 
     New users are inserted and unknown countries mended. A row carries its ``stored`` values and its best
-    ``candidate`` init so far, and is decided anew from those two, so the order of arrival does not matter.
+    ``candidate`` init so far, and is decided from those two, so the order of arrival does not matter and
+    a micro-batch writes only its own users.
     """
 
     def __init__(self, clean: DataFrame, output: str, checkpoint: str, store: DataFrame):
         super().__init__(topic_inits(clean).selectExpr("user_id AS uid", f"{BY_EVENT_TIME} AS candidate"), checkpoint)
         self._seed = compact_store(store).selectExpr("uid", "struct(country_name, platform) AS stored")
-        schema = f"""uid string, country_name string, platform string, merge_action string, bucket int,
-                     stored {self._seed.schema["stored"].dataType.simpleString()},
+        schema = f"""uid string, stored {self._seed.schema["stored"].dataType.simpleString()},
                      candidate {self.source.schema["candidate"].dataType.simpleString()}"""
-        self.table = PartitionedTable(self.spark, f"{output}/user_dim", schema, ["bucket"])
+        self.table = MergingStore(self.spark, f"{output}/user_dim", schema, self._best)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        if not Folder(self.spark, self.checkpoint).contains("main"):
-            self.table.merge(self._seed.withColumn("bucket", user_bucket("uid")), -1, self._decide)
+        if self.table.last_batch() < 0:
+            self.table.add(self._seed.selectExpr("*", "NULL AS candidate"), 0)
         return super().start(every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch.withColumn("bucket", user_bucket("uid")), batch_id, self._decide)
+        self.table.add(batch.selectExpr("*", "NULL AS stored"), batch_id + 1)
 
     @staticmethod
-    def _decide(current: DataFrame, news: DataFrame) -> DataFrame:
+    def _best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("uid").agg(F.min("stored").alias("stored"), F.min("candidate").alias("candidate"))
+
+    def result(self) -> DataFrame:
         action = f"""CASE WHEN stored IS NULL THEN 'inserted'
                           WHEN nullif(stored.country_name, '{UNKNOWN}') IS NULL
                            AND candidate.country_name != '{UNKNOWN}' THEN 'updated'
                           ELSE 'kept' END AS merge_action"""
         values = (f"IF(merge_action = 'kept', stored.{name}, candidate.{name}) AS {name}" for name in INIT_FIELDS[1:])
-        return (
-            current.unionByName(news, allowMissingColumns=True)
-            .groupBy("bucket", "uid")
-            .agg(F.min("stored").alias("stored"), F.min("candidate").alias("candidate"))
-            .selectExpr("*", action)
-            .selectExpr("*", *values)
-        )
-
-    def result(self) -> DataFrame:
-        return self.table.read().select("uid", "country_name", "platform", "merge_action")
+        return self.table.read().selectExpr("*", action).selectExpr("uid", *values, "merge_action")
 
 
 def user_dim_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,27 +98,30 @@ def user_dim_upsert_stream(spark: SparkSession, data_dir: str, output: str | Non
 class PatientEnricher(SettlingJob):
     """Holds each purchase for up to ten minutes of arrival time, until its buyer's first init has come.
 
-    The input must be in order of arrival. Open purchases are shown as they would end without more input.
+    Open purchases are shown as they would end without more input.
     """
 
     def __init__(self, clean: DataFrame, output: str, checkpoint: str):
         schema = """topic_partition int, msg_offset bigint, user_id string,
                     resolution string, country_name string, wait_ms bigint"""
-        events = clean_events(clean, INIT_FIELDS, [INIT, PURCHASE]).drop("payload", "msg_key")
+        events = clean_events(clean, INIT_FIELDS, [INIT, PURCHASE]).drop("payload", "msg_key", "time_ms", "event_date")
+        events = self.in_order(events, "broker_ts", checkpoint)
         super().__init__(events, f"{output}/resolved_purchases", checkpoint, schema, f"{schema}, broker_ts timestamp")
         self.known_users = FirstInitStore(self.spark, f"{output}/known_users", BY_ARRIVAL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = [*POSITION, "user_id", "broker_ts"]
         carried = self.carried_into(batch_id).select(*columns)
-        with cached(batch) as events:
+        users = batch.select("user_id").union(carried.select("user_id"))
+        with cached(batch) as events, cached(self.known_users.known_before(users, batch_id)) as known:
             (now,) = newest(events.select("broker_ts").union(carried.select("broker_ts")), "broker_ts")
-            self.known_users.update(user_inits(events), batch_id)
+            self.known_users.update(user_inits(events), known, batch_id)
             purchases = events.where(f"event_type = '{PURCHASE}'").select(*columns).union(carried)
-            self.write(self._resolve(purchases, now, batch_id), batch_id)
+            inits = first_inits(known.unionByName(user_inits(events)), BY_ARRIVAL)
+            self.write(self._resolve(purchases, inits, now), batch_id)
 
-    def _resolve(self, purchases: DataFrame, now: str, batch_id: int) -> DataFrame:
-        inits = first_inits(self.known_users.candidates(purchases, batch_id), BY_ARRIVAL)
+    @staticmethod
+    def _resolve(purchases: DataFrame, inits: DataFrame, now: str) -> DataFrame:
         deadline = f"broker_ts + {INIT_WAIT}"
         resolution = f"""CASE WHEN init_ts <= broker_ts THEN 'known'
                               WHEN init_ts <= {deadline} THEN 'waited' ELSE 'timed_out' END AS resolution"""

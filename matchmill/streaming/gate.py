@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.monitoring import count_by, report
+from matchmill.functions import tokens
+from matchmill.monitoring import report
 from matchmill.operators import gate
 from matchmill.operators.aggregates import flatten_window
 from matchmill.operators.dead_letters import open_letters, original_json, resent
@@ -18,7 +19,7 @@ from matchmill.sources.backlog import stream_in_any_order
 from matchmill.sources.sinks import cached, concurrently
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC, TOPIC_COLUMNS
-from matchmill.sources.topics import Topic, create_topic
+from matchmill.sources.topics import Topic, at_source_positions, create_topic
 from matchmill.streaming.job import MicroBatchJob, WindowTableJob, run_in_any_order
 from matchmill.wire import WIRE_SCHEMAS, Schemas
 
@@ -28,7 +29,7 @@ ALERT_PERCENT = 20
 
 
 class QualityGate(MicroBatchJob):
-    """Sends each raw message on as a cleaned event or as a dead letter, and counts both.
+    """Sends each raw message on as a cleaned event or as a dead letter, and logs how many fail and why.
 
     In a folder topic a message keeps its raw position and arrival time, by which later stages can
     recognize redeliveries.
@@ -43,7 +44,8 @@ class QualityGate(MicroBatchJob):
         rules: Sequence[Rule],
         schemas: Schemas = WIRE_SCHEMAS,
     ):
-        routed = gate.outgoing(gate.inspect(raw, rules, schemas)).selectExpr(*TOPIC_COLUMNS, "status")
+        cause = "concat(stage, ': ', coalesce(fault, concat('rule ', failed_rule))) AS cause"
+        routed = gate.outgoing(gate.inspect(raw, rules, schemas)).selectExpr(*TOPIC_COLUMNS, "status", cause)
         super().__init__(routed, checkpoint)
         self.clean = clean
         self.dead_letters = dead_letters
@@ -51,7 +53,9 @@ class QualityGate(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            passed, failed = count_by(batch, "status", [gate.OK, gate.DEAD_LETTER]).values()
+            # There are only a few faults and rules to fail.
+            causes = dict(batch.groupBy("cause").count().collect())
+            passed, failed = causes.pop(None, 0), sum(causes.values())
             events, letters = gate.split_by_status(batch)
             concurrently(
                 self.spark,
@@ -60,6 +64,7 @@ class QualityGate(MicroBatchJob):
             )
         self.counters.update(processed=passed + failed, clean=passed, dead_letter=failed)
         report("quality_gate", {"batch_id": batch_id, **self.counters})
+        report("quality_gate_failures", {"batch_id": batch_id, **causes})
 
 
 def dq_gate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,7 +86,8 @@ def dq_gate_stream(spark: SparkSession, data_dir: str, output: str | None = None
 class Replay(MicroBatchJob):
     """Sends the originals of dead letters back to the raw topic, as they are, and skips non-objects.
 
-    The checkpoint remembers the progress, so each run replays only the letters since the last.
+    The checkpoint remembers the progress, so each run replays only the letters since the last. A replayed
+    message gets a position of its own, so no later stage takes it for a copy of the one that failed.
     """
 
     def __init__(self, dead_letters: DataFrame, raw: Topic, checkpoint: str, skipped: Topic | None = None):
@@ -96,7 +102,7 @@ class Replay(MicroBatchJob):
             counts = batch.selectExpr("count(original_json) AS replayed", "count_if(original_json IS NULL) AS skipped")
             self.counters.update(counts.first().asDict())
             originals = resent(batch.where("original_json IS NOT NULL"), F.col("original_json"))
-            self.raw.publish(originals, self.producer_name(), batch_id)
+            self.raw.send(originals, self.producer_name(), batch_id)
             if self.skipped:
                 self.skipped.publish(batch.where("original_json IS NULL"), self.producer_name(), batch_id)
         report("replay", {"batch_id": batch_id, **self.counters})
@@ -108,11 +114,12 @@ def dlq_replay(spark: SparkSession, data_dir: str, output: str | None = None) ->
     raw, skipped = create_topic(spark, RAW_TOPIC.path(output)), create_topic(spark, f"{output}/skipped_letters")
     Replay(stream_in_any_order(spark, data_dir, DLQ_TOPIC), raw, f"{output}/checkpoints/replay", skipped).run()
 
-    sent = decode_fields(raw.scan(spark), fields=()).selectExpr(
+    keys = tokens.keys_of(tokens.parse(PAYLOAD_TEXT, tokens.MEMBERS))
+    sent = decode_fields(at_source_positions(raw.scan_with_sources(spark)), fields=()).selectExpr(
         *POSITION,
         "true AS replayed",
         "event_type",
-        f"size(array_distinct(json_object_keys({PAYLOAD_TEXT}))) AS field_count",
+        f"size(array_distinct({keys})) AS field_count",
         f"{PAYLOAD_TEXT} AS original_json",
     )
     left_out = skipped.scan(spark).selectExpr(*POSITION, "false AS replayed")

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchmill.operators.aggregates import dated
+from matchmill.operators.aggregates import dated, with_day_slot
 from matchmill.session import session_defaults
-from matchmill.sources.backlog import Backlog, stream_in_any_order
-from matchmill.sources.sinks import BatchStore, CarryOver, PartitionedTable, cached
+from matchmill.sources.backlog import stream_in_any_order
+from matchmill.sources.sinks import PartitionedTable
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import Table
 
@@ -80,53 +80,31 @@ class MicroBatchJob(StreamJob):
         return {"main": self.source.writeStream.outputMode(self.output_mode).foreachBatch(self.process)}
 
 
-class WindowTableJob(MicroBatchJob):
-    """Keeps a table, partitioned by date, current with the changed rows of a windowed aggregation."""
+class DatedTableJob(MicroBatchJob):
+    """Keeps a table current with the changed rows of an aggregation whose rows have an ``event_date``."""
 
     output_mode = "update"
 
-    def __init__(self, windows: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = ("window_start",)):
-        super().__init__(dated(windows), checkpoint)
+    def __init__(self, rows: DataFrame, path: str, checkpoint: str, keys: Sequence[str]):
+        super().__init__(with_day_slot(rows), checkpoint)
         self.keys = keys
-        self.table = PartitionedTable(self.spark, path, self.source.schema, ["event_date"])
+        self.table = PartitionedTable(self.spark, path, self.source.schema, ["day_slot"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id, self.keys)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("event_date")
-
-
-class SettlingJob(MicroBatchJob):
-    """A job whose rows stay open while later input could still change them.
+        return self.table.read().drop("day_slot")
 
-    Each micro-batch works on its own input and on the rows that the one before left open. Settled rows
-    are appended to the output once, and forgotten. Unlike per-key state, the open rows are an ordinary
-    table, so a key with very many of them is spread over tasks like any other data.
-    """
 
-    def __init__(self, source: DataFrame, path: str, checkpoint: str, settled_schema: str, open_schema: str):
-        super().__init__(source, checkpoint)
-        self.settled = BatchStore(self.spark, path, settled_schema)
-        self.open = CarryOver(self.spark, f"{path}_open", open_schema)
+class WindowTableJob(DatedTableJob):
+    """Keeps a table current with the changed rows of a windowed aggregation."""
 
-    def carried_into(self, batch_id: int) -> DataFrame:
-        return self.open.left_by(batch_id - 1)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Divide a micro-batch's rows by their boolean column ``settled``."""
-        with cached(rows):
-            self.open.put(rows.where("NOT settled"), batch_id)
-            self.settled.append(rows.where("settled"), batch_id)
-
-    def provisional(self, open_rows: DataFrame) -> DataFrame:
-        """The output rows that the open ones would become if the input ended now."""
-        return open_rows.select(*self.settled.schema.names)
+    def __init__(self, windows: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = ("window_start",)):
+        super().__init__(dated(windows), path, checkpoint, keys)
 
     def result(self) -> DataFrame:
-        """The settled rows and the provisional ones, as of the last finished micro-batch."""
-        batch_id = self.settled.last_batch()
-        return self.settled.read(through=batch_id).union(self.provisional(self.open.left_by(batch_id)))
+        return super().result().drop("event_date")
 
 
 def newest(rows: DataFrame, *timestamps: str) -> list[str]:
@@ -135,28 +113,10 @@ def newest(rows: DataFrame, *timestamps: str) -> list[str]:
     return ["timestamp(NULL)" if micros is None else f"timestamp_micros({micros})" for micros in found]
 
 
-def run_in_arrival_order[Job: StreamJob](
-    job_type: type[Job],
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    *tables: Table,
-    min_slices: int = 1,
-    **options: object,
-) -> Job:
-    """Run ``job_type(*streams, output, checkpoint, **options)`` over stored tables, and return the job."""
-    output = output_folder(spark, output)
-    checkpoint = f"{output}/checkpoints/{job_type.__name__}"
-    backlog = Backlog(spark, data_dir, tables, checkpoint, min_slices)
-    job = job_type(*backlog.streams, output, checkpoint, **options)
-    backlog.replay(job.run)
-    return job
-
-
 def run_in_any_order[Job: StreamJob](
     job_type: type[Job], spark: SparkSession, data_dir: str, output: str | None, table: Table, **options: object
 ) -> Job:
-    """Like ``run_in_arrival_order``, for a job that does not depend on the order and so never needs a copy."""
+    """Run ``job_type(stream, output, checkpoint, **options)`` over a table's files as they lie, and return the job."""
     output = output_folder(spark, output)
     stream = stream_in_any_order(spark, data_dir, table)
     job = job_type(stream, output, f"{output}/checkpoints/{job_type.__name__}", **options)

@@ -1,20 +1,21 @@
 """What players do in sequence: sessions, and game openings that lead to a purchase.
 
-Both jobs read their input in order of arrival and use only events that are on time, so the newest
-arrival tells how old the time of any event still to come can be.
+Both jobs use only events that are on time, so the newest arrival tells how old the time of any event
+still to come can be. Events from a partition that lags even further are counted and set aside.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.functions.clock import MINUTE_MS, ON_TIME_BEHIND_MS, is_on_time, millis_between
+from matchmill.functions.clock import MINUTE_MS, is_on_time, millis_between
 from matchmill.operators.aggregates import sums
 from matchmill.operators.decode import APPEARANCE_FIELDS, clean_events
 from matchmill.operators.logs import timed
 from matchmill.operators.ordered import Running, as_of
 from matchmill.sources.sinks import cached
 from matchmill.sources.tables import CLEAN_TOPIC, INIT_LOG, PURCHASE_LOG
-from matchmill.streaming.job import SettlingJob, newest, run_in_arrival_order
+from matchmill.streaming.job import newest
+from matchmill.streaming.ordering import Horizon, SettlingJob, oldest_on_time, run_in_arrival_order
 from matchmill.wire import INIT, MATCH, PURCHASE
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -22,7 +23,7 @@ CONVERSION_MS = 30 * MINUTE_MS
 
 
 def _oldest_time_to_come(newest_arrival: str) -> str:
-    return f"unix_millis({newest_arrival}) - {ON_TIME_BEHIND_MS}"
+    return f"unix_millis({oldest_on_time(newest_arrival)})"
 
 
 class Sessionizer(SettlingJob):
@@ -38,7 +39,9 @@ class Sessionizer(SettlingJob):
         schema = """user_id string, session_start timestamp, session_end timestamp,
                     inits bigint, matches bigint, purchases bigint, revenue double"""
         events = clean_events(clean, APPEARANCE_FIELDS).where(is_on_time("broker_ts"))
-        moments = events.selectExpr(
+        events = events.select("event_type", "ts", "broker_ts", *APPEARANCE_FIELDS)
+        horizon = Horizon(oldest_on_time("broker_ts"), f"{output}/sessions_too_late")
+        moments = self.in_order(events, "broker_ts", checkpoint, horizon=horizon).selectExpr(
             f"explode(IF(event_type = '{MATCH}', array(user_a, nullif(user_b, user_a)), array(user_id))) AS user_id",
             "ts AS session_start",
             "ts AS session_end",
@@ -47,7 +50,7 @@ class Sessionizer(SettlingJob):
             f"int(event_type = '{PURCHASE}') AS purchases",
             f"IF(event_type = '{PURCHASE}', coalesce(purchase_value, 0D), 0D) AS revenue",
             "broker_ts",
-            f"time_ms DIV {SESSION_GAP_MS} AS part",
+            f"unix_millis(ts) DIV {SESSION_GAP_MS} AS part",
         ).where("user_id IS NOT NULL")
         super().__init__(moments, f"{output}/sessions", checkpoint, schema, f"{schema}, broker_ts timestamp")
 
@@ -82,7 +85,7 @@ class OpeningConversions(SettlingJob):
 
     An interval join would pair every init of a shared account with every one of its purchases. This is
     an as-of join instead, over the events that can still meet a partner. Each stream has its own clock,
-    so either may run ahead, and a row from behind its stream's clock can only be a copy.
+    so either may run ahead. An event stays open until a copy of it would be too late, so none counts twice.
     """
 
     _EVENT = ("is_init", "event_id", "logged_at", "user_id", "ts", "value")
@@ -93,8 +96,10 @@ class OpeningConversions(SettlingJob):
         )
         schema = """init_event_id bigint, user_id string, init_ts timestamp,
                     purchase_event_id bigint, purchase_value double, delay_ms bigint"""
+        usable = timed(events.where("user_id IS NOT NULL").where(is_on_time("logged_at"))).select(*self._EVENT)
+        horizon = Horizon(oldest_on_time("logged_at"), f"{output}/opening_conversions_too_late", stream="is_init")
         super().__init__(
-            timed(events.where("user_id IS NOT NULL").where(is_on_time("logged_at"))).select(*self._EVENT),
+            self.in_order(usable, "logged_at", checkpoint, horizon=horizon),
             f"{output}/opening_conversions",
             checkpoint,
             schema,
@@ -104,8 +109,7 @@ class OpeningConversions(SettlingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clocks = ("IF(is_init, logged_at, NULL)", "IF(is_init, NULL, logged_at)")
         carried = self.carried_into(batch_id).select(*self._EVENT)
-        own_clock = "IF(is_init, {}, {})".format(*newest(carried, *clocks))
-        with cached(batch.where(f"coalesce(logged_at >= {own_clock}, true)").union(carried).distinct()) as events:
+        with cached(batch.union(carried).distinct()) as events:
             init_clock, purchase_clock = newest(events, *clocks)
             purchases = events.where("NOT is_init")
             first = Running("min", "struct(ts, event_id, value)")
@@ -127,8 +131,8 @@ class OpeningConversions(SettlingJob):
             still_needed = purchases.where(f"NOT {is_past}").selectExpr("*", "false AS settled")
             self.write(answered.unionByName(still_needed, allowMissingColumns=True), batch_id)
 
-    def provisional(self, open_rows: DataFrame) -> DataFrame:
-        return super().provisional(open_rows.where("is_init"))
+    def output_rows(self, rows: DataFrame) -> DataFrame:
+        return super().output_rows(rows.where("is_init"))
 
 
 def init_to_purchase_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The minute job: keep the user dimension, enrich events as they arrive, and publish windowed reports."""
 
-import datetime
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -17,27 +17,31 @@ from matchmill.operators.aggregates import (
     country_report,
     dated,
     purchase_metrics,
+    sums,
+    with_day_slot,
     with_window,
 )
 from matchmill.operators.decode import APPEARANCE_FIELDS, appearances, clean_events
 from matchmill.operators.dimension import INIT_FIELDS, enrich_on_arrival, user_inits
 from matchmill.operators.rules import stock_rules
-from matchmill.sources.backlog import Backlog
+from matchmill.sources.backlog import micro_batch_rows, stream_in_any_order
 from matchmill.sources.sinks import (
     BatchStore,
     CarryOver,
+    MergingStore,
     PartitionedTable,
     cached,
     concurrently,
+    distinct_values,
     having_values,
-    without_keys,
 )
 from matchmill.sources.storage import output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC
 from matchmill.sources.topics import create_topic
 from matchmill.streaming.dimension import FirstInitStore
 from matchmill.streaming.gate import QualityGate
-from matchmill.streaming.job import MicroBatchJob, newest, run_in_arrival_order
+from matchmill.streaming.job import MicroBatchJob, newest
+from matchmill.streaming.ordering import OrderedJob, run_in_arrival_order
 from matchmill.wire import INIT, MATCH, PURCHASE
 
 Report = Callable[[DataFrame], DataFrame]
@@ -47,16 +51,19 @@ DRILL_MICRO_BATCHES = 3
 _EVENT_FIELDS = tuple(dict.fromkeys([*INIT_FIELDS, *APPEARANCE_FIELDS]))
 _ENRICHED_SCHEMA = """topic_partition int, msg_offset bigint, user_role string, user_id string, ts timestamp,
                       purchase_value double, broker_ts timestamp, event_date date, country_name string"""
-_TOTALS_SCHEMA = """window_start timestamp, window_end timestamp, country_name string, settled boolean,
-                    purchase_count bigint, revenue double, matches bigint, distinct_users bigint, event_date date"""
+_TOTALS = ("purchase_count", "revenue", "matches", "distinct_users")
+_TOTALS_SCHEMA = """window_start timestamp, window_end timestamp, country_name string,
+                    purchase_count bigint, revenue double, matches bigint, distinct_users bigint, day_slot int"""
+# The type of the rows that the minute job adds to its input, one for each buyer who is new to a window.
+_NEW_BUYER = "new-buyer"
 
 
-class Enricher(MicroBatchJob):
+class Enricher(OrderedJob, MicroBatchJob):
     """Appends each purchase and match player, exactly once, to a store, with the country known on arrival.
 
-    The input must be in order of arrival. An init that arrives at the same moment as an event counts for
-    it, even from the next micro-batch. So the events of a micro-batch's last moment are held back and
-    enriched again by the next one.
+    An init that arrives at the same moment as an event counts for it, even from the next micro-batch. So
+    the events of a micro-batch's last moment are held back and enriched again by the next one. An event
+    from a lagging partition counts however late it is.
 
     With ``drop_redelivered``, a message whose position has been seen before is ignored.
     """
@@ -68,60 +75,55 @@ class Enricher(MicroBatchJob):
         checkpoint: str,
         event_types: Sequence[str] = (PURCHASE, MATCH),
         drop_redelivered: bool = False,
+        rows_per_batch: int | None = None,
     ):
-        events = clean_events(clean, _EVENT_FIELDS, [INIT, *event_types])
-        super().__init__(events.drop("payload", "msg_key", "time_ms"), checkpoint)
-        self.drop_redelivered = drop_redelivered
+        events = clean_events(clean, _EVENT_FIELDS, [INIT, *event_types]).drop("payload", "msg_key", "time_ms")
+        if drop_redelivered:
+            events = events.dropDuplicates(list(POSITION))
+        super().__init__(self.in_order(events, "broker_ts", checkpoint, rows_per_batch=rows_per_batch), checkpoint)
         self.dimension = FirstInitStore(self.spark, f"{output}/user_dim")
-        self.purchases = BatchStore(self.spark, f"{output}/enriched_purchases", _ENRICHED_SCHEMA, ["event_date"])
-        self.players = BatchStore(self.spark, f"{output}/enriched_players", _ENRICHED_SCHEMA, ["event_date"])
+        self.purchases, self.players = (
+            BatchStore(self.spark, f"{output}/{name}", f"{_ENRICHED_SCHEMA}, arrival_date date", ["arrival_date"])
+            for name in ("enriched_purchases", "enriched_players")
+        )
         self.held_back = CarryOver(self.spark, f"{output}/enriched_held_back", _ENRICHED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.held_back.left_by(batch_id - 1).drop("country_name")
-        with cached(batch) as events:
-            (now,) = newest(events.select("broker_ts").union(carried.select("broker_ts")), "broker_ts")
-            inits, facts = user_inits(events), appearances(events)
-            if self.drop_redelivered:
-                facts = self._first_deliveries(facts, batch_id)
-            facts = facts.unionByName(carried)
-            enriched = enrich_on_arrival(facts, inits.unionByName(self.dimension.candidates(facts, batch_id - 1)))
+        facts = self.held_back.left_by(batch_id - 1).drop("country_name").unionByName(appearances(batch))
+        inits = user_inits(batch)
+        arrivals = facts.select("user_id", "broker_ts").union(inits.select("user_id", "broker_ts"))
+        with cached(batch) as events, cached(self.dimension.known_before(arrivals, batch_id)) as known:
+            (now,) = newest(arrivals, "broker_ts")
+            enriched = enrich_on_arrival(facts, known.unionByName(inits))
             with cached(enriched.selectExpr("*", f"broker_ts < {now} AS settled")) as rows:
                 concurrently(
                     self.spark,
-                    partial(self.dimension.update, inits, batch_id),
+                    partial(self.dimension.update, inits, known, batch_id),
                     partial(self.held_back.put, rows.where("NOT settled"), batch_id),
                 )
-                concurrently(self.spark, *self._writes(rows, batch_id))
-
-    def _first_deliveries(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        """A copy has the arrival and date of its first delivery, so little of the stores has to be searched."""
-        oldest = dict(facts.groupBy("event_date").agg(F.min(F.unix_micros("broker_ts"))).collect())
-        stored = having_values(self._stored(batch_id - 1), "event_date", oldest.keys())
-        since = f"broker_ts >= timestamp_micros({min(oldest.values(), default=0)})"
-        return without_keys(facts.distinct(), stored.where(since), POSITION)
+                concurrently(self.spark, *self._writes(events, rows, batch_id))
 
-    def _writes(self, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+    def _writes(self, events: DataFrame, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+        settled = enriched.where("settled").withColumn("arrival_date", utc_date("broker_ts"))
         return [
-            partial(self.purchases.append, enriched.where("settled AND user_role = 'buyer'"), batch_id),
-            partial(self.players.append, enriched.where("settled AND user_role != 'buyer'"), batch_id),
+            partial(self.purchases.append, settled.where("user_role = 'buyer'"), batch_id),
+            partial(self.players.append, settled.where("user_role != 'buyer'"), batch_id),
         ]
 
-    def _stored(self, batch_id: int) -> DataFrame:
-        return self.purchases.read(batch_id).union(self.players.read(batch_id)).union(self.held_back.left_by(batch_id))
-
     def enriched(self) -> DataFrame:
         """The rows of both stores and those held back, as of the last micro-batch that wrote them all."""
-        rows = self._stored(min(self.purchases.last_batch(), self.players.last_batch()))
+        last = min(self.purchases.last_batch(), self.players.last_batch())
+        stored = self.purchases.read(last).union(self.players.read(last))
+        rows = stored.drop("arrival_date").union(self.held_back.left_by(last))
         return rows.selectExpr(*POSITION, "user_role", "user_id", "ts", "purchase_value", "country_name")
 
 
 class MinuteAggregator(Enricher):
     """An enricher that also keeps a folder current for each report, however late events come.
 
-    A micro-batch appends its own totals per window and country, in which a buyer counts only if the
-    purchase store does not have them in that window yet. Such totals add up exactly, so the reports of
-    the touched dates are rebuilt from them, not from the events.
+    The state store knows which buyers each window has had, so a micro-batch can tell how many it adds.
+    All totals then add up exactly, and the reports of the touched days are rebuilt from the totals: no
+    stored event is ever read again.
     """
 
     def __init__(
@@ -136,52 +138,52 @@ class MinuteAggregator(Enricher):
         super().__init__(clean, output, checkpoint, **enricher_options)
         self.window = window
         self.reports = reports
-        self.totals = BatchStore(self.spark, f"{output}/window_totals", _TOTALS_SCHEMA, ["event_date"])
-        no_totals = self.totals.read_batch(-1)
+        if purchase_metrics in reports.values():
+            purchases = self.source.where(f"event_type = '{PURCHASE}' AND user_id IS NOT NULL")
+            buyers = with_window(purchases, window).select("window_start", "user_id").dropDuplicates()
+            new_buyers = buyers.selectExpr(f"'{_NEW_BUYER}' AS event_type", "window_start AS ts")
+            self.source = self.source.unionByName(new_buyers, allowMissingColumns=True)
+        self.totals = MergingStore(self.spark, f"{output}/window_totals", _TOTALS_SCHEMA, self._add_up, ["day_slot"])
+        no_totals = self.totals.unmerged(-1)
         self.tables = {
-            name: PartitionedTable(self.spark, f"{output}/{name}", dated(build(no_totals)).schema, ["event_date"])
+            name: PartitionedTable(self.spark, f"{output}/{name}", _slotted(build(no_totals)).schema, ["day_slot"])
             for name, build in reports.items()
         }
 
     def report(self, name: str) -> DataFrame:
-        return self.tables[name].read().drop("event_date")
-
-    def _writes(self, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
-        return [*super()._writes(enriched, batch_id), partial(self._update_reports, enriched, batch_id)]
-
-    def _update_reports(self, enriched: DataFrame, batch_id: int) -> None:
-        windowed = with_window(enriched, self.window)
-        last_date = utc_date("timestamp_micros(unix_micros(window_end) - 1)")
-        spans = windowed.select(utc_date("window_start"), F.datediff(last_date, utc_date("window_start")))
-        days_after = dict(spans.toDF("date", "days").groupBy("date").max("days").collect())
-
-        added = windowed.groupBy(*WINDOW, "country_name", "settled").agg(*activity_totals())
-        added = added.selectExpr("*", "0L AS distinct_users")
-        if purchase_metrics in self.reports.values():
-            covered = {date + datetime.timedelta(day) for date, days in days_after.items() for day in range(days + 1)}
-            earlier = having_values(self.purchases.read(through=batch_id - 1), "event_date", covered)
-            added = added.unionByName(self._new_buyers(windowed, earlier), allowMissingColumns=True)
-        self.totals.append(dated(added), batch_id)
-
-        current = self.totals.read_with_batch_id().where(f"settled OR batch_id = {batch_id}")
-        touched = having_values(current, "event_date", days_after.keys())
-        concurrently(self.spark, *(partial(self._publish, name, touched) for name in self.reports))
-
-    def _new_buyers(self, windowed: DataFrame, earlier_purchases: DataFrame) -> DataFrame:
-        buyer = [*WINDOW, "user_id"]
-        return (
-            windowed.where("user_role = 'buyer' AND user_id IS NOT NULL")
-            .groupBy(*buyer)
-            .agg(F.bool_or("settled").alias("settled"))
-            .join(with_window(earlier_purchases, self.window).select(*buyer).distinct(), buyer, "left_anti")
-            .groupBy(*WINDOW, "settled")
-            .agg(F.count("*").alias("distinct_users"))
-        )
+        return self.tables[name].read().drop("event_date", "day_slot")
+
+    @staticmethod
+    def _add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*WINDOW, "country_name", "day_slot").agg(*sums(*_TOTALS))
+
+    def _writes(self, events: DataFrame, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+        return [*super()._writes(events, enriched, batch_id), partial(self._update_reports, events, enriched, batch_id)]
+
+    def _update_reports(self, events: DataFrame, enriched: DataFrame, batch_id: int) -> None:
+        groups = with_window(enriched, self.window).groupBy(*WINDOW, "country_name", "settled")
+        new_buyers = with_window(events.where(f"event_type = '{_NEW_BUYER}'"), self.window)
+        buyers = new_buyers.selectExpr(*WINDOW, "true AS settled", "1L AS distinct_users")
+        news = groups.agg(*activity_totals(), F.expr("0L AS distinct_users")).unionByName(buyers, True)
+        with cached(_slotted(news)) as news:
+            slots = distinct_values(news, "day_slot")
+            stored = having_values(self.totals.unmerged(batch_id - 1), "day_slot", slots)
+            with cached(stored.union(news.select(stored.columns))) as touched:
+                concurrently(
+                    self.spark,
+                    partial(self.totals.add, news.where("settled"), batch_id),
+                    *(partial(self._publish, name, touched) for name in self.reports),
+                )
 
     def _publish(self, name: str, totals: DataFrame) -> None:
-        self.tables[name].replace_partitions(dated(self.reports[name](totals)))
+        rows = self.reports[name](totals)
+        self.tables[name].replace_partitions(_slotted(rows))
         if self.reports[name] is purchase_metrics:
-            self.report(name).orderBy(F.desc("window_start")).show(20, truncate=False)
+            rows.orderBy(F.desc("window_start")).show(20, truncate=False)
+
+
+def _slotted(windows: DataFrame) -> DataFrame:
+    return with_day_slot(dated(windows))
 
 
 def _run_reports(
@@ -242,8 +244,9 @@ def enriched_stores_restart_stream(spark: SparkSession, data_dir: str, output: s
 
     A drill for a new deployment: the repeated micro-batch must add nothing. Returns both stores' rows.
     """
-    drill = run_in_arrival_order(RestartDrill, spark, data_dir, output, CLEAN_TOPIC, min_slices=DRILL_MICRO_BATCHES)
-    return drill.enriched()
+    share = math.ceil(CLEAN_TOPIC.read(spark, data_dir).count() / DRILL_MICRO_BATCHES)
+    rows = min(share, micro_batch_rows(spark))
+    return run_in_arrival_order(RestartDrill, spark, data_dir, output, CLEAN_TOPIC, rows_per_batch=rows).enriched()
 
 
 def raw_to_minute_report_stream(
@@ -254,11 +257,10 @@ def raw_to_minute_report_stream(
     The two stages have a checkpoint each and meet only in the clean topic. Redelivered messages count once.
     """
     output = output_folder(spark, output)
-    gate_checkpoint = f"{output}/checkpoints/QualityGate"
-    backlog = Backlog(spark, data_dir, [RAW_TOPIC], gate_checkpoint)
+    raw = stream_in_any_order(spark, data_dir, RAW_TOPIC)
     clean, dead_letters = create_topic(spark, CLEAN_TOPIC.path(output)), create_topic(spark, DLQ_TOPIC.path(output))
     rules = stock_rules(COUNTRY_LOOKUP.read(spark, data_dir))
-    gate = QualityGate(*backlog.streams, clean, dead_letters, gate_checkpoint, rules)
+    QualityGate(raw, clean, dead_letters, f"{output}/checkpoints/QualityGate", rules).run()
     aggregator = MinuteAggregator(
         clean.stream(spark),
         output,
@@ -267,5 +269,5 @@ def raw_to_minute_report_stream(
         {"minute_report": country_report},
         drop_redelivered=True,
     )
-    backlog.replay(gate.run, aggregator.run)
+    aggregator.run()
     return aggregator.report("minute_report")

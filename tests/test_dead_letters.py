@@ -4,8 +4,12 @@ import json
 from collections import Counter
 
 from matchmill.plans import dead_letters
+from matchmill.plans.quality import clean_events_backfill
+from matchmill.sources.tables import DLQ_TOPIC, RAW_TOPIC
 from matchmill.sources.topics import FolderTopic
-from matchmill.streaming.gate import dlq_replay
+from matchmill.streaming.delivery import dedup_redelivered_stream
+from matchmill.streaming.gate import Replay, dlq_replay
+from matchmill.streaming.minute import raw_to_minute_report_stream
 from tests import by_hand
 from tests.rows import COUNTRIES, MONDAY, as_bytes, at, init, letter, match, message, purchase, topic, without
 from tests.support import by_position, records, reported, sample_dir, stored, tuples
@@ -50,6 +54,28 @@ def test_a_second_replay_sends_only_newer_letters(spark, arrive, output, counter
     assert tuples(FolderTopic(f"{output}/raw_topic.parquet").read(spark), "msg_offset") == [(0,), (2,)]
 
 
+def test_a_replay_is_not_taken_for_a_copy_of_the_message_at_its_letters_position(spark, arrive, output):
+    data_dir = arrive(raw_topic=[message(5, purchase("ann"))], dlq_topic=[message(5, letter(purchase("bob")))])
+    Replay(FolderTopic(DLQ_TOPIC.path(data_dir)).stream(spark), FolderTopic(RAW_TOPIC.path(data_dir)), output).run()
+
+    assert dedup_redelivered_stream(spark, data_dir).count() == 2
+    assert tuples(raw_to_minute_report_stream(spark, data_dir), "purchase_count") == [(2,)]
+    assert len(by_position(records(clean_events_backfill(spark, data_dir)))) == 2
+
+
+def test_numbers_are_replayed_and_compared_by_their_exact_values(spark, tables):
+    huge = "1e" + "9" * 30
+    groups = [["9007199254740993.0", "9007199254740993"], ["9007199254740992"], ["1e400", "10e399"], ["2e400"]]
+    groups += [["1e-400"], ["0", "-0.0", "0e7"], ["-100", "-1E+2"], ["100"], [huge]]
+    originals = [f'{{"n":[{number}]}}' for group in groups for number in group]
+    data_dir = tables(dlq_topic=topic(*(f'{{"original":{text}}}' for text in originals)))
+
+    sent = [text for _, text in tuples(dlq_replay(spark, data_dir), "msg_offset", "original_json")]
+    assert sent == originals
+    merged = tuples(dead_letters.dlq_replay_dedup(spark, data_dir), "msg_offset", "letters")
+    assert [letters for _, letters in merged] == list(map(len, groups))
+
+
 def test_reprocessing_under_a_fixed_constraint(spark, odd_dir, output, counters):
     letters, expected = by_position(stored(odd_dir, "dlq_topic")), originals(odd_dir)
     rows = records(dead_letters.dlq_fix_and_reprocess(spark, odd_dir, output))

@@ -72,6 +72,12 @@ def test_a_backfill_replaces_only_its_own_partitions(spark, tables, output):
     assert tuples(FolderTopic(f"{output}/dead_letters").read(spark), "msg_offset") == [(1,)]
 
 
+def test_a_backfill_keeps_the_dead_letters_of_other_days(spark, tables, output):
+    for day in (0, 1):
+        quality.clean_events_backfill(spark, tables(raw_topic=[message(day, "not json", MONDAY + day * DAY)]), output)
+    assert tuples(FolderTopic(f"{output}/dead_letters").read(spark), "msg_offset") == [(0,), (1,)]
+
+
 def test_the_end_to_end_batch_reconciles_its_counts(spark, tables, output, counters):
     data_dir = tables(raw_topic=topic(init(7), init("7", platform="PHONE", country="9"), init("bob", time=-1), None))
     report = quality.raw_to_daily_users(spark, data_dir, output)

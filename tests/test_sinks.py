@@ -1,16 +1,17 @@
 """Outputs under reruns, repeated batches and failed writes."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.errors import PySparkException
 
 from matchmill.plans import daily, minute
-from matchmill.sources.sinks import BatchStore, PartitionedTable, Releases
+from matchmill.sources.sinks import BatchStore, MergingStore, PartitionedTable, Releases
 from matchmill.sources.tables import RAW_TOPIC
 from matchmill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.rows import DAY, MINUTE, MONDAY, at, init, message, purchase, topic
-from tests.support import data_files, records, tuples
+from tests.support import assert_matches_sql, data_files, records, tuples
 
 
 def test_a_batch_appears_whole_or_not_at_all_and_only_once(spark, output):
@@ -43,6 +44,17 @@ def test_a_repeated_merge_adds_nothing_twice(spark, output):
     assert tuples(table.read(), "part", "total") == [(0, 10), (1, 5)]
 
 
+def test_a_merging_store_keeps_few_folders_and_can_repeat_a_compaction(spark, output):
+    def add_up(rows):
+        return rows.groupBy("key").sum("total").toDF("key", "total")
+
+    store = MergingStore(spark, output, "key bigint, total bigint", add_up)
+    for batch_id in sorted([*range(18), 7, 8]):
+        store.add(spark.range(batch_id % 2, 2, numPartitions=1).selectExpr("id AS key", "1L AS total"), batch_id)
+    assert tuples(store.read()) == [(0, 9), (1, 18)]
+    assert store.last_batch() == 17 and len(os.listdir(output)) == 9 and store.unmerged(17).count() == 7
+
+
 def test_producers_that_share_a_topic_keep_each_others_messages(spark, tables, output):
     messages = RAW_TOPIC.read(spark, tables(raw_topic=topic(init(), init(), init())))
     shared = FolderTopic(output)
@@ -50,6 +62,8 @@ def test_producers_that_share_a_topic_keep_each_others_messages(spark, tables, o
     shared.publish_new(messages.where("msg_offset = 1"), "batch")
     shared.publish_new(messages.where("msg_offset >= 1"), "batch")
     assert tuples(shared.read(spark), "msg_offset") == [(0,), (1,), (2,)]
+    shared.publish_new(messages, "another batch")
+    assert len(set(tuples(shared.read(spark), "topic_partition", "msg_offset"))) == 6
 
 
 def test_kafka_topics_are_addressed_by_url_and_seen_with_the_topic_columns(spark):
@@ -93,6 +107,15 @@ def test_daily_loads_restate_only_the_dates_that_get_new_users(spark, tables, ou
     assert data_files(f"{output}/daily_distinct_users/event_date={sunday}") == untouched
 
 
+def test_daily_loads_that_are_cut_within_a_day_end_like_one_run(spark, arrive, output):
+    arrivals = [("ann", MONDAY), ("bob", MONDAY + MINUTE), ("cy", MONDAY + DAY), ("cy", MONDAY - 1), ("ann", MONDAY)]
+    rows = [message(offset, init(user), arrived) for offset, (user, arrived) in enumerate(arrivals)]
+    for delivered in (rows[:1], rows[1:3], rows[3:]):
+        changes = daily.daily_users_incremental(spark, data_dir := arrive(clean_topic=delivered), output)
+        assert_matches_sql(changes, "daily_users_incremental", data_dir)
+    assert tuples(spark.read.parquet(f"{output}/daily_distinct_users"), "distinct_users") == [(3,)]
+
+
 def test_a_new_release_of_the_minute_reports_leaves_the_old_one_readable(spark, tables, output):
     data_dir = tables(clean_topic=topic(purchase(), purchase(time=MONDAY + MINUTE)))
     releases, readers = Releases(spark, f"{output}/minute_reports"), []

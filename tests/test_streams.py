@@ -1,21 +1,55 @@
 """Streaming jobs across micro-batch borders, stops and restarts."""
 
 import datetime
-import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchmill import catalog
-from matchmill.sources.backlog import MICRO_BATCH_BYTES_SETTING, Backlog
-from matchmill.sources.tables import CLEAN_TOPIC, INIT_LOG, PURCHASE_LOG, TABLES
+from matchmill.operators.aggregates import DAY_SLOTS
+from matchmill.sources.backlog import MICRO_BATCH_BYTES_SETTING, stream_at_once
+from matchmill.sources.tables import CLEAN_TOPIC, INIT_LOG, TABLES
 from matchmill.statements import stated_jobs
-from matchmill.streaming import archive, delivery, gate, journeys, minute, windows
-from matchmill.streaming.job import run_in_arrival_order
+from matchmill.streaming import archive, closing, delivery, gate, journeys, minute, reprocessing, windows
+from matchmill.streaming.ordering import Intake, run_in_arrival_order
 from tests import odd_rows
-from tests.rows import HOUR, MINUTE, MONDAY, at, init, log, match, message, purchase, topic
-from tests.support import assert_matches_sql, data_files, forget_last_commits, records, reported, stored, tuples
+from tests.rows import DAY, HOUR, MINUTE, MONDAY, at, init, log, match, message, purchase, topic, won
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    forget_last_commits,
+    records,
+    reported,
+    stored,
+    tuples,
+)
+
+# The jobs that sort their input, each with a number of events that cuts the odd rows into a few micro-batches.
+ORDERED_JOBS = {
+    "minute_purchase_metrics_stream": 300,
+    "minute_revenue_by_country_stream": 300,
+    "minute_matches_by_country_stream": 300,
+    "enriched_stores_restart_stream": 300,
+    "raw_to_minute_report_stream": 300,
+    "player_sessions_stream": 200,
+    "init_to_purchase_stream": 150,
+    "enrich_wait_for_init_stream": 200,
+    "hourly_close_stream": 300,
+    "watermarked_purchase_metrics_stream": 60,
+    "approx_purchase_metrics_stream": 60,
+    "sliding_product_revenue_stream": 60,
+}
+# These two take their input by offset or all at once, and have resumption tests of their own.
+BY_ARRIVAL = sorted(set(stated_jobs()) - {"hourly_close_stream", "gate_replay_cycle_stream"})
+
+
+@pytest.fixture
+def micro_batch_bytes(spark):
+    yield lambda size: spark.conf.set(MICRO_BATCH_BYTES_SETTING, size)
+    spark.conf.unset(MICRO_BATCH_BYTES_SETTING)
 
 
 def in_three_deliveries(tables: dict[str, list]) -> list[dict[str, list]]:
@@ -35,7 +69,7 @@ def in_three_deliveries(tables: dict[str, list]) -> list[dict[str, list]]:
     return deliveries
 
 
-@pytest.mark.parametrize("job", [name for name in stated_jobs() if name.endswith("_stream")])
+@pytest.mark.parametrize("job", [name for name in BY_ARRIVAL if name.endswith("_stream")])
 def test_odd_rows_in_three_runs_with_a_repeated_micro_batch(spark, arrive, output, job):
     for number, delivered in enumerate(in_three_deliveries(odd_rows.tables(seed=7))):
         data_dir = arrive(**delivered)
@@ -80,7 +114,7 @@ def test_a_batch_without_facts_appends_nothing_and_a_damaged_store_fails(spark,
     run_in_arrival_order(minute.Enricher, spark, arrive(clean_topic=topic(init())), output, CLEAN_TOPIC)
     assert not data_files(f"{output}/enriched_purchases") and not data_files(f"{output}/enriched_players")
 
-    with open(f"{output}/user_dim/batch_id=0/damaged.parquet", "w") as damaged:
+    with open(f"{output}/user_dim/layer-0-0/damaged.parquet", "w") as damaged:
         damaged.write("made up for the test: not Parquet")
     with pytest.raises(StreamingQueryException):
         run_in_arrival_order(minute.Enricher, spark, arrive(clean_topic=topic(purchase())), output, CLEAN_TOPIC)
@@ -90,7 +124,7 @@ def test_closed_minutes_drop_their_state_and_set_untimely_purchases_aside(spark,
     times = [MONDAY, MONDAY + MINUTE - 1, MONDAY + MINUTE, MONDAY + 16 * MINUTE]
     rows = [message(offset, purchase(time=time), time) for offset, time in enumerate(times)]
     data_dir = tables(clean_topic=[*rows, message(9, purchase(time=MONDAY + 999 * HOUR))])
-    job = windows.ClosedMinutes(*Backlog(spark, data_dir, [CLEAN_TOPIC], output).streams, output, f"{output}/progress")
+    job = windows.ClosedMinutes(stream_at_once(spark, data_dir, CLEAN_TOPIC), output, f"{output}/progress")
     queries = job.start()
     for query in queries:
         query.awaitTermination()
@@ -147,33 +181,118 @@ def test_the_archive_has_one_file_per_partition_and_keeps_unreadable_bytes(spark
     ]
 
 
-def test_a_large_backlog_arrives_whole_and_in_order_and_resumes_after_a_stop(spark, odd_dir, output):
-    logs = [INIT_LOG, PURCHASE_LOG]
-    size = sum(os.path.getsize(table.path(odd_dir)) for table in logs)
-    seen: list[list] = []
-
-    def read_new_rows(backlog: Backlog, stop_after: int | None) -> None:
-        arrivals = backlog.streams[0].select("logged_at").union(backlog.streams[1].select("logged_at"))
-        writer = arrivals.writeStream.foreachBatch(lambda batch, _: seen.append(sorted(tuples(batch))))
-        writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/reader").awaitTermination()
-        if len(seen) == stop_after:
-            raise InterruptedError
+def test_a_full_volume_of_the_archive_is_never_rewritten(spark, arrive, output):
+    archive.clean_archive_stream(spark, arrive(clean_topic=topic(init(), init())), output, full_file_rows=2)
+    full = data_files(f"{output}/archive")
+    manifest = archive.clean_archive_stream(spark, arrive(clean_topic=[message(2, init())]), output, full_file_rows=2)
+    assert full < data_files(f"{output}/archive") and tuples(manifest, "messages") == [(3,)]
 
-    spark.conf.set(MICRO_BATCH_BYTES_SETTING, size // 3)
-    try:
-        with pytest.raises(InterruptedError):
-            (backlog := Backlog(spark, odd_dir, logs, output)).replay(lambda: read_new_rows(backlog, stop_after=1))
-    finally:
-        spark.conf.unset(MICRO_BATCH_BYTES_SETTING)
-    (backlog := Backlog(spark, odd_dir, logs, output, min_slices=2)).replay(lambda: read_new_rows(backlog, None))
 
-    assert len(seen) == 3
-    assert sum(seen, []) == sorted((row["logged_at"],) for table in logs for row in stored(odd_dir, table.name))
+def test_an_intake_passes_on_every_row_in_order_in_several_micro_batches(spark, odd_dir, output):
+    intake = Intake(stream_at_once(spark, odd_dir, INIT_LOG), "logged_at", output, rows_per_batch=60)
+    intake.run()
+    seen: list[list] = []
+    writer = intake.stream.writeStream.foreachBatch(lambda batch, _: seen.append(tuples(batch, "logged_at")))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/reader").awaitTermination()
+
+    assert len(seen) >= 3
+    assert sum(seen, []) == sorted((row["logged_at"],) for row in stored(odd_dir, "init_log"))
+
+
+@pytest.mark.parametrize("job", ORDERED_JOBS)
+def test_an_unordered_backlog_in_several_slices(spark, odd_dir, output, micro_batch_bytes, job):
+    micro_batch_bytes(40 * ORDERED_JOBS[job])
+    result = catalog.jobs()[job](spark, odd_dir, output)
+    assert any(Path(output).glob("checkpoints/*/m*/commits/1"))
+    if job in stated_jobs():
+        assert_matches_sql(result, job, odd_dir)
+    else:
+        micro_batch_bytes(2**30)
+        assert_same_rows(records(result), records(catalog.jobs()[job](spark, odd_dir)))
+
+
+@pytest.mark.parametrize("size", [1, 2**30])
+def test_a_purchase_from_a_lagging_partition_counts_at_any_batch_size(spark, arrive, output, micro_batch_bytes, size):
+    micro_batch_bytes(size)
+    first = [message(0, purchase("x"), MONDAY + 5000), message(1, purchase("y"), MONDAY + 6000)]
+    for delivered in (first, [message(0, purchase("z"), MONDAY + 5000, partition=1)]):
+        metrics = minute.minute_purchase_metrics_stream(spark, arrive(clean_topic=delivered), output)
+    assert tuples(metrics, "purchase_count", "distinct_users") == [(3, 3)]
+
+
+def test_an_init_just_behind_the_clock_counts_and_one_far_behind_is_set_aside(spark, arrive, output, counters):
+    inits = log({"user_id": "ann", "time_ms": MONDAY + time} for time in (9 * HOUR, 9 * HOUR - 1000, 0))
+    for delivered in (inits[:1], inits):
+        conversions = journeys.init_to_purchase_stream(spark, arrive(init_log=delivered), output)
+    assert tuples(conversions, "init_event_id") == [(0,), (1,)]
+    assert tuples(spark.read.parquet(f"{output}/opening_conversions_too_late"), "event_id") == [(2,)]
+    assert [line["rows"] for line in reported(counters, "too_late")] == [1]
+
+
+def test_a_purchase_from_behind_the_watermark_is_set_aside(spark, arrive, output):
+    times = [MONDAY + minutes * MINUTE for minutes in (60, 45, 44)]
+    rows = [message(0, purchase(time=time), time, partition) for partition, time in enumerate(times)]
+    for delivered in (rows[:1], rows[1:]):
+        metrics = windows.approx_purchase_metrics_stream(spark, arrive(clean_topic=delivered), output)
+    assert tuples(metrics, "window_start") == [(at(times[1]),), (at(times[0]),)]
+    assert tuples(spark.read.parquet(f"{output}/estimated_minutes_too_late"), "ts") == [(at(times[2]),)]
+
+
+def test_the_minute_job_never_reads_stored_events_and_wrong_dates_share_folders(spark, arrive, output):
+    wrong_clocks = [purchase(time=day * DAY) for day in range(10_000)]
+    minute.minute_revenue_by_country_stream(spark, arrive(clean_topic=topic(*wrong_clocks)), output)
+    for name in data_files(f"{output}/enriched_purchases"):
+        Path(output, "enriched_purchases", name).write_text("made up for the test: not Parquet")
+    data_dir = arrive(clean_topic=[message(10_000, wrong_clocks[0], MONDAY + HOUR)])
+
+    revenue = minute.minute_revenue_by_country_stream(spark, data_dir, output)
+    assert tuples(revenue.groupBy("revenue").count()) == [(2.0, 1), (1.0, 9999)]
+    assert sum(path.is_dir() for path in Path(output).rglob("*")) < 3 * DAY_SLOTS
+
+
+def test_a_batch_of_one_match_writes_only_its_players(spark, arrive, output):
+    matches = log(won(f"winner {number}", f"loser {number}") for number in range(200))
+    delivery.player_state_stream(spark, arrive(match_log=matches[1:]), output)
+    before = data_files(f"{output}/player_state")
+    assert delivery.player_state_stream(spark, arrive(match_log=matches), output).count() == 400
+    after = data_files(f"{output}/player_state")
+    assert before < after
+    assert spark.read.parquet(*(f"{output}/player_state/{name}" for name in after - before)).count() == 2
+
+
+def test_an_hour_closes_once_when_the_slowest_partition_has_passed_it(spark, arrive, output, counters):
+    fast = [message(offset, purchase(), MONDAY + hours * HOUR) for offset, hours in enumerate([0, 2, 0])]
+    slow = [message(offset, purchase("bob"), MONDAY + offset * HOUR, partition=1) for offset in (0, 1)]
+    columns = "hour_start", "closed", "messages", "buyers"
+
+    hours = closing.hourly_close_stream(spark, arrive(clean_topic=fast), output, partitions=[0, 1])
+    assert tuples(hours, *columns) == [(at(MONDAY), False, 1, 1), (at(MONDAY + 2 * HOUR), False, 2, 1)]
+    forget_last_commits(output)
+    hours = closing.hourly_close_stream(spark, arrive(clean_topic=slow), output)
+    assert tuples(hours.where("closed"), *columns) == [(at(MONDAY), True, 2, 2)]
+    assert spark.read.parquet(f"{output}/closed_hours").count() == 1
+    assert [each["last_offset"] for each in reported(counters, "hour_closer")[-1]["partitions"]] == [2, 1]
+
+
+def test_the_reprocessing_loop_recovers_what_the_fix_allows(spark, tables, output, counters):
+    data_dir = tables(raw_topic=2 * topic(*(purchase(product=name) for name in ("a.b", "große.b.c", "plain")), "{"))
+    for _ in range(2):
+        assert tuples(reprocessing.gate_replay_cycle_stream(spark, data_dir, output).drop("topic_partition")) == [
+            (0, None, "clean", "A"),
+            (1, None, "transform", None),
+            (2, None, "transform", None),
+            (3, None, "decode", None),
+            (4, 1, "clean", "GROSSE"),
+            (5, 2, "transform", None),
+        ]
+    assert reported(counters, "gate_replay_cycle")[0] == {"replayed": 2, "skipped": 1, "recovered": 1}
+    failures = reported(counters, "quality_gate_failures")
+    assert failures[0] == {"batch_id": 0, "transform: rule 5": 2, "decode: bad_json": 1}
 
 
 def test_the_restart_drill_really_stops_and_runs_several_micro_batches(spark, tables, output):
     data_dir = tables(clean_topic=topic(purchase(), match(), init(country_name="Aldermere"), purchase(), match()))
-    drill = run_in_arrival_order(minute.RestartDrill, spark, data_dir, output, CLEAN_TOPIC, min_slices=2)
+    drill = run_in_arrival_order(minute.RestartDrill, spark, data_dir, output, CLEAN_TOPIC, rows_per_batch=3)
     assert (drill.stopped_after, drill.purchases.last_batch()) == (0, 1)
     of_ann = records(drill.enriched().where("user_id = 'ann'").orderBy("msg_offset"))
     assert [row["country_name"] for row in of_ann] == ["UNKNOWN", "UNKNOWN", "Aldermere", "Aldermere"]
