@@ -1,9 +1,9 @@
 """Exact Jaccard self-join of the documents' word n-gram sets, by prefix trees.
 
 1. N-grams get one global order, in which those made of rare words come first.
-2. Equal sets are collapsed. Two similar sets share an n-gram within a short prefix of that order, so only prefixes
-   are shuffled, and the sets under one n-gram are sent to the bucket of their first member. Near copies share
-   most of their prefixes and so meet in few buckets.
+2. Equal sets are collapsed. Two similar sets share a good part of a short prefix of that order, so only prefixes are
+   shuffled, and a set that shares too little with all others is done. The remaining sets under one n-gram are sent to
+   the bucket of their first member. Near copies share most of their prefixes and so meet in few buckets.
 3. A bucket, cut into tiles if it is large, stores its sets in a prefix tree. All probing sets walk it together:
    overlaps along a common path are counted once, and a subtree is left when the remaining lengths show that no set
    in it can be similar enough.
@@ -55,10 +55,11 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, sets_per_c
     shingler = _Shingler(n, ratio, docs.sparkSession.sparkContext.broadcast(_word_commonness(texts)))
 
     with workspace(docs.sparkSession) as work:
-        schema = "n_shingles bigint, digest string, prefix array<bigint>"
+        schema = "n_shingles bigint, spare bigint, must_share bigint, digest string, prefix array<bigint>"
         rows = work.save(annotate(texts, "text", shingler.summaries, schema, ["row_key"]))
         rows = rows.withColumn("doc_id", F.col("row_key.doc_id"))
-        items = work.save(clusters.collapse_copies(rows, "doc_id", "row_key", "n_shingles", "prefix"))
+        payload = "row_key", "n_shingles", "spare", "must_share", "prefix"
+        items = work.save(clusters.collapse_copies(rows, "doc_id", *payload))
         tiles = _tiles(work, texts, items, shingler, sets_per_chunk)
         found = work.save(map_groups(tiles, "tile", partial(_join_tile, ratio), clusters.FINDINGS))
         labelled = clusters.label_rows(work, rows, "doc_id", items, clusters.gather_clusters(work, found))
@@ -90,9 +91,14 @@ def _word_commonness(texts: DataFrame) -> np.ndarray:
     return levels
 
 
-def _prefix_lengths(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
-    """A similar set lacks fewer than this many of a set's n-grams, so it holds one of the first this many."""
-    return np.minimum(sizes, sizes + (-sizes * ratio.numerator // ratio.denominator) + 1)
+def _spare(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """How many of a set's n-grams a similar set may lack. Their k-th common n-gram is within the first spare + k."""
+    return sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
+
+
+def _margin(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """The k for which a set lists its first spare + k n-grams as its prefix."""
+    return np.minimum(1 + _spare(sizes, ratio) // 2, sizes - _spare(sizes, ratio))
 
 
 @dataclass(frozen=True)
@@ -121,11 +127,14 @@ class _Shingler:
     def summaries(self, texts: pa.Array) -> dict:
         sets = list(self._sorted_sets(texts))
         sizes = np.array([len(ngrams) for ngrams in sets])
-        lengths = _prefix_lengths(sizes, self.ratio)
+        spare = _spare(sizes, self.ratio)
+        lengths = spare + _margin(sizes, self.ratio)
         digests = [xxhash.xxh3_128_hexdigest(ngrams) if len(ngrams) else None for ngrams in sets]
         prefixes = np.concatenate([ngrams[:length] for ngrams, length in zip(sets, lengths)])
         return {
             "n_shingles": sizes,
+            "spare": spare,
+            "must_share": _margin(sizes - spare, self.ratio),
             "digest": pa.array(digests, pa.string()),
             "prefix": ragged.to_arrow(prefixes, ragged.offsets_of(lengths)),
         }
@@ -135,20 +144,28 @@ class _Shingler:
         return {"ngrams": ragged.to_arrow(np.concatenate(sets), ragged.offsets_of([len(ngrams) for ngrams in sets]))}
 
 
-def _memberships(work: Workspace, items: DataFrame) -> DataFrame:
-    """Each ``item`` in each ``bucket``, with the ``keys``: those of its prefix's n-grams that lead there."""
+def _shared_postings(work: Workspace, items: DataFrame) -> DataFrame:
+    """Each ``ngram`` of each ``item``'s prefix that is in another prefix too, with its first item as ``bucket``."""
     postings = items.select("item", F.explode("prefix").alias("ngram"))
     shared = work.save(
         postings.groupBy("ngram").agg(F.min("item").alias("bucket"), F.count("*").alias("sets")).where("sets > 1")
     )
     routed = salted_join(postings, shared.drop("sets"), "ngram", ["item"], hot_keys_by_size(shared.drop("bucket")))
-    return routed.where("bucket IS NOT NULL").groupBy("item", "bucket").agg(F.collect_list("ngram").alias("keys"))
+    return routed.where("bucket IS NOT NULL")
+
+
+def _memberships(work: Workspace, items: DataFrame) -> DataFrame:
+    """Each item that can have a partner, in each ``bucket``, with the n-grams that lead there as ``keys``."""
+    sharing = _shared_postings(work, items).groupBy("item").count()
+    hopeful = items.join(sharing, "item").where("count >= must_share")
+    hopeful = work.save(hopeful.withColumn("prefix", F.expr("slice(prefix, 1, spare + 1)")))
+    members = _shared_postings(work, hopeful).groupBy("item", "bucket").agg(F.collect_list("ngram").alias("keys"))
+    return members.join(hopeful.select("item", "row_key", "copies", "n_shingles"), "item")
 
 
 def _tiles(work: Workspace, texts: DataFrame, items: DataFrame, shingler: _Shingler, per_chunk: int) -> DataFrame:
-    """The whole sets of the items that share a prefix n-gram, dealt into tiles of bounded size."""
-    details = items.select("item", "row_key", "copies", "n_shingles")
-    members = work.save(_memberships(work, items).join(details, "item"))
+    """The whole sets of the items that can have a partner, dealt into tiles of bounded size."""
+    members = work.save(_memberships(work, items))
     weight = F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET)
     buckets = members.groupBy("bucket").agg(F.least(F.ceil(weight / per_chunk), F.count("*")).alias("chunks"))
     requests = (
