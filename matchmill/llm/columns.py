@@ -17,7 +17,8 @@ def words(text: Column | str) -> Column:
 
 def row_key() -> Column:
     """Joins findings back to their documents even if ids are null or repeated: rows of one key are equal."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version")).alias("row_key")
+    # With exactly the type of a stored key, a join needs no cast and so can reuse a partitioning by the key.
+    return F.struct("doc_id", F.hash("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def held_out(folds: int = 5) -> Column:
