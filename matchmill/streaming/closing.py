@@ -23,8 +23,8 @@ class HourCloser(SettlingJob):
     """Publishes the control totals of each hour of arrival once, when all ``partitions`` have passed it.
 
     A message's clock is the newest arrival up to its offset, so the clocks of a partition never go back. An open hour
-    is kept as one row per buyer and one for everything else. A message of a partition that is not listed fails the
-    job, since hours would close without waiting for it.
+    is kept as one row per buyer and one for everything else. A partition that is not listed is waited for from
+    its first message on. If that belongs to an hour that is closed already, the job fails rather than restate it.
     """
 
     def __init__(self, clean: DataFrame, output: str, checkpoint: str, partitions: Sequence[int]):
@@ -47,12 +47,13 @@ class HourCloser(SettlingJob):
         self._progress = CarryOver(self.spark, f"{output}/partition_progress", progress)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # There is one row of progress for each topic partition.
         before = self._progress.left_by(batch_id - 1)
         with cached(batch):
+            self._refuse_closed_hours(batch.join(F.broadcast(before), "topic_partition", "left_anti"), batch_id)
             passed_micros = self._advance(before.union(batch.select(*POSITION, "broker_ts")), batch_id)
             newest = Running("max", "broker_ts")
             clocked = ordered_window(batch, ["topic_partition"], ["msg_offset"], POSITION, clock=newest)
-            # There is one row of progress for each topic partition.
             clocked = clocked.join(F.broadcast(before), "topic_partition", "left")
             hourly = clocked.withColumn("hour_start", floor_time("greatest(clock, last_clock)", HOUR_MS))
             carried = self.carried_into(batch_id)
@@ -60,16 +61,21 @@ class HourCloser(SettlingJob):
             is_passed = F.unix_micros("hour_start") + 1000 * HOUR_MS <= F.lit(passed_micros)
             self.write(rows.withColumn("settled", F.coalesce(is_passed, F.lit(False))), batch_id)
 
+    def _refuse_closed_hours(self, newcomers: DataFrame, batch_id: int) -> None:
+        starts = newcomers.groupBy("topic_partition").agg(F.expr("unix_millis(min_by(broker_ts, msg_offset))"))
+        if first_clocks := dict(starts.collect()):
+            (end,) = self.settled.read(batch_id - 1).selectExpr(f"unix_millis(max(hour_start)) + {HOUR_MS}").first()
+            if late := sorted(number for number, clock in first_clocks.items() if end is not None and clock < end):
+                raise ValueError(f"partitions {late} begin in hours that were closed without waiting for them")
+
     def _advance(self, seen: DataFrame, batch_id: int) -> int | None:
         """Record and report each partition's progress. Returns the moment that all have reached, if all have begun."""
         furthest = (F.max(name).alias(name) for name in ("last_offset", "last_clock"))
         self._progress.put(seen.groupBy("topic_partition").agg(*furthest), batch_id)
         columns = "topic_partition", "last_offset", "unix_micros(last_clock) AS clock_micros"
         progress = self._progress.left_by(batch_id).selectExpr(*columns).collect()
-        if unknown := {row.topic_partition for row in progress} - self._partitions:
-            raise ValueError(f"messages of partitions {sorted(unknown)}, which are not among those to wait for")
         report("hour_closer", {"batch_id": batch_id, "partitions": [row.asDict() for row in sorted(progress)]})
-        has_all = len(progress) == len(self._partitions)
+        has_all = self._partitions <= {row.topic_partition for row in progress}
         return min((row.clock_micros for row in progress), default=None) if has_all else None
 
     def output_rows(self, rows: DataFrame) -> DataFrame:

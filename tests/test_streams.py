@@ -272,6 +272,8 @@ def test_an_hour_closes_once_when_the_slowest_partition_has_passed_it(spark, arr
     assert tuples(hours.where("closed"), *columns) == [(at(MONDAY), True, 2, 2)]
     assert spark.read.parquet(f"{output}/closed_hours").count() == 1
     assert [each["last_offset"] for each in reported(counters, "hour_closer")[-1]["partitions"]] == [2, 1]
+    with pytest.raises(StreamingQueryException, match="closed without waiting"):
+        closing.hourly_close_stream(spark, arrive(clean_topic=[message(0, init(), partition=2)]), output)
 
 
 def test_the_reprocessing_loop_recovers_what_the_fix_allows(spark, tables, output, counters):
