@@ -17,6 +17,7 @@ from matchmill.llm.words import STEP, Words, load_bytes, mix, number_values
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_LETTER_BYTES = np.array([byte > 0x7F or chr(byte).isalpha() for byte in range(256)])
 _SUBWORD_BYTES = (2, 3, 4)
 _BUCKET_BITS = 18
 _DIMENSIONS = 8
@@ -44,7 +45,7 @@ class LanguageModel:
         return _softmax(means @ self.weights * trust[:, None])
 
     def judge(self, texts: pa.Array) -> dict:
-        words = Words(pc.utf8_lower(texts))
+        words = _letter_words(texts)
         numbers, places = number_values(words.hashes)
         buckets, offsets = _subwords(words, places)
         counts = ragged.sums(np.diff(offsets)[numbers], words.offsets)
@@ -105,6 +106,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _letter_words(texts: pa.Array) -> Words:
+    """Lower-cased words without ASCII digits and symbols, which would tie a kind of junk to a language."""
+    return Words(pc.utf8_lower(texts), _LETTER_BYTES)
+
+
 def _subwords(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash buckets of the byte n-grams of the words at ``places``, as lists. A space marks each end of a word."""
     lengths = words.ends[places] - words.starts[places] + 2
@@ -120,7 +126,7 @@ def _subwords(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _draw_subwords(texts: pa.Array) -> dict:
     """For each text, its number of subwords followed by some of them, drawn by a hash of the text."""
-    words = Words(pc.utf8_lower(texts))
+    words = _letter_words(texts)
     buckets, offsets = _subwords(words, np.arange(len(words.starts)))
     starts, counts = offsets[words.offsets[:-1], None], np.diff(offsets[words.offsets])[:, None]
     draws = mix(ragged.sums(words.hashes, words.offsets)[:, None] + np.arange(_SUBWORDS_PER_EXAMPLE, dtype=np.uint64))

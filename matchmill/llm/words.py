@@ -54,16 +54,20 @@ class Words:
     """The runs of bytes between ASCII white space in an array of texts. A null text has none.
 
     Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``offsets[t]`` up to ``offsets[t + 1]``.
+    ``word_bytes`` can instead say of each of the 256 byte values whether words are made of it.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray | None = None):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, borders, content = texts.buffers()
         borders = np.frombuffer(borders, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         self.data = np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]]
         self.byte_offsets = borders - borders[0]
 
-        inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
+        if word_bytes is None:
+            inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
+        else:
+            inside = word_bytes[self.data]
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.byte_offsets] = False
