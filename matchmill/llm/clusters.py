@@ -34,6 +34,12 @@ def collapse_copies(rows: DataFrame, row_id: str, *payload: str) -> DataFrame:
     )
 
 
+def with_group_totals(work: Workspace, members: DataFrame, group: str, *totals: Column) -> DataFrame:
+    """Give each saved ``item`` the aggregates of its group. Unlike a window, this can split a group over tasks."""
+    groups = work.save(members.groupBy(group).agg(F.count("*").alias("_size"), *totals))
+    return salted_join(members, groups.drop("_size"), group, ["item"], hot_keys_by_size(groups.select(group, "_size")))
+
+
 def deal_into_tiles(members: DataFrame, group: str, chunk: Column, chunks_to_meet: Column) -> DataFrame:
     """Copy each member into one ``tile`` for each of the first ``chunks_to_meet`` chunks of its group.
 
@@ -108,10 +114,8 @@ def label_rows(work: Workspace, rows: DataFrame, row_id: str, items: DataFrame,
         .where("copies > 1 OR cluster IS NOT NULL")
         .withColumns({"cluster": F.coalesce("cluster", "item"), "partners": F.zeroifnull("partners")})
     )
-    names = linked.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
-    labels = salted_join(linked, names, "cluster", ["item"]).selectExpr(
-        "digest", "copies - 1 + partners AS n_links", "component_id"
-    )
+    named = with_group_totals(work, linked, "cluster", F.min("first_id").alias("component_id"))
+    labels = named.selectExpr("digest", "copies - 1 + partners AS n_links", "component_id")
     labelled = salted_join(rows, labels, "digest", [row_id], hot_keys_by_size(linked.select("digest", "copies")))
     return labelled.withColumns(
         {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", row_id)}

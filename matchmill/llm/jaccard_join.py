@@ -35,6 +35,8 @@ _HASH_BITS = 54
 _MOST_COMMON = (1 << (63 - _HASH_BITS)) - 1
 # A set of this many n-grams weighs as much in a tile as one more set.
 _NGRAMS_PER_SET = 512
+# A bucket gets about one pair of chunks for this many of its sets.
+_SETS_PER_TILE = 24
 
 
 def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, sets_per_chunk: int = 1024) -> DataFrame:
@@ -55,12 +57,8 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, sets_per_c
     shingler = _Shingler(n, ratio, docs.sparkSession.sparkContext.broadcast(_word_commonness(texts)))
 
     with workspace(docs.sparkSession) as work:
-        schema = "n_shingles bigint, spare bigint, must_share bigint, digest string, prefix array<bigint>"
-        rows = work.save(annotate(texts, "text", shingler.summaries, schema, ["row_key"]))
-        rows = rows.withColumn("doc_id", F.col("row_key.doc_id"))
-        payload = "row_key", "n_shingles", "spare", "must_share", "prefix"
-        items = work.save(clusters.collapse_copies(rows, "doc_id", *payload))
-        tiles = _tiles(work, texts, items, shingler, sets_per_chunk)
+        rows, items, members = _sort_into_buckets(work, texts, shingler)
+        tiles = _tiles(work, texts, members, shingler, sets_per_chunk)
         found = work.save(map_groups(tiles, "tile", partial(_join_tile, ratio), clusters.FINDINGS))
         labelled = clusters.label_rows(work, rows, "doc_id", items, clusters.gather_clusters(work, found))
         return work.keep(labelled.select("doc_id", "n_shingles", "component_id", "n_links", "row_key"))
@@ -163,13 +161,24 @@ def _memberships(work: Workspace, items: DataFrame) -> DataFrame:
     return members.join(hopeful.select("item", "row_key", "copies", "n_shingles"), "item")
 
 
-def _tiles(work: Workspace, texts: DataFrame, items: DataFrame, shingler: _Shingler, per_chunk: int) -> DataFrame:
+def _sort_into_buckets(work: Workspace, texts: DataFrame, shingler: _Shingler) -> tuple[DataFrame, ...]:
+    """The rows with their digests, the different sets as items, and their memberships. The prefixes are let go."""
+    schema = "n_shingles bigint, spare bigint, must_share bigint, digest string, prefix array<bigint>"
+    payload = "row_key", "n_shingles", "spare", "must_share", "prefix"
+    with workspace(texts.sparkSession) as step:
+        rows = step.save(annotate(texts, "text", shingler.summaries, schema, ["row_key"]))
+        rows = rows.withColumn("doc_id", F.col("row_key.doc_id"))
+        items = step.save(clusters.collapse_copies(rows, "doc_id", *payload))
+        return tuple(work.save(table.drop("prefix")) for table in (rows, items, _memberships(step, items)))
+
+
+def _tiles(work: Workspace, texts: DataFrame, members: DataFrame, shingler: _Shingler, per_chunk: int) -> DataFrame:
     """The whole sets of the items that can have a partner, dealt into tiles of bounded size."""
-    members = work.save(_memberships(work, items))
-    weight = F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET)
-    buckets = members.groupBy("bucket").agg(F.least(F.ceil(weight / per_chunk), F.count("*")).alias("chunks"))
+    to_fit = F.least(F.ceil(F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET) / per_chunk), F.count("*"))
+    # A bucket's work grows with the square of its size, so it is shared out long before it outgrows one task's memory.
+    to_share = F.floor(F.sqrt(F.count("*") / _SETS_PER_TILE))
     requests = (
-        salted_join(members, buckets, "bucket", ["item"])
+        clusters.with_group_totals(work, members, "bucket", F.greatest(to_fit, to_share).alias("chunks"))
         .groupBy("row_key", "item", "copies")
         .agg(F.collect_list(F.struct("bucket", "keys", "chunks")).alias("buckets"))
     )
