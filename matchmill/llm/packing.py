@@ -40,7 +40,7 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     capacity: int = 4096,
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 4 << 20,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Pack the rows of ``doc_id`` and ``text`` into sequences of ``capacity`` tokens. Returns one row per piece.

@@ -1,7 +1,8 @@
 """Token ids of many texts, with a ``tokenizers`` vocabulary."""
 
+import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,13 @@ class TextEncoder:
         return self._ids[ragged.ranges(starts, lengths)], ragged.offsets_of(lengths)[words.offsets]
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = []
+        ids, offsets = array("I"), array("q", [0])
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL]
-            lists += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), ragged.offsets_of([len(ids) for ids in lists])
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return np.asarray(ids), np.asarray(offsets)
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
@@ -69,4 +72,6 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
     """This process's encoder for a tokenizer's JSON, so that its memory of words lasts from task to task."""
+    # A task has one core, so further threads would only cost time and memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(Tokenizer.from_str(definition))
