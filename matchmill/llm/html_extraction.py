@@ -17,6 +17,10 @@ from matchmill.llm.batches import annotate
 from matchmill.llm.boosting import BoostedTrees, fit_trees
 from matchmill.llm.dom import Forest
 from matchmill.llm.page_layouts import MAIN_LETTER, example_pages
+from matchmill.llm.sampling import bounded_sample
+
+# A low guess at the share of pages that have an article element.
+_MARKED_SHARE = 0.25
 
 
 def extract_text(pages: DataFrame, model: BoostedTrees, carry: tuple[str, ...] = ("page_id",)) -> DataFrame:
@@ -38,7 +42,8 @@ def train_extractor(
     such pages, or an empty one, gives a model of the layouts alone.
     """
     marked = pages.select("html").where((F.octet_length("html") <= max_page_bytes) & F.col("html").contains("<article"))
-    crawled = Forest(row.html for row in marked.orderBy(F.xxhash64("html", F.lit(seed))).take(max_pages))
+    sample = bounded_sample(marked, F.xxhash64("html", F.lit(seed)), max_pages, _MARKED_SHARE * pages.count())
+    crawled = Forest(row.html for row in sample.collect())
     generated = Forest(example_pages(layouts, seed))
 
     is_main = np.zeros(len(generated.parents), bool)
