@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame
 
+from matchmill.llm.workspace import spread_by
+
 Batches = Iterator[pa.RecordBatch]
 
 # The working arrays of this much text are a few tens of megabytes.
@@ -97,6 +99,4 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], d
             groups = (batch.slice(start, end - start) for start, end in borders)
             yield pa.concat_batches([pa.RecordBatch.from_pydict(function(group)) for group in groups])
 
-    # A stated number of partitions keeps Spark from merging small ones, whose work is not small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(rows.repartition(partitions, key).sortWithinPartitions(key), apply, schema)
+    return map_batches(spread_by(rows, key).sortWithinPartitions(key), apply, schema)

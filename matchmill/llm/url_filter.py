@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmill.llm.columns import let
-from matchmill.llm.workspace import Workspace, workspace
+from matchmill.llm.workspace import Workspace, spread_by, workspace
 from matchmill.operators.skew import hot_keys_by_size, salted_join
 
 VERDICTS = ("allow", "block")
@@ -56,7 +56,8 @@ def filter_urls(
     with workspace(pages.sparkSession) as work:
         urls = work.save(_with_rule(rows.groupBy("url").agg(F.count("*").alias("copies")), rules))
         unseen = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-        ngrams = urls.select(
+        # A URL turns into some fifty rows, so a table of few files is work for many tasks.
+        ngrams = spread_by(urls, "url").select(
             "url", F.when(~unseen, F.col("ruling")).alias("label"), F.explode(_ngrams(order + 1)).alias("ngram")
         )
         scored = work.keep(urls.join(_scores(work, ngrams, order, max_broadcast_ngrams), "url"))

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and running totals over them."""
+"""Intermediate tables in the cluster's shared folder, and ways to lay their rows out over tasks."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -35,6 +35,11 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(folder)
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a key. Stating the number of partitions keeps Spark from merging small ones that are much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def with_total_before(
     work: Workspace, rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
