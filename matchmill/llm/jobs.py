@@ -18,6 +18,7 @@ from matchmill.llm import (
 from matchmill.llm.columns import held_out, words
 from matchmill.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from matchmill.llm.url_filter import UrlRule
+from matchmill.llm.workspace import spread_single_file
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -51,7 +52,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or drop each document by the base rule and by rules learned from the quality labels."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = spread_single_file(DOCUMENTS.read(spark, data_dir))
     judged = quality_rules.apply_rules(docs, quality_rules.train_rules(docs, LABELS.read(spark, data_dir)))
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "failed_rule")
 

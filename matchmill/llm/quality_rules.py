@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchmill.llm.columns import WORD, let, words
 from matchmill.llm.decision_list import Rule, first_match, learn_rules
+from matchmill.llm.sampling import bounded_sample
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -50,12 +51,11 @@ def train_rules(
     to learn from, there are no rules.
     """
     usable = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
+    sample = bounded_sample(usable, F.xxhash64("doc_id", "quality"), max_examples, usable.count())
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     names = ["n_words", *_RATIOS]
-    measured = text_statistics(examples, ("doc_id", "quality")).select(
-        F.xxhash64("doc_id").alias("draw"), F.expr(_BASE_RULE).alias("base_failed"), "quality", *names
-    )
+    measured = text_statistics(examples, ("draw", "quality"))
+    measured = measured.selectExpr("draw", f"{_BASE_RULE} AS base_failed", "quality", *names)
     table = np.array(measured.orderBy(*measured.columns).take(max_examples), float).reshape(-1, len(measured.columns))
     _, _, quality, *statistics = table[table[:, 1] == 0].T
     return learn_rules(dict(zip(names, statistics)), quality == 0, min_precision, min_support)

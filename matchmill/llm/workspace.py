@@ -3,15 +3,17 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.session import session_defaults
-from matchmill.sources.storage import saved, scratch_folder
+from matchmill.sources.storage import Folder, saved, scratch_folder
 
 # Once a step is written, nothing needs its shuffle files again, so executors may free them at once.
 _WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class Workspace:
@@ -40,6 +42,13 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
+def spread_single_file(stored: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if it is one file no larger than a row group, which one task would read alone."""
+    spark, files = stored.sparkSession, stored.inputFiles()
+    is_one_piece = len(files) == 1 and Folder(spark, path := unquote(files[0])).describe(path).size <= _ROW_GROUP_BYTES
+    return stored.repartition(spark.sparkContext.defaultParallelism) if is_one_piece else stored
+
+
 def with_total_before(
     work: Workspace, rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
