@@ -71,7 +71,8 @@ def repeated_spans(docs: DataFrame, window: int, segments_per_anchor: int) -> Da
         wanted = F.collect_list(F.struct("anchor", "content", "copies", "start", "length"))
         requests = different.groupBy("row_key").agg(wanted.alias("segments"))
         schema = "anchor bigint, content bigint, copies bigint, text string"
-        blocks = map_texts(texts.join(requests, "row_key").drop("row_key"), _quote_segments, schema)
+        requested = texts.dropDuplicates(["row_key"]).join(requests, "row_key")
+        blocks = map_texts(requested.drop("row_key"), _quote_segments, schema)
         blocks = blocks.repartition("anchor").sortWithinPartitions("anchor")
         schema = "anchor bigint, content bigint, factors array<struct<start int, end int>>"
         parsed = map_batches(blocks, partial(_parse_blocks, window), schema)
