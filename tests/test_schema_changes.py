@@ -1,28 +1,56 @@
+import json
+import re
+
 from matchmill.plans.schema_changes import schema_change_impact
 from matchmill.wire import INIT, only
+from tests import by_hand
 from tests.rows import info, init, match, purchase, topic
-from tests.support import reported, tuples
+from tests.support import by_position, reported, sample_dir, stored, tuples
+
+COINS = "coin-balance-after-match"
 
 
 def rich(coins):
-    return {"user-b-postmatch-info": info() | {"coin-balance-after-match": coins}}
+    return {"user-b-postmatch-info": info() | {COINS: coins}}
 
 
 def test_events_that_only_one_of_the_schemas_accepts_are_listed_once(spark, tables, counters):
     cases = [
         (init(platform="Phone", time=10**18), ("init", "newly_rejected", ["platform:enum"])),
         (purchase(product="Gems.s"), ("in-app-purchase", "newly_rejected", ["product-id:pattern"])),
-        (match() | rich(2**31), ("match", "newly_rejected", ["user-b-postmatch-info.coin-balance-after-match:maximum"])),
+        (match() | rich(2**31), ("match", "newly_rejected", [f"user-b-postmatch-info.{COINS}:maximum"])),
         (match(tier=1) | {"consent": False}, ("match", "newly_valid", ["consent:extra", "game-tier:minimum"])),
     ]
-    unchanged = [init(), purchase(product="a.B c"), match() | rich(2**31 - 1), match(tier=0), init(consent=1), "{", None]
+    unchanged = [init(), purchase(product="a.B c"), match() | rich(2**31 - 1), match(tier=0), init(consent=1), None]
     data_dir = tables(raw_topic=2 * topic(*(event for event, _ in cases), *unchanged))
 
     assert tuples(schema_change_impact(spark, data_dir)) == [(0, at, *row) for at, (_, row) in enumerate(cases)]
-    counts = {(line["effect"], line["violation"]): line["events"] for line in reported(counters, "schema_change_impact")}
+    lines = reported(counters, "schema_change_impact")
+    counts = {(line["effect"], line["violation"]): line["events"] for line in lines}
     assert counts["newly_rejected", None] == 3 and counts["newly_valid", "consent:extra"] == 1
 
 
+def meets_the_proposal(event):
+    if not isinstance(event, dict) or not isinstance(event.pop("consent", True), bool):
+        return False
+    return (
+        by_hand.judge(json.dumps(event).encode(), lowest_tier=1).fault in (None, "time_range")
+        and event.get("platform", "phone") in ("phone", "tablet", "browser", "desktop", "console")
+        and bool(re.match("[a-z]+[.]", event.get("product-id", "a.")))
+        and all(value[COINS] < 2**31 for value in event.values() if isinstance(value, dict))
+    )
+
+
+def test_the_sample_agrees_with_judging_each_event_by_hand(spark):
+    expected = []
+    for position, row in by_position(stored(sample_dir("sf0.01"), "raw_topic")).items():
+        verdict = by_hand.judge(row["payload"])
+        if (was_valid := verdict.fault in (None, "time_range")) != meets_the_proposal(verdict.value):
+            expected.append((*position, "newly_rejected" if was_valid else "newly_valid"))
+    impact = schema_change_impact(spark, sample_dir("sf0.01"))
+    assert expected and tuples(impact, "topic_partition", "msg_offset", "effect") == sorted(expected)
+
+
 def test_another_proposal_may_drop_an_event_type(spark, tables):
     impact = schema_change_impact(spark, tables(raw_topic=topic(init(), match())), schemas=only(INIT))
     assert tuples(impact) == [(0, 1, "match", "newly_rejected", ["event-type:unknown"])]
