@@ -35,8 +35,6 @@ _HASH_BITS = 54
 _MOST_COMMON = (1 << (63 - _HASH_BITS)) - 1
 # A set of this many n-grams weighs as much in a tile as one more set.
 _NGRAMS_PER_SET = 512
-# A bucket gets about one pair of chunks for this many of its sets.
-_SETS_PER_TILE = 24
 
 
 def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, sets_per_chunk: int = 1024) -> DataFrame:
@@ -174,15 +172,13 @@ def _sort_into_buckets(work: Workspace, texts: DataFrame, shingler: _Shingler) -
 
 def _tiles(work: Workspace, texts: DataFrame, members: DataFrame, shingler: _Shingler, per_chunk: int) -> DataFrame:
     """The whole sets of the items that can have a partner, dealt into tiles of bounded size."""
-    to_fit = F.least(F.ceil(F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET) / per_chunk), F.count("*"))
-    # A bucket's work grows with the square of its size, so it is shared out long before it outgrows one task's memory.
-    to_share = F.floor(F.sqrt(F.count("*") / _SETS_PER_TILE))
+    chunks = F.least(F.ceil(F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET) / per_chunk), F.count("*"))
     requests = (
-        clusters.with_group_totals(work, members, "bucket", F.greatest(to_fit, to_share).alias("chunks"))
+        clusters.with_group_totals(work, members, "bucket", chunks.alias("chunks"))
         .groupBy("row_key", "item", "copies")
         .agg(F.collect_list(F.struct("bucket", "keys", "chunks")).alias("buckets"))
     )
-    requested = texts.join(requests, "row_key").dropDuplicates(["row_key"])
+    requested = texts.dropDuplicates(["row_key"]).join(requests, "row_key")
     sets = annotate(requested, "text", shingler.whole_sets, "ngrams array<bigint>", ["item", "copies", "buckets"])
     placed = sets.select("item", "copies", "ngrams", F.inline("buckets"))
     tiles = clusters.deal_into_tiles(placed, "bucket", F.pmod(F.xxhash64("item"), F.col("chunks")), F.col("chunks"))
