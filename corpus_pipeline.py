@@ -28,9 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     one with an id.
     """
     groups = jaccard_join.jaccard_join(docs, n=5, threshold=0.8)
-    firsts = groups.where("doc_id <=> component_id").select("row_key")
-    kept = docs.select(row_key(), *COLUMNS).join(firsts, "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).select(*COLUMNS)
+    firsts = groups.where("doc_id <=> component_id").select("row_key").distinct()
+    return docs.select(row_key(), *COLUMNS).dropDuplicates(["row_key"]).join(firsts, "row_key").select(*COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
