@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from matchmill.llm import clusters, ragged
 from matchmill.llm.batches import Batches, map_batches, map_groups
 from matchmill.llm.workspace import Workspace, with_total_before, workspace
-from matchmill.operators.skew import salted_join
 
 _SIGNATURE_BITS = 63
 _WINDOWS_PER_BLOCK = 8
@@ -153,7 +152,7 @@ def _count_links(work: Workspace, members: DataFrame, threshold: float, per_chun
     """
     members = work.save(members.select("item", "cluster", "copies", "vector"))
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
-    centred = salted_join(members, members.groupBy("cluster").agg(mean.alias("centre")), "cluster", ["item"])
+    centred = clusters.with_group_totals(work, members, "cluster", mean.alias("centre"))
 
     def dot(left: str, right: str) -> str:
         return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, product) -> total + product)"
@@ -161,12 +160,12 @@ def _count_links(work: Workspace, members: DataFrame, threshold: float, per_chun
     least = math.cos(math.acos(threshold) / 2) + 1e-9
     in_core = f"{dot('vector', 'centre')} > {least}D * sqrt({dot('vector', 'vector')} * {dot('centre', 'centre')})"
     members = work.save(centred.withColumn("in_core", F.expr(in_core)).drop("centre"))
-    shapes = members.groupBy("cluster").agg(
+    shape = (
         F.expr("sum(IF(in_core, copies, 0)) AS core_rows"),
         F.expr(f"ceil(count_if(in_core) / {per_chunk}) AS core_chunks"),
         F.expr(f"ceil(count_if(NOT in_core) / {per_chunk}) AS rim_chunks"),
     )
-    members = salted_join(members, shapes, "cluster", ["item"])
+    members = clusters.with_group_totals(work, members, "cluster", *shape)
 
     chunk = F.expr("IF(in_core, rim_chunks + pmod(xxhash64(item), core_chunks), pmod(xxhash64(item), rim_chunks))")
     to_meet = F.expr("rim_chunks + IF(in_core, 0, core_chunks)")
