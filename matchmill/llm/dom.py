@@ -3,8 +3,9 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html.parser import HTMLParser
+from operator import or_
 
 import numpy as np
 
@@ -12,24 +13,32 @@ import numpy as np
 TAG_ROLES = {
     "page": "html body",
     "article": "article main",
-    "chrome": "nav header footer aside menu dialog",
+    "header": "header",
+    "chrome": "nav footer aside menu dialog",
     "form": "form fieldset",
     "box": "div section center details",
-    "heading": "h1 h2 h3 h4 h5 h6 hgroup summary",
+    "headline": "h1",
+    "heading": "h2 h3 h4 h5 h6 hgroup summary",
     "paragraph": "p pre blockquote figure figcaption address",
     "list": "ul ol dl li dt dd",
     "table": "table caption thead tbody tfoot tr td th",
 }
-# Words in class, id, role and itemprop attributes, by what they suggest.
+# Words in the attributes that name an element, by what they suggest.
 ATTRIBUTE_WORDS = {
     "content": "article articlebody content entry main post story text prose",
     "navigation": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar tags search",
-    "frame": "header masthead footer foot contentinfo copyright legal sidebar side aside complementary widget rail",
-    "promotion": "ad ads advert advertisement adsbygoogle banner promo sponsor sponsored related recommended share "
-    "social newsletter subscribe signup login",
+    "header": "header masthead",
+    "frame": "footer foot contentinfo copyright legal sidebar side aside complementary widget rail",
+    "promotion": "ad ads advert adverts advertisement advertising adsbygoogle banner promo promotion sponsor sponsored "
+    "related recommended share sharing social newsletter subscribe signup login",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer",
     "comments": "comment comments reply replies respond responses discussion disqus",
 }
+# Words that are written in one with those above, as in "topnav" and "adbox".
+_AFFIXES = "top bottom left right site page sub user reader bar box list area wrap wrapper block slot container section"
+# A name that begins or ends like this tells a state or a topic, as in "has-sidebar", and not what the element is.
+_STATE_OPENERS = frozenset("has no with without is show hide tag category topic".split())
+_STATE_CLOSERS = frozenset("enabled disabled allowed free".split())
 
 _ROLE_OF_TAG = {tag: role for role, tags in enumerate(TAG_ROLES.values()) for tag in tags.split()}
 _HINT_OF_WORD = {word: 1 << bit for bit, words in enumerate(ATTRIBUTE_WORDS.values()) for word in words.split()}
@@ -40,14 +49,39 @@ _CELLS = ("p", "td", "th")
 # The open elements that a start tag ends; any other block ends only a paragraph.
 _ENDED_BY = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "td": _CELLS, "th": _CELLS}
 _ENDED_BY["tr"] = (*_CELLS, "tr")
+# These inline elements count as boxes if their name says that they hold a promotion or a notice.
+_INLINE_BOXES = ("span", "ins", "small")
+_INLINE_BOX_HINTS = _HINT_OF_WORD["promotion"] | _HINT_OF_WORD["notice"]
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# A longer label is a title rather than a name.
+_MOST_LABEL_WORDS = 3
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_KNOWN_WORD = f"({'|'.join(sorted([*_HINT_OF_WORD, *_AFFIXES.split()], key=len, reverse=True))})"
+_JOINED_WORDS = re.compile(f"{_KNOWN_WORD}{_KNOWN_WORD}?{_KNOWN_WORD}?")
+# How much prose inside chrome counts when the element with the most prose is sought.
+_CHROME_DISCOUNT = 0.01
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @lru_cache(maxsize=4096)
-def _hints(value: str) -> int:
-    return sum({_HINT_OF_WORD.get(word.lower(), 0) for word in _ATTRIBUTE_WORD.findall(value)})
+def _hints_of_name(name: str) -> int:
+    words = [word.lower() for word in _ATTRIBUTE_WORD.findall(name)]
+    if len(words) > 1 and (words[0] in _STATE_OPENERS or words[-1] in _STATE_CLOSERS):
+        return 0
+    parts = (part for word in words if (joined := _JOINED_WORDS.fullmatch(word)) for part in joined.groups())
+    return sum({_HINT_OF_WORD.get(part, 0) for part in parts})
+
+
+def _hints(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """One bit for each kind of word in the element's names. Those of the whole page only ever tell its state."""
+    if tag in ("html", "body"):
+        return 0
+    names = [tag] if "-" in tag else []
+    for attribute, value in attrs:
+        if attribute in _NAMING_ATTRIBUTES or attribute == "aria-label":
+            given = (value or "").split()
+            names += given if attribute != "aria-label" or len(given) <= _MOST_LABEL_WORDS else []
+    return reduce(or_, map(_hints_of_name, names), 0)
 
 
 class _BlockParser(HTMLParser):
@@ -73,10 +107,10 @@ class _BlockParser(HTMLParser):
             self.end_run()
             while self._open[-1][0] in _ENDED_BY.get(tag, ("p",)):
                 self._close_innermost()
-            hints = _hints(" ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES))
-            self._nodes.append((self._open[-1][1], len(self._open), _ROLE_OF_TAG[tag], hints, 0, 0, 1, 0))
-            self._open.append((tag, len(self._nodes) - 1))
-            self._open_tags[tag] += 1
+            self._open_element(tag, _ROLE_OF_TAG[tag], _hints(tag, attrs))
+        elif self._is_box(tag, attrs):
+            self.end_run()
+            self._open_element(tag, _ROLE_OF_TAG["div"], _hints(tag, attrs))
         elif tag in ("br", "hr"):
             self._run.append(" ")
         else:
@@ -88,7 +122,7 @@ class _BlockParser(HTMLParser):
             self._hidden_depth -= tag == self._hidden_tag
         elif tag == "a":
             self._in_link = False
-        elif tag in _ROLE_OF_TAG:
+        elif tag in _ROLE_OF_TAG or self._open_tags[tag]:
             self.end_run()
             still_open = self._open_tags[tag] - 1
             while self._open_tags[tag] > still_open >= 0:
@@ -99,6 +133,19 @@ class _BlockParser(HTMLParser):
             self._run.append(data)
             self._linked += len(data) * self._in_link
 
+    def _is_box(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """A custom element with a telling name is one too, and so is an element within a box of its own tag."""
+        if self._open_tags[tag]:
+            return True
+        if tag in _INLINE_BOXES:
+            return _hints(tag, attrs) & _INLINE_BOX_HINTS > 0
+        return "-" in tag and _hints(tag, attrs) > 0
+
+    def _open_element(self, tag: str, role: int, hints: int) -> None:
+        self._nodes.append((self._open[-1][1], len(self._open), role, hints, 0, 0, 1, 0))
+        self._open.append((tag, len(self._nodes) - 1))
+        self._open_tags[tag] += 1
+
     def _close_innermost(self) -> None:
         self._open_tags[self._open.pop()[0]] -= 1
         self._in_link = False
@@ -146,7 +193,10 @@ class Forest:
         return self.hints & sum(1 << list(ATTRIBUTE_WORDS).index(kind) for kind in kinds) > 0
 
     def looks_like_chrome(self) -> np.ndarray:
-        return self.has_role("chrome", "form") | self.has_hint(*ATTRIBUTE_WORDS.keys() - {"content"})
+        return self.has_role("header", "chrome", "form") | self.has_hint(*ATTRIBUTE_WORDS.keys() - {"content"})
+
+    def looks_like_header(self) -> np.ndarray:
+        return self.has_role("header") | self.has_hint("header")
 
     def sum_up(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over its subtree."""
@@ -187,13 +237,28 @@ class Forest:
 
         markup = [self.is_text, *(self.has_role(role)[element] for role in TAG_ROLES)]
         markup += [self.has_hint(kind)[element] for kind in ATTRIBUTE_WORDS]
-        chrome = self.looks_like_chrome()
+        landmarks = self._landmark_features(element, paragraphs)
+        return np.stack([*densities, *surroundings, *markup, *landmarks], axis=1, dtype=np.float32)
+
+    def _landmark_features(self, element: np.ndarray, paragraphs: np.ndarray) -> list[np.ndarray]:
+        """How each node lies to the page's chrome, its marked content, its headline and its densest prose."""
+        chrome, header, headline = self.looks_like_chrome(), self.looks_like_header(), self.has_role("headline")
         articles = self.has_role("article") & ~chrome
-        content = (articles | self.has_hint("content")) & ~chrome
-        densest = (paragraphs > 0) & (paragraphs == np.maximum.reduceat(paragraphs, self.roots)[self.pages])
-        holds_content = self.sum_up(content) > 0
-        for marked in (chrome, chrome & ~holds_content, articles, content, densest):
+        content = articles | (self.has_hint("content") & ~chrome & ~header[self.parents])
+        prose = paragraphs * np.where(self.nearest(chrome) < 0, 1, _CHROME_DISCOUNT)
+        densest = (prose > 0) & (prose == np.maximum.reduceat(prose, self.roots)[self.pages])
+        holds_headline, holds_prose = self.sum_up(headline) > 0, self.sum_up(densest) > 0
+        # A wrapper around the article may be named like chrome.
+        sure_chrome = chrome & (self.sum_up(content) == 0) & ~(holds_headline & holds_prose)
+        owner = self.nearest(content)[self.parents]
+        with_prose = (owner >= 0) & holds_prose[owner]
+        # The header next to the prose carries the article's headline; that of the page has the site's name.
+        own_headline = headline & (self.nearest(header & with_prose) >= 0)
+
+        features = [self.sum_up(own_headline)[element] > 0, holds_headline[self.parents[element]], with_prose]
+        features.append(self.sum_up(self.is_text & (self.nearest(sure_chrome) < 0)) > 0)
+        for marked in (chrome & ~header, header, sure_chrome, articles, content, densest):
             found, inside = self.nearest(marked), self.sum_up(marked) > 0
-            markup += [inside, inside[self.roots][self.pages], np.where(found < 0, 2, self.page_share[found])]
-            markup.append(np.where(found < 0, 99, self.depths - self.depths[found]))
-        return np.stack([*densities, *surroundings, *markup], axis=1, dtype=np.float32)
+            features += [inside, inside[self.roots][self.pages], np.where(found < 0, 2, self.page_share[found])]
+            features.append(np.where(found < 0, 99, self.depths - self.depths[found]))
+        return features

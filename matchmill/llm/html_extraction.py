@@ -27,8 +27,9 @@ def extract_text(pages: DataFrame, model: BoostedTrees, carry: tuple[str, ...] =
     """The columns ``carry`` of each row, with the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space
-    in page order. Unclosed and stray tags are tolerated. A page that is null, empty or without main text gives an empty
-    text. A node whose evidence is tied is dropped. Rows are read one by one, so repeated rows stay repeated.
+    in page order. Of the article's own header, the headline is kept. Unclosed and stray tags are tolerated. A page that
+    is null, empty or without main text gives an empty text. A node whose evidence is tied is dropped. Rows are read one
+    by one, so repeated rows stay repeated, and an empty table gives no rows.
     """
     return annotate(pages, "html", partial(_main_texts, model), "text string", carry)
 
@@ -57,12 +58,17 @@ def train_extractor(
 
 
 def _labels_from_markup(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-    """The texts inside an innermost article and outside all chrome, and the nodes of pages with one such article."""
-    free = forest.nearest(forest.looks_like_chrome()) < 0
+    """The texts inside an innermost article and outside all chrome, and the nodes of pages with one such article.
+
+    The headline counts even inside the article's own header.
+    """
+    chrome = forest.looks_like_chrome()
+    free = forest.nearest(chrome) < 0
     articles = forest.has_role("article") & free
     articles &= forest.sum_up(articles) == 1
     is_clear = forest.sum_up(articles)[forest.roots] == 1
-    return forest.is_text & free & (forest.nearest(articles) >= 0), is_clear[forest.pages]
+    headlines = forest.has_role("headline")[forest.parents] & (forest.nearest(chrome & ~forest.looks_like_header()) < 0)
+    return forest.is_text & (free | headlines) & (forest.nearest(articles) >= 0), is_clear[forest.pages]
 
 
 def decode(forest: Forest, logits: np.ndarray) -> np.ndarray:

@@ -59,6 +59,11 @@ class _Layout:
         heading = f"<h3>{self._words(3)}</h3>" * self._maybe(0.6)
         return self._box("comments", heading + self._several(comment, 6), "section")
 
+    def _teasers(self) -> str:
+        tag = "article" if self._semantic else "div"
+        teasers = self._several(lambda: f"<{tag}><h3>{self._link(9)}</h3><p>{self._words(25)}</p></{tag}>", 4)
+        return f"<section>{teasers}</section>" if self._maybe(0.6) else self._box("promotion", teasers, "aside")
+
     def _insert(self) -> str:
         """A part that can stand anywhere, also inside the article."""
         parts = [
@@ -89,14 +94,29 @@ class _Layout:
         }
         return self._random.choices(list(blocks), list(blocks.values()))[0]()
 
-    def _article(self) -> str:
+    def _article(self, boxed: bool) -> str:
         most, blocks = self._random.choice([4, 30, 100, 100, 300]), self._random.choice([1, 4, 8, 16])
+
+        def paragraph() -> str:
+            return f"<p>{self._words(most, MAIN_LETTER)}</p>"
+
+        def passage() -> str:
+            return self._several(lambda: self._article_block(most), blocks)
+
         title = f"<h1>{self._words(12, MAIN_LETTER)}</h1>" * self._maybe(0.85)
+        if title and boxed and self._named and self._maybe(0.35):
+            byline = self._random.choice(["", self._blurb(10), self._box("content", self._words(8) + self._link(3))])
+            title = self._box("header", title + byline, "header")
         if self._maybe(0.1):
             body = self._several(lambda: f"<div>{self._words(most, MAIN_LETTER)}</div>", blocks)
+        elif boxed and self._maybe(0.15):
+            body = self._several(lambda: f"<section>{self._several(paragraph, 5)}</section>", 4)
         else:
-            body = self._several(lambda: self._article_block(most), blocks)
-        body = self._box("content", body) if self._maybe(0.3) else body
+            body = passage()
+        if self._maybe(0.4):
+            body = self._box("content", body)
+            while self._named and self._maybe(0.3):
+                body += self._insert() + self._box("content", passage())
         return title + body + (self._comments() if self._named and self._maybe(0.15) else "")
 
     def page(self) -> str:
@@ -105,18 +125,22 @@ class _Layout:
 
         clutter = self._random.choice([0, 0.5, 1, 1, 1, 1, 1, 1])
         bare = self._maybe(0.15 if clutter else 0.7) and (self._named or not clutter)
-        column = self._article() if bare else self._box("content", self._article(), "article")
+        column = self._article(False) if bare else self._box("content", self._article(True), "article")
+        if self._named and "<h1>" in column and "<p>" in column and self._maybe(0.3 if bare else 0.03):
+            column = f'<div class="main sidebar-right">{column}</div>'
+        column += sometimes(self._teasers, 0.25)
         column = sometimes(self._insert, 0.4) + column + sometimes(self._insert, 0.3) + sometimes(self._comments, 0.4)
         column = self._box("content", column, "main") if self._maybe(0.4) else column
         sidebar = sometimes(lambda: self._box("frame", self._blurb(80) + self._links(8), "aside"), 0.5)
         middle = self._random.sample([column, sidebar], 2)
-        frames = ["{}{}", "<div>{}{}</div>", '<div class="with-sidebar">{}{}</div>', "<table><tr><td>{}<td>{}</table>"]
-        middle = self._random.choices(frames, [8, 4, self._named and not bare, 1])[0].format(*middle)
+        frames = ["{}{}", "<div>{}{}</div>", '<div class="sidebar-wrap">{}{}</div>', "<table><tr><td>{}<td>{}</table>"]
+        middle = self._random.choices(frames, [8, 4, self._named, 1])[0].format(*middle)
 
         menu = sometimes(lambda: self._box("navigation", self._links(2), "nav"), 0.9)
         site = self._random.choice(["<h1>{}</h1>", "<p>{}</p>", "{}"]).format(self._words(10))
-        top = sometimes(lambda: self._box("frame", site + menu, "header"), 0.5) or menu
+        top = sometimes(lambda: self._box("header", site + menu * self._maybe(0.7), "header"), 0.5) or menu
         footer = sometimes(lambda: self._box("frame", self._blurb(40) + sometimes(self._insert, 0.3), "footer"), 0.9)
+        top = sometimes(lambda: self._link(5), 0.15) + top
         body = sometimes(self._insert, 0.2) + top + middle + footer + sometimes(self._insert, 0.2)
         shells = ["<html><body>{}", "<html><body><div>{}", "<html><body><form>{}", "{}"]
         return self._random.choices(shells, [10, 4, self._named and not bare, 2])[0].format(body)

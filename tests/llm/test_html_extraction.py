@@ -10,6 +10,7 @@ from matchmill.llm.dom import Forest
 from matchmill.llm.html_extraction import decode, extract_text, train_extractor
 from matchmill.llm.page_layouts import MAIN_LETTER, example_pages
 from tests.llm.corpus import bag, table
+from tests.llm.sites import TEMPLATES, site_page
 from tests.support import sample_dir, stored
 
 PAGES = "page_id bigint, html string"
@@ -47,6 +48,13 @@ def test_the_article_is_found_in_unseen_layouts(spark, model):
     assert dict(extract_text(table(spark, enumerate(LAYOUTS), PAGES), model).collect()) == dict.fromkeys(range(7), TEXT)
 
 
+@pytest.mark.parametrize("site", TEMPLATES)
+def test_nearly_all_pages_of_a_site_are_exactly_right(spark, model, site):
+    pages, texts = zip(*(site_page(TEMPLATES[site], seed) for seed in range(100)))
+    found = extract_text(table(spark, enumerate(pages), PAGES), model).collect()
+    assert sum(text == texts[page_id] for page_id, text in found) >= 95
+
+
 def test_odd_pages_have_a_defined_text(spark, model):
     cases = {
         None: "",
