@@ -40,15 +40,20 @@ def with_group_totals(work: Workspace, members: DataFrame, group: str, *totals:
     return salted_join(members, groups.drop("_size"), group, ["item"], hot_keys_by_size(groups.select(group, "_size")))
 
 
-def deal_into_tiles(members: DataFrame, group: str, chunk: Column, chunks_to_meet: Column) -> DataFrame:
-    """Copy each member into one ``tile`` for each of the first ``chunks_to_meet`` chunks of its group.
+def deal_into_tiles(members: DataFrame, group: str) -> DataFrame:
+    """Copy each ``item`` into one ``tile`` for each chunk of its group that it has to meet.
 
-    A tile pairs two chunks. ``side`` is -1 and 1 for their members, or 0 where a chunk meets itself.
+    The items that are ``in_core`` are known to be linked with each other. They fill ``core_chunks`` chunks, which meet
+    only the ``rim_chunks`` chunks of the others. A tile pairs two chunks. ``side`` is -1 and 1 for their members, or 0
+    where a chunk meets itself.
     """
-    met = members.withColumn("_own", chunk).withColumn("_other", F.explode(F.sequence(F.lit(0), chunks_to_meet - 1)))
+    own = "IF(in_core, rim_chunks + pmod(xxhash64(item), core_chunks), pmod(xxhash64(item), rim_chunks)) AS _own"
+    other = "explode(sequence(0, rim_chunks + IF(in_core, 0, core_chunks) - 1)) AS _other"
+    met = members.where("rim_chunks > 0").selectExpr("*", own, other)
     tile = F.xxhash64(group, F.least("_own", "_other").cast("long"), F.greatest("_own", "_other").cast("long"))
     side = F.signum(F.col("_own") - F.col("_other")).cast("byte")
-    return met.withColumns({"tile": tile, "side": side}).drop("_own", "_other")
+    dealt = met.withColumns({"tile": tile, "side": side})
+    return dealt.drop(group, "in_core", "core_chunks", "rim_chunks", "_own", "_other")
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

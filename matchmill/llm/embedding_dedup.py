@@ -167,10 +167,7 @@ def _count_links(work: Workspace, members: DataFrame, threshold: float, per_chun
     )
     members = clusters.with_group_totals(work, members, "cluster", *shape)
 
-    chunk = F.expr("IF(in_core, rim_chunks + pmod(xxhash64(item), core_chunks), pmod(xxhash64(item), rim_chunks))")
-    to_meet = F.expr("rim_chunks + IF(in_core, 0, core_chunks)")
-    tiles = clusters.deal_into_tiles(members.where("rim_chunks > 0"), "cluster", chunk, to_meet)
-    tiles = tiles.select("tile", "side", "item", "copies", "vector")
+    tiles = clusters.deal_into_tiles(members.drop("core_rows"), "cluster")
     compared = map_groups(tiles, "tile", partial(_compare_chunks, threshold), clusters.FINDINGS)
     within_core = members.selectExpr("item", "cluster", "IF(in_core, core_rows - copies, 0) AS partners")
     return (

@@ -4,7 +4,8 @@
 2. Equal sets are collapsed. Two similar sets share a good part of a short prefix of that order, so only prefixes are
    shuffled, and a set that shares too little with all others is done. The remaining sets under one n-gram are sent to
    the bucket of their first member. Near copies share most of their prefixes and so meet in few buckets.
-3. A bucket, cut into tiles if it is large, stores its sets in a prefix tree. All probing sets walk it together:
+3. In a crowded bucket, the sets close to a common centre form a clique, whose links are known without a comparison.
+4. A bucket, cut into tiles if it is large, stores its sets in a prefix tree. All probing sets walk it together:
    overlaps along a common path are counted once, and a subtree is left when the remaining lengths show that no set
    in it can be similar enough.
 """
@@ -20,12 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.llm import clusters, ragged
 from matchmill.llm.batches import Batches, annotate, map_batches, map_groups, text_slices
 from matchmill.llm.columns import row_key
+from matchmill.llm.set_cliques import find_cliques
 from matchmill.llm.words import Words, hash_runs
 from matchmill.llm.workspace import Workspace, workspace
 from matchmill.operators.skew import hot_keys_by_size, salted_join
@@ -56,8 +58,11 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, sets_per_c
 
     with workspace(docs.sparkSession) as work:
         rows, items, members = _sort_into_buckets(work, texts, shingler)
-        tiles = _tiles(work, texts, members, shingler, sets_per_chunk)
-        found = work.save(map_groups(tiles, "tile", partial(_join_tile, ratio), clusters.FINDINGS))
+        sets = _whole_sets(work, texts, members, shingler)
+        cliques = find_cliques(work, sets.where(F.col("crowd_size") > sets_per_chunk), ratio)
+        tiles = _tiles(work, sets, members, cliques, sets_per_chunk)
+        searched = map_groups(tiles, "tile", partial(_join_tile, ratio), clusters.FINDINGS)
+        found = work.save(searched.unionByName(cliques.withColumnRenamed("clique", "root")))
         labelled = clusters.label_rows(work, rows, "doc_id", items, clusters.gather_clusters(work, found))
         return work.keep(labelled.select("doc_id", "n_shingles", "component_id", "n_links", "row_key"))
 
@@ -170,19 +175,50 @@ def _sort_into_buckets(work: Workspace, texts: DataFrame, shingler: _Shingler) -
         return tuple(work.save(table.drop("prefix")) for table in (rows, items, _memberships(step, items)))
 
 
-def _tiles(work: Workspace, texts: DataFrame, members: DataFrame, shingler: _Shingler, per_chunk: int) -> DataFrame:
-    """The whole sets of the items that can have a partner, dealt into tiles of bounded size."""
-    chunks = F.least(F.ceil(F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET) / per_chunk), F.count("*"))
+def _whole_sets(work: Workspace, texts: DataFrame, members: DataFrame, shingler: _Shingler) -> DataFrame:
+    """The ``ngrams`` of each item that can have a partner, with the largest of its buckets as its ``crowd``."""
+    sized = clusters.with_group_totals(work, members, "bucket", F.count("*").alias("crowd_size"))
+    largest = F.max(F.struct("crowd_size", F.col("bucket").alias("crowd"))).alias("largest")
+    requests = sized.groupBy("row_key", "item", "copies").agg(largest).select("row_key", "item", "copies", "largest.*")
+    requested = texts.dropDuplicates(["row_key"]).join(requests, "row_key")
+    return work.save(annotate(requested, "text", shingler.whole_sets, "ngrams array<bigint>", requests.columns[1:]))
+
+
+def _bucket_shapes(members: DataFrame, per_chunk: int) -> DataFrame:
+    """Each ``bucket`` with its ``size``, its numbers of chunks, and as ``core`` the clique that is most of it."""
+    weight = F.sum(1 + F.col("n_shingles") / _NGRAMS_PER_SET).alias("weight")
+    parts = members.groupBy("bucket", "clique").agg(weight, F.count("*").alias("size"))
+    heaviest = F.expr("max(IF(clique IS NULL, NULL, struct(weight, size, clique))) AS core")
+    buckets = parts.groupBy("bucket").agg(F.sum("weight").alias("weight"), F.sum("size").alias("size"), heaviest)
+    buckets = buckets.withColumn("core", F.expr("IF(2 * core.weight > weight, core, NULL)"))
+
+    def chunks(weight: Column, size: Column) -> Column:
+        return F.least(F.ceil(weight / per_chunk), size)
+
+    core_weight, core_size = F.zeroifnull("core.weight"), F.zeroifnull("core.size")
+    return buckets.select(
+        "bucket",
+        "size",
+        F.col("core.clique").alias("core"),
+        chunks(core_weight, core_size).alias("core_chunks"),
+        chunks(F.col("weight") - core_weight, F.col("size") - core_size).alias("rim_chunks"),
+    )
+
+
+def _tiles(work: Workspace, sets: DataFrame, members: DataFrame, cliques: DataFrame, per_chunk: int) -> DataFrame:
+    """The sets that are left to compare, dealt into tiles of bounded size. A set in no clique is its own."""
+    members = members.drop("row_key", "copies").join(cliques.select("item", "clique"), "item", "left")
+    shapes = work.save(_bucket_shapes(members, per_chunk))
+    in_core = F.expr("coalesce(clique = core, false) AS in_core")
     requests = (
-        clusters.with_group_totals(work, members, "bucket", chunks.alias("chunks"))
-        .groupBy("row_key", "item", "copies")
-        .agg(F.collect_list(F.struct("bucket", "keys", "chunks")).alias("buckets"))
+        salted_join(members, shapes, "bucket", ["item"], hot_keys_by_size(shapes.select("bucket", "size")))
+        .where("rim_chunks > 0")
+        .groupBy("item", "clique")
+        .agg(F.collect_list(F.struct("bucket", "keys", in_core, "core_chunks", "rim_chunks")).alias("buckets"))
+        .withColumn("clique", F.coalesce("clique", "item"))
     )
-    requested = texts.dropDuplicates(["row_key"]).join(requests, "row_key")
-    sets = annotate(requested, "text", shingler.whole_sets, "ngrams array<bigint>", ["item", "copies", "buckets"])
-    placed = sets.select("item", "copies", "ngrams", F.inline("buckets"))
-    tiles = clusters.deal_into_tiles(placed, "bucket", F.pmod(F.xxhash64("item"), F.col("chunks")), F.col("chunks"))
-    return tiles.drop("bucket", "chunks")
+    placed = sets.join(requests, "item").select("item", "copies", "clique", "ngrams", F.inline("buckets"))
+    return clusters.deal_into_tiles(placed, "bucket")
 
 
 def _join_tile(ratio: Fraction, tile: pa.RecordBatch) -> dict:
@@ -195,7 +231,9 @@ def _join_tile(ratio: Fraction, tile: pa.RecordBatch) -> dict:
         for row, partners in _PrefixTree(sets, stored).similar_to(probes, ratio):
             left.append(partners)
             right.append(np.full(len(partners), row))
-    return clusters.findings(tile, np.concatenate(left), np.concatenate(right))
+    left, right, clique = np.concatenate(left), np.concatenate(right), tile["clique"].to_numpy()
+    uncounted = clique[left] != clique[right]
+    return clusters.findings(tile, left[uncounted], right[uncounted])
 
 
 class _RankedSets:

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from matchmill.llm import jobs
+from matchmill.llm import clusters, jobs
 from matchmill.llm.jaccard_join import jaccard_join
 from tests.llm.corpus import bag, edited, links_and_components, prose, split, table
 from tests.support import sample_dir, stored
@@ -44,6 +44,23 @@ def test_links_and_components_equal_those_of_all_pairs(spark, n, threshold, sets
     assert bag(joined, *COLUMNS) == by_all_pairs(rows, n, threshold)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    rng, deal, dealt = random.Random(2), clusters.deal_into_tiles, []
+    template = prose(rng, 150)
+    texts = [f"{template} page{number}" for number in range(600)] + [edited(rng, template, n) for n in range(1, 9)]
+    rows = list(enumerate(texts + texts[:5]))
+
+    def counting(*arguments):
+        tiles = deal(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(clusters, "deal_into_tiles", counting)
+    assert bag(jaccard_join(table(spark, rows), 3, 0.9, sets_per_chunk=20), *COLUMNS) == by_all_pairs(rows, 3, 0.9)
+    # Pairing all chunks would deal each set about 40 times.
+    assert sum(dealt) < 3 * len(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(table(spark, [])).isEmpty()
 
