@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROW_KEY_TYPE = "struct<doc_id bigint, version int>"
+ROW_KEY_TYPE = "struct<doc_id bigint, version bigint>"
 
 
 def words(text: Column | str) -> Column:
@@ -15,9 +15,9 @@ def words(text: Column | str) -> Column:
 
 
 def row_key() -> Column:
-    """Joins findings back to their documents even if ids are null or repeated: rows of one key are equal."""
+    """Joins findings back to their documents even if ids are null or repeated, by a 64-bit hash of the text."""
     # With exactly the type of a stored key, a join needs no cast and so can reuse a partitioning by the key.
-    return F.struct("doc_id", F.hash("text")).cast(ROW_KEY_TYPE).alias("row_key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def held_out(folds: int = 5) -> Column:
