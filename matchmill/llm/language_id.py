@@ -23,6 +23,7 @@ _BUCKET_BITS = 18
 _DIMENSIONS = 8
 _SUBWORDS_PER_EXAMPLE = 256
 _EXAMPLES_PER_STEP = 32
+_FEW_EXAMPLES = 100
 _STEPS = 3000
 _LEARNING_RATE = 0.1
 _CALIBRATION_FOLDS = 5
@@ -76,16 +77,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` of the rows that have a ``lang`` and a letter in their ``text``.
 
+    Languages share the examples evenly, as far as they have rows, so a rare one is learned however large the corpus.
     Each example is a fixed number of subwords, drawn from all over its text, so its size does not depend on the text's.
     One example in five is set aside to calibrate the scores, and to choose the lowest threshold between 0.5 and 0.9
     at which the accepted texts reach the ``precision``.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    share = min(1.0, 1.2 * max_examples / max(docs.where("lang IS NOT NULL").count(), 1))
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text", "lang", F.lit(seed)), F.lit(2**52)) / 2**52)
-    bags = annotate(drawn.where(F.col("draw") < share), "text", _draw_subwords, "bag array<int>", ["draw", "lang"])
-    examples = bags.distinct().orderBy("draw").limit(max_examples).toArrow()
-
+    examples = _draw_examples(docs, max_examples, seed)
     languages, labels = np.unique(examples["lang"].to_pylist(), return_inverse=True)
     if not len(labels):
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << _BUCKET_BITS), np.float32), np.zeros((1, 1)))
@@ -101,6 +98,24 @@ def train_language_model(
     return _calibrate(model, embeddings[bags[aside]], counts[aside], labels[aside], precision) if aside.any() else model
 
 
+def _draw_examples(docs: DataFrame, max_examples: int, seed: int) -> pa.Table:
+    """The ``lang`` and ``bag`` of the rows that come first when each language is put in the order of a hash."""
+    labelled = docs.select("text", "lang").where("lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    quota = _even_quota(sizes.toArrow()["count"].to_numpy(), max_examples)
+    place = F.pmod(F.xxhash64("text", "lang", F.lit(seed)), F.lit(2**52)) / 2**52 * F.col("count")
+    placed = labelled.join(F.broadcast(sizes), "lang").withColumn("place", place)
+    drawn = placed.where((F.col("place") < 1.2 * quota) & F.col("text").rlike(_LETTER))
+    bags = annotate(drawn, "text", _draw_subwords, "bag array<int>", ["place", "lang"])
+    return bags.distinct().orderBy("place").limit(max_examples).toArrow()
+
+
+def _even_quota(sizes: np.ndarray, total: int) -> float:
+    """How many rows to take of each group to get ``total``, if smaller groups leave their share to the others."""
+    smaller = ragged.offsets_of(np.sort(sizes))[:-1]
+    return float(((total - smaller) / np.arange(len(sizes), 0, -1)).max(initial=0))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -139,12 +154,13 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy. Subwords that it never meets keep a zero embedding.
 
-    Languages are drawn equally often, so that a rare one is learned as well as a common one.
+    Languages are drawn equally often, so that a rare one is learned as well as a common one. One with only a few
+    examples may be a mistaken label, and is drawn in proportion to them.
     """
     dimensions = max(_DIMENSIONS, 2 * languages.bit_length())
     embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
     weights = random.standard_normal((dimensions, languages)).astype(np.float32)
-    chances = 1 / np.bincount(labels)[labels]
+    chances = 1 / np.maximum(np.bincount(labels), _FEW_EXAMPLES)[labels]
     batches = random.choice(len(labels), (_STEPS, _EXAMPLES_PER_STEP), p=chances / chances.sum())
     for rate, batch in zip(np.linspace(_LEARNING_RATE, 0, _STEPS, dtype=np.float32), batches):
         subwords = bags[batch][:, random.integers(0, bags.shape[1], bags.shape[1] // 8)]

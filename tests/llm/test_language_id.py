@@ -37,6 +37,24 @@ def test_texts_without_letters_and_unknown_scripts_are_rejected(spark, model):
     assert {row.lang_pred for row in result[4:]} <= set(SYLLABLES) == set(model.languages)
 
 
+def test_a_language_too_rare_for_a_uniform_sample_is_learned(spark):
+    rng = random.Random(3)
+    rows = [(None, prose(rng, 20, language), language) for language in ["ka"] * 20_000 + ["el", "zw"] * 25]
+    model = train_language_model(table(spark, rows, LABELLED), max_examples=100)
+    unseen = table(spark, [(None, prose(rng, 50, language), language) for language in SYLLABLES], LABELLED)
+    result = identify_languages(unseen, model, ("lang",)).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in result)
+
+
+def test_a_stray_label_takes_no_texts_from_its_real_language(spark):
+    rng = random.Random(4)
+    rows = [(None, prose(rng, 200, language), language) for language in ["ka", "zw"] * 400]
+    strays = [(None, prose(rng, 200), "KA") for _ in range(4)]
+    model = train_language_model(table(spark, rows[200:] + strays, LABELLED))
+    result = identify_languages(table(spark, rows[:200], LABELLED), model, ("lang",)).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in result)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     untrained = train_language_model(table(spark, [], LABELLED))
     assert bag(identify_languages(table(spark, [(1, "text")]), untrained), "*") == {(1, "und", 0, True): 1}
