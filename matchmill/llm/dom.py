@@ -43,7 +43,9 @@ _STATE_CLOSERS = frozenset("enabled disabled allowed free".split())
 _ROLE_OF_TAG = {tag: role for role, tags in enumerate(TAG_ROLES.values()) for tag in tags.split()}
 _HINT_OF_WORD = {word: 1 << bit for bit, words in enumerate(ATTRIBUTE_WORDS.values()) for word in words.split()}
 _TEXT = len(TAG_ROLES)
-_UNSHOWN = frozenset("script style title template noscript iframe svg object select textarea button".split())
+_UNSHOWN = frozenset(
+    "script style title template noscript iframe svg canvas object video audio select datalist textarea button".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CELLS = ("p", "td", "th")
 # The open elements that a start tag ends; any other block ends only a paragraph.
@@ -96,20 +98,21 @@ class _BlockParser(HTMLParser):
         self._open, self._open_tags = [("", len(nodes))], Counter()
         nodes.append((len(nodes), 0, _ROLE_OF_TAG["html"], 0, 0, 0, 0, 0))
         self._run, self._linked, self._inline_tags, self._in_link = [], 0, 0, False
-        self._hidden_tag, self._hidden_depth = "", 0
+        # How many of the innermost open elements are not shown. They have no nodes, but end like any other.
+        self._hidden_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._hidden_depth:
-            self._hidden_depth += tag == self._hidden_tag
-        elif tag in _UNSHOWN or (attrs and _is_hidden(tag, attrs)):
-            self._hidden_tag, self._hidden_depth = tag, 1
-        elif tag in _ROLE_OF_TAG:
-            self.end_run()
-            while self._open[-1][0] in _ENDED_BY.get(tag, ("p",)):
-                self._close_innermost()
+        is_block = tag in _ROLE_OF_TAG
+        while is_block and self._open[-1][0] in _ENDED_BY.get(tag, ("p",)):
+            self._close_innermost()
+        if tag in _UNSHOWN or (attrs and _is_hidden(tag, attrs)):
+            self._open_hidden(tag)
+        elif self._hidden_depth:
+            if is_block or self._open_tags[tag]:
+                self._open_hidden(tag)
+        elif is_block:
             self._open_element(tag, _ROLE_OF_TAG[tag], _hints(tag, attrs))
         elif self._is_box(tag, attrs):
-            self.end_run()
             self._open_element(tag, _ROLE_OF_TAG["div"], _hints(tag, attrs))
         elif tag in ("br", "hr"):
             self._run.append(" ")
@@ -118,15 +121,18 @@ class _BlockParser(HTMLParser):
             self._in_link |= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        if self._hidden_depth:
-            self._hidden_depth -= tag == self._hidden_tag
+        if were_open := self._open_tags[tag]:
+            while self._open_tags[tag] == were_open:
+                self._close_innermost()
         elif tag == "a":
             self._in_link = False
-        elif tag in _ROLE_OF_TAG or self._open_tags[tag]:
-            self.end_run()
-            still_open = self._open_tags[tag] - 1
-            while self._open_tags[tag] > still_open >= 0:
-                self._close_innermost()
+        elif tag in _ROLE_OF_TAG and not self._hidden_depth:
+            self._end_run()
+
+    def close(self) -> None:
+        super().close()
+        while self._open:
+            self._close_innermost()
 
     def handle_data(self, data: str) -> None:
         if not self._hidden_depth:
@@ -142,15 +148,25 @@ class _BlockParser(HTMLParser):
         return "-" in tag and _hints(tag, attrs) > 0
 
     def _open_element(self, tag: str, role: int, hints: int) -> None:
+        self._end_run()
         self._nodes.append((self._open[-1][1], len(self._open), role, hints, 0, 0, 1, 0))
         self._open.append((tag, len(self._nodes) - 1))
         self._open_tags[tag] += 1
 
+    def _open_hidden(self, tag: str) -> None:
+        self._open.append((tag, -1))
+        self._open_tags[tag] += 1
+        self._hidden_depth += 1
+
     def _close_innermost(self) -> None:
+        if self._hidden_depth:
+            self._hidden_depth -= 1
+        else:
+            self._end_run()
+            self._in_link = False
         self._open_tags[self._open.pop()[0]] -= 1
-        self._in_link = False
 
-    def end_run(self) -> None:
+    def _end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             sizes = len(text), min(self._linked, len(text)), self._inline_tags, text.count(".") + text.count(",")
             self._nodes.append((self._open[-1][1], len(self._open), _TEXT, 0, *sizes))
@@ -159,9 +175,9 @@ class _BlockParser(HTMLParser):
 
 
 def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Only elements that must be closed count, as another could hide the rest of the page."""
+    """A whole page is hidden only until a script shows it, so that does not count."""
     hidden = any(name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")) for name, value in attrs)
-    return hidden and not (tag in _VOID or tag in _ENDED_BY or tag in ("p", "html", "body"))
+    return hidden and not (tag in _VOID or tag in ("html", "body"))
 
 
 class Forest:
@@ -175,7 +191,6 @@ class Forest:
             # Browsers read a marked section as a comment, where the standard parser may raise an error.
             parser.feed((page or "").replace("<![", "<! ["))
             parser.close()
-            parser.end_run()
         columns = np.array(nodes, np.int64).reshape(-1, 8).T.copy()
         self.parents, self.depths, self.roles, self.hints = columns[:4]
         self._own_sizes = columns[4:]
