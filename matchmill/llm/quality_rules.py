@@ -1,6 +1,6 @@
 """Quality filtering by readable rules over text statistics. Statistics and rules are plain Spark expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from matchmill.llm.sampling import bounded_sample
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _REPEAT_WINDOW = 8
+# The words of a window that go into its hash. These few tell nearly all different windows apart.
+_HASHED_WORDS = (0, 2, 5, 7)
 _BASE_RULE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 # What learned rules can test besides n_words: one count per unit of another.
 _RATIOS = {
@@ -104,23 +106,37 @@ def _counts(all_words: Column, lines: Column, unusual: Column) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        placed = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
-        union = let(let(placed, _starts_of_repeats), _length_of_union)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), union).otherwise(0)
+    """Only windows that share a hash are spelled out and compared, so the count is exact and few strings are made."""
 
-    starts = F.sequence(F.lit(1), F.size(all_words) - _REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(all_words, start, _REPEAT_WINDOW))), covered)
+    def spelled_out(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(all_words, at + 1, _REPEAT_WINDOW)).alias("window"), at.alias("at"))
 
+    starts = F.sequence(F.lit(0), F.size(all_words) - _REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda at: F.hash(*(all_words[at + step] for step in _HASHED_WORDS)))
+    suspects = F.transform(let(hashes, _places_of_shared_values), spelled_out)
+    repeats = _sharing_a_key(suspects, lambda suspect: suspect["window"])
+    return let(F.sort_array(repeats["at"]), _length_of_union)
 
-def _starts_of_repeats(placed: Column) -> Column:
-    """Among sorted (window, at) pairs, the places of those that equal a neighbour, rising."""
 
-    def repeats(pair: Column, index: Column) -> Column:
-        before, after = (F.get(placed, index + step)["window"] for step in (-1, 1))
-        return (pair["window"] == before) | (pair["window"] == after)
+def _places_of_shared_values(integers: Column) -> Column:
+    """Each 32-bit value is packed with its place into one number, which sorts much faster than a pair."""
+    packed = F.transform(integers, lambda value, at: F.shiftleft(value.cast("long"), 32) + at)
+    shared = _sharing_a_key(packed, lambda number: F.shiftright(number, 32))
+    places = F.transform(shared, lambda number: number.bitwiseAND(2**32 - 1).cast("int"))
+    return F.when(F.size(F.array_distinct(integers)) < F.size(integers), places).otherwise(F.array())
 
-    return F.sort_array(F.filter(placed, repeats)["at"])
+
+def _sharing_a_key(elements: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key another has too. Elements must sort by their keys first."""
+
+    def next_to_an_equal(ordered: Column) -> Column:
+        def is_shared(element: Column, index: Column) -> Column:
+            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+            return (key(element) == before) | (key(element) == after)
+
+        return F.filter(ordered, is_shared)
+
+    return let(F.sort_array(elements), next_to_an_equal)
 
 
 def _length_of_union(starts: Column) -> Column:

@@ -33,6 +33,13 @@ def test_statistics_equal_those_counted_by_hand(spark):
     assert bag(judged, "doc_id", *COUNTS, "base_failed", "kept") == Counter((at, *by_hand(text)) for at, text in rows)
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    window = "a b c d e f g h"
+    rows = [(at, f"{window} {window.replace(word, 'other')}") for at, word in enumerate([*window.split(), "none"])]
+    counted = apply_rules(table(spark, rows), []).select("doc_id", "n_repeat_words")
+    assert dict(counted.collect()) == dict.fromkeys(range(8), 0) | {8: 16}
+
+
 def test_covering_finds_a_conjunction_and_an_exception_despite_noise():
     rng = np.random.default_rng(1)
     statistics = {name: rng.random(6000) for name in "abcd"}
