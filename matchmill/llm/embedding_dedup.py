@@ -2,8 +2,9 @@
 
 A pass gives each vector a signature, the signs of its random projections one after another, and sorts by it. Similar
 vectors tend to share a long start of their signatures, so each vector is compared only with a window of the vectors
-that follow it. The verified pairs of all passes are united into clusters. As a dense cluster can overflow any window,
-its links are then counted exactly.
+that follow it. Where vectors crowd, a window reaches less far, so each pass also measures its reach around each vector.
+Those that it leaves short of the recall get further passes, or are compared exactly where that is less work. The
+verified pairs are united into clusters. As a dense cluster can overflow any window, its links are then counted exactly.
 """
 
 import math
@@ -15,17 +16,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmill.llm import clusters, ragged
 from matchmill.llm.batches import Batches, map_batches, map_groups
-from matchmill.llm.workspace import Workspace, with_total_before, workspace
+from matchmill.llm.workspace import Workspace, spread_by, with_total_before, workspace
 
 _SIGNATURE_BITS = 63
 _WINDOWS_PER_BLOCK = 8
-# Passes run together as long as they shuffle no more vectors than this.
+# Passes, or tiles, run together as long as they shuffle no more vectors than this.
 _VECTORS_PER_WAVE = 20_000_000
+_DEPTH_SUMS = {"depth": "sum(bits)", "depth_squared": "sum(bits * bits)", "ties": "count_if(differing = 0)"}
 
 
 def dedup_embeddings(
@@ -40,7 +42,8 @@ def dedup_embeddings(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id that links lead to) and ``kept`` (the two ids are equal). No pair below the threshold is linked. The number of
-    passes grows with the table, so that a pair right at the threshold is found with the probability ``recall``.
+    passes grows with the table and with the crowd around a vector, so that a pair right at the threshold is found with
+    the probability ``recall`` wherever it lies.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. A row with a null id links like any other, but
@@ -53,12 +56,10 @@ def dedup_embeddings(
         rows = work.save(map_batches(typed, _digest, "vec_id bigint, digest string, vector array<double>"))
         items = work.save(clusters.collapse_copies(rows, "vec_id", "vector"))
 
-        size = items.count()
-        passes = range(passes_needed(size, threshold, recall, window))
-        per_wave = max(1, _VECTORS_PER_WAVE // max(size, 1))
-        waves = (passes[first : first + per_wave] for first in passes[::per_wave])
-        found = [_run_passes(work, items, wave, threshold, window, seed) for wave in waves]
-        united = clusters.gather_clusters(work, reduce(DataFrame.union, found)).drop("partners")
+        found, crowded = _search(work, items, threshold, recall, window, vectors_per_chunk, seed)
+        united = clusters.gather_clusters(work, found)
+        if not crowded.isEmpty():
+            united = _unite_exactly(work, crowded, united, threshold, vectors_per_chunk)
 
         counted = _count_links(work, united.join(items, "item"), threshold, vectors_per_chunk)
         labelled = clusters.label_rows(work, rows, "vec_id", items, counted)
@@ -67,7 +68,10 @@ def dedup_embeddings(
 
 
 def passes_needed(size: int, threshold: float, recall: float, window: int) -> int:
-    """A pair lies within one window if it agrees in so many leading bits that they leave no more vectors than that."""
+    """The passes that evenly spread vectors need, and that all vectors get.
+
+    A pair lies within one window if it agrees in so many leading bits that they leave no more vectors than that.
+    """
     bits = max(1.0, math.log2(max(size, 1) / window))
     found_in_one = (1 - math.acos(threshold) / math.pi) ** bits
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_one)) if found_in_one < 1 else 1
@@ -109,10 +113,75 @@ def _sign(passes: range, seed: int, batches: Batches) -> Batches:
                 yield pa.RecordBatch.from_arrays(columns, ["pass", "length", "signature", "item"])
 
 
+def _search(
+    work: Workspace, items: DataFrame, threshold: float, recall: float, window: int, per_chunk: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The findings of all passes, and the items that are too crowded for further passes to be worth their work.
+
+    A pair has had its chance once either of its items has had enough passes, so later passes take only the others.
+    """
+    size = items.count()
+    passes = range(passes_needed(size, threshold, recall, window))
+    found, depths = [], []
+    while True:
+        per_wave = max(1, _VECTORS_PER_WAVE // max(size, 1))
+        for first in range(0, len(passes), per_wave):
+            findings, measured = _run_passes(work, items, passes[first : first + per_wave], threshold, window, seed)
+            found.append(findings)
+            depths.append(measured)
+        sums = (F.sum(name).alias(name) for name in _DEPTH_SUMS)
+        totals = reduce(DataFrame.union, depths).groupBy("item").agg(*sums)
+        short = totals.withColumn("missing", _passes_missing(passes.stop, threshold, recall)).where("missing > 0")
+        items = work.save(items.select("item", "copies", "vector").join(short, "item"))
+        size, depths = items.count(), [items.select("item", *_DEPTH_SUMS)]
+
+        # A pass shuffles every item that is left once; tiles shuffle an item once for each chunk.
+        chunks = size / per_chunk
+        helped = items.where(F.col("missing") < chunks)
+        count, further = helped.agg(F.count("*"), F.ceil(F.percentile(F.ceil("missing"), 0.99))).first()
+        # A step at most doubles the passes, so that items which need few do not wait for those which need many.
+        further = min(further or 0, passes.stop)
+        if count * chunks <= size * further:
+            return reduce(DataFrame.union, found), items.select("item", "copies", "vector")
+        passes = range(passes.stop, passes.stop + further)
+
+
+def _passes_missing(done: int, threshold: float, recall: float) -> Column:
+    """How many more passes an item needs, by the depths measured around it.
+
+    The depth is taken one standard deviation above its mean. A pass finds an item of a crowd at a small depth when a
+    plane has only just cut it off, and then its partners tend to stay behind, so such passes promise too much.
+    """
+    mean = F.col("depth") / done
+    depth = mean + F.sqrt(F.greatest(F.col("depth_squared") / done - mean * mean, F.lit(0.0)))
+    found_in_one = F.pow(F.lit(1 - math.acos(threshold) / math.pi), depth)
+    needed = F.when(F.col("ties") > 0, math.inf).when(found_in_one >= 1, 1)
+    return needed.otherwise(math.log(1 - recall) / F.log1p(-found_in_one)) - done
+
+
+def _measure_depths(ranked: DataFrame, window: int) -> DataFrame:
+    """Sum up each item's *depths*: the leading bits that another has to share with it to be sure to lie in its window.
+
+    In a pass that counts among its ``ties``, a whole window has its very signature, and no depth is enough.
+    """
+    per_block = _WINDOWS_PER_BLOCK * window
+    block = F.expr(f"explode(sequence((rank - {window}) div {per_block}, (rank + {window}) div {per_block}))")
+    order = Window.partitionBy("block", "pass", "length").orderBy("rank")
+    ends = (F.col("signature").bitwiseXOR(shift("signature", window).over(order)) for shift in (F.lag, F.lead))
+    return (
+        ranked.withColumn("block", block)
+        .withColumn("differing", F.least(*ends))
+        .where(f"block = rank div {per_block}")
+        .withColumn("bits", F.zeroifnull(_SIGNATURE_BITS + 1 - F.length(F.bin("differing"))))
+        .groupBy("item")
+        .agg(*(F.expr(total).alias(name) for name, total in _DEPTH_SUMS.items()))
+    )
+
+
 def _run_passes(
     work: Workspace, items: DataFrame, passes: range, threshold: float, window: int, seed: int
-) -> DataFrame:
-    """The findings of some passes. Their orders are cut into equal blocks, which overlap by one window."""
+) -> tuple[DataFrame, DataFrame]:
+    """The findings and depths of some passes. Their orders are cut into equal blocks, which overlap by one window."""
     vectors = items.select("item", "copies", "vector")
     schema = "pass bigint, length bigint, signature bigint, item bigint"
     signed = map_batches(vectors, partial(_sign, passes, seed), schema)
@@ -125,7 +194,13 @@ def _run_passes(
             .withColumn("block", F.expr(f"explode(sequence((rank - {window}) div {per_block}, rank div {per_block}))"))
         )
         compare = partial(_compare_neighbours, threshold, window)
-        return work.save(map_groups(blocks.drop("ranks"), "block", compare, clusters.FINDINGS))
+        found = work.save(map_groups(blocks.drop("ranks"), "block", compare, clusters.FINDINGS))
+        return found, work.save(_measure_depths(ranked, window))
+
+
+def _dot(left: str, right: str) -> str:
+    """The dot product in SQL; null for vectors of different lengths."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, product) -> total + product)"
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -144,6 +219,52 @@ def _compare_neighbours(threshold: float, window: int, block: pa.RecordBatch) ->
     return clusters.findings(block, *np.concatenate(pairs, axis=1))
 
 
+def _unite_exactly(
+    work: Workspace, crowded: DataFrame, united: DataFrame, threshold: float, per_chunk: int
+) -> DataFrame:
+    """Add to the clusters ``united`` all links among the ``crowded`` items.
+
+    These are cut into chunks, cluster by cluster. Two chunks meet in a tile, unless they lie in the same cluster
+    already, or so far apart that the triangle inequality rules out a link.
+    """
+    members = crowded.join(united, "item", "left").selectExpr(
+        "item", "copies", "vector", "size(vector) AS length", "coalesce(cluster, item) AS cluster"
+    )
+    ranked = with_total_before(work, members, ["length", "cluster", "item"], F.lit(1), "rank")
+    members = work.save(ranked.withColumn("chunk", F.expr(f"rank div {per_chunk} + length")))
+    schema = "chunk bigint, cluster bigint, pivot array<double>, radius double"
+    bounds = work.save(map_groups(members, "chunk", _bound_chunk, schema).hint("rebalance"))
+    reach = f"least(low.radius + high.radius + {math.acos(threshold)}D, pi())"
+    may_link = f"""low.chunk <= high.chunk AND (low.cluster = high.cluster) IS NOT TRUE
+                   AND {_dot("low.pivot", "high.pivot")} >= cos({reach}) - 1e-6"""
+    pairs = bounds.alias("low").join(bounds.alias("high"), F.expr(may_link))
+    sides = work.save(
+        pairs.selectExpr("low.chunk AS low", "high.chunk AS high")
+        .withColumn("chunk", F.explode(F.array_distinct(F.array("low", "high"))))
+        .selectExpr("chunk", "shiftleft(low, 32) + high AS tile", "tinyint(signum(2 * chunk - low - high)) AS side")
+    )
+
+    found = [united.selectExpr("item", "cluster AS root", "partners")]
+    waves = math.ceil(sides.count() * per_chunk / _VECTORS_PER_WAVE)
+    for wave in range(waves):
+        chunks = spread_by(members.select("chunk", "item", "copies", "vector"), "chunk")
+        tiles = chunks.join(sides.where(f"pmod(xxhash64(tile), {waves}) = {wave}"), "chunk")
+        found.append(work.save(map_groups(tiles, "tile", partial(_compare_chunks, threshold), clusters.FINDINGS)))
+    return clusters.gather_clusters(work, reduce(DataFrame.union, found)) if waves else united
+
+
+def _bound_chunk(chunk: pa.RecordBatch) -> dict:
+    """The angle ``radius`` around a unit vector ``pivot`` that holds a chunk, and its ``cluster`` if it has but one."""
+    matrix = chunk["vector"].flatten().to_numpy().reshape(len(chunk), -1)
+    names = chunk["cluster"].unique()
+    return {
+        "chunk": chunk["chunk"][:1],
+        "cluster": names if len(names) == 1 else pa.nulls(1, names.type),
+        "pivot": [matrix[0] / np.linalg.norm(matrix[0])],
+        "radius": [np.arccos(np.clip(_cosines(matrix[:1], matrix).min(), -1, 1))],
+    }
+
+
 def _count_links(work: Workspace, members: DataFrame, threshold: float, per_chunk: int) -> DataFrame:
     """Each ``item`` with its ``cluster`` and its exact number of ``partners`` there.
 
@@ -154,11 +275,8 @@ def _count_links(work: Workspace, members: DataFrame, threshold: float, per_chun
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
     centred = clusters.with_group_totals(work, members, "cluster", mean.alias("centre"))
 
-    def dot(left: str, right: str) -> str:
-        return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, product) -> total + product)"
-
     least = math.cos(math.acos(threshold) / 2) + 1e-9
-    in_core = f"{dot('vector', 'centre')} > {least}D * sqrt({dot('vector', 'vector')} * {dot('centre', 'centre')})"
+    in_core = f"{_dot('vector', 'centre')} > {least}D * sqrt({_dot('vector', 'vector')} * {_dot('centre', 'centre')})"
     members = work.save(centred.withColumn("in_core", F.expr(in_core)).drop("centre"))
     shape = (
         F.expr("sum(IF(in_core, copies, 0)) AS core_rows"),

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from matchmill.llm.embedding_dedup import dedup_embeddings, passes_needed
 from tests.llm.corpus import bag, links_and_components, table
@@ -42,6 +43,31 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(dropped) >= 0.98 * pairs / 2
 
 
+@pytest.mark.parametrize("vectors_per_chunk", [1024, 8], ids=["by tiles", "by further passes"])
+def test_pairs_in_a_crowd_of_unlinked_vectors_are_found(spark, vectors_per_chunk):
+    rng, pairs = np.random.default_rng(3), 600
+    first, second = np.linalg.qr(rng.normal(size=(pairs, 127, 2)))[0].transpose(2, 0, 1)
+    around = np.concatenate([first, 0.501 * first + math.sqrt(1 - 0.501**2) * second])
+    cone = np.column_stack([np.full(2 * pairs, math.sqrt(0.8)), math.sqrt(0.2) * around])
+    vectors = np.concatenate([cone, rng.normal(size=(4 * pairs, 128))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    result = dedup_embeddings(rows, window=8, vectors_per_chunk=vectors_per_chunk)
+    links = np.array([row.n_links for row in sorted(result.collect())])
+    assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum()
+
+
+def test_a_pair_is_found_among_more_equal_signatures_than_a_window_holds(spark):
+    rng, pairs = np.random.default_rng(4), 40
+    angles = rng.permutation(pairs) * 1e-4
+    vectors = [[math.cos(angle), math.sin(angle)] for angle in [*angles, *(angles + 1e-6)]]
+    rows = table(spark, enumerate(vectors), VECTORS)
+    result = dedup_embeddings(rows, threshold=math.cos(1e-5), window=2, vectors_per_chunk=16)
+    assert bag(result, "vec_id", "n_links", "component_id") == Counter((at, 1, at % pairs) for at in range(2 * pairs))
+
+
 def test_larger_tables_get_more_passes():
     assert passes_needed(100, 0.9, 0.99, 256) < passes_needed(10**6, 0.9, 0.99, 256) < 40
 
