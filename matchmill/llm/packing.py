@@ -3,6 +3,8 @@
 The corpus is cut into shards of equal size, along an order that brings documents with common words together. Each shard
 builds a BM25 inverted index. A sequence starts with a seed document, and the seed's best unused neighbours fill it. The
 document that overflows is cut, and its rest seeds the next sequence, so that no sequence needs padding.
+
+A seed is scored with all its terms, but finds neighbours only in its own shard, where the terms' rarity is counted too.
 """
 
 import os
@@ -28,7 +30,6 @@ _PIECES = (
     " ids binary"
 )
 _EPOCHS_KEPT_APART = 4
-_QUERY_TERMS = 32
 # The usual BM25 constants: the saturation of a term's frequency, and the weight of a document's length.
 _K1, _B = 1.2, 0.75
 _SENTENCE_MARKS = np.frombuffer(b".,;:!?", np.uint8)
@@ -102,9 +103,8 @@ class _Bm25Index:
         self._doc_offsets = ragged.offsets_of(np.bincount(self._docs, minlength=self._size))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for a query of the seed's weightiest terms."""
-        own = self._by_doc[self._doc_offsets[seed] : self._doc_offsets[seed + 1]]
-        query = self._terms[own[np.argsort(-self._weights[own], kind="stable")[:_QUERY_TERMS]]]
+        """The BM25 score of every document for a query of all the terms that the seed shares with another."""
+        query = self._terms[self._by_doc[self._doc_offsets[seed] : self._doc_offsets[seed + 1]]]
         starts = self._term_offsets[query]
         postings = ragged.ranges(starts, self._term_offsets[query + 1] - starts)
         return np.bincount(self._docs[postings], self._weights[postings], self._size)

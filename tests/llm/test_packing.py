@@ -64,6 +64,14 @@ def test_neighbours_share_a_topic_and_reruns_agree(spark):
     assert np.mean(alike) > 0.6
 
 
+def test_a_neighbour_that_shares_only_a_light_term_of_the_seed_comes_before_strangers(spark):
+    heavy = " ".join(f"term{number}" for number in range(100))
+    texts = [f"{heavy} {heavy} light", "stranger", "outsider", "light", heavy]
+    capacity = sum(map(len, map(encoder(WORD_TOKENIZER), texts))) // 4
+    (sequence,) = sequences(pack_documents(table(spark, enumerate(texts)), WORD_TOKENIZER, 2, capacity).collect())
+    assert [piece.doc_id for piece in sequence] == [0, 4, 3, 1, 2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(table(spark, []), WORD_TOKENIZER, 2).isEmpty()
 
