@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -199,6 +200,24 @@ def test_an_intake_passes_on_every_row_in_order_in_several_micro_batches(spark,
     assert sum(seen, []) == sorted((row["logged_at"],) for row in stored(odd_dir, "init_log"))
 
 
+@pytest.mark.parametrize("rows_per_batch, batches", [(None, 1), (80_000, 3), (190_000, 2)])
+def test_an_intake_shares_each_large_micro_batch_among_the_cores(spark, tmp_path, output, rows_per_batch, batches):
+    path = str(tmp_path / "input")
+    spark.range(200_000).selectExpr("id", "id % 1000 AS moment").write.parquet(path)
+    rows = spark.readStream.schema("id long, moment long").parquet(path)
+    intake = Intake(rows, "moment", output, rows_per_batch=rows_per_batch)
+    intake.run()
+    seen: list[list] = []
+    by_task = intake.stream.selectExpr("moment", "id", "spark_partition_id() AS task")
+    writer = by_task.writeStream.foreachBatch(lambda batch, _: seen.append(tuples(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/reader").awaitTermination()
+
+    moments, ids, _ = zip(*sum(seen, []))
+    assert len(seen) == batches and list(moments) == sorted(moments) and sorted(ids) == list(range(200_000))
+    busiest_share = max(max(Counter(task for *_, task in batch).values()) / len(batch) for batch in seen)
+    assert busiest_share < 1.6 / min(4, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("job", ORDERED_JOBS)
 def test_an_unordered_backlog_in_several_slices(spark, odd_dir, output, micro_batch_bytes, job):
     micro_batch_bytes(40 * ORDERED_JOBS[job])
