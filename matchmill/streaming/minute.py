enriched_stores_restart_stream: compute each micro-batch once

Symptom: The enricher read a micro-batch's files more than once, and after a restart it enriched a fully written micro-batch again only to append nothing.
Evidence: On 1.1 million messages it read 5,772,146 rows in 117 stages and shuffled 261 MB. Two scans in one plan raced to fill the micro-batch's cache, and later scans of that cache each ran an extra stage.
Fix: Fill the cache with a single scan, and skip a repeated micro-batch that both stores already hold. Half-written micro-batches, and those of the minute reports, are still redone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 1128 s, shuffle 2.62 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 23.75 -> 12.00 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4809 -> 4121 s, shuffle 15.72 -> 13.54 GB, spill 0.00 -> 0.00 GB, read 143.17 -> 72.19 GB, longest task 58 -> 52 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1252 -> 1042 s, shuffle 2.62 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 23.81 -> 12.01 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -89,11 +89,16 @@ class Enricher(OrderedJob, MicroBatchJob):
         self.held_back = CarryOver(self.spark, f"{output}/enriched_held_back", _ENRICHED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        facts = self.held_back.left_by(batch_id - 1).drop("country_name").unionByName(appearances(batch))
+        if self._can_skip(batch_id):
+            return
+        held_back = self.held_back.left_by(batch_id - 1).drop("country_name")
+        facts = held_back.unionByName(appearances(batch))
         inits = user_inits(batch)
-        arrivals = facts.select("user_id", "broker_ts").union(inits.select("user_id", "broker_ts"))
-        with cached(batch) as events, cached(self.dimension.known_before(arrivals, batch_id)) as known:
-            (now,) = newest(arrivals, "broker_ts")
+        users = facts.select("user_id").union(inits.select("user_id"))
+        with cached(batch) as events, cached(self.dimension.known_before(users, batch_id)) as known:
+            # This fills the cache, so it scans the events only once: two scans would race, and both read the files.
+            arrivals = events.where(f"event_type != '{INIT}' OR user_id IS NOT NULL").select("broker_ts")
+            (now,) = newest(held_back.select("broker_ts").union(arrivals), "broker_ts")
             enriched = enrich_on_arrival(facts, known.unionByName(inits))
             with cached(enriched.selectExpr("*", f"broker_ts < {now} AS settled")) as rows:
                 concurrently(
@@ -103,6 +108,11 @@ class Enricher(OrderedJob, MicroBatchJob):
                 )
                 concurrently(self.spark, *self._writes(events, rows, batch_id))
 
+    def _can_skip(self, batch_id: int) -> bool:
+        """Whether an earlier attempt has finished the micro-batch. The two stores are written last."""
+        stores = self.purchases, self.players
+        return all(store.has_batch(batch_id) and not store.has_batch(batch_id + 1) for store in stores)
+
     def _writes(self, events: DataFrame, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         settled = enriched.where("settled").withColumn("arrival_date", utc_date("broker_ts"))
         return [
@@ -157,6 +167,10 @@ class MinuteAggregator(Enricher):
     def _add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*WINDOW, "country_name", "day_slot").agg(*sums(*_TOTALS))
 
+    def _can_skip(self, batch_id: int) -> bool:
+        """Never: the reports may lag behind the stores, and the state store learns only the buyers that are read."""
+        return False
+
     def _writes(self, events: DataFrame, enriched: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         return [*super()._writes(events, enriched, batch_id), partial(self._update_reports, events, enriched, batch_id)]
 
