@@ -32,7 +32,7 @@ class QualityGate(MicroBatchJob):
     """Sends each raw message on as a cleaned event or as a dead letter, and logs how many fail and why.
 
     In a folder topic a message keeps its raw position and arrival time, by which later stages can
-    recognize redeliveries.
+    recognize redeliveries. ``last_offsets`` has the largest offset that this instance has read in each partition.
     """
 
     def __init__(
@@ -50,11 +50,17 @@ class QualityGate(MicroBatchJob):
         self.clean = clean
         self.dead_letters = dead_letters
         self.counters = Counter(processed=0, clean=0, dead_letter=0)
+        self.last_offsets: dict[int, int] = {}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # There are only a few faults and rules to fail.
-            causes = dict(batch.groupBy("cause").count().collect())
+            # There are only a few faults and rules to fail in each topic partition.
+            groups = batch.groupBy("cause", "topic_partition").agg(F.count("*"), F.max("msg_offset"))
+            causes = Counter()
+            for cause, partition, count, offset in groups.collect():
+                causes[cause] += count
+                if offset is not None:
+                    self.last_offsets[partition] = max(offset, self.last_offsets.get(partition, offset))
             passed, failed = causes.pop(None, 0), sum(causes.values())
             events, letters = gate.split_by_status(batch)
             concurrently(

@@ -7,7 +7,7 @@ from matchmill.monitoring import report
 from matchmill.operators.dead_letters import open_letters
 from matchmill.operators.decode import decode, token_at
 from matchmill.operators.rules import UPPERCASE, Rule, python_transform, stock_rules
-from matchmill.sources.storage import output_folder
+from matchmill.sources.storage import Folder, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC
 from matchmill.sources.topics import ConsecutiveTopic, create_topic, read_unique_messages
 from matchmill.streaming.gate import QualityGate, Replay
@@ -46,11 +46,17 @@ def gate_replay_cycle_stream(spark: SparkSession, data_dir: str, output: str | N
         gate.run()
         return gate
 
-    run_gate(product_rules(allow_more_dots=False))
-    # Replays that fail again stay dead letters, also when the job is run once more.
+    is_first_run = not Folder(spark, f"{output}/checkpoints").exists()
+    strict = run_gate(product_rules(allow_more_dots=False))
     backlog = RAW_TOPIC.read(spark, data_dir).select(*POSITION)
-    letters = dead_letters.stream(spark).join(backlog, list(POSITION), "left_semi")
-    replay = Replay(letters, ConsecutiveTopic(raw.path), f"{output}/checkpoints/replay")
+    letters = dead_letters.stream(spark)
+    if is_first_run:
+        # No letter is of a replay yet, and the gate has just read the whole topic.
+        letters, last_offsets = letters.dropna(subset=POSITION), strict.last_offsets
+    else:
+        # Replays that fail again stay dead letters, also when the job is run once more.
+        letters, last_offsets = letters.join(backlog, list(POSITION), "left_semi"), None
+    replay = Replay(letters, ConsecutiveTopic(raw.path, last_offsets), f"{output}/checkpoints/replay")
     replay.run()
     resumed = run_gate(product_rules(allow_more_dots=True))
     report("gate_replay_cycle", {**replay.counters, "recovered": resumed.counters["clean"]})

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchmill.sources.backlog import stream_at_once
-from matchmill.sources.tables import CLEAN_TOPIC
-from matchmill.streaming import minute
+from matchmill.sources.tables import CLEAN_TOPIC, POSITION, RAW_TOPIC
+from matchmill.sources.topics import ConsecutiveTopic
+from matchmill.streaming import minute, reprocessing
 from matchmill.streaming.job import newest
 from matchmill.streaming.ordering import run_in_arrival_order
 from tests.rows import HOUR, MONDAY, init, match, message, purchase, topic
@@ -60,3 +61,58 @@ def test_one_scan_finds_the_last_moment_and_an_init_without_a_user_does_not_move
         job = run_in_arrival_order(minute.Enricher, spark, arrive(clean_topic=delivered), output, CLEAN_TOPIC)
     assert tuples(job.enriched(), "country_name") == [("Aldermere",)]
     assert scans == [1, 1]
+
+
+@pytest.fixture
+def odd_backlog(tables):
+    """A data folder with copies, nulls, gaps and a shared position, and what the reprocessing loop makes of it."""
+    fixable = purchase(product="a.b.c")
+    messages = [
+        *2 * [message(0, fixable), message(1, None), message(2, purchase(product="plain")), message(7, init())],
+        message(None, fixable, partition=2),
+        message(3, fixable, partition=None),
+        message(2**40, fixable, partition=1),
+        message(2**40, match(), partition=1),
+    ]
+    return tables(raw_topic=messages), [
+        (0, 0, None, "transform", None),
+        (0, 1, None, "decode", None),
+        (0, 2, None, "transform", None),
+        (0, 7, None, "clean", None),
+        (0, 8, 0, "clean", "A"),
+        (0, 9, 2, "transform", None),
+        *2 * [(1, 2**40, None, "clean", None)],
+        *2 * [(1, 2**40, None, "transform", None)],
+        (1, 2**40 + 1, 2**40, "clean", "A"),
+    ]
+
+
+def test_the_first_replay_reads_only_the_dead_letters(spark, odd_backlog, output, monkeypatch):
+    monkeypatch.setattr(reprocessing, "Replay", replay := Mock(wraps=reprocessing.Replay))
+    monkeypatch.setattr(ConsecutiveTopic, "scan", scan := Mock(wraps=ConsecutiveTopic(RAW_TOPIC.path(output)).scan))
+    data_dir, expected = odd_backlog
+    assert tuples(reprocessing.gate_replay_cycle_stream(spark, data_dir, output)) == expected
+
+    letters = replay.call_args.args[0]
+    assert letters._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+    scan.assert_not_called()
+
+
+def test_a_loop_that_stopped_before_its_replay_gives_the_same_offsets(spark, odd_backlog, output, monkeypatch):
+    data_dir, expected = odd_backlog
+    with monkeypatch.context() as stopping, pytest.raises(OSError, match="made up"):
+        stopping.setattr(reprocessing, "Replay", Mock(side_effect=OSError("made up for the test")))
+        reprocessing.gate_replay_cycle_stream(spark, data_dir, output)
+    assert tuples(reprocessing.gate_replay_cycle_stream(spark, data_dir, output)) == expected
+
+
+def test_the_reprocessing_loop_takes_an_empty_topic(spark, tables):
+    assert not tuples(reprocessing.gate_replay_cycle_stream(spark, tables()))
+
+
+def test_numbering_from_known_offsets_goes_on_after_earlier_batches(spark, tables, output):
+    messages = RAW_TOPIC.read(spark, tables(raw_topic=[message(0, init()), message(0, init(), partition=1)]))
+    raw = ConsecutiveTopic(output, last_offsets={0: 9})
+    for batch_id in (0, 1, 1):
+        raw.send(messages, "replay", batch_id)
+    assert tuples(raw.scan(spark), *POSITION) == [(0, 10), (0, 11), (1, 0), (1, 1)]
