minute_purchase_metrics_stream: sum each micro-batch's totals once

Symptom: New buyers reached the reports as one row each and were summed three times, and the purchase report was computed again for its preview.
Evidence: On 1.1 million messages the reports took 21 stages and 297 tasks, and three of those stages raced to fill the same cache. The whole job read 3,550,117 rows and shuffled 251 MB.
Fix: Count new buyers in the same aggregation as the other totals. Print the preview first, so that it fills the caches, and write the purchase report from the rows it computed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1144 -> 1110 s, shuffle 2.26 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 20.72 -> 12.94 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4563 -> 4415 s, shuffle 13.70 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 137.90 -> 82.81 GB, longest task 49 -> 56 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1258 -> 1152 s, shuffle 2.26 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 20.77 -> 12.94 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -175,25 +176,28 @@ class MinuteAggregator(Enricher):
         return [*super()._writes(events, enriched, batch_id), partial(self._update_reports, events, enriched, batch_id)]
 
     def _update_reports(self, events: DataFrame, enriched: DataFrame, batch_id: int) -> None:
-        groups = with_window(enriched, self.window).groupBy(*WINDOW, "country_name", "settled")
-        new_buyers = with_window(events.where(f"event_type = '{_NEW_BUYER}'"), self.window)
-        buyers = new_buyers.selectExpr(*WINDOW, "true AS settled", "1L AS distinct_users")
-        news = groups.agg(*activity_totals(), F.expr("0L AS distinct_users")).unionByName(buyers, True)
+        buyers = events.where(f"event_type = '{_NEW_BUYER}'").selectExpr("ts", "true AS settled", "true AS new_buyer")
+        activity = with_window(enriched.unionByName(buyers, allowMissingColumns=True), self.window)
+        groups = activity.groupBy(*WINDOW, "country_name", "settled")
+        news = groups.agg(*activity_totals(), F.expr("count_if(new_buyer) AS distinct_users"))
         with cached(_slotted(news)) as news:
             slots = distinct_values(news, "day_slot")
             stored = having_values(self.totals.unmerged(batch_id - 1), "day_slot", slots)
             with cached(stored.union(news.select(stored.columns))) as touched:
-                concurrently(
-                    self.spark,
-                    partial(self.totals.add, news.where("settled"), batch_id),
-                    *(partial(self._publish, name, touched) for name in self.reports),
-                )
-
-    def _publish(self, name: str, totals: DataFrame) -> None:
-        rows = self.reports[name](totals)
-        self.tables[name].replace_partitions(_slotted(rows))
-        if self.reports[name] is purchase_metrics:
-            rows.orderBy(F.desc("window_start")).show(20, truncate=False)
+                self._publish(news, touched, batch_id)
+
+    def _publish(self, news: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Store the micro-batch's own totals, and write each report from all totals of the touched days."""
+        writes = [partial(self.totals.add, news.where("settled"), batch_id)]
+        with ExitStack() as caches:
+            for name, build in self.reports.items():
+                rows = build(touched)
+                if build is purchase_metrics:
+                    # The preview goes first, so that the writes find the caches filled and do not race to fill them.
+                    caches.enter_context(cached(rows))
+                    rows.orderBy(F.desc("window_start")).show(20, truncate=False)
+                writes.append(partial(self.tables[name].replace_partitions, _slotted(rows)))
+            concurrently(self.spark, *writes)
 
 
 def _slotted(windows: DataFrame) -> DataFrame:

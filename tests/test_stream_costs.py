@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchmill.sources.backlog import stream_at_once
+from matchmill.sources.sinks import PartitionedTable, distinct_values
 from matchmill.sources.tables import CLEAN_TOPIC, POSITION, RAW_TOPIC
 from matchmill.sources.topics import ConsecutiveTopic
 from matchmill.streaming import minute, reprocessing
 from matchmill.streaming.job import newest
 from matchmill.streaming.ordering import run_in_arrival_order
-from tests.rows import HOUR, MONDAY, init, match, message, purchase, topic
+from tests.rows import HOUR, MINUTE, MONDAY, at, init, match, message, purchase, topic
 from tests.support import tuples
 
 
@@ -116,3 +117,37 @@ def test_numbering_from_known_offsets_goes_on_after_earlier_batches(spark, table
     for batch_id in (0, 1, 1):
         raw.send(messages, "replay", batch_id)
     assert tuples(raw.scan(spark), *POSITION) == [(0, 10), (0, 11), (1, 0), (1, 1)]
+
+
+def test_new_buyers_are_summed_before_the_reports_read_them(spark, tables, monkeypatch):
+    sizes = []
+
+    def watched_values(news, column):
+        sizes.append(news.count())
+        return distinct_values(news, column)
+
+    monkeypatch.setattr(minute, "distinct_values", watched_values)
+    crowd = [purchase(f"buyer {number}") for number in range(30)]
+    odd = [purchase(None, None, MONDAY + MINUTE), purchase(time=None), match(time=MONDAY + HOUR), None, init()]
+    metrics = minute.minute_purchase_metrics_stream(spark, tables(clean_topic=2 * topic(*crowd, *odd)))
+
+    assert tuples(metrics.drop("window_end")) == [(at(MONDAY), 60, 60.0, 30), (at(MONDAY + MINUTE), 2, None, 0)]
+    assert sizes == [4]
+
+
+def test_the_purchase_report_is_computed_once_for_its_preview_and_its_table(spark, tables, output, monkeypatch):
+    plans, replace_partitions = {}, PartitionedTable.replace_partitions
+
+    def watched_replace(table, rows):
+        plans[table.path] = rows._jdf.queryExecution().optimizedPlan()
+        replace_partitions(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", watched_replace)
+    minute.minute_purchase_metrics_stream(spark, tables(clean_topic=topic(purchase(), match())), output)
+    source = plans[f"{output}/minute_purchase_metrics"].collectLeaves().head()
+    assert source.nodeName() == "InMemoryRelation" and "country_name" not in source.schema().simpleString()
+
+
+@pytest.mark.parametrize("payloads", [[], [init(), None]])
+def test_the_minute_job_takes_a_topic_without_purchases_or_matches(spark, tables, payloads):
+    assert not tuples(minute.minute_purchase_metrics_stream(spark, tables(clean_topic=topic(*payloads))))
