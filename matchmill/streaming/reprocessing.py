@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmill.functions import tokens
 from matchmill.monitoring import report
 from matchmill.operators.dead_letters import open_letters
-from matchmill.operators.decode import decode, token_at
+from matchmill.operators.decode import PAYLOAD_TEXT, decode, token_at
 from matchmill.operators.rules import UPPERCASE, Rule, python_transform, stock_rules
 from matchmill.sources.storage import Folder, output_folder
 from matchmill.sources.tables import CLEAN_TOPIC, COUNTRY_LOOKUP, DLQ_TOPIC, POSITION, RAW_TOPIC
@@ -62,6 +62,9 @@ def gate_replay_cycle_stream(spark: SparkSession, data_dir: str, output: str | N
     report("gate_replay_cycle", {**replay.counters, "recovered": resumed.counters["clean"]})
 
     family = f"{tokens.as_string(token_at(_FAMILY))} AS product_family"
-    passed = decode(clean.scan(spark), [_FAMILY]).selectExpr(*POSITION, "'clean' AS outcome", family)
+    # The gate writes keys without escapes, so an event that does not spell this one need not be parsed.
+    with_product = f"""IF(contains({PAYLOAD_TEXT}, '"{_FAMILY[0]}"'), payload, NULL) AS payload"""
+    events = clean.scan(spark).selectExpr(*POSITION, with_product)
+    passed = decode(events, [_FAMILY]).selectExpr(*POSITION, "'clean' AS outcome", family)
     failed = open_letters(dead_letters.scan(spark)).selectExpr(*POSITION, "substring_index(reason, ':', 1)", "NULL")
     return raw.scan_with_sources(spark).select(*POSITION, "source_offset").join(passed.union(failed), list(POSITION))

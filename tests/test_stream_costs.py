@@ -1,5 +1,6 @@
 """Streaming jobs do their work once, and the short cuts that they take change no result."""
 
+import json
 from unittest.mock import Mock
 
 import pytest
@@ -151,3 +152,14 @@ def test_the_purchase_report_is_computed_once_for_its_preview_and_its_table(spar
 @pytest.mark.parametrize("payloads", [[], [init(), None]])
 def test_the_minute_job_takes_a_topic_without_purchases_or_matches(spark, tables, payloads):
     assert not tuples(minute.minute_purchase_metrics_stream(spark, tables(clean_topic=topic(*payloads))))
+
+
+def test_only_clean_events_with_a_product_are_parsed_for_its_family(spark, tables, monkeypatch):
+    monkeypatch.setattr(reprocessing, "decode", decode := Mock(wraps=reprocessing.decode))
+    escaped = json.dumps(purchase(product="pass.s")).replace("p", r"\u0070")
+    sent = topic(purchase(), escaped, purchase(product=".s"), init(), match(), init(product={"family": "x"}), None)
+    outcomes = reprocessing.gate_replay_cycle_stream(spark, tables(raw_topic=2 * sent))
+
+    clean = tuples(outcomes.where("outcome = 'clean'"), "msg_offset", "product_family")
+    assert clean == [(0, "GEMS"), (1, "PASS"), (2, ""), (3, None), (4, None)]
+    assert decode.call_args.args[0].where("payload IS NOT NULL").count() == 3
